@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from classmill.functions.text import contains_any, phrase_flags, recode_values
+from classmill.functions.text import mentions, phrase_flags, recode_values
 
 # Wind codes that fold into a main direction. One- and two-letter codes stay as they are and set no flag.
 WIND_GROUPS = {
@@ -54,7 +54,7 @@ def weather_flags(condition: Column) -> dict[str, Column]:
 
 def night_flag(daylight: Column) -> Column:
     """1 if the text mentions night, else 0, also for null."""
-    return contains_any(daylight, ["night"]).cast("int")
+    return mentions(daylight, "night").cast("int")
 
 
 def zipcode_to_int(zipcode: Column) -> Column:

@@ -6,7 +6,6 @@ Expressions with a term per slot are written as SQL text, which reaches the JVM
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,13 +16,8 @@ def quoted(name: str) -> str:
 
 
 def assemble_features(columns: Sequence[str]) -> Column:
-    """Pack numeric columns into one array of doubles, in the order given."""
-    return F.expr(f"array({', '.join(f'double({quoted(name)})' for name in columns)})")
-
-
-def columns_are_finite(columns: Sequence[str]) -> Column:
-    """Whether none of the columns is NaN or infinite."""
-    return F.expr(" AND ".join(f"abs({quoted(name)}) < double('inf')" for name in columns))
+    """Pack numeric columns into one array of doubles, in the order given. -0.0 becomes 0.0."""
+    return F.expr(f"array({', '.join(f'{quoted(name)} + 0D' for name in columns)})")
 
 
 def elements_are_finite(numbers: Column) -> Column:
@@ -31,12 +25,6 @@ def elements_are_finite(numbers: Column) -> Column:
     return F.coalesce((F.array_min(numbers) > -math.inf) & (F.array_max(numbers) < math.inf), F.lit(True))
 
 
-def to_vector(features: str, width: int) -> Column:
-    """An MLlib vector of the array column, with -0.0 as 0.0 so that it is no category of its own."""
-    slots = ", ".join(f"{quoted(features)}[{slot}] + 0D" for slot in range(width))
-    return array_to_vector(F.expr(f"array({slots})"))
-
-
 def dot_product(features: str, weights: Sequence[float]) -> Column:
     """Weighted sum of the array column. Slots that weigh 0 are never read."""
     terms = [f"{quoted(features)}[{slot}] * {float(weight)!r}D" for slot, weight in enumerate(weights) if weight]

@@ -2,6 +2,9 @@
 
 import re
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,15 +23,18 @@ def recode_values(value: Column, groups: Mapping[str, Sequence]) -> Column:
     return F.coalesce(*recoded, value.cast("string"))
 
 
-def contains_any(text: Column, phrases: Sequence[str]) -> Column:
-    """Whether any phrase occurs anywhere in ``text``, ignoring ASCII case only; false for null."""
-    pattern = "(?i)" + "|".join(re.escape(phrase) for phrase in phrases)
-    return text.rlike(pattern).eqNullSafe(True)
+def mentions(text: Column, phrase: str) -> Column:
+    """Whether the phrase occurs anywhere in ``text``, ignoring ASCII case only; false for null."""
+    return text.rlike(f"(?i){re.escape(phrase)}").eqNullSafe(True)
 
 
 def phrase_flags(text: Column, flags: Mapping[str, Sequence[str]]) -> dict[str, Column]:
-    """One 0.0/1.0 column per flag, set if the text contains one of its phrases. Flags may overlap."""
-    return {name: contains_any(text, phrases).cast("double") for name, phrases in flags.items()}
+    """One 0.0/1.0 column per flag, set if the text ``mentions`` one of its lower-case phrases. Flags may overlap.
+
+    With many phrases it is faster to fold the case once than to run a pattern for each.
+    """
+    lowered = F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase)
+    return {name: reduce(or_, map(lowered.contains, phrases)).cast("double") for name, phrases in flags.items()}
 
 
 def names_of_set_flags(flags: Mapping[str, Column]) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classmill.functions.arrays import dot_product
-from classmill.models.training_set import VECTOR, NoTrainingRowsError
+from classmill.models.training_set import VECTOR, require_rows
 from classmill.runtime import files
 
 MAX_ITERATIONS = 25
@@ -58,8 +58,7 @@ def fit_logistic(
     ``v`` is a weight times its feature's sample standard deviation, so units do not matter, and the intercept is
     not penalised. The first loss is that of the best model without weights.
     """
-    if train.isEmpty():
-        raise NoTrainingRowsError("there are no rows to train on")
+    require_rows(train)
     fitted = LogisticRegression(
         featuresCol=VECTOR, family="binomial", maxIter=max_iterations, regParam=penalty, elasticNetParam=l1_ratio
     ).fit(train)

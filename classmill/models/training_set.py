@@ -6,11 +6,13 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from classmill.functions.arrays import to_vector
 from classmill.runtime.frames import persisted
+from classmill.runtime.session import WIDE_ROW_SETTINGS, session_defaults
+from classmill.sources.tables import is_lopsided
 
 VECTOR = "vector"
 
@@ -21,6 +23,9 @@ _MIN_ROWS_PER_TASK = 8_000
 class NoTrainingRowsError(ValueError):
     """There is nothing to learn from."""
 
+    def __init__(self) -> None:
+        super().__init__("there are no rows to train on")
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -45,20 +50,30 @@ class TrainingSet:
         return max(self.label_counts.values()) / self.n_rows if self.label_counts else None
 
 
-def with_vector(examples: DataFrame, n_features: int) -> DataFrame:
+def with_vector(examples: DataFrame) -> DataFrame:
     """Add the MLlib ``vector`` of ``features``."""
-    return examples.withColumn(VECTOR, to_vector("features", n_features))
+    return examples.withColumn(VECTOR, array_to_vector("features"))
+
+
+def require_rows(rows: DataFrame, at_least: int = 1) -> DataFrame:
+    """Rows that MLlib accepts. It refuses tiny inputs, so these are repeated, which changes no share or direction."""
+    n_rows = len(rows.select().take(at_least))
+    if n_rows == 0:
+        raise NoTrainingRowsError
+    if n_rows == at_least:
+        return rows
+    return rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), at_least))).drop("_copy")
 
 
 @contextmanager
-def training_set(examples: DataFrame, n_features: int, key: str, *keep: str) -> Iterator[TrainingSet]:
+def training_set(examples: DataFrame, key: str, *keep: str) -> Iterator[TrainingSet]:
     """Parse and cache examples once for all fits in the block, with their ``key`` and the ``keep`` columns.
 
     Every pass of a fit waits for its slowest task. So if a partition holds over twice its share, as happens with
     unsplittable files, the rows are first dealt out evenly, in an order that a retried task reproduces.
     """
-    with ExitStack() as caches:
-        rows = with_vector(examples, n_features).select(key, *keep, "label", VECTOR)
+    with session_defaults(examples.sparkSession, WIDE_ROW_SETTINGS), ExitStack() as caches:
+        rows = with_vector(examples).select(key, *keep, "label", VECTOR)
         caches.enter_context(persisted(rows))
         partition_sizes, label_counts = Counter(), Counter()
         for partition, label, n_rows in rows.groupBy(F.spark_partition_id(), "label").count().collect():
@@ -67,7 +82,7 @@ def training_set(examples: DataFrame, n_features: int, key: str, *keep: str) ->
 
         n_cores = rows.sparkSession.sparkContext.defaultParallelism
         n_tasks = min(max(len(partition_sizes), n_cores), math.ceil(label_counts.total() / _MIN_ROWS_PER_TASK))
-        if max(partition_sizes.values(), default=0) * n_tasks > 2 * label_counts.total():
+        if is_lopsided(partition_sizes.values(), n_tasks):
             rows = caches.enter_context(persisted(rows.repartition(n_tasks, key).sortWithinPartitions(key)))
             rows.count()
         yield TrainingSet(rows, dict(label_counts))

@@ -13,11 +13,10 @@ from pyspark.ml.feature import (
     VectorIndexer,
     VectorIndexerModel,
 )
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classmill.models.training_set import VECTOR
+from classmill.models.training_set import VECTOR, require_rows
 
 # A feature with at most this many distinct values is a category to the tree and to the forest.
 TREE_MAX_CATEGORIES = 15
@@ -47,17 +46,18 @@ def fit_category_indexer(rows: DataFrame, max_categories: int) -> VectorIndexerM
     Zero is category 0 if it occurs, the other values follow in ascending order, and values that the fit never saw
     share one last number. Each task remembers only ``max_categories + 1`` values per slot.
     """
-    return VectorIndexer(maxCategories=max_categories, inputCol=VECTOR, outputCol="indexed", handleInvalid="keep").fit(rows)
+    indexer = VectorIndexer(maxCategories=max_categories, inputCol=VECTOR, outputCol="indexed", handleInvalid="keep")
+    return indexer.fit(require_rows(rows))
 
 
 def fit_scaler(rows: DataFrame) -> StandardScalerModel:
     """A transform to ``scaled``: each slot over its sample standard deviation, uncentred; 0 if it is constant."""
-    return StandardScaler(withMean=False, withStd=True, inputCol=VECTOR, outputCol="scaled").fit(rows)
+    return StandardScaler(withMean=False, withStd=True, inputCol=VECTOR, outputCol="scaled").fit(require_rows(rows))
 
 
 def fit_projection(rows: DataFrame, n_components: int = 1, column: str = VECTOR) -> PCAModel:
     """A transform to ``pca``: the uncentred scores on the leading principal components."""
-    return PCA(k=n_components, inputCol=column, outputCol="pca").fit(rows)
+    return PCA(k=n_components, inputCol=column, outputCol="pca").fit(require_rows(rows, at_least=2))
 
 
 def fit_feature_set(rows: DataFrame, feature_set: str, max_categories: int) -> Transformer:
@@ -71,21 +71,28 @@ def fit_feature_set(rows: DataFrame, feature_set: str, max_categories: int) -> T
     raise ValueError(f"feature_set must be one of {FEATURE_SETS}, not {feature_set!r}")
 
 
-def principal_components(rows: DataFrame, n_components: int, column: str = VECTOR) -> list[Component]:
-    """The leading components of a cached vector column; none if no feature varies.
+def principal_components(rows: DataFrame, n_components: int, scale_first: bool = False) -> list[Component]:
+    """The leading components of cached rows, as they are or scaled to unit variance; none if no feature varies.
 
     An eigenvector's sign is arbitrary, so each is turned to make its loading of largest magnitude positive.
+    Among loadings that differ only by floating-point error, the lowest slot decides.
     """
     if rows.isEmpty():
         return []
-    variances = rows.select(Summarizer.variance(F.col(column))).first()[0].toArray()
-    if not variances.any():
+    scaler = fit_scaler(rows)
+    deviations = scaler.std.toArray()
+    varies = deviations > 0
+    if not varies.any():
         return []
-    model = fit_projection(rows, n_components, column)
+    if scale_first:
+        model, total_variance = fit_projection(scaler.transform(rows), n_components, "scaled"), varies.sum()
+    else:
+        model, total_variance = fit_projection(rows, n_components), (deviations**2).sum()
     components = []
     for loadings, share in zip(model.pc.toArray().T, model.explainedVariance.toArray().tolist()):
-        oriented = np.where(variances > 0, loadings * np.sign(loadings[np.abs(loadings).argmax()]), 0.0)
-        components.append(Component(tuple(oriented.tolist()), share * float(variances.sum()), share))
+        largest = np.isclose(np.abs(loadings), np.abs(loadings).max(), rtol=1e-12, atol=0).argmax()
+        oriented = np.where(varies, loadings * np.sign(loadings[largest]), 0.0)
+        components.append(Component(tuple(oriented.tolist()), share * float(total_variance), share))
     return components
 
 

@@ -13,9 +13,8 @@ from pyspark.ml.classification import (
 from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from classmill.models.training_set import VECTOR, NoTrainingRowsError
+from classmill.models.training_set import VECTOR, require_rows
 from classmill.runtime import files
 
 MAX_DEPTH = 5
@@ -94,7 +93,7 @@ def fit_pipeline(
 ) -> TreeClassifier:
     """Chain a tree learner with stages that are already fitted, so that only the learner reads ``train``."""
     names = [str(label) for label in labels]
-    train = _with_enough_rows(train)
+    train = require_rows(train, at_least=MAX_BINS)
     stages = [
         StringIndexerModel.from_labels(names, inputCol="label", outputCol="label_index"),
         *([transform] if transform else []),
@@ -102,13 +101,3 @@ def fit_pipeline(
         IndexToString(inputCol="prediction", outputCol="decoded_label", labels=names),
     ]
     return TreeClassifier(Pipeline(stages=stages).fit(train))
-
-
-def _with_enough_rows(train: DataFrame) -> DataFrame:
-    """MLlib refuses fewer rows than a feature has categories. Repeating all rows alike keeps every class share."""
-    n_rows = len(train.select("label").take(MAX_BINS))
-    if n_rows == 0:
-        raise NoTrainingRowsError("there are no rows to train on")
-    if n_rows == MAX_BINS:
-        return train
-    return train.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), MAX_BINS))).drop("_copy")

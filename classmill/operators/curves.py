@@ -45,7 +45,7 @@ def sketched_threshold_counts(scored: DataFrame, by: Sequence[str], n_parts: int
     """
     scored = scored.select(*by, "label", without_negative_zero(F.col("score")).alias("score"))
     cuts = (
-        quantile_cuts(scored, [*by, "label"], "score", n_parts)
+        quantile_cuts(scored, [*by, "label"], ["score"], n_parts)
         .groupBy(*by)
         .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("cuts")))).alias("cuts"))
     )

@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from classmill.functions.numbers import is_finite, without_negative_zero
 from classmill.operators.curves import ordered_pairs, threshold_counts
 from classmill.operators.sketches import quantile_cuts
-from classmill.runtime.frames import local_frame
 from classmill.runtime.scratch import materialize
 
-# 2**15 HyperLogLog registers give a relative standard error of 0.6%.
-_LOG_REGISTERS = 15
+_LOG_SKETCH_SIZE = 14
 
 
 def slot_values(examples: DataFrame, *keep: str, slots: Sequence[int] | None = None) -> DataFrame:
@@ -59,23 +57,24 @@ def rank_slots_by_auc(examples: DataFrame) -> DataFrame:
     )
 
 
-def estimate_slot_cardinality(examples: DataFrame, n_features: int, exact_up_to: int) -> DataFrame:
-    """``approx_distinct`` values per slot, which is exact wherever the truth is ``exact_up_to`` or less.
+def estimate_slot_cardinality(examples: DataFrame, n_features: int) -> DataFrame:
+    """``approx_distinct`` values per slot, in one pass and bounded memory.
 
-    One pass sketches all slots. A second counts only those estimated at up to twice that limit.
+    A theta sketch keeps the full hash of every value until it has 16,384 of them, so counts up to there are
+    exact. Beyond, its relative standard error is 0.8%.
     """
-    sketch = F.hll_sketch_agg(F.xxhash64("value"), _LOG_REGISTERS)
-    n_distinct = dict(slot_values(examples).groupBy("slot").agg(F.hll_sketch_estimate(sketch)).collect())
-    doubtful = sorted(slot for slot, estimate in n_distinct.items() if estimate <= 2 * exact_up_to)
-    n_distinct.update(slot_values(examples, slots=doubtful).distinct().groupBy("slot").count().collect())
-    counts = [(slot, n_distinct.get(slot, 0)) for slot in range(n_features)]
-    return local_frame(examples.sparkSession, counts, "slot int, approx_distinct bigint")
+    estimates = ", ".join(
+        f"theta_sketch_estimate(theta_sketch_agg(features[{slot}], {_LOG_SKETCH_SIZE}))" for slot in range(n_features)
+    )
+    return examples.selectExpr(f"array({estimates}) AS estimates").selectExpr(
+        "posexplode(estimates) AS (slot, approx_distinct)"
+    )
 
 
-def equal_frequency_cuts(examples: DataFrame, n_bins: int) -> DataFrame:
+def equal_frequency_cuts(examples: DataFrame, n_features: int, n_bins: int) -> DataFrame:
     """Per slot, the ``cut_value`` between each two of ``n_bins`` bins of about equal size, by ``cut_no`` from 1."""
     return (
-        quantile_cuts(slot_values(examples), ["slot"], "value", n_bins)
-        .select("slot", F.posexplode("cuts").alias("position", "cut_value"))
+        quantile_cuts(examples, [], [f"features[{slot}]" for slot in range(n_features)], n_bins)
+        .selectExpr("value_no AS slot", "posexplode(cuts) AS (position, cut_value)")
         .selectExpr("slot", "position + 1 AS cut_no", "cut_value")
     )

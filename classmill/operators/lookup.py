@@ -40,8 +40,15 @@ class Lookup:
 
     def keep_matching(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows``, whose keys are distinct too, that have their key in the table."""
+        return rows.join(self._key_list(), list(self.keys), "left_semi")
+
+    def drop_matching(self, rows: DataFrame) -> DataFrame:
+        """The rows that ``keep_matching`` leaves out."""
+        return rows.join(self._key_list(), list(self.keys), "left_anti")
+
+    def _key_list(self) -> DataFrame:
         keys = self.table.select(*self.keys)
-        return rows.join(F.broadcast(keys) if self.is_small else keys, list(self.keys), "left_semi")
+        return F.broadcast(keys) if self.is_small else keys
 
 
 def _field_bytes_sql(field: StructField) -> str:

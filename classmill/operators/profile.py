@@ -71,21 +71,22 @@ def token_vocabulary(rows: DataFrame, column: str, separators: str) -> DataFrame
 
 
 def _count_columns_of_type(rows: DataFrame, data_type: str) -> DataFrame:
-    numbered = [
-        f"{quoted(name)} AS `{number}`"
-        for number, (name, column_type) in enumerate(rows.dtypes, start=1)
-        if column_type == data_type
-    ]
+    columns = {number: quoted(name) for number, (name, kind) in enumerate(rows.dtypes, start=1) if kind == data_type}
+    pairs = ", ".join(f"{number}, {name}" for number, name in columns.items())
+    if data_type == "boolean":
+        # Flags come in few combinations, so counting those first leaves little to unpivot.
+        weighted = rows.groupBy(*columns.values()).agg(F.count("*").alias("_n_rows"))
+    else:
+        weighted = rows.withColumn("_n_rows", F.lit(1))
     missing = is_missing_sql("value", data_type)
     return (
-        rows.selectExpr(*numbered)
-        .unpivot([], None, "column_no", "value")
-        .groupBy(F.col("column_no").cast("int").alias("column_no"), "value")
-        .count()
+        weighted.selectExpr(f"stack({len(columns)}, {pairs}) AS (column_no, value)", "_n_rows")
+        .groupBy("column_no", "value")
+        .agg(F.sum("_n_rows").alias("n_rows"))
         .groupBy("column_no")
         .agg(
-            F.expr(f"sum(if({missing}, count, 0)) AS n_missing"),
-            F.expr(f"sum(if({missing}, 0, count)) AS n_present"),
+            F.expr(f"sum(if({missing}, n_rows, 0)) AS n_missing"),
+            F.expr(f"sum(if({missing}, 0, n_rows)) AS n_present"),
             F.expr(f"count_if(NOT {missing}) AS n_distinct"),
         )
     )

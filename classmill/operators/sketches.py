@@ -10,20 +10,22 @@ _SKETCH_SIZE = 8192
 _TASKS_PER_MERGE = 512
 
 
-def quantile_cuts(rows: DataFrame, by: Sequence[str], value: str, n_parts: int) -> DataFrame:
-    """Per group, the array ``cuts``: the ``n_parts - 1`` values that divide it into parts of about equal size.
+def quantile_cuts(rows: DataFrame, by: Sequence[str], values: Sequence[str], n_parts: int) -> DataFrame:
+    """Per group and ``value_no``, the array ``cuts`` that divides the rows into ``n_parts`` of about equal size.
 
-    Every cut is a value that occurs. The tasks' sketches are merged in two steps, so that no task has to read
-    one from every input split.
+    ``values`` are SQL expressions, counted from 0, and every cut is a value that occurs. The tasks' sketches are
+    merged in two steps, so that no task has to read one from every input split.
     """
+    sketches = ", ".join(f"kll_sketch_agg_double({value}, {_SKETCH_SIZE})" for value in values)
     ranks = ", ".join(f"{step / n_parts!r}D" for step in range(1, n_parts))
     return (
         rows.withColumn("_merge_group", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
         .groupBy(*by, "_merge_group")
-        .agg(F.kll_sketch_agg_double(value, _SKETCH_SIZE).alias("sketch"))
-        .groupBy(*by)
+        .agg(F.expr(f"array({sketches}) AS sketches"))
+        .select(*by, F.posexplode("sketches").alias("value_no", "sketch"))
+        .groupBy(*by, "value_no")
         .agg(F.kll_merge_agg_double("sketch", _SKETCH_SIZE).alias("sketch"))
-        .select(*by, F.kll_sketch_get_quantile_double("sketch", F.expr(f"array({ranks})")).alias("cuts"))
+        .select(*by, "value_no", F.kll_sketch_get_quantile_double("sketch", F.expr(f"array({ranks})")).alias("cuts"))
     )
 
 

@@ -64,8 +64,8 @@ INPUT_COLUMNS = (
 # The years that the accident records cover in full.
 COVERED_YEARS = tuple(range(2016, 2022))
 
-# Flags are never missing, and the calendar features are missing exactly when the time is.
-_CAN_BE_MISSING = ("started_at", "distance_mi", "side_code", "zip_number", *WEATHER_MEASURES, *ROAD_FEATURES, BAND)
+# Flags are never missing, and the calendar features are missing together.
+_CAN_BE_MISSING = ("start_year", "distance_mi", "side_code", "zip_number", *WEATHER_MEASURES, *ROAD_FEATURES, BAND)
 
 
 def with_calendar(accidents: DataFrame, strict: bool = False) -> DataFrame:
@@ -110,7 +110,7 @@ class AccidentEncoder:
         return cls(*map_concurrently(accidents.sparkSession, lambda fit: fit(accidents), fits))
 
     def encode(self, accidents: DataFrame, *keep: str) -> DataFrame:
-        """Every accident's ``keep`` columns, features and band, and the first ``missing_column`` if it has one."""
+        """Every accident's ``keep`` columns, features and band, some of which may be missing."""
         rows = with_calendar(accidents.select(*keep, *INPUT_COLUMNS))
         rows = self.side_codes.attach(self.weather_means.fill(rows))
         rows = rows.withColumn("wind_simple", fields.simplify_wind(F.col("wind_direction"))).withColumns(
@@ -121,7 +121,7 @@ class AccidentEncoder:
                 **fields.weather_flags(F.col("weather_condition")),
             }
         )
-        return rows.select(*keep, *FEATURES, BAND, first_missing_column(rows, _CAN_BE_MISSING).alias("missing_column"))
+        return rows.select(*keep, *FEATURES, BAND)
 
     def prepare(self, accidents: DataFrame, *keep: str) -> DataFrame:
         """The encoded accidents that lack nothing, ready for training."""
@@ -142,4 +142,9 @@ class AccidentEncoder:
 
 def complete_rows(encoded: DataFrame) -> DataFrame:
     """The rows of ``AccidentEncoder.encode`` that have all features and a band."""
-    return encoded.where("missing_column IS NULL").drop("missing_column")
+    return encoded.dropna(subset=_CAN_BE_MISSING)
+
+
+def with_missing_column(encoded: DataFrame) -> DataFrame:
+    """Add ``missing_column``, which names the first gap of each row that ``complete_rows`` drops."""
+    return encoded.withColumn("missing_column", first_missing_column(encoded, _CAN_BE_MISSING))

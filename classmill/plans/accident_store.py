@@ -20,14 +20,14 @@ _VERSION_SCHEMA = "accident_id string, updated_at timestamp_ntz, update_id bigin
 
 
 class AccidentTable:
-    """The current version of every accident, and whether updates ``kept``, ``updated`` or ``inserted`` it."""
+    """The current version of every accident, and whether updates ``kept``, ``updated`` or ``inserted`` it.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._records = KeyedTable(spark, path, _KEY, f"{UPDATE_SCHEMA}, outcome string")
+    ``accidents`` is the table from before all updates. It stays where it is, and ``path`` receives the changes.
+    """
 
-    def create(self, accidents: DataFrame) -> None:
-        """Store the accidents that precede all updates, unless the table exists."""
-        self._records.create(accidents.select(*ACCIDENT_COLUMNS, F.lit("kept").alias("outcome")))
+    def __init__(self, accidents: DataFrame, path: str):
+        origin = accidents.select(*ACCIDENT_COLUMNS, F.lit("kept").alias("outcome"))
+        self._records = KeyedTable(accidents.sparkSession, path, _KEY, f"{UPDATE_SCHEMA}, outcome string", origin)
 
     def apply(self, updates: DataFrame) -> None:
         """Let each accident's latest update replace its whole record, nulls included."""
@@ -40,19 +40,19 @@ class AccidentTable:
 
 
 class AirportMonthMeans:
-    """The number of accidents and the mean of each weather measure, per airport and calendar month."""
+    """The number of accidents and the mean of each weather measure, per airport and calendar month.
 
-    def __init__(self, spark: SparkSession, path: str):
+    ``accidents`` is the table from before all updates. Opening a new ``path`` stores its means there.
+    """
+
+    def __init__(self, accidents: DataFrame, path: str):
+        spark = accidents.sparkSession
         group_schema = "airport_code string, start_month int"
         measure_schema = ", ".join(f"{name} double" for name in WEATHER_MEASURES)
         reading_schema = f"{_VERSION_SCHEMA}, {group_schema}, {measure_schema}"
-        self._readings = KeyedTable(spark, f"{path}/readings", _KEY, reading_schema)
+        self._readings = KeyedTable(spark, f"{path}/readings", _KEY, reading_schema, self._readings_of(accidents))
         self._means = VersionedFolder(spark, f"{path}/means")
         self._schema = f"{group_schema}, n_rows bigint, {measure_schema}"
-
-    def create(self, accidents: DataFrame) -> None:
-        """Store the means of the accidents that precede all updates, unless they exist."""
-        self._readings.create(self._readings_of(accidents))
         self._catch_up()
 
     def apply(self, updates: DataFrame) -> None:

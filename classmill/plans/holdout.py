@@ -145,10 +145,7 @@ class _Trial:
             return counts | {"n_test": examples.n_rows}
 
     def _transform_for(self, rows: DataFrame) -> Transformer | None:
-        if not self.fit_on_train:
-            return self.shared_transform
-        train = side(rows, TRAIN)
-        return None if train.isEmpty() else self.experiment.fit_transform(train)
+        return self.experiment.fit_transform(side(rows, TRAIN)) if self.fit_on_train else self.shared_transform
 
 
 @contextmanager
@@ -156,7 +153,7 @@ def _load(
     spark: SparkSession, experiment: Experiment, source: LineSource, quarantine: str, strict: bool, fit_on_train: bool
 ) -> Iterator[_Trial]:
     parsed, n_rejected = scan_labeled_points(spark, source, experiment.layout, quarantine, strict)
-    with training_set(parsed, experiment.layout.n_features, "line_id") as examples:
+    with training_set(parsed, "line_id") as examples:
         shared = experiment.fit_transform(examples.rows) if examples.n_rows and not fit_on_train else None
         yield _Trial(experiment, examples, n_rejected, shared, fit_on_train)
 

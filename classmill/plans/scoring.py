@@ -13,11 +13,11 @@ from classmill.sources.tables import write_and_reopen
 from classmill.sources.training_files import TrainingLayout, scan_labeled_points
 
 
-def train_and_save_tree(examples: DataFrame, n_features: int, key: str, model_path: str, seed: int) -> None:
+def train_and_save_tree(examples: DataFrame, key: str, model_path: str, seed: int) -> None:
     """Fit a tree on all examples, and save it with its category maps and label decoding."""
     spark = examples.sparkSession
     files.refuse_existing(spark, model_path)
-    with training_set(examples, n_features, key) as cached:
+    with training_set(examples, key) as cached:
         indexer = fit_category_indexer(cached.rows, TREE_MAX_CATEGORIES)
         fit_decision_tree(cached.rows, cached.labels, seed, indexer).save(spark, model_path)
 
@@ -39,14 +39,14 @@ def score_files(
     if classifier.model.numFeatures != layout.n_features:
         raise ValueError(f"the model reads {classifier.model.numFeatures} features, not {layout.n_features}")
     examples, _ = scan_labeled_points(spark, source, layout, f"{output_path}/quarantine", strict)
-    scored = classifier.predict(with_vector(examples, layout.n_features), layout.n_labels)
+    scored = classifier.predict(with_vector(examples), layout.n_labels)
     predictions = scored.select(*examples.drop("features").columns, "predicted_label", "probabilities")
     return write_and_reopen(predictions, f"{output_path}/predictions")
 
 
-def fit_and_save_transforms(examples: DataFrame, n_features: int, path: str) -> None:
+def fit_and_save_transforms(examples: DataFrame, path: str) -> None:
     """Fit category maps and scaling on examples, and save both as one MLlib pipeline."""
-    spark, rows = examples.sparkSession, with_vector(examples, n_features)
+    spark, rows = examples.sparkSession, with_vector(examples)
     with files.publishing(spark, path) as draft:
         transforms = PipelineModel([fit_category_indexer(rows, TREE_MAX_CATEGORIES), fit_scaler(rows)])
         transforms.write().session(spark).save(draft)
@@ -57,7 +57,7 @@ def apply_saved_transforms(examples: DataFrame, path: str) -> DataFrame:
     transforms = PipelineModel.read().session(examples.sparkSession).load(path)
     indexer = transforms.stages[0]
     return (
-        transforms.transform(with_vector(examples, indexer.numFeatures))
+        transforms.transform(with_vector(examples))
         .select(*examples.columns, *[vector_to_array(name).alias(name) for name in ("indexed", "scaled")])
         .withColumn("n_unseen", count_unseen_categories(indexer, "indexed"))
     )

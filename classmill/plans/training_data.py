@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from classmill.operators.splits import with_split
 from classmill.plans.accident_features import BAND, AccidentEncoder
-from classmill.plans.ingest import load_exports
+from classmill.plans.ingest import load_exports, read_ingested
 from classmill.runtime import files
 from classmill.runtime.frames import render_table
 from classmill.sources.lines import LineSource, read_lines
-from classmill.sources.tables import write_and_reopen
 from classmill.sources.training_files import verify_training_csv, write_training_csv
 from classmill.sources.versioned import VersionedFolder
 
@@ -22,23 +21,23 @@ TRAINING_FILES = "training"
 def prepare_table(accidents: DataFrame, output_path: str, verify: bool = True) -> DataFrame:
     """Turn a typed accident table into training files, and return their rows with ``accident_id`` beside them.
 
-    The version holds ``training`` (the CSV files), ``prepared`` (the returned table) and ``missing_values.txt``.
-    With ``verify``, it is published only if the files read back as the same features and bands.
+    The version holds the CSV files in ``training``, and ``missing_values.txt``. With ``verify``, it is published
+    only if the files read back as the same features and bands.
     """
-    output = VersionedFolder(accidents.sparkSession, output_path)
-    with output.publishing() as draft:
-        prepared = _write_prepared(accidents, draft)
-        if verify:
-            verify_training_csv(prepared.drop("accident_id"), f"{draft}/{TRAINING_FILES}", BAND)
-    return output.spark.read.schema(prepared.schema).parquet(f"{output.current_path()}/prepared")
+    encoder = AccidentEncoder.fit(accidents)
+    prepared = encoder.prepare(accidents, "accident_id")
+    with VersionedFolder(accidents.sparkSession, output_path).publishing() as draft:
+        _write_prepared(encoder, prepared.drop("accident_id"), draft, verify)
+    return prepared
 
 
-def prepare_exports(spark: SparkSession, source: LineSource, output_path: str) -> DataFrame:
+def prepare_exports(spark: SparkSession, source: LineSource, output_path: str, verify: bool = False) -> DataFrame:
     """``prepare_table`` for headed CSV exports. The version also holds what ``load_exports`` writes."""
-    output = VersionedFolder(spark, output_path)
-    with output.publishing() as draft:
-        prepared = _write_prepared(load_exports(read_lines(spark, source), draft), draft)
-    return spark.read.schema(prepared.schema).parquet(f"{output.current_path()}/prepared")
+    with VersionedFolder(spark, output_path).publishing() as draft:
+        accidents = load_exports(read_lines(spark, source), draft)
+        encoder = AccidentEncoder.fit(accidents)
+        _write_prepared(encoder, encoder.prepare(accidents), draft, verify)
+    return encoder.prepare(read_ingested(spark, output_path), "accident_id")
 
 
 def write_holdout_files(rows: DataFrame, output_path: str, key: str, label: str, seed: int) -> DataFrame:
@@ -52,12 +51,11 @@ def write_holdout_files(rows: DataFrame, output_path: str, key: str, label: str,
     return split
 
 
-def _write_prepared(accidents: DataFrame, folder: str) -> DataFrame:
-    encoder = AccidentEncoder.fit(accidents)
+def _write_prepared(encoder: AccidentEncoder, prepared: DataFrame, folder: str, verify: bool) -> None:
     gaps = render_table(encoder.weather_means.missing_report())
     logger.info("Weather values missing before and after imputation:\n%s", gaps)
-    files.write_text(accidents.sparkSession, f"{folder}/missing_values.txt", gaps)
+    files.write_text(prepared.sparkSession, f"{folder}/missing_values.txt", gaps)
 
-    prepared = write_and_reopen(encoder.prepare(accidents, "accident_id"), f"{folder}/prepared")
-    write_training_csv(prepared.drop("accident_id"), f"{folder}/{TRAINING_FILES}", BAND)
-    return prepared
+    write_training_csv(prepared, f"{folder}/{TRAINING_FILES}", BAND)
+    if verify:
+        verify_training_csv(prepared, f"{folder}/{TRAINING_FILES}", BAND)

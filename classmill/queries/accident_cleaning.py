@@ -16,7 +16,7 @@ from classmill.plans.accident_features import (
 )
 from classmill.plans.training_data import prepare_exports, prepare_table
 from classmill.runtime.scratch import scratch_path
-from classmill.sources.tables import read_table
+from classmill.sources.tables import read_spread, read_table
 
 
 def calendar_features(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -64,9 +64,9 @@ def frequency_encode_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the raw accident table into training files of 36 numeric features and a severity band."""
-    return prepare_table(read_table(spark, data_dir, "accidents"), scratch_path(spark, "prepared"))
+    return prepare_table(read_spread(spark, data_dir, "accidents"), scratch_path(spark, "prepared"))
 
 
 def prepare_accident_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole cleaning job, from headed CSV exports to headerless training files."""
-    return prepare_exports(spark, read_table(spark, data_dir, "accident_csv_lines"), scratch_path(spark, "prepared"))
+    return prepare_exports(spark, read_spread(spark, data_dir, "accident_csv_lines"), scratch_path(spark, "prepared"))

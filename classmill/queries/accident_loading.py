@@ -8,43 +8,41 @@ from classmill.plans.year_slices import read_years, store_years
 from classmill.runtime.scratch import scratch_path
 from classmill.sources.headed_csv import infer_column_types, rejected_lines
 from classmill.sources.schemas import ACCIDENT_TYPES
-from classmill.sources.tables import read_table
+from classmill.sources.tables import read_spread, read_table
 
 
 def ingest_accident_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the accident CSV exports into a typed table, setting broken records aside."""
-    return ingest_exports(spark, read_table(spark, data_dir, "accident_csv_lines"), scratch_path(spark, "ingest"))
+    return ingest_exports(spark, read_spread(spark, data_dir, "accident_csv_lines"), scratch_path(spark, "ingest"))
 
 
 def accident_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the export lines that cannot be loaded, with the reason, so that the exports can be repaired."""
-    rejects = rejected_lines(read_table(spark, data_dir, "accident_csv_lines"), ACCIDENT_TYPES)
+    rejects = rejected_lines(read_spread(spark, data_dir, "accident_csv_lines"), ACCIDENT_TYPES)
     return rejects.select("line_id", "file_name", "line_no", "reason", "bad_column", "bad_value")
 
 
 def infer_accident_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the type of each export column from all records, showing how many values speak for each type."""
-    return infer_column_types(read_table(spark, data_dir, "accident_csv_lines"), len(ACCIDENT_TYPES))
+    return infer_column_types(read_spread(spark, data_dir, "accident_csv_lines"), len(ACCIDENT_TYPES))
 
 
 def write_year_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the accidents of 2016 to 2021 as one slice per year, and list them as read back."""
     path = scratch_path(spark, "year-slices")
-    store_years(read_table(spark, data_dir, "accidents"), path)
+    store_years(read_spread(spark, data_dir, "accidents"), path)
     return read_years(spark, path).select("accident_id", "start_year", "start_time", "severity", "airport_code")
 
 
 def merge_accident_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the accidents, and bring them up to date with the new and corrected records of the feed."""
-    table = AccidentTable(spark, scratch_path(spark, "accidents"))
-    table.create(read_table(spark, data_dir, "accidents"))
+    table = AccidentTable(read_table(spark, data_dir, "accidents"), scratch_path(spark, "accidents"))
     table.apply(read_table(spark, data_dir, "accident_updates"))
     return table.read()
 
 
 def refresh_airport_month_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the weather means per airport and month, and refresh those that the updates affect."""
-    means = AirportMonthMeans(spark, scratch_path(spark, "airport-month-means"))
-    means.create(read_table(spark, data_dir, "accidents"))
+    means = AirportMonthMeans(read_table(spark, data_dir, "accidents"), scratch_path(spark, "airport-month-means"))
     means.apply(read_table(spark, data_dir, "accident_updates"))
     return means.read()

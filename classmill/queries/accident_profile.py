@@ -22,8 +22,9 @@ from classmill.plans.accident_features import (
     AccidentEncoder,
     fit_weather_means,
     with_calendar,
+    with_missing_column,
 )
-from classmill.sources.tables import read_table
+from classmill.sources.tables import read_spread, read_table
 
 SEVERITIES = (1, 2, 3, 4)
 CATEGORY_COLUMNS = ("severity", "side", "wind_direction", "weather_condition", *DAYLIGHT_COLUMNS)
@@ -34,7 +35,7 @@ WEATHER_SEPARATORS = r"(?U)!|\s(?:/|and|with)\s|(?:Partly|Mostly|Blowing|Freezin
 
 def accident_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each column of the raw accidents: its type, missing values and exact number of distinct values."""
-    return column_profile(read_table(spark, data_dir, "accidents"))
+    return column_profile(read_spread(spark, data_dir, "accidents"))
 
 
 def preview_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,8 +97,7 @@ def row_loss_by_year_and_band(spark: SparkSession, data_dir: str) -> DataFrame:
     accidents = read_table(spark, data_dir, "accidents")
     lacks_weather = " OR ".join(f"{measure} IS NULL" for measure in WEATHER_MEASURES)
     return (
-        AccidentEncoder.fit(accidents)
-        .encode(accidents)
+        with_missing_column(AccidentEncoder.fit(accidents).encode(accidents))
         .groupBy("start_year", BAND)
         .agg(
             F.count("*").alias("n_rows"),

@@ -8,27 +8,19 @@ from pyspark.sql import functions as F
 from classmill.functions.labels import predict_at_threshold
 from classmill.models.logistic import LogisticModel, fit_logistic
 from classmill.models.structure import Tree, export_trees
-from classmill.models.training_set import TrainingSet, with_vector
+from classmill.models.training_set import TrainingSet, training_set, with_vector
 from classmill.models.transforms import FOREST_MAX_CATEGORIES, TREE_MAX_CATEGORIES, fit_category_indexer
 from classmill.models.trees import TreeClassifier, fit_decision_tree, fit_random_forest
 from classmill.operators.splits import TRAIN, side, with_split
 from classmill.plans.accident_features import FEATURES
 from classmill.plans.scoring import score_files, train_and_save_tree
 from classmill.plans.selection import fit_tuned_logistic
-from classmill.queries.inputs import (
-    CONNECTION_WIDTH,
-    SEED,
-    SEVERITY_WIDTH,
-    cache_connections,
-    cache_severities,
-    connection_examples,
-    severity_examples,
-)
+from classmill.queries.inputs import SEED, connection_examples, severity_examples
 from classmill.runtime.frames import local_frame
 from classmill.runtime.parallel import map_concurrently
 from classmill.runtime.scratch import scratch_path
 from classmill.sources.schemas import CONNECTION_FEATURES
-from classmill.sources.tables import read_table
+from classmill.sources.tables import read_spread
 from classmill.sources.training_files import CONNECTION_LAYOUT, SEVERITY_LAYOUT
 
 logger = logging.getLogger(__name__)
@@ -37,7 +29,7 @@ logger = logging.getLogger(__name__)
 def tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the decision tree on 70% of the connections, and give its prediction for every train and test row."""
     examples = connection_examples(spark, data_dir)
-    with cache_connections(examples) as cached:
+    with training_set(examples, "connection_id") as cached:
         tree = _fit_holdout_tree(cached)
     return _tree_scores(tree, examples).selectExpr(
         "connection_id", "split_name", "label", "predicted_label", "probabilities[1] AS probability"
@@ -46,7 +38,7 @@ def tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_structure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export a decision tree fitted on all connections as readable rules, with the rows behind each node."""
-    with cache_connections(connection_examples(spark, data_dir)) as cached:
+    with training_set(connection_examples(spark, data_dir), "connection_id") as cached:
         indexer = fit_category_indexer(cached.rows, TREE_MAX_CATEGORIES)
         [tree] = _export(spark, fit_decision_tree(cached.rows, cached.labels, SEED, indexer))
     nodes = [
@@ -70,8 +62,8 @@ def tree_structure(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the tree once, save it with its transforms, and score new connection files with the reloaded model."""
     model_path = scratch_path(spark, "tree-model")
-    train_and_save_tree(connection_examples(spark, data_dir), CONNECTION_WIDTH, "connection_id", model_path, SEED)
-    lines = read_table(spark, data_dir, "connection_lines")
+    train_and_save_tree(connection_examples(spark, data_dir), "connection_id", model_path, SEED)
+    lines = read_spread(spark, data_dir, "connection_lines")
     scored = score_files(spark, model_path, lines, CONNECTION_LAYOUT, scratch_path(spark, "scored"))
     return scored.selectExpr("line_id", "label", "predicted_label", "probabilities[1] AS probability")
 
@@ -79,10 +71,10 @@ def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the forest on all 36 severity features, and give class probabilities for every train and test row."""
     examples = severity_examples(spark, data_dir)
-    with cache_severities(examples) as cached:
+    with training_set(examples, "line_id") as cached:
         indexer = fit_category_indexer(cached.rows, FOREST_MAX_CATEGORIES)
         forest = fit_random_forest(side(with_split(cached.rows, "line_id", SEED), TRAIN), cached.labels, SEED, indexer)
-    scored = forest.predict(with_vector(with_split(examples, "line_id", SEED), SEVERITY_WIDTH), SEVERITY_LAYOUT.n_labels)
+    scored = forest.predict(with_vector(with_split(examples, "line_id", SEED)), SEVERITY_LAYOUT.n_labels)
     return scored.select("line_id", "split_name", "label", "predicted_label", "probabilities")
 
 
@@ -103,7 +95,7 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     ``importance`` is a feature's share of the Gini impurity that the splits remove, averaged over the trees.
     """
     importances = _fit_forest_on_all_lines(spark, data_dir).model.featureImportances.toArray().tolist()
-    ranking = sorted(range(SEVERITY_WIDTH), key=lambda slot: (-importances[slot], slot))
+    ranking = sorted(range(len(FEATURES)), key=lambda slot: (-importances[slot], slot))
     features = [(slot, FEATURES[slot], importances[slot], rank) for rank, slot in enumerate(ranking, start=1)]
     return local_frame(spark, features, "slot int, feature_name string, importance double, importance_rank int")
 
@@ -124,7 +116,7 @@ def logistic_loss_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the logistic model, tune its cut-off for F1 on the train rows, and classify every connection with it."""
     examples = connection_examples(spark, data_dir)
-    with cache_connections(examples) as cached:
+    with training_set(examples, "connection_id") as cached:
         model, threshold = _fit_holdout_logistic(cached)
     return model.score(with_split(examples, "connection_id", SEED)).select(
         "connection_id",
@@ -139,7 +131,7 @@ def logistic_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def tree_versus_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the tree and the logistic model on the same split, and count where they agree, differ and err."""
     examples = connection_examples(spark, data_dir)
-    with cache_connections(examples) as cached:
+    with training_set(examples, "connection_id") as cached:
         fits = [_fit_holdout_tree, _fit_holdout_logistic]
         tree, (logistic, threshold) = map_concurrently(spark, lambda fit: fit(cached), fits)
     logistic_label = predict_at_threshold(F.col("probability"), threshold).alias("logistic_label")
@@ -164,17 +156,17 @@ def _fit_holdout_logistic(cached: TrainingSet) -> tuple[LogisticModel, float]:
 
 
 def _tree_scores(tree: TreeClassifier, examples: DataFrame) -> DataFrame:
-    rows = with_vector(with_split(examples, "connection_id", SEED), CONNECTION_WIDTH)
+    rows = with_vector(with_split(examples, "connection_id", SEED))
     return tree.predict(rows, CONNECTION_LAYOUT.n_labels)
 
 
 def _fit_forest_on_all_lines(spark: SparkSession, data_dir: str) -> TreeClassifier:
-    with cache_severities(severity_examples(spark, data_dir)) as cached:
+    with training_set(severity_examples(spark, data_dir), "line_id") as cached:
         return fit_random_forest(cached.rows, cached.labels, SEED)
 
 
 def _fit_logistic_on_all_connections(spark: SparkSession, data_dir: str) -> LogisticModel:
-    with cache_connections(connection_examples(spark, data_dir)) as cached:
+    with training_set(connection_examples(spark, data_dir), "connection_id") as cached:
         return fit_logistic(cached.rows)
 
 

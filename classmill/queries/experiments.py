@@ -7,17 +7,9 @@ from classmill.plans import selection
 from classmill.plans.accident_features import COVERED_YEARS, AccidentEncoder, as_examples
 from classmill.plans.experiments import ForestExperiment, LogisticExperiment, TreeExperiment
 from classmill.plans.holdout import repeat_holdout, run_holdout, run_severity_chain
-from classmill.queries.inputs import (
-    SEED,
-    SEVERITY_WIDTH,
-    cache_connections,
-    cache_severities,
-    connection_examples,
-    connection_line_examples,
-    severity_examples,
-)
+from classmill.queries.inputs import SEED, connection_examples, connection_line_examples, severity_examples
 from classmill.runtime.scratch import scratch_path
-from classmill.sources.tables import read_table
+from classmill.sources.tables import read_spread
 from classmill.sources.training_files import SEVERITY_LAYOUT
 
 REPEAT_SEEDS = tuple(range(1, 11))
@@ -28,61 +20,61 @@ N_FOLDS = 5
 
 def decision_tree_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a normal-versus-attack decision tree on 70% of the connection files, and report its accuracy."""
-    lines = read_table(spark, data_dir, "connection_lines")
+    lines = read_spread(spark, data_dir, "connection_lines")
     return run_holdout(spark, TreeExperiment(), lines, scratch_path(spark, "tree-run"), SEED)
 
 
 def logistic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and tune the logistic model on 70% of the connection files, and report weights, ROC area and accuracy."""
-    lines = read_table(spark, data_dir, "connection_lines")
+    lines = read_spread(spark, data_dir, "connection_lines")
     return run_holdout(spark, LogisticExperiment(), lines, scratch_path(spark, "logistic-run"), SEED)
 
 
 def random_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a forest on one principal component of the severity files, and report accuracy, recall and precision."""
-    lines = read_table(spark, data_dir, "severity_lines")
+    lines = read_spread(spark, data_dir, "severity_lines")
     return run_holdout(spark, ForestExperiment(), lines, scratch_path(spark, "forest-run"), SEED)
 
 
 def accidents_to_severity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run cleaning and forest training as one restartable chain, from raw accidents to the report."""
-    return run_severity_chain(read_table(spark, data_dir, "accidents"), scratch_path(spark, "severity-chain"), SEED)
+    return run_severity_chain(read_spread(spark, data_dir, "accidents"), scratch_path(spark, "severity-chain"), SEED)
 
 
 def repeated_holdout_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat the tree job on ten splits, to see how stable its accuracy is."""
-    lines = read_table(spark, data_dir, "connection_lines")
+    lines = read_spread(spark, data_dir, "connection_lines")
     return repeat_holdout(spark, TreeExperiment(), lines, scratch_path(spark, "tree-runs"), REPEAT_SEEDS)
 
 
 def repeated_holdout_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat the logistic job on ten splits, to see how stable its weights, threshold and accuracy are."""
-    lines = read_table(spark, data_dir, "connection_lines")
+    lines = read_spread(spark, data_dir, "connection_lines")
     return repeat_holdout(spark, LogisticExperiment(), lines, scratch_path(spark, "logistic-runs"), REPEAT_SEEDS)
 
 
 def forest_feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare forests on the principal component, on scaled features and on indexed features, using one split."""
-    with cache_severities(severity_examples(spark, data_dir)) as examples:
+    with training_set(severity_examples(spark, data_dir), "line_id") as examples:
         return selection.compare_feature_sets(examples, SEVERITY_LAYOUT, "line_id", SEED)
 
 
 def logistic_penalty_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the logistic model under weaker penalties and judge each on separate files: sparsity against quality."""
-    with cache_connections(connection_examples(spark, data_dir)) as examples:
+    with training_set(connection_examples(spark, data_dir), "connection_id") as examples:
         return selection.sweep_penalties(examples.rows, connection_line_examples(spark, data_dir), SWEEP_PENALTIES)
 
 
 def tree_depth_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the tree's depth by five-fold cross-validation instead of one holdout."""
-    with cache_connections(connection_examples(spark, data_dir)) as examples:
+    with training_set(connection_examples(spark, data_dir), "connection_id") as examples:
         return selection.cross_validate_depth(examples, "connection_id", CANDIDATE_DEPTHS, N_FOLDS, SEED)
 
 
 def severity_year_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether a severity forest trained on earlier years still works in the next year."""
-    accidents = read_table(spark, data_dir, "accidents")
+    accidents = read_spread(spark, data_dir, "accidents")
     prepared = AccidentEncoder.fit(accidents).prepare(accidents, "accident_id")
     keep = ("accident_id", "start_year")
-    with training_set(as_examples(prepared, *keep), SEVERITY_WIDTH, *keep) as examples:
+    with training_set(as_examples(prepared, *keep), *keep) as examples:
         return selection.backtest_by_year(examples, "start_year", COVERED_YEARS, SEED)

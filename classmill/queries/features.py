@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from classmill.functions.arrays import dot_product
-from classmill.models.training_set import with_vector
+from classmill.models.training_set import training_set, with_vector
 from classmill.models.transforms import (
     FOREST_MAX_CATEGORIES,
     TREE_MAX_CATEGORIES,
@@ -19,13 +19,7 @@ from classmill.models.transforms import (
 from classmill.models.trees import MAX_BINS
 from classmill.operators import feature_stats
 from classmill.plans.scoring import apply_saved_transforms, fit_and_save_transforms
-from classmill.queries.inputs import (
-    CONNECTION_WIDTH,
-    cache_severities,
-    connection_examples,
-    connection_line_examples,
-    severity_examples,
-)
+from classmill.queries.inputs import CONNECTION_WIDTH, connection_examples, connection_line_examples, severity_examples
 from classmill.runtime.frames import local_frame
 from classmill.runtime.scratch import scratch_path
 
@@ -45,8 +39,7 @@ def feature_auc_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_slot_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each feature's number of distinct values, while deciding exactly which ones are categorical."""
-    examples = connection_examples(spark, data_dir)
-    estimates = feature_stats.estimate_slot_cardinality(examples, CONNECTION_WIDTH, max(CATEGORY_LIMITS))
+    estimates = feature_stats.estimate_slot_cardinality(connection_examples(spark, data_dir), CONNECTION_WIDTH)
     return estimates.withColumns(
         {f"categorical_at_{limit}": F.col("approx_distinct") <= limit for limit in CATEGORY_LIMITS}
     )
@@ -54,7 +47,7 @@ def approx_slot_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feature_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each feature into 32 bins of about equal size, the resolution at which the trees see it."""
-    return feature_stats.equal_frequency_cuts(connection_examples(spark, data_dir), MAX_BINS)
+    return feature_stats.equal_frequency_cuts(connection_examples(spark, data_dir), CONNECTION_WIDTH, MAX_BINS)
 
 
 def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +59,8 @@ def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def categorical_slot_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the category numbers of the features that are categorical under the tree's and the forest's limit."""
     examples = connection_examples(spark, data_dir)
-    slots = sorted(fit_category_indexer(with_vector(examples, CONNECTION_WIDTH), max(CATEGORY_LIMITS)).categoryMaps)
+    cardinalities = feature_stats.estimate_slot_cardinality(examples, CONNECTION_WIDTH).collect()
+    slots = [slot for slot, n_distinct in cardinalities if n_distinct <= max(CATEGORY_LIMITS)]
     slot = Window.partitionBy("slot")
     return (
         feature_stats.slot_values(examples, slots=slots)
@@ -82,28 +76,32 @@ def categorical_slot_maps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_categorical_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack each connection into a feature array in which few-valued features are category numbers."""
-    rows = with_vector(connection_examples(spark, data_dir), CONNECTION_WIDTH)
+    rows = with_vector(connection_examples(spark, data_dir))
+    if rows.isEmpty():
+        return rows.select("connection_id", "features")
     indexed = fit_category_indexer(rows, TREE_MAX_CATEGORIES).transform(rows)
     return indexed.select("connection_id", vector_to_array("indexed").alias("features"))
 
 
 def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale every connection feature to unit standard deviation, without centring."""
-    rows = with_vector(connection_examples(spark, data_dir), CONNECTION_WIDTH)
+    rows = with_vector(connection_examples(spark, data_dir))
+    if rows.isEmpty():
+        return rows.selectExpr("connection_id", "features AS scaled")
     return fit_scaler(rows).transform(rows).select("connection_id", vector_to_array("scaled").alias("scaled"))
 
 
 def apply_fitted_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save category maps and scaling on the stored connections, then apply them to new files."""
     path = scratch_path(spark, "transforms")
-    fit_and_save_transforms(connection_examples(spark, data_dir), CONNECTION_WIDTH, path)
+    fit_and_save_transforms(connection_examples(spark, data_dir), path)
     transformed = apply_saved_transforms(connection_line_examples(spark, data_dir), path)
     return transformed.select("line_id", "indexed", "scaled", "n_unseen")
 
 
 def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the first principal component of the unscaled severity features, to see which ones dominate it."""
-    with cache_severities(severity_examples(spark, data_dir)) as examples:
+    with training_set(severity_examples(spark, data_dir), "line_id") as examples:
         components = principal_components(examples.rows, 1)
     loadings = [
         (slot, loading, component.explained_share)
@@ -116,7 +114,7 @@ def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
 def pca_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Project each severity example on the first principal component, the forest job's input."""
     examples = severity_examples(spark, data_dir)
-    with cache_severities(examples) as cached:
+    with training_set(examples, "line_id") as cached:
         components = principal_components(cached.rows, 1)
     score = dot_product("features", components[0].loadings) if components else F.lit(None).cast("double")
     return examples.select("line_id", "label", score.alias("component_score"))
@@ -124,9 +122,8 @@ def pca_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scaled_pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale first, then show how much variance the ten leading components keep, to choose how many are needed."""
-    with cache_severities(severity_examples(spark, data_dir)) as examples:
-        scaled = fit_scaler(examples.rows).transform(examples.rows)
-        components = principal_components(scaled, LEADING_COMPONENTS, "scaled")
+    with training_set(severity_examples(spark, data_dir), "line_id") as examples:
+        components = principal_components(examples.rows, LEADING_COMPONENTS, scale_first=True)
     cumulative = accumulate(component.explained_share for component in components)
     variances = [
         (number, component.eigenvalue, component.explained_share, min(so_far, 1.0))

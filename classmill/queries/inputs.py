@@ -1,48 +1,35 @@
 """The inputs that several queries share."""
 
-from contextlib import AbstractContextManager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classmill.functions.arrays import assemble_features, columns_are_finite
+from classmill.functions.arrays import assemble_features, elements_are_finite
 from classmill.functions.labels import binary_label
-from classmill.models.training_set import TrainingSet, training_set
+from classmill.operators.columns import compute_once
 from classmill.sources.schemas import CONNECTION_FEATURES
-from classmill.sources.tables import read_table
+from classmill.sources.tables import read_spread
 from classmill.sources.training_files import CONNECTION_LAYOUT, SEVERITY_LAYOUT, parse_examples
 
 # The seed of every split, fold and bootstrap sample of the queries, which makes them comparable and repeatable.
 SEED = 42
 
 CONNECTION_WIDTH = CONNECTION_LAYOUT.n_features
-SEVERITY_WIDTH = SEVERITY_LAYOUT.n_features
 
 
 def connection_examples(spark: SparkSession, data_dir: str, finite_only: bool = True) -> DataFrame:
     """``connection_id``, ``label`` (1 for an attack) and ``features`` of the stored connections."""
-    connections = read_table(spark, data_dir, "connections")
-    if finite_only:
-        connections = connections.where(columns_are_finite(CONNECTION_FEATURES))
-    label, features = binary_label(F.col("label_text")), assemble_features(CONNECTION_FEATURES)
-    return connections.select("connection_id", label.alias("label"), features.alias("features"))
+    connections = read_spread(spark, data_dir, "connections")
+    examples = compute_once(connections, features=assemble_features(CONNECTION_FEATURES)).select(
+        "connection_id", binary_label(F.col("label_text")).alias("label"), "features"
+    )
+    return examples.where(elements_are_finite(F.col("features"))) if finite_only else examples
 
 
 def connection_line_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid lines of the connection files."""
-    return parse_examples(read_table(spark, data_dir, "connection_lines"), CONNECTION_LAYOUT)
+    return parse_examples(read_spread(spark, data_dir, "connection_lines"), CONNECTION_LAYOUT)
 
 
 def severity_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid lines of the severity files."""
-    return parse_examples(read_table(spark, data_dir, "severity_lines"), SEVERITY_LAYOUT)
-
-
-def cache_connections(examples: DataFrame) -> AbstractContextManager[TrainingSet]:
-    """``connection_examples`` as a training set."""
-    return training_set(examples, CONNECTION_WIDTH, "connection_id")
-
-
-def cache_severities(examples: DataFrame) -> AbstractContextManager[TrainingSet]:
-    """``severity_examples`` as a training set."""
-    return training_set(examples, SEVERITY_WIDTH, "line_id")
+    return parse_examples(read_spread(spark, data_dir, "severity_lines"), SEVERITY_LAYOUT)

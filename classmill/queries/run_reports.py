@@ -9,7 +9,7 @@ from classmill.queries.inputs import CONNECTION_WIDTH, connection_examples
 from classmill.runtime.frames import local_frame
 from classmill.runtime.scratch import scratch_path
 from classmill.sources.reports import PREFIXES, WHOLE_VALUES, archive_reports, read_archived_reports
-from classmill.sources.tables import read_table
+from classmill.sources.tables import read_spread, read_table
 
 
 def write_run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def write_run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the archive of text reports into a table of metrics, quarantining incomplete reports."""
-    return load_reports(read_table(spark, data_dir, "run_reports"), scratch_path(spark, "quarantine"))
+    return load_reports(read_spread(spark, data_dir, "run_reports"), scratch_path(spark, "quarantine"))
 
 
 def run_report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def coefficient_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rescore_from_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all connections with the best archived logistic model, whose weights survive only in its report."""
-    best = best_archived_model(read_table(spark, data_dir, "run_reports"), CONNECTION_WIDTH)
+    best = best_archived_model(read_spread(spark, data_dir, "run_reports"), CONNECTION_WIDTH)
     if best is None:
         return local_frame(spark, [], "connection_id bigint, report_id bigint, probability double, predicted_label int")
     report_id, model = best

@@ -6,7 +6,7 @@ from classmill.queries.inputs import SEED
 from classmill.runtime.frames import local_frame
 from classmill.runtime.scratch import scratch_path
 from classmill.sources.schemas import LINE_SCHEMA, SCORE_LOG_SCHEMA, UPDATE_SCHEMA
-from classmill.sources.tables import read_table, table_path
+from classmill.sources.tables import read_spread, read_table, table_path
 from classmill.streaming.accidents import LatestAccidentsJob, PredictSeverityJob, PrepareUpdatesJob, SeverityByYearJob
 from classmill.streaming.connections import (
     SCORED_LINE_SCHEMA,
@@ -36,7 +36,7 @@ def stream_prepare_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_predict_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the severity class of each arriving accident with a forest trained on history."""
-    history = read_table(spark, data_dir, "accidents")
+    history = read_spread(spark, data_dir, "accidents")
     job = PredictSeverityJob(spark, scratch_path(spark, "predicted-severity"), history, SEED)
     return job.drain(_update_feed(spark, data_dir))
 
@@ -44,7 +44,7 @@ def stream_predict_severity(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score connection files as they land, flagging attacks with the best archived logistic model."""
     try:
-        job = ScoreLinesJob(spark, scratch_path(spark, "scored-lines"), read_table(spark, data_dir, "run_reports"))
+        job = ScoreLinesJob(spark, scratch_path(spark, "scored-lines"), read_spread(spark, data_dir, "run_reports"))
     except NoArchivedModelError:
         return local_frame(spark, [], SCORED_LINE_SCHEMA)
     return job.drain(parquet_feed(spark, table_path(data_dir, "connection_lines"), LINE_SCHEMA))

@@ -8,7 +8,7 @@ from classmill.plans.training_data import write_holdout_files
 from classmill.queries.inputs import SEED
 from classmill.runtime.scratch import scratch_path
 from classmill.sources.schemas import CONNECTION_FEATURES
-from classmill.sources.tables import read_table
+from classmill.sources.tables import read_spread
 from classmill.sources.training_files import (
     CONNECTION_LAYOUT,
     SEVERITY_LAYOUT,
@@ -37,21 +37,22 @@ def parse_severity_lines(spark: SparkSession, data_dir: str, strict: bool = Fals
 
 def validate_training_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every training file before a fit, counting its usable lines and each kind of fault."""
-    connections, severities = (
-        count_faults(read_table(spark, data_dir, table), layout).select(F.lit(table).alias("source_table"), "*")
-        for table, layout in _LAYOUTS.items()
-    )
-    return connections.union(severities)
+
+    def faults_of(table: str) -> DataFrame:
+        faults = count_faults(read_spread(spark, data_dir, table), _LAYOUTS[table].n_features)
+        return faults.select(F.lit(table).alias("source_table"), "*")
+
+    return faults_of("connection_lines").union(faults_of("severity_lines"))
 
 
 def train_test_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Split the connections into repeatable 70% train and 30% test files, and tell where each one went."""
-    connections = read_table(spark, data_dir, "connections").select("connection_id", *CONNECTION_FEATURES, "label_text")
+    connections = read_spread(spark, data_dir, "connections").select("connection_id", *CONNECTION_FEATURES, "label_text")
     split = write_holdout_files(connections, scratch_path(spark, "split"), "connection_id", "label_text", seed)
     return split.select("connection_id", binary_label(F.col("label_text")).alias("label"), "split_name")
 
 
 def _parse(spark: SparkSession, data_dir: str, table: str, strict: bool) -> DataFrame:
-    lines, quarantine = read_table(spark, data_dir, table), scratch_path(spark, "quarantine")
+    lines, quarantine = read_spread(spark, data_dir, table), scratch_path(spark, "quarantine")
     examples, _ = scan_labeled_points(spark, lines, _LAYOUTS[table], quarantine, strict)
     return examples.select("line_id", "label_text", "label", "features")

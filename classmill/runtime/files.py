@@ -9,9 +9,15 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` objects for a path or URI."""
+    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``."""
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve(spark, path)
     return file_system.exists(target)
 
 
@@ -23,24 +29,30 @@ def refuse_existing(spark: SparkSession, path: str) -> None:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of ``folder``; none if it does not exist."""
-    file_system, target = _resolve(spark, folder)
+    file_system, target = resolve(spark, folder)
     if not file_system.exists(target):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(target)]
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """Size of a file, or of all files under a folder."""
+    file_system, target = resolve(spark, path)
+    return file_system.getContentSummary(target).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve(spark, path)
     file_system.mkdirs(target)
 
 
 def move(spark: SparkSession, source: str, destination: str) -> None:
     """Rename ``source`` to a ``destination`` that must not exist yet."""
     refuse_existing(spark, destination)
-    file_system, target = _resolve(spark, destination)
+    file_system, target = resolve(spark, destination)
     file_system.mkdirs(file_system.makeQualified(target).getParent())
-    if not file_system.rename(_resolve(spark, source)[1], target):
+    if not file_system.rename(resolve(spark, source)[1], target):
         raise OSError(f"could not rename {source} to {destination}")
 
 
@@ -51,7 +63,7 @@ def drafting(spark: SparkSession, folder: str) -> Iterator[str]:
     try:
         yield draft
     finally:
-        file_system, own_draft = _resolve(spark, draft)
+        file_system, own_draft = resolve(spark, draft)
         file_system.delete(own_draft, True)
 
 
@@ -70,18 +82,13 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Publish a small UTF-8 file."""
     with publishing(spark, path) as draft:
-        file_system, target = _resolve(spark, draft)
+        file_system, target = resolve(spark, draft)
         with closing(file_system.create(target, False)) as stream:
             stream.write(text.encode())
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file."""
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve(spark, path)
     with closing(file_system.open(target)) as stream:
         return bytes(stream.readAllBytes()).decode()
-
-
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

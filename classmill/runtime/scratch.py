@@ -5,8 +5,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from classmill.runtime import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_OWN_FOLDER = f"classmill-{uuid.uuid4().hex}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave the setting out."""
@@ -23,8 +27,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in this application's part of the shared folder."""
-    return f"{shared_folder(spark)}/classmill-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in this process's own part of the shared folder."""
+    return f"{shared_folder(spark)}/{_OWN_FOLDER}/{purpose}-{uuid.uuid4().hex}"
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Remove what this process wrote under ``scratch_path``. Call it when no result will be read any more."""
+    file_system, own_folder = files.resolve(spark, f"{shared_folder(spark)}/{_OWN_FOLDER}")
+    file_system.delete(own_folder, True)
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -1,14 +1,28 @@
-"""The Spark session of the command line. Library functions work with any session they are handed."""
+"""Session settings. Library functions work with any session they are handed, and leave it as they found it."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The JVM never compiles a method above 8,000 bytes, which a stage over dozens of columns can exceed. With this
+# limit Spark cuts such a stage into small methods, and it runs two to three times as fast.
+WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
 def build_session(app_name: str = "classmill") -> SparkSession:
-    """Start or reuse a session, leaving master, memory and shuffle width to ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .getOrCreate()
-    )
+    """The session of the command line, which leaves master, memory and shuffle width to ``spark-submit``."""
+    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, fill in those of the settings that the session has not chosen itself."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

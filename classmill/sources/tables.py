@@ -1,6 +1,15 @@
 """Parquet tables that lie side by side in a data folder, each as a file or folder ``<name>.parquet``."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from classmill.runtime import files
+
+# A task's fair portion of Parquet input. Less is not worth scheduling; more comes in several row groups.
+_MIN_BYTES_PER_TASK = 200 * 1024
+_MAX_BYTES_PER_TASK = 128 * 1024 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -13,6 +22,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``read_table`` for work that costs far more per row than reading it, such as parsing or writing text.
+
+    A Parquet row group cannot be split, so a modest table may reach one core and leave the others idle. Such a
+    table is dealt out by its first column, which must be its key. One that fills all cores is never shuffled.
+    """
+    table = read_table(spark, data_dir, name)
+    n_bytes, n_cores = files.size_in_bytes(spark, table_path(data_dir, name)), spark.sparkContext.defaultParallelism
+    n_tasks = min(n_cores, n_bytes // _MIN_BYTES_PER_TASK)
+    if n_tasks <= 2 or n_bytes > n_cores * _MAX_BYTES_PER_TASK:
+        return table
+    sizes = [size for _, size in table.groupBy(F.spark_partition_id()).count().collect()]
+    return table.repartition(n_tasks, table.columns[0]) if is_lopsided(sizes, n_tasks) else table
+
+
+def is_lopsided(partition_sizes: Collection[int], n_tasks: int) -> bool:
+    """Whether some partition holds over twice the rows that each of ``n_tasks`` even ones would."""
+    return max(partition_sizes, default=0) * n_tasks > 2 * sum(partition_sizes)
+
+
 def write_and_reopen(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as read back."""
     rows.write.parquet(path)

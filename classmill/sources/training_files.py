@@ -11,7 +11,7 @@ from classmill.functions.arrays import elements_are_finite
 from classmill.functions.labels import multiclass_label
 from classmill.functions.numbers import DECIMAL_PATTERN
 from classmill.functions.text import strip_byte_order_mark
-from classmill.operators.columns import move_column_last
+from classmill.operators.columns import compute_once, move_column_last
 from classmill.sources.lines import LineSource, read_lines
 from classmill.sources.tables import write_and_reopen
 
@@ -20,6 +20,8 @@ logger = logging.getLogger(__name__)
 # What can be wrong with a line. A line counts under the first fault that applies.
 FAULTS = ("blank", "wrong_width", "bad_number", "no_label")
 
+# A number without an exponent needs more digits than this to leave the range of a double.
+_OVERFLOW_DIGITS = 300
 _CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
@@ -48,13 +50,14 @@ def line_fault(line: Column, n_features: int) -> Column:
     """The first of ``FAULTS`` that a line has; null for a valid line.
 
     A number is a finite decimal in ASCII digits, with optional sign, point, exponent and surrounding spaces.
-    Lines of plain numbers, which cannot overflow, are cleared by one pattern match.
+    Most lines hold only plain numbers, and are cleared by one pattern match without being cut.
     """
     text = strip_byte_order_mark(line)
+    cannot_overflow = (F.octet_length(line) < _OVERFLOW_DIGITS) | ~line.rlike(rf"\d{{{_OVERFLOW_DIGITS}}}")
     all_decimals = text.rlike(rf"\A(?: *+{DECIMAL_PATTERN} *+,){{{n_features}}}+")
     blank, wrong_width, bad_number, no_label = FAULTS
     return (
-        F.when(line.rlike(rf"\A(?:-?\d{{1,99}}+\.?\d{{0,99}}+,){{{n_features}}}+[^,]++\z"), None)
+        F.when(cannot_overflow & line.rlike(rf"\A(?:-?\d+\.?\d*,){{{n_features}}}+[^,]+\z"), None)
         .when(text == "", blank)
         .when(F.array_size(F.split(line, ",")) != n_features + 1, wrong_width)
         .when(~all_decimals | ~elements_are_finite(_numbers(text, n_features)), bad_number)
@@ -66,7 +69,8 @@ def parse_examples(lines: DataFrame, layout: TrainingLayout) -> DataFrame:
     """The valid lines, with ``label_text``, ``label`` and the ``features`` array in place of ``line``."""
     line = F.col("line")
     token = F.substring_index(line, ",", -1)
-    return lines.where(line_fault(line, layout.n_features).isNull()).select(
+    valid = _with_fault(lines, layout.n_features).where("fault IS NULL")
+    return valid.select(
         *[name for name in lines.columns if name != "line"],
         token.alias("label_text"),
         multiclass_label(token, layout.classes).alias("label"),
@@ -76,7 +80,7 @@ def parse_examples(lines: DataFrame, layout: TrainingLayout) -> DataFrame:
 
 def invalid_lines(lines: DataFrame, layout: TrainingLayout) -> DataFrame:
     """The lines that ``parse_examples`` leaves out, whole, with their ``fault``."""
-    return lines.withColumn("fault", line_fault(F.col("line"), layout.n_features)).where("fault IS NOT NULL")
+    return _with_fault(lines, layout.n_features).where("fault IS NOT NULL")
 
 
 def scan_labeled_points(
@@ -96,11 +100,11 @@ def scan_labeled_points(
     return parse_examples(lines, layout), n_rejected
 
 
-def count_faults(lines: DataFrame, layout: TrainingLayout) -> DataFrame:
+def count_faults(lines: DataFrame, n_features: int) -> DataFrame:
     """One row per file: its valid lines, its lines with each fault, and the first invalid line."""
     fault = F.col("fault")
     return (
-        lines.withColumn("fault", line_fault(F.col("line"), layout.n_features))
+        _with_fault(lines, n_features)
         .groupBy("file_name")
         .agg(
             F.count("*").alias("n_lines"),
@@ -144,5 +148,9 @@ def verify_training_csv(rows: DataFrame, path: str, label: str) -> None:
         raise OSError(f"{path} does not read back as the rows that were written")
 
 
+def _with_fault(lines: DataFrame, n_features: int) -> DataFrame:
+    return compute_once(lines, fault=line_fault(F.col("line"), n_features))
+
+
 def _numbers(text: Column, n_features: int) -> Column:
     return F.slice(F.split(text, ","), 1, n_features).try_cast("array<double>")

@@ -10,6 +10,7 @@ from contextlib import AbstractContextManager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from classmill.operators.lookup import Lookup
 from classmill.operators.versions import latest_per_key, newer_versions
 from classmill.runtime import files
 from classmill.runtime.frames import local_frame, persisted
@@ -78,35 +79,45 @@ class KeyedTable:
 
     An upsert writes only its own rows, as a change set. Readers lay the change sets over the newest snapshot,
     and a fresh snapshot is taken whenever ``max_change_sets`` have piled up.
+
+    An existing table that no longer changes can be adopted, without a copy, as the ``origin``. It counts as
+    version 0, and must be named each time the table is opened.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: str, max_change_sets: int = 32):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        schema: str,
+        origin: DataFrame | None = None,
+        max_change_sets: int = 32,
+    ):
         self.key = list(key)
         self.schema = schema
         self.max_change_sets = max_change_sets
+        self._origin = origin
         self._snapshots = VersionedFolder(spark, f"{path}/snapshots")
         self._changes = VersionedFolder(spark, f"{path}/changes")
 
     def version(self) -> int:
-        """The number of the last write, or -1 before the first."""
-        return max(self._snapshots.latest(), self._changes.latest())
-
-    def create(self, rows: DataFrame) -> None:
-        """Store the first contents, unless the table has some already."""
-        if self.version() < 0:
-            self._snapshots.write_once(0, rows)
+        """The number of the last write; -1 for a table without any."""
+        return max(self._changes.latest(), -1 if self._origin is None else 0)
 
     def read(self) -> DataFrame:
         """The current rows."""
         snapshot = self._snapshots.latest()
-        pending = self._versions_after(snapshot)
         base = self._snapshots.read(self.schema, [snapshot] if snapshot >= 0 else [])
+        if snapshot < 0 and self._origin is not None:
+            base = base.unionByName(self._origin, allowMissingColumns=True)
+        pending = self._versions_after(snapshot)
         if not pending:
             return base
         changes = self._changes.read(f"{self.schema}, {VERSION} bigint", pending)
-        newest = changes if len(pending) == 1 else latest_per_key(changes, self.key, [VERSION])
-        untouched = base.join(changes.select(*self.key), self.key, "left_anti")
-        return newest.select(*base.columns).unionByName(untouched)
+        newest = (changes if len(pending) == 1 else latest_per_key(changes, self.key, [VERSION])).select(*base.columns)
+        if snapshot < 0 and self._origin is None:
+            return newest
+        return newest.unionByName(Lookup.of(changes.select(*self.key), self.key).drop_matching(base))
 
     def upsert(self, rows: DataFrame, version: int) -> bool:
         """Replace or add rows with distinct keys. Repeating a ``version`` writes nothing and returns false."""

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from classmill.models.training_set import training_set, with_vector
 from classmill.models.trees import TreeClassifier, fit_random_forest
 from classmill.operators.versions import latest_per_key
-from classmill.plans.accident_features import FEATURES, INPUT_COLUMNS, AccidentEncoder, as_examples, complete_rows
+from classmill.plans.accident_features import (
+    INPUT_COLUMNS,
+    AccidentEncoder,
+    as_examples,
+    complete_rows,
+    with_missing_column,
+)
 from classmill.plans.accident_store import SeverityCounts
 from classmill.runtime import files
 from classmill.runtime.frames import local_frame, persisted
@@ -82,7 +88,7 @@ class PrepareUpdatesJob(StreamJob):
         with persisted(batch):
             consume(batch)
             encoded = self.encoder.encode(batch, *_IDS)
-            self.quarantine.write_once(batch_id, encoded.where("missing_column IS NOT NULL"))
+            self.quarantine.write_once(batch_id, with_missing_column(encoded).where("missing_column IS NOT NULL"))
             self.rows.write_once(batch_id, self.finish(complete_rows(encoded)))
 
     def read(self) -> DataFrame:
@@ -105,11 +111,11 @@ class PredictSeverityJob(PrepareUpdatesJob):
 
         def fit_and_save(target: str) -> None:
             examples = as_examples(self.encoder.prepare(history, "accident_id"), "accident_id")
-            with training_set(examples, len(FEATURES), "accident_id") as cached:
+            with training_set(examples, "accident_id") as cached:
                 fit_random_forest(cached.rows, cached.labels, seed).save(spark, target)
 
         self.forest = TreeClassifier.load(spark, self._saved_once("forest", fit_and_save))
 
     def finish(self, prepared: DataFrame) -> DataFrame:
-        examples = with_vector(as_examples(prepared, *_IDS), len(FEATURES))
+        examples = with_vector(as_examples(prepared, *_IDS))
         return self.forest.predict(examples, SEVERITY_LAYOUT.n_labels).select(*_IDS, "label", "predicted_label")

@@ -1,15 +1,15 @@
 """The frame of every streaming job: a checkpointed query whose batches are stored exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from classmill.runtime.session import WIDE_ROW_SETTINGS, session_defaults
+
 # State that is never evicted outgrows the heap, so it goes to RocksDB unless the session has chosen otherwise.
-_STATE_DEFAULTS = {
+_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -45,7 +45,8 @@ class StreamJob(ABC):
         """Look for new files at an interval such as ``1 minute``, or without one stop after those that are there."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.transform(feed).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        with _session_defaults(feed.sparkSession, _STATE_DEFAULTS):
+        # A query takes its own copy of the settings as it starts.
+        with session_defaults(feed.sparkSession, _STATE_SETTINGS | WIDE_ROW_SETTINGS):
             return writer.option("checkpointLocation", f"{self.path}/checkpoint").foreachBatch(self.store).start()
 
     def drain(self, feed: DataFrame) -> DataFrame:
@@ -57,16 +58,3 @@ class StreamJob(ABC):
 def consume(batch: DataFrame) -> None:
     """Run a batch that is stored already. Spark commits a stream's state only as the batch is computed."""
     batch.write.format("noop").mode("append").save()
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Fill in unset options while a query starts, which is when it takes its own copy of them."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from classmill.sources import schemas
 
-NAN, INF, BOM = math.nan, math.inf, "﻿"
+NAN, INF, BOM = math.nan, math.inf, "\ufeff"
 
 SCHEMAS = {
     "accidents": schemas.ACCIDENT_SCHEMA,
@@ -50,20 +50,20 @@ ODD_TIMES = [
     "",
 ]
 ODD_WEATHER = [
-    "Mostly Cloudy",
+    "Mostly\u2003Cloudy",
     "Light Freezing Rain",
     "Rain and and Rain",
     "Sand / Dust with Fog!",
-    "Heavy Rain",
+    "Heavy\u00a0Rain",
     "HEAVY SNOW",
-    "ſnow",
-    "RAİN",
+    "\u017fnow",
+    "RA\u0130N",
     "Snow Grains",
     "Blowing ",
     "!!",
     "",
 ]
-ODD_NUMBERS = [*"1. .5 +3 -0 1e3 1E-400 1e999 NaN Infinity 1d 0x10 1_0 . - e5 １".split(), " 7 ", "\t7", "1 2", ""]
+ODD_NUMBERS = [*"1. .5 +3 -0 1e3 1E-400 1e999 NaN Infinity 1d 0x10 1_0 . - e5 \uff11".split(), " 7 ", "\t7", "1 2", ""]
 ODD_NUMBERS += ["9" * 120, "9" * 400]
 
 ODD_FIELDS = {
@@ -71,9 +71,9 @@ ODD_FIELDS = {
     "start_time": ODD_TIMES,
     "distance_mi": [NAN, -0.0, 0.0, 1e-9],
     "description": ['says "stop", twice', "back\\slash", '"', ",", '"",' * 7000, "  padded  "],
-    "street": ["", "～", "\U0001f6a7", "main", "Main "],
+    "street": ["", "\uff5e", "\U0001f6a7", "main", "Main "],
     "side": ["r", "N", ""],
-    "zipcode": ["02134-0001", "1234", " 12345", "123456", "１２３４５", "+1234"],
+    "zipcode": ["02134-0001", "1234", " 12345", "123456", "\uff11\uff12\uff13\uff14\uff15", "+1234"],
     "airport_code": ["qa", "QA ", ""],
     "temperature_f": [NAN, 1e12],
     "humidity_pct": [NAN],
@@ -81,7 +81,7 @@ ODD_FIELDS = {
     "weather_condition": ODD_WEATHER,
     "crossing": [True],
     "amenity": [True],
-    "sunrise_sunset": ["NIGHT ", "Overnight", "nıght"],
+    "sunrise_sunset": ["NIGHT ", "Overnight", "n\u0131ght"],
     "state_code": ["XB"],
 }
 
@@ -187,7 +187,7 @@ def _export_lines(draw: random.Random) -> list[tuple]:
     records = [csv_line(_odd_accident(draw, f"A-{number % 90}").values()) for number in range(120)]
     records += [raw(distance_mi=text) for text in [*ODD_NUMBERS, '"2.5"', '""', '"2,5"']]
     records += [raw(severity=text, stop="yes") for text in ("2147483648", "-2147483648", "+2", "2.0", "0" * 12)]
-    records += [raw(bump=text) for text in ("TRUE", "fAlSe", "t", "1", "falſe", '"true"')]
+    records += [raw(bump=text) for text in ("TRUE", "fAlSe", "t", "1", "fal\u017fe", '"true"')]
     records += [raw(description=text) for text in ('5" pipe', 'a""b', '"open', '"closed" early', ' "a,b"', '"\\"')]
     records += [raw(astronomical_twilight='"cut'), raw() + ",", raw()[:40], raw().removeprefix("A-raw"), "", " "]
     header = ",".join(schemas.ACCIDENT_HEADER)
@@ -249,8 +249,7 @@ def _reports() -> list[str]:
         return report(f"Coefficients: {weights}", f"Intercept: {intercept}", f"Area Under ROC: {area}")
 
     malformed = """(41,[3,3],[1,2]) (41,[4,3],[1,2]) (41,[41],[1]) (40,[1],[1]) (41,[1,2],[1]) (41,[1],[NaN])
-        (41,[1],[1e999]) (41,[-1],[1]) (41,[1,],[1,]) (41,[1],[1]) x [1,2] []""".split()
-    malformed[-4] += " "
+        (41,[1],[1e999]) (41,[-1],[1]) (41,[1,],[1,]) (41,[1],[1])x [1,2] []""".split()
     return [
         *map(logistic, [*malformed, ""]),
         logistic("(41,[],[])", area="NaN"),

@@ -6,7 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from classmill.queries import inputs_sql
 from tests.awkward_tables import SCHEMAS, awkward_tables, write_tables
+from tests.brute_force import Examples
 
 
 @pytest.fixture(scope="session")
@@ -47,3 +49,18 @@ def awkward_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, []))
+
+
+@pytest.fixture(scope="session")
+def connections(data_dir) -> Examples:
+    return Examples.load(data_dir, inputs_sql.FINITE_CONNECTIONS, "connection_id")
+
+
+@pytest.fixture(scope="session")
+def connection_lines(data_dir) -> Examples:
+    return Examples.load(data_dir, inputs_sql.CONNECTION_LINE_EXAMPLES, "line_id")
+
+
+@pytest.fixture(scope="session")
+def severity_lines(data_dir) -> Examples:
+    return Examples.load(data_dir, inputs_sql.SEVERITY_EXAMPLES, "line_id")

@@ -1,11 +1,14 @@
-"""Comparing tables, running DuckDB over a data folder, and changing Spark settings for one block."""
+"""Comparing tables, running DuckDB over a data folder, and tampering with a job for one block."""
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 
@@ -40,6 +43,35 @@ def assert_matches_sql(result: DataFrame, data_dir, sql: str) -> None:
     assert_same_rows(actual, expected)
 
 
+def physical_plan(frame: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
+def snapshot(folder: Path) -> dict[Path, int]:
+    """Every file under a folder, with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at(target, name: str, after: bool = False):
+    """Expect the block to be stopped when it calls a function, or just after that has returned."""
+    original = getattr(target, name)
+
+    def stop(*args, **kwargs):
+        if after:
+            original(*args, **kwargs)
+        raise Stop("stopped for the test")
+
+    with mock.patch.object(target, name, stop), pytest.raises(Exception, match="stopped for the test"):
+        yield
+
+
 @contextmanager
 def spark_settings(spark, settings: dict):
     before = {name: spark.conf.get(name, None) for name in settings}

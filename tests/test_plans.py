@@ -1,0 +1,68 @@
+"""Properties of the physical plans that decide whether a query still works on very large input."""
+
+import re
+from unittest import mock
+
+import pytest
+
+from classmill.plans.accident_features import AccidentEncoder
+from classmill.queries.catalog import all_queries
+from classmill.runtime.scratch import SHARED_FOLDER_SETTING, scratch_path, shared_folder
+from classmill.sources.tables import read_table
+from tests.helpers import physical_plan, spark_settings
+
+
+@pytest.fixture
+def plan_of(spark, awkward_dir):
+    return lambda name: physical_plan(all_queries()[name](spark, awkward_dir), "formatted")
+
+
+@pytest.mark.parametrize(
+    "name, columns",
+    [
+        ("severity_by_year_pivot", "severity:int,start_time:string"),
+        ("weather_vocabulary", "weather_condition:string"),
+        ("train_test_split", "connection_id:bigint,label_text:string"),
+    ],
+)
+def test_scans_read_only_the_columns_in_use(plan_of, name, columns):
+    assert re.findall("ReadSchema: struct<(.*)>", plan_of(name)) == [columns]
+
+
+def test_the_split_filter_reaches_the_scan_and_no_window_holds_a_whole_run(plan_of):
+    plan = plan_of("roc_curve")
+    assert re.search(r"PushedFilters: .*EqualTo\(split_name,train\)", plan)
+    windows_over_scores = re.findall(r"windowspecdefinition\(([^()]*score#[^()]*)specified", plan)
+    assert windows_over_scores and all("_range#" in window for window in windows_over_scores)
+
+
+@pytest.mark.parametrize(
+    "name", ["prepare_accidents", "parse_connection_lines", "accident_csv_rejects", "parse_run_reports", "pca_scores"]
+)
+def test_row_by_row_work_needs_neither_python_nor_a_shuffle_join(plan_of, name):
+    assert not re.search("Python|Pandas|SortMergeJoin|Cartesian|NestedLoop|Window", plan_of(name))
+
+
+def test_csv_lines_are_cut_only_once(plan_of):
+    assert plan_of("accident_csv_rejects").count("regexp_extract_all") == 1
+
+
+def test_preparation_stays_small_enough_for_the_jit_compiler(spark, awkward_dir):
+    accidents = read_table(spark, awkward_dir, "accidents")
+    encoder = AccidentEncoder.fit(accidents)
+    with spark_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        code = physical_plan(encoder.prepare(accidents, "accident_id"), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
+def cluster_session(settings: dict):
+    session = mock.Mock(conf=settings)
+    session.sparkContext.master = "yarn"
+    session.sparkContext.getCheckpointDir.return_value = None
+    return session
+
+
+def test_a_cluster_uses_its_shared_folder_and_never_a_local_one():
+    assert scratch_path(cluster_session({SHARED_FOLDER_SETTING: "hdfs:///shared/"}), "x").startswith("hdfs:///shared/c")
+    with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
+        shared_folder(cluster_session({}))

@@ -5,6 +5,7 @@ import importlib.util
 
 import pytest
 
+from classmill.models.training_set import NoTrainingRowsError
 from classmill.queries.catalog import all_queries
 from tests.helpers import assert_matches_sql
 
@@ -20,7 +21,17 @@ EXACT_QUERIES = {name: query for name, query in all_queries().items() if stateme
 
 
 @pytest.mark.parametrize("name", EXACT_QUERIES)
-@pytest.mark.parametrize("folder", ["data_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
 def test_query_matches_its_statement(spark, request, folder, name):
     query, tables = EXACT_QUERIES[name], request.getfixturevalue(folder)
     assert_matches_sql(query(spark, tables), tables, statement_of(query))
+
+
+@pytest.mark.parametrize("name", EXACT_QUERIES)
+def test_query_on_empty_tables(spark, empty_dir, name):
+    query = EXACT_QUERIES[name]
+    if name == "apply_fitted_transforms":
+        with pytest.raises(NoTrainingRowsError):
+            query(spark, empty_dir)
+    else:
+        assert_matches_sql(query(spark, empty_dir), empty_dir, statement_of(query))

@@ -27,5 +27,5 @@ def elements_are_finite(numbers: Column) -> Column:
 
 def dot_product(features: str, weights: Sequence[float]) -> Column:
     """Weighted sum of the array column. Slots that weigh 0 are never read."""
-    terms = [f"{quoted(features)}[{slot}] * {float(weight)!r}D" for slot, weight in enumerate(weights) if weight]
+    terms = [f"get({quoted(features)}, {slot}) * {float(weight)!r}D" for slot, weight in enumerate(weights) if weight]
     return F.expr(" + ".join(terms) or "0D")

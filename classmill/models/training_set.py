@@ -1,7 +1,6 @@
 """Examples cached in the form that MLlib's many passes need."""
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
@@ -69,20 +68,19 @@ def require_rows(rows: DataFrame, at_least: int = 1) -> DataFrame:
 def training_set(examples: DataFrame, key: str, *keep: str) -> Iterator[TrainingSet]:
     """Parse and cache examples once for all fits in the block, with their ``key`` and the ``keep`` columns.
 
-    Every pass of a fit waits for its slowest task. So if a partition holds over twice its share, as happens with
+    Every pass of a fit waits for its slowest task. So if a partition holds over twice a core's share, as happens with
     unsplittable files, the rows are first dealt out evenly, in an order that a retried task reproduces.
     """
     with session_defaults(examples.sparkSession, WIDE_ROW_SETTINGS), ExitStack() as caches:
         rows = with_vector(examples).select(key, *keep, "label", VECTOR)
         caches.enter_context(persisted(rows))
-        partition_sizes, label_counts = Counter(), Counter()
-        for partition, label, n_rows in rows.groupBy(F.spark_partition_id(), "label").count().collect():
-            partition_sizes[partition] += n_rows
-            label_counts[label] += n_rows
-
-        n_cores = rows.sparkSession.sparkContext.defaultParallelism
-        n_tasks = min(max(len(partition_sizes), n_cores), math.ceil(label_counts.total() / _MIN_ROWS_PER_TASK))
-        if is_lopsided(partition_sizes.values(), n_tasks):
+        per_partition = rows.groupBy(F.spark_partition_id(), "label").count()
+        per_label = per_partition.groupBy("label").agg(F.sum("count"), F.max("count")).collect()
+        label_counts = {label: n_rows for label, n_rows, _ in per_label}
+
+        n_rows, largest_partition = sum(label_counts.values()), sum(largest for _, _, largest in per_label)
+        n_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / _MIN_ROWS_PER_TASK))
+        if is_lopsided(largest_partition, n_rows, n_tasks):
             rows = caches.enter_context(persisted(rows.repartition(n_tasks, key).sortWithinPartitions(key)))
             rows.count()
-        yield TrainingSet(rows, dict(label_counts))
+        yield TrainingSet(rows, label_counts)

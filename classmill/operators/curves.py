@@ -108,6 +108,22 @@ def curve_summary(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def area_under_precision_recall(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per group, ``average_precision``: the precision at each threshold, weighted by the recall that it adds.
+
+    ``positive_share`` is what scores without any skill would reach. Without positives the area is null.
+    """
+    return (
+        counts.groupBy(*by, "n_positive", "n_negative")
+        .agg(F.expr("sum(n_true_positive / (n_true_positive + n_false_positive) * new_positive) AS precision_sum"))
+        .select(
+            *by,
+            F.expr("n_positive / (n_positive + n_negative) AS positive_share"),
+            F.try_divide("precision_sum", "n_positive").alias("average_precision"),
+        )
+    )
+
+
 def _as_threshold_counts(totals: DataFrame, by: Sequence[str]) -> DataFrame:
     names = {
         "point_running": "point_no",

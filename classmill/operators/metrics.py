@@ -60,3 +60,14 @@ def overall_metrics(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         )
         .withColumn("weighted_recall", F.col("accuracy"))
     )
+
+
+def calibration_bins(scored: DataFrame, by: Sequence[str], n_bins: int) -> DataFrame:
+    """Per group and equal-width ``bin_no`` of ``score``, the ``mean_score`` beside the true ``positive_share``.
+
+    Scores outside 0 to 1 fall in the outer bins.
+    """
+    bin_no = F.expr(f"int(least(greatest(score, 0) * {n_bins}, {n_bins - 1})) AS bin_no")
+    return scored.groupBy(*by, bin_no).agg(
+        F.count("*").alias("n_rows"), F.avg("score").alias("mean_score"), F.avg("label").alias("positive_share")
+    )

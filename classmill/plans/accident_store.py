@@ -12,8 +12,9 @@ from classmill.functions.numbers import nan_to_null
 from classmill.operators.lookup import Lookup
 from classmill.plans.accident_features import WEATHER_GROUP, WEATHER_MEASURES, with_calendar
 from classmill.runtime.scratch import materialize
+from classmill.sources.keyed_table import KeyedTable
 from classmill.sources.schemas import ACCIDENT_COLUMNS, UPDATE_ORDER, UPDATE_SCHEMA
-from classmill.sources.versioned import KeyedTable, VersionedFolder
+from classmill.sources.versioned import VersionedFolder
 
 _KEY = ("accident_id",)
 _VERSION_SCHEMA = "accident_id string, updated_at timestamp_ntz, update_id bigint"
@@ -32,7 +33,8 @@ class AccidentTable:
     def apply(self, updates: DataFrame) -> None:
         """Let each accident's latest update replace its whole record, nulls included."""
         outcome = F.when(F.col("previous.outcome").isin("kept", "updated"), "updated").otherwise("inserted")
-        self._records.merge(updates.select(*UPDATE_ORDER, *ACCIDENT_COLUMNS), UPDATE_ORDER, ["outcome"], outcome=outcome)
+        versions = updates.select(*UPDATE_ORDER, *ACCIDENT_COLUMNS)
+        self._records.merge(versions, UPDATE_ORDER, remember=["outcome"], outcome=outcome)
 
     def read(self) -> DataFrame:
         """The accident columns, the winning ``update_id`` if there is one, and the ``outcome``."""
@@ -61,7 +63,7 @@ class AirportMonthMeans:
         Subtracting replaced values from stored sums would be cheaper, but one absurd reading would then spoil its
         group's precision for good, even after it was corrected.
         """
-        self._readings.merge(self._readings_of(updates, *UPDATE_ORDER), UPDATE_ORDER, WEATHER_GROUP)
+        self._readings.merge(self._readings_of(updates, *UPDATE_ORDER), UPDATE_ORDER, remember=WEATHER_GROUP)
         self._catch_up()
 
     def read(self) -> DataFrame:
@@ -105,7 +107,7 @@ class SeverityCounts:
     def apply(self, updates: DataFrame) -> None:
         """Count each changed accident into its new cell and out of its old one."""
         cell = ("start_year", "severity")
-        self._grades.merge(with_calendar(updates).select(*_KEY, *UPDATE_ORDER, *cell), UPDATE_ORDER, cell)
+        self._grades.merge(with_calendar(updates).select(*_KEY, *UPDATE_ORDER, *cell), UPDATE_ORDER, remember=cell)
         done, due = self._counts.latest(), self._grades.version()
         if done == due:
             return

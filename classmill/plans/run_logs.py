@@ -1,4 +1,4 @@
-"""Judging earlier training runs by the rows that they logged.
+"""Evaluating earlier training runs by the rows that they logged.
 
 A *score log* has a binary ``true_label`` and a ``score``. A *prediction log* has a ``label_index`` and a
 ``predicted_index``. Both name the ``run_id`` and ``split_name`` of each row, and repeated rows count each time.

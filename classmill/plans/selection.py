@@ -40,14 +40,14 @@ def compare_feature_sets(examples: TrainingSet, layout: TrainingLayout, key: str
     n_test = test_counts.total()
     shared = (examples.n_rows, examples.n_rows - n_test, n_test, max(test_counts.values()) / n_test if n_test else None)
 
-    def judge(feature_set: str) -> tuple:
+    def measure(feature_set: str) -> tuple:
         experiment = ForestExperiment(layout, feature_set)
         metrics = experiment.run(rows, examples.labels, experiment.fit_transform(examples.rows), seed, show_nothing)
         return feature_set, *shared, *map(metrics.get, ("train_accuracy", "test_accuracy", "test_precision"))
 
     schema = """feature_set string, n_rows bigint, n_train bigint, n_test bigint, baseline_accuracy double,
         train_accuracy double, test_accuracy double, test_precision double"""
-    return local_frame(spark, map_concurrently(spark, judge, FEATURE_SETS), schema)
+    return local_frame(spark, map_concurrently(spark, measure, FEATURE_SETS), schema)
 
 
 def sweep_penalties(train: DataFrame, holdout: DataFrame, penalties: Sequence[float]) -> DataFrame:
@@ -108,7 +108,8 @@ def cross_validate_depth(
         for depth in depths
         for fold, (n_test, accuracy) in enumerate(folds)
     ]
-    schema = "max_depth int, fold int, n_rows bigint, n_test bigint, accuracy double, mean_accuracy double, is_best boolean"
+    schema = """max_depth int, fold int, n_rows bigint, n_test bigint,
+        accuracy double, mean_accuracy double, is_best boolean"""
     return local_frame(spark, results, schema)
 
 
@@ -131,9 +132,11 @@ def backtest_by_year(examples: TrainingSet, year_column: str, years: Sequence[in
         forest = fit_random_forest(rows.where(year < test_year), labels, seed)
         scored = forest.predict(rows.where(year == test_year), max(labels) + 1)
         [metrics] = overall_metrics(confusion_counts(scored)).collect()
-        baseline = test_counts[labels[0]] / test_counts.total()
-        return test_year, train_counts.total(), test_counts.total(), baseline, metrics.accuracy, metrics.weighted_precision
+        n_train, n_test = train_counts.total(), test_counts.total()
+        baseline = test_counts[labels[0]] / n_test
+        return test_year, n_train, n_test, baseline, metrics.accuracy, metrics.weighted_precision
 
     testable = [each for each in label_counts if label_counts[each] and before[each]]
-    schema = "test_year int, n_train bigint, n_test bigint, baseline_accuracy double, accuracy double, weighted_precision double"
+    schema = """test_year int, n_train bigint, n_test bigint,
+        baseline_accuracy double, accuracy double, weighted_precision double"""
     return local_frame(spark, map_concurrently(spark, replay, testable), schema)

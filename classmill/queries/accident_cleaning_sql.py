@@ -38,8 +38,8 @@ def prepared(table: str, history: str, keep: str) -> str:
     """The complete rows of ``table`` as features and band, with the means and side ranks of ``history``."""
     return f"""
     SELECT * FROM (
-        SELECT {keep}, if(isnan(distance_mi), NULL, distance_mi) AS distance_mi, side_rank::INT AS side_code, {_ZIP_NUMBER},
-            {_FILLED_MEASURES},
+        SELECT {keep}, if(isnan(distance_mi), NULL, distance_mi) AS distance_mi, side_rank::INT AS side_code,
+            {_ZIP_NUMBER}, {_FILLED_MEASURES},
             {each("@::DOUBLE AS @", ["crossing", "junction", "station", "stop", "traffic_signal"])},
             {_NIGHT_FLAGS}, {CALENDAR}, {flag_columns(SIMPLE_WIND, WIND_WORDS)},
             {flag_columns("weather_condition", WEATHER_WORDS)}, {SEVERITY_BAND} AS severity_band

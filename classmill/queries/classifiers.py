@@ -89,6 +89,15 @@ def forest_structure(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_frame(spark, nodes, schema)
 
 
+def tree_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the size of each tree of a severity forest, and the feature that it asks about first."""
+    sizes = []
+    for tree_no, tree in enumerate(export_trees(spark, _fit_forest_on_all_lines(spark, data_dir))):
+        root_feature = None if tree.depth == 0 else FEATURES[tree.nodes[1].slot]
+        sizes.append((tree_no, tree.depth, len(tree.nodes), len(tree.leaves), root_feature))
+    return local_frame(spark, sizes, "tree_no int, tree_depth int, n_nodes int, n_leaves int, root_feature string")
+
+
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the 36 accident features by how much a severity forest relies on them.
 

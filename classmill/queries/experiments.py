@@ -60,7 +60,7 @@ def forest_feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def logistic_penalty_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refit the logistic model under weaker penalties and judge each on separate files: sparsity against quality."""
+    """Refit the logistic model under weaker penalties and test each on separate files: sparsity against quality."""
     with training_set(connection_examples(spark, data_dir), "connection_id") as examples:
         return selection.sweep_penalties(examples.rows, connection_line_examples(spark, data_dir), SWEEP_PENALTIES)
 

@@ -29,17 +29,19 @@ LEADING_COMPONENTS = 10
 
 def feature_summary_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise every connection feature for normal and for attack traffic."""
-    return feature_stats.summarize_slots(connection_examples(spark, data_dir, finite_only=False), ["label"])
+    examples = connection_examples(spark, data_dir, finite_only=False, spread=True)
+    return feature_stats.summarize_slots(examples, ["label"])
 
 
 def feature_auc_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the connection features by how well each alone separates attacks from normal traffic."""
-    return feature_stats.rank_slots_by_auc(connection_examples(spark, data_dir))
+    return feature_stats.rank_slots_by_auc(connection_examples(spark, data_dir, spread=True))
 
 
 def approx_slot_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each feature's number of distinct values, while deciding exactly which ones are categorical."""
-    estimates = feature_stats.estimate_slot_cardinality(connection_examples(spark, data_dir), CONNECTION_WIDTH)
+    examples = connection_examples(spark, data_dir, spread=True)
+    estimates = feature_stats.estimate_slot_cardinality(examples, CONNECTION_WIDTH)
     return estimates.withColumns(
         {f"categorical_at_{limit}": F.col("approx_distinct") <= limit for limit in CATEGORY_LIMITS}
     )
@@ -47,7 +49,8 @@ def approx_slot_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feature_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each feature into 32 bins of about equal size, the resolution at which the trees see it."""
-    return feature_stats.equal_frequency_cuts(connection_examples(spark, data_dir), CONNECTION_WIDTH, MAX_BINS)
+    examples = connection_examples(spark, data_dir, spread=True)
+    return feature_stats.equal_frequency_cuts(examples, CONNECTION_WIDTH, MAX_BINS)
 
 
 def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,11 +65,12 @@ def categorical_slot_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     cardinalities = feature_stats.estimate_slot_cardinality(examples, CONNECTION_WIDTH).collect()
     slots = [slot for slot, n_distinct in cardinalities if n_distinct <= max(CATEGORY_LIMITS)]
     slot = Window.partitionBy("slot")
+    zero_first = slot.orderBy(F.col("feature_value") != 0, "feature_value")
     return (
         feature_stats.slot_values(examples, slots=slots)
         .groupBy("slot", F.col("value").alias("feature_value"))
         .agg(F.count("*").alias("n_rows"))
-        .withColumn("category_index", F.row_number().over(slot.orderBy(F.col("feature_value") != 0, "feature_value")) - 1)
+        .withColumn("category_index", F.row_number().over(zero_first) - 1)
         .withColumn("n_categories", F.count("*").over(slot))
         .withColumn("max_categories", F.explode(F.lit(list(CATEGORY_LIMITS))))
         .where("n_categories <= max_categories")

@@ -7,7 +7,7 @@ from classmill.functions.arrays import assemble_features, elements_are_finite
 from classmill.functions.labels import binary_label
 from classmill.operators.columns import compute_once
 from classmill.sources.schemas import CONNECTION_FEATURES
-from classmill.sources.tables import read_spread
+from classmill.sources.tables import read_spread, read_table
 from classmill.sources.training_files import CONNECTION_LAYOUT, SEVERITY_LAYOUT, parse_examples
 
 # The seed of every split, fold and bootstrap sample of the queries, which makes them comparable and repeatable.
@@ -16,9 +16,14 @@ SEED = 42
 CONNECTION_WIDTH = CONNECTION_LAYOUT.n_features
 
 
-def connection_examples(spark: SparkSession, data_dir: str, finite_only: bool = True) -> DataFrame:
-    """``connection_id``, ``label`` (1 for an attack) and ``features`` of the stored connections."""
-    connections = read_spread(spark, data_dir, "connections")
+def connection_examples(
+    spark: SparkSession, data_dir: str, finite_only: bool = True, spread: bool = False
+) -> DataFrame:
+    """``connection_id``, ``label`` (1 for an attack) and ``features`` of the stored connections.
+
+    ``spread`` suits a single pass that does much with every feature; see ``read_spread``.
+    """
+    connections = (read_spread if spread else read_table)(spark, data_dir, "connections")
     examples = compute_once(connections, features=assemble_features(CONNECTION_FEATURES)).select(
         "connection_id", binary_label(F.col("label_text")).alias("label"), "features"
     )

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from classmill.functions.labels import DEFAULT_THRESHOLD, predict_at_threshold
 from classmill.operators.curves import (
+    area_under_precision_recall,
     curve_summary,
     f_measure_by_threshold,
     roc_points,
     sketched_threshold_counts,
     threshold_counts,
 )
+from classmill.operators.metrics import calibration_bins
 from classmill.operators.splits import TEST, TRAIN, side
 from classmill.plans.run_logs import RUN, RUN_AND_SPLIT, tuned_thresholds, usable_scores
 from classmill.sources.tables import read_table
@@ -20,6 +22,8 @@ PLOT_PARTS = 400
 # Steps of 1/4000 of a label keep the ROC area within 0.001 and the best F1 within 0.002.
 ESTIMATE_PARTS = 4000
 
+CALIBRATION_BINS = 10
+
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each run's exact ROC curve on its training rows."""
@@ -32,6 +36,18 @@ def area_under_roc(spark: SparkSession, data_dir: str) -> DataFrame:
     return curve_summary(counts, RUN_AND_SPLIT).select(*RUN_AND_SPLIT, "n_positive", "n_negative", "auc")
 
 
+def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the exact area under each run's precision-recall curve, which says more than ROC where attacks are rare."""
+    counts = threshold_counts(usable_scores(read_table(spark, data_dir, "binary_scores")), RUN_AND_SPLIT)
+    return area_under_precision_recall(counts, RUN_AND_SPLIT)
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check on each run's test rows whether its scores can be read as probabilities, in ten bins."""
+    held_out = side(usable_scores(read_table(spark, data_dir, "binary_scores")), TEST)
+    return calibration_bins(held_out, RUN, CALIBRATION_BINS)
+
+
 def f1_by_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give F1 at every possible cut-off on each run's training rows."""
     return f_measure_by_threshold(threshold_counts(_train_scores(spark, data_dir), RUN), RUN)

@@ -26,6 +26,19 @@ FROM (
     FROM {USABLE_SCORES})
 GROUP BY run_id, split_name"""
 
+AVERAGE_PRECISION = f"""
+SELECT run_id, split_name, avg(true_label) AS positive_share,
+    avg(precision_here) FILTER (true_label = 1) AS average_precision
+FROM (
+    SELECT *, avg(true_label) OVER (PARTITION BY run_id, split_name ORDER BY score DESC) AS precision_here
+    FROM {USABLE_SCORES})
+GROUP BY run_id, split_name"""
+
+SCORE_CALIBRATION = f"""
+SELECT run_id, CASE WHEN score < 0 THEN 0 WHEN score >= 1 THEN 9 ELSE floor(score * 10) END::INT AS bin_no,
+    count(*) AS n_rows, avg(score) AS mean_score, avg(true_label) AS positive_share
+FROM {USABLE_SCORES} WHERE split_name = 'test' GROUP BY run_id, bin_no"""
+
 F1_BY_THRESHOLD = f"""
 SELECT run_id, point_no, threshold, n_true_positive, n_false_positive,
     2 * n_true_positive / (n_true_positive + n_false_positive + n_positive) AS f1

@@ -1,4 +1,4 @@
-"""How well earlier runs classified, judged from the rows that they logged."""
+"""How well earlier runs classified, measured on the rows that they logged."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,3 +86,17 @@ def often_misclassified_connections(spark: SparkSession, data_dir: str) -> DataF
         .join(read_table(spark, data_dir, "connections"), "connection_id", "left")
         .select("connection_id", "label_text", "n_runs", "n_wrong_runs")
     )
+
+
+def detection_by_attack_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often each model kind flags each kind of traffic on test rows, which the binary label hides."""
+    kinds = Lookup.of(read_table(spark, data_dir, "model_runs").select(*RUN, "model_kind"), RUN)
+    return (
+        kinds.attach(side(usable_scores(read_table(spark, data_dir, "binary_scores")), TEST))
+        .groupBy("connection_id", "model_kind")
+        .agg(F.count("*").alias("n_rows"), F.sum("predicted_label").alias("n_flagged"))
+        .join(read_table(spark, data_dir, "connections"), "connection_id", "left")
+        .groupBy("model_kind", "label_text")
+        .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_flagged").alias("n_flagged"))
+        .withColumn("flagged_share", F.expr("n_flagged / n_rows"))
+    )

@@ -51,3 +51,8 @@ SELECT connection_id, label_text, count(DISTINCT run_id) AS n_runs,
     count(DISTINCT run_id) FILTER (predicted != true_label) AS n_wrong_runs
 FROM {USABLE_SCORES} LEFT JOIN connections USING (connection_id)
 GROUP BY connection_id, label_text HAVING n_wrong_runs >= 2 AND n_wrong_runs > n_runs / 2"""
+
+DETECTION_BY_ATTACK_TYPE = f"""
+SELECT model_kind, label_text, count(*) AS n_rows, sum(predicted)::BIGINT AS n_flagged, avg(predicted) AS flagged_share
+FROM {USABLE_SCORES} LEFT JOIN model_runs USING (run_id) LEFT JOIN connections USING (connection_id)
+WHERE split_name = 'test' GROUP BY model_kind, label_text"""

@@ -20,7 +20,9 @@ from classmill.streaming.feeds import parquet_feed
 def stream_latest_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of the current version of each accident as the update feed arrives."""
     latest = LatestAccidentsJob(spark, scratch_path(spark, "latest-accidents")).drain(_update_feed(spark, data_dir))
-    return latest.select("accident_id", "update_id", "updated_at", "severity", "start_time", "airport_code", "n_versions")
+    return latest.select(
+        "accident_id", "update_id", "updated_at", "severity", "start_time", "airport_code", "n_versions"
+    )
 
 
 def stream_severity_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,8 +47,9 @@ def validate_training_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Split the connections into repeatable 70% train and 30% test files, and tell where each one went."""
-    connections = read_spread(spark, data_dir, "connections").select("connection_id", *CONNECTION_FEATURES, "label_text")
-    split = write_holdout_files(connections, scratch_path(spark, "split"), "connection_id", "label_text", seed)
+    connections = read_spread(spark, data_dir, "connections")
+    labelled = connections.select("connection_id", *CONNECTION_FEATURES, "label_text")
+    split = write_holdout_files(labelled, scratch_path(spark, "split"), "connection_id", "label_text", seed)
     return split.select("connection_id", binary_label(F.col("label_text")).alias("label"), "split_name")
 
 

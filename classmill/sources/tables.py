@@ -1,7 +1,5 @@
 """Parquet tables that lie side by side in a data folder, each as a file or folder ``<name>.parquet``."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,12 +32,13 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if n_tasks <= 2 or n_bytes > n_cores * _MAX_BYTES_PER_TASK:
         return table
     sizes = [size for _, size in table.groupBy(F.spark_partition_id()).count().collect()]
-    return table.repartition(n_tasks, table.columns[0]) if is_lopsided(sizes, n_tasks) else table
+    lopsided = is_lopsided(max(sizes, default=0), sum(sizes), n_tasks)
+    return table.repartition(n_tasks, table.columns[0]) if lopsided else table
 
 
-def is_lopsided(partition_sizes: Collection[int], n_tasks: int) -> bool:
-    """Whether some partition holds over twice the rows that each of ``n_tasks`` even ones would."""
-    return max(partition_sizes, default=0) * n_tasks > 2 * sum(partition_sizes)
+def is_lopsided(largest_partition: int, n_rows: int, n_tasks: int) -> bool:
+    """Whether a partition holds over twice the rows that each of ``n_tasks`` even ones would."""
+    return largest_partition * n_tasks > 2 * n_rows
 
 
 def write_and_reopen(rows: DataFrame, path: str) -> DataFrame:

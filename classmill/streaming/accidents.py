@@ -18,9 +18,10 @@ from classmill.plans.accident_features import (
 from classmill.plans.accident_store import SeverityCounts
 from classmill.runtime import files
 from classmill.runtime.frames import local_frame, persisted
+from classmill.sources.keyed_table import KeyedTable
 from classmill.sources.schemas import UPDATE_ORDER, UPDATE_SCHEMA
 from classmill.sources.training_files import SEVERITY_LAYOUT
-from classmill.sources.versioned import KeyedTable, VersionedFolder
+from classmill.sources.versioned import VersionedFolder
 from classmill.streaming.feeds import first_deliveries
 from classmill.streaming.job import StreamJob, consume
 
@@ -37,7 +38,8 @@ class LatestAccidentsJob(StreamJob):
         self.table = KeyedTable(spark, f"{path}/accidents", ["accident_id"], f"{UPDATE_SCHEMA}, n_versions bigint")
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return latest_per_key(first_deliveries(feed, "update_id"), self.table.key, UPDATE_ORDER, n_versions=F.count("*"))
+        versions = first_deliveries(feed, "update_id")
+        return latest_per_key(versions, self.table.key, UPDATE_ORDER, n_versions=F.count("*"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if not self.table.upsert(batch, batch_id):

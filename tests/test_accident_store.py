@@ -8,8 +8,8 @@ from classmill.plans.accident_store import AccidentTable, AirportMonthMeans
 from classmill.queries.accident_loading_sql import MERGE_ACCIDENT_UPDATES, REFRESH_AIRPORT_MONTH_MEANS
 from classmill.runtime import files
 from classmill.runtime.frames import local_frame
+from classmill.sources.keyed_table import KeyedTable
 from classmill.sources.tables import read_table
-from classmill.sources.versioned import KeyedTable
 from tests.awkward_tables import accident, update, write_tables
 from tests.helpers import assert_matches_sql, assert_same_rows, snapshot, stopping_at
 
@@ -68,14 +68,24 @@ def test_a_corrected_outlier_leaves_no_trace_and_an_emptied_group_goes(spark, tm
     assert_same_rows(means.read().select(*columns), [("QA", 2, 0.2)])
 
 
-def test_snapshots_bound_the_change_sets_that_a_reader_needs(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), ["k"], "k int, v int", max_change_sets=3), {}
+def test_small_changes_are_folded_and_large_ones_make_a_snapshot(spark, tmp_path):
+    table, expected = KeyedTable(spark, str(tmp_path), ["k"], "k int, v int", max_change_sets=2), {}
     assert table.read().isEmpty()
-    for version in range(5):
-        rows = {version: version, 100: version, 101 + version % 2: None}
+    steps = [
+        (range(100), {"changes/version=0"}),
+        ([1, 200], {"snapshots/version=1"}),
+        ([2, 200], {"snapshots/version=1", "changes/version=2"}),
+        ([3, 200], {"snapshots/version=1", "folded/version=3"}),
+        ([2], {"snapshots/version=1", "folded/version=3", "changes/version=4"}),
+        ([4], {"snapshots/version=1", "folded/version=5"}),
+        (range(50, 150), {"snapshots/version=1", "folded/version=5", "changes/version=6"}),
+        ([], {"snapshots/version=7"}),
+    ]
+    for version, (keys, folders_read) in enumerate(steps):
+        rows = dict.fromkeys(keys, version)
         expected |= rows
         assert table.upsert(local_frame(spark, rows.items(), table.schema), version)
-        assert_same_rows(table.read(), expected.items())
-    assert not table.upsert(local_frame(spark, [(100, -1)], table.schema), 4)
-    folders = {"/".join(path.split("/")[-3:-1]) for path in table.read().inputFiles()}
-    assert folders == {"snapshots/version=2", "changes/version=3", "changes/version=4"}
+        current = table.read()
+        assert_same_rows(current, expected.items())
+        assert {"/".join(path.split("/")[-3:-1]) for path in current.inputFiles()} == folders_read
+    assert not table.upsert(local_frame(spark, [(1, -1)], table.schema), 7)

@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,7 +19,6 @@ from classmill.runtime.frames import local_frame
 from classmill.sources.lines import read_lines
 from classmill.sources.reports import archive_reports, read_archived_reports, write_run_report
 from classmill.sources.schemas import ACCIDENT_SCHEMA
-from classmill.sources.tables import read_table
 from classmill.sources.training_files import (
     SEVERITY_LAYOUT,
     InvalidLinesError,
@@ -88,7 +88,8 @@ def test_a_rerun_replaces_the_output_and_a_stopped_one_leaves_it(spark, tmp_path
         training_data.prepare_table(accident_frame(spark, accident("A-1", severity=severity)), str(tmp_path))
 
     def current_bands():
-        return [row[36:] for row in csv_rows(tmp_path / VersionedFolder(spark, str(tmp_path)).current_path() / "training")]
+        current = Path(VersionedFolder(spark, str(tmp_path)).current_path())
+        return [row[36:] for row in csv_rows(current / "training")]
 
     run(3)
     with stopping_at(training_data, "write_training_csv", after=True):

@@ -114,7 +114,8 @@ def test_ten_seeds_give_ten_sound_runs(spark, data_dir, connection_lines, query,
 def test_the_report_holds_the_returned_numbers(spark, tmp_path, narrow_file, experiment, titles):
     [run] = holdout.run_holdout(spark, experiment, narrow_file, f"{tmp_path}/run", 7, fit_on_train=True).collect()
     assert (run.n_rows, run.test_accuracy) == (200, 1.0)
-    assert spark.read.parquet(f"{tmp_path}/run/quarantine").select("line_no", "fault").collect() == [(201, "bad_number")]
+    quarantine = spark.read.parquet(f"{tmp_path}/run/quarantine")
+    assert quarantine.select("line_no", "fault").collect() == [(201, "bad_number")]
 
     previews = [block.splitlines() for block in (tmp_path / "run/preview.txt").read_text().split("\n\n")]
     assert [lines[0] for lines in previews] == titles and len(previews[-1]) == 2 + 5

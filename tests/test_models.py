@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from classmill.models.training_set import training_set
 from classmill.models.transforms import fit_category_indexer
@@ -122,10 +121,18 @@ def test_exported_forest_can_be_served_elsewhere(spark, data_dir, severity_lines
     assert (votes.argmax(axis=1) == severity_lines.labels).mean() >= baseline + 0.06
 
 
+def test_tree_sizes_describe_the_exported_forest(spark, awkward_dir):
+    nodes = as_pandas(classifiers.forest_structure(spark, awkward_dir)).groupby("tree_no")
+    sizes = as_pandas(classifiers.tree_model_summary(spark, awkward_dir))
+    assert sizes.tree_depth.tolist() == nodes.node_depth.max().tolist()
+    assert sizes.n_nodes.tolist() == nodes.size().tolist() == (2 * sizes.n_leaves - 1).tolist()
+
+
 def test_importance_finds_the_feature_that_decides(spark, tmp_path):
     values = np.random.default_rng(5).random((600, 36))
     lines = [",".join(map(str, row)) + (",Major" if row[3] > 0.5 else ",Minor") for row in values]
-    ranking = as_pandas(classifiers.forest_feature_importance(spark, write_tables(tmp_path, severity_lines=numbered(lines))))
+    tables = write_tables(tmp_path, severity_lines=numbered(lines))
+    ranking = as_pandas(classifiers.forest_feature_importance(spark, tables))
     assert ranking.importance.sum() == pytest.approx(1) and sorted(ranking.importance_rank) == list(range(1, 37))
     assert ranking[ranking.importance_rank == 1].feature_name.item() == "temperature_f"
 
@@ -186,7 +193,7 @@ def test_cross_validation_equals_fitting_each_depth_on_its_own(spark, data_dir):
         for result in results[results.fold == 2].itertuples():
             tree = fit_decision_tree(examples.rows.where(~held_out), examples.labels, SEED, indexer, result.max_depth)
             scored = tree.predict(examples.rows.where(held_out), 2)
-            assert scored.select(F.expr("avg(int(label = predicted_label))")).first()[0] == pytest.approx(result.accuracy)
+            assert scored.selectExpr("avg(int(label = predicted_label))").first()[0] == pytest.approx(result.accuracy)
 
 
 def test_feature_sets_share_a_split_and_beat_guessing(spark, data_dir, severity_lines):
@@ -209,7 +216,8 @@ def test_backtest_trains_on_earlier_years_only(spark, data_dir):
 
 
 def test_a_lopsided_training_set_is_dealt_out_and_released(spark):
-    examples = spark.range(0, 40_000, 1, 1).selectExpr("id", "int(id % 4 > 0) AS label", "array(double(id)) AS features")
+    in_one_partition = spark.range(40_000, numPartitions=1)
+    examples = in_one_partition.selectExpr("id", "int(id % 4 > 0) AS label", "array(double(id)) AS features")
     with training_set(examples, "id") as cached:
         assert (cached.labels, cached.majority_share) == ([1, 0], 0.75)
         assert cached.rows.rdd.getNumPartitions() > 1 or spark.sparkContext.defaultParallelism <= 2

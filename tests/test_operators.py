@@ -63,7 +63,8 @@ def test_row_numbers_have_no_gaps_across_partitions(spark):
 @pytest.mark.parametrize("descending", [False, True])
 def test_running_totals_with_a_dominant_group_and_value(spark, descending):
     draw = random.Random(1)
-    rows = [(draw.choice(["big", "big", "b", None]), draw.choice([0.5, -0.0, 0.0, draw.gauss(0, 1)])) for _ in range(2000)]
+    groups = draw.choices(["big", "big", "small", None], k=2000)
+    rows = [(group, draw.choice([0.5, -0.0, 0.0, draw.gauss(0, 1)])) for group in groups]
     counts = Counter((group, value + 0.0) for group, value in rows)
     sign = -1 if descending else 1
     expected = [
@@ -92,8 +93,8 @@ def test_exact_medians(spark):
 def test_group_means_fill_only_what_they_can(spark, either_join):
     rows = [("a", 1.0), ("a", 3.0), ("a", None), ("a", math.nan), ("b", math.nan), (None, 5.0), (None, None)]
     filled = impute_group_mean(local_frame(spark, rows, "g string, x double"), ["x"], ["g"])
-    expected = [("a", 1.0, 0), ("a", 3.0, 0), ("a", 2.0, 1), ("a", 2.0, 1), ("b", None, 0), (None, 5.0, 0), (None, None, 0)]
-    assert_same_rows(filled, expected)
+    with_mean = [("a", 1.0, 0), ("a", 3.0, 0), ("a", 2.0, 1), ("a", 2.0, 1)]
+    assert_same_rows(filled, [*with_mean, ("b", None, 0), (None, 5.0, 0), (None, None, 0)])
 
 
 def test_frequency_ties_go_by_text_and_null_stays_null(spark, either_join):

@@ -55,7 +55,8 @@ def folder(tmp_path_factory, runs, values) -> str:
 
 def test_exact_area_agrees_with_brute_force_and_mllib(spark, folder, runs):
     areas = {row.run_id: row.auc for row in run_curves.area_under_roc(spark, folder).collect()}
-    assert areas == pytest.approx({6: None} | {run_id: brute_force.area_under_roc(*run) for run_id, run in runs.items()})
+    assert areas.pop(6) is None
+    assert areas == pytest.approx({run_id: brute_force.area_under_roc(*run) for run_id, run in runs.items()})
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="true_label", numBins=0)
     assert areas[3] == pytest.approx(evaluator.evaluate(read_table(spark, folder, "binary_scores").where("run_id = 3")))
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType, BooleanType, NumericType, StructField
 
 from classmill.functions.arrays import quoted
 from classmill.runtime.scratch import materialize
+from classmill.runtime.session import shuffle_width
 
 BROADCAST_SETTING = "spark.classmill.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -66,7 +67,7 @@ def _salted_left_join(rows: DataFrame, table: DataFrame, keys: list[str]) -> Dat
     Fewer keys than tasks can be that heavy. They are known by their hash, which covers null keys as well, so
     the broadcast list holds at most two numbers per task, and the table gains at most one row per task.
     """
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = shuffle_width(rows.sparkSession)
     key_hash = F.xxhash64(*keys).alias("_key_hash")
     task_share = max(rows.count(), 1) / n_tasks
     heavy_keys = materialize(

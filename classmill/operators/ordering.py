@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from classmill.functions.numbers import without_negative_zero
 from classmill.runtime.scratch import materialize
+from classmill.runtime.session import shuffle_width
 
 # ``monotonically_increasing_id`` keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
@@ -105,7 +106,7 @@ def _with_value_range(rows: DataFrame, value: str) -> DataFrame:
 
     The bounds are fixed before they are used, so a retried task puts every row in the same range again.
     """
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = shuffle_width(rows.sparkSession)
     n_ranges = min(_RANGES_PER_TASK * n_tasks, _MAX_RANGES)
     bounds = rows.approxQuantile(value, [step / n_ranges for step in range(1, n_ranges)], 0.5 / n_ranges)
     splits = sorted({-math.inf, 0.0, *bounds, math.inf})

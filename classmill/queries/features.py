@@ -22,6 +22,8 @@ from classmill.plans.scoring import apply_saved_transforms, fit_and_save_transfo
 from classmill.queries.inputs import CONNECTION_WIDTH, connection_examples, connection_line_examples, severity_examples
 from classmill.runtime.frames import local_frame
 from classmill.runtime.scratch import scratch_path
+from classmill.sources.tables import read_spread
+from classmill.sources.training_files import SEVERITY_LAYOUT, valid_lines
 
 CATEGORY_LIMITS = (TREE_MAX_CATEGORIES, FOREST_MAX_CATEGORIES)
 LEADING_COMPONENTS = 10
@@ -55,7 +57,8 @@ def approx_feature_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the severity classes by frequency, as the tree learners expect them."""
-    named = severity_examples(spark, data_dir).selectExpr("line_id", "string(double(label)) AS label_name")
+    lines = valid_lines(read_spread(spark, data_dir, "severity_lines"), SEVERITY_LAYOUT)
+    named = lines.selectExpr("line_id", "string(double(label)) AS label_name")
     return with_label_index(named, "label_name")
 
 

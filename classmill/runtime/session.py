@@ -5,14 +5,30 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_WIDTH_SETTING = "spark.sql.shuffle.partitions"
+
 # The JVM never compiles a method above 8,000 bytes, which a stage over dozens of columns can exceed. With this
 # limit Spark cuts such a stage into small methods, and it runs two to three times as fast.
 WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 
 def build_session(app_name: str = "classmill") -> SparkSession:
-    """The session of the command line, which leaves master, memory and shuffle width to ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+    """The session of the command line. Master, memory and a cluster's shuffle width come from ``spark-submit``."""
+    spark = (
+        SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .getOrCreate()
+    )
+    if spark.sparkContext.master.startswith("local") and spark.conf.get(SHUFFLE_WIDTH_SETTING, None) is None:
+        spark.conf.set(SHUFFLE_WIDTH_SETTING, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle starts out with."""
+    return int(spark.conf.get(SHUFFLE_WIDTH_SETTING))
 
 
 @contextmanager

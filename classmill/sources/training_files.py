@@ -65,21 +65,24 @@ def line_fault(line: Column, n_features: int) -> Column:
     )
 
 
+def valid_lines(lines: DataFrame, layout: TrainingLayout) -> DataFrame:
+    """The lines without a fault, with their unchanged token as ``label_text`` and its class as ``label``."""
+    token = F.substring_index("line", ",", -1)
+    valid = _with_fault(lines, layout.n_features).where("fault IS NULL").drop("fault")
+    return valid.withColumns({"label_text": token, "label": multiclass_label(token, layout.classes)})
+
+
 def parse_examples(lines: DataFrame, layout: TrainingLayout) -> DataFrame:
-    """The valid lines, with ``label_text``, ``label`` and the ``features`` array in place of ``line``."""
-    line = F.col("line")
-    token = F.substring_index(line, ",", -1)
-    valid = _with_fault(lines, layout.n_features).where("fault IS NULL")
-    return valid.select(
-        *[name for name in lines.columns if name != "line"],
-        token.alias("label_text"),
-        multiclass_label(token, layout.classes).alias("label"),
-        _numbers(strip_byte_order_mark(line), layout.n_features).alias("features"),
-    )
+    """``valid_lines`` with the ``features`` array in place of ``line``.
+
+    The array is pinned, or Spark could move a later filter on a prediction ahead of the check for faults.
+    """
+    features = _numbers(strip_byte_order_mark(F.col("line")), layout.n_features)
+    return compute_once(valid_lines(lines, layout), features=features).drop("line")
 
 
 def invalid_lines(lines: DataFrame, layout: TrainingLayout) -> DataFrame:
-    """The lines that ``parse_examples`` leaves out, whole, with their ``fault``."""
+    """The lines that ``valid_lines`` leaves out, whole, with their ``fault``."""
     return _with_fault(lines, layout.n_features).where("fault IS NOT NULL")
 
 

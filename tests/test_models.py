@@ -108,6 +108,11 @@ def test_forest_probabilities_are_listed_by_original_label(spark, data_dir, seve
     assert baseline + 0.06 <= accuracy_on_test_rows(scored) < 0.95
 
 
+def test_a_filter_on_predictions_never_shows_the_model_an_invalid_line(spark, awkward_dir):
+    scored = classifiers.forest_predictions(spark, awkward_dir)
+    assert scored.where("predicted_label >= 0").count() == scored.count()
+
+
 def test_exported_forest_can_be_served_elsewhere(spark, data_dir, severity_lines):
     nodes = classifiers.forest_structure(spark, data_dir).collect()
     votes = np.zeros((len(severity_lines.ids), 4))

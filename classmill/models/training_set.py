@@ -5,10 +5,12 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
+from pyspark.ml import Transformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from classmill.functions.numbers import without_negative_zero
 from classmill.runtime.frames import persisted
 from classmill.runtime.session import WIDE_ROW_SETTINGS, session_defaults
 from classmill.sources.tables import is_lopsided
@@ -48,10 +50,18 @@ class TrainingSet:
         """The accuracy of always answering with the commonest label."""
         return max(self.label_counts.values()) / self.n_rows if self.label_counts else None
 
+    @contextmanager
+    def transformed(self, transform: Transformer) -> Iterator["TrainingSet"]:
+        """Trade the cached ``vector`` for a transform's output, which every fit would else work out four times."""
+        with persisted(transform.transform(self.rows).drop(VECTOR)) as rows:
+            rows.count()
+            self.rows.unpersist()
+            yield TrainingSet(rows, self.label_counts)
+
 
 def with_vector(examples: DataFrame) -> DataFrame:
-    """Add the MLlib ``vector`` of ``features``."""
-    return examples.withColumn(VECTOR, array_to_vector("features"))
+    """Add the MLlib ``vector`` of ``features``. -0.0 becomes 0.0, as a slot with both breaks category indexing."""
+    return examples.withColumn(VECTOR, array_to_vector(F.transform("features", without_negative_zero)))
 
 
 def require_rows(rows: DataFrame, at_least: int = 1) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     DecisionTreeClassifier,
@@ -12,6 +12,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorIndexerModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.param.shared import HasOutputCol
 from pyspark.sql import DataFrame, SparkSession
 
 from classmill.models.training_set import VECTOR, require_rows
@@ -48,7 +49,7 @@ class TreeClassifier:
 
     def predict(self, rows: DataFrame, n_labels: int) -> DataFrame:
         """Add ``predicted_label`` and ``probabilities``, an array by original label, to rows with a ``vector``."""
-        scored = PipelineModel(self.pipeline.stages[1:]).transform(rows)
+        scored = _apply_missing(self.pipeline.stages[1:], rows)
         index_of = {label: index for index, label in enumerate(self.labels)}
         by_label = [f"_shares[{index_of[label]}]" if label in index_of else "0D" for label in range(n_labels)]
         return scored.withColumn("_shares", vector_to_array("probability")).selectExpr(
@@ -94,10 +95,17 @@ def fit_pipeline(
     """Chain a tree learner with stages that are already fitted, so that only the learner reads ``train``."""
     names = [str(label) for label in labels]
     train = require_rows(train, at_least=MAX_BINS)
-    stages = [
-        StringIndexerModel.from_labels(names, inputCol="label", outputCol="label_index"),
-        *([transform] if transform else []),
-        learner.setParams(labelCol="label_index", featuresCol=transform.getOutputCol() if transform else VECTOR),
-        IndexToString(inputCol="prediction", outputCol="decoded_label", labels=names),
-    ]
-    return TreeClassifier(Pipeline(stages=stages).fit(train))
+    label_indexer = StringIndexerModel.from_labels(names, inputCol="label", outputCol="label_index")
+    encoders = [label_indexer, transform] if transform else [label_indexer]
+    learner.setParams(labelCol="label_index", featuresCol=transform.getOutputCol() if transform else VECTOR)
+    model = learner.fit(_apply_missing(encoders, train))
+    decoder = IndexToString(inputCol="prediction", outputCol="decoded_label", labels=names)
+    return TreeClassifier(PipelineModel([*encoders, model, decoder]))
+
+
+def _apply_missing(stages: Sequence[Transformer], rows: DataFrame) -> DataFrame:
+    """Run the stages, but for those whose output the rows have already, as after ``TrainingSet.transformed``."""
+    for stage in stages:
+        if not (isinstance(stage, HasOutputCol) and stage.getOutputCol() in rows.columns):
+            rows = stage.transform(rows)
+    return rows

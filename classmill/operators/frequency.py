@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from classmill.functions.arrays import quoted
 from classmill.operators.lookup import Lookup
 from classmill.operators.ordering import with_row_number
+from classmill.runtime.parallel import map_concurrently
 
 
 def count_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -30,11 +31,13 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     order = ["column_name", F.desc("n_rows"), "value_text"]
     numbered = with_row_number(count_values(rows, columns), order, "row_no")
-    per_column = numbered.groupBy("column_name").agg(F.min("row_no").alias("first"), F.sum("n_rows").alias("total"))
-    # The broadcast side has one row for each of ``columns``.
-    return numbered.join(F.broadcast(per_column), "column_name").selectExpr(
-        "column_name", "value_text", "n_rows", "n_rows / total AS share", "row_no - first AS frequency_rank"
-    )
+    per_column = numbered.groupBy("column_name").agg(F.min("row_no"), F.sum("n_rows")).collect()
+    share, rank = F.lit(None).cast("double"), F.lit(None).cast("bigint")
+    for name, first_row_no, total in per_column:
+        in_column = F.col("column_name") == name
+        share = F.when(in_column, F.col("n_rows") / total).otherwise(share)
+        rank = F.when(in_column, F.col("row_no") - first_row_no).otherwise(rank)
+    return numbered.withColumns({"share": share, "frequency_rank": rank}).drop("row_no")
 
 
 def fit_frequency_codes(rows: DataFrame, code_names: Mapping[str, str]) -> list[Lookup]:
@@ -46,7 +49,7 @@ def fit_frequency_codes(rows: DataFrame, code_names: Mapping[str, str]) -> list[
         )
         for column, code_name in code_names.items()
     }
-    return [Lookup.of(table, [column]) for column, table in tables.items()]
+    return map_concurrently(rows.sparkSession, lambda column: Lookup.of(tables[column], [column]), tables)
 
 
 def frequency_encode(rows: DataFrame, code_names: Mapping[str, str]) -> DataFrame:

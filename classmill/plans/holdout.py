@@ -8,7 +8,7 @@ import logging
 import secrets
 import time
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.ml import Transformer
@@ -155,7 +155,8 @@ def _load(
     parsed, n_rejected = scan_labeled_points(spark, source, experiment.layout, quarantine, strict)
     with training_set(parsed, "line_id") as examples:
         shared = experiment.fit_transform(examples.rows) if examples.n_rows and not fit_on_train else None
-        yield _Trial(experiment, examples, n_rejected, shared, fit_on_train)
+        with examples.transformed(shared) if shared else nullcontext(examples) as ready:
+            yield _Trial(experiment, ready, n_rejected, shared, fit_on_train)
 
 
 def _write_run(spark: SparkSession, experiment: Experiment, folder: str, metrics: Metrics, started: float) -> None:

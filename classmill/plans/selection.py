@@ -4,7 +4,6 @@ from collections import Counter
 from collections.abc import Sequence
 from statistics import fmean
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +11,7 @@ from classmill.models.logistic import LogisticModel, fit_logistic
 from classmill.models.structure import export_trees
 from classmill.models.training_set import TrainingSet
 from classmill.models.transforms import FEATURE_SETS, TREE_MAX_CATEGORIES, fit_category_indexer
-from classmill.models.trees import fit_decision_tree, fit_random_forest
+from classmill.models.trees import TreeClassifier, fit_decision_tree, fit_random_forest
 from classmill.operators.curves import curve_summary, threshold_counts
 from classmill.operators.metrics import confusion_counts, overall_metrics
 from classmill.operators.splits import TEST, fold_number, side, with_split
@@ -77,30 +76,22 @@ def sweep_penalties(train: DataFrame, holdout: DataFrame, penalties: Sequence[fl
     return local_frame(spark, fits, schema)
 
 
-def cross_validate_depth(
-    examples: TrainingSet, key: str, depths: Sequence[int], n_folds: int, seed: int
-) -> DataFrame:
+def cross_validate_depth(examples: TrainingSet, key: str, depths: Sequence[int], n_folds: int, seed: int) -> DataFrame:
     """One row per depth and fold: the accuracy on that fold of a tree grown on the others.
 
     A tree grows greedily, so a shallow one is the top of a deep one. Each fold therefore fits only the greatest
     depth, and one count of its held-out rows per leaf scores every depth.
     """
-    spark, rows = examples.rows.sparkSession, examples.rows.withColumn("fold", fold_number(key, seed, n_folds))
+    spark = examples.rows.sparkSession
     indexer = fit_category_indexer(examples.rows, TREE_MAX_CATEGORIES)
+    with examples.transformed(indexer) as indexed:
 
-    def hold_out(fold: int) -> tuple[int, dict[int, float]]:
-        train, test = rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)
-        classifier = fit_decision_tree(train, examples.labels, seed, indexer, max(depths))
-        [tree] = export_trees(spark, classifier)
-        placed = PipelineModel([indexer, classifier.model.copy().setLeafCol("leaf")]).transform(test)
-        leaves, n_test, n_correct = tree.leaves, 0, Counter()
-        for leaf, label, n_rows in placed.groupBy("leaf", "label").count().collect():
-            n_test += n_rows
-            for depth in depths:
-                n_correct[depth] += n_rows * (tree.ancestor(leaves[int(leaf)], depth).predicted_label == label)
-        return n_test, {depth: count / n_test for depth, count in n_correct.items()}
-
-    folds = map_concurrently(spark, hold_out, range(n_folds))
+        def hold_out(fold: int) -> tuple[int, dict[int, float]]:
+            in_fold = fold_number(key, seed, n_folds) == fold
+            tree = fit_decision_tree(indexed.rows.where(~in_fold), examples.labels, seed, indexer, max(depths))
+            return _accuracy_by_depth(tree, indexed.rows.where(in_fold), depths)
+
+        folds = map_concurrently(spark, hold_out, range(n_folds))
     means = {depth: fmean(accuracy[depth] for n_test, accuracy in folds if n_test) for depth in depths}
     best = max(sorted(depths), key=means.get)
     results = [
@@ -140,3 +131,17 @@ def backtest_by_year(examples: TrainingSet, year_column: str, years: Sequence[in
     schema = """test_year int, n_train bigint, n_test bigint,
         baseline_accuracy double, accuracy double, weighted_precision double"""
     return local_frame(spark, map_concurrently(spark, replay, testable), schema)
+
+
+def _accuracy_by_depth(
+    classifier: TreeClassifier, indexed: DataFrame, depths: Sequence[int]
+) -> tuple[int, dict[int, float]]:
+    """The number of rows, and the accuracy on them of the tree cut off at each depth."""
+    [tree] = export_trees(indexed.sparkSession, classifier)
+    placed = classifier.model.copy().setLeafCol("leaf").transform(indexed)
+    leaves, n_test, n_correct = tree.leaves, 0, Counter()
+    for leaf, label, n_rows in placed.groupBy("leaf", "label").count().collect():
+        n_test += n_rows
+        for depth in depths:
+            n_correct[depth] += n_rows * (tree.ancestor(leaves[int(leaf)], depth).predicted_label == label)
+    return n_test, {depth: count / n_test for depth, count in n_correct.items()}

@@ -25,13 +25,14 @@ def text_feed(spark: SparkSession, path: str, max_bytes: int = MAX_BYTES_PER_BAT
 
 
 def first_deliveries(feed: DataFrame, key: str) -> DataFrame:
-    """Let each key of a file feed through once, however late its copies come.
+    """Let each key of a ``parquet_feed`` through once, however late its copies come.
 
     There is no watermark, so the state holds every key. Streaming deduplication does not thin out rows before it
-    shuffles them; a first stage, salted by input split, does that, so a flood of copies cannot swamp one task.
+    shuffles them. A first stage, salted by each row's place in its file, does that, so that a flood of copies
+    cannot swamp one task.
     """
-    split = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
-    salted = feed.withColumn("_salt", F.pmod(split, F.lit(_DELIVERY_SALTS)))
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    salted = feed.withColumn("_salt", F.pmod(place, F.lit(_DELIVERY_SALTS)))
     return salted.dropDuplicates([key, "_salt"]).drop("_salt").dropDuplicates([key])
 
 

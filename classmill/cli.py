@@ -25,7 +25,7 @@ from classmill.queries.catalog import all_queries
 from classmill.queries.inputs import SEED
 from classmill.runtime import files
 from classmill.runtime.scratch import release_scratch
-from classmill.runtime.session import build_session
+from classmill.runtime.session import WIDE_ROW_SETTINGS, build_session, local_settings, session_defaults
 from classmill.sources.headed_csv import scan_csv
 from classmill.sources.lines import read_lines
 from classmill.sources.reports import read_report_files
@@ -87,9 +87,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     logger.setLevel(logging.INFO)
     spark = build_session(f"classmill {args.command}")
     try:
-        result = args.handler(spark, args)
-        if result is not None:
-            result.show(_SHOWN_ROWS, truncate=60)
+        with session_defaults(spark, local_settings(spark) | WIDE_ROW_SETTINGS):
+            result = args.handler(spark, args)
+            if result is not None:
+                result.show(_SHOWN_ROWS, truncate=60)
     except _USER_ERRORS as error:
         logger.error("%s", error)
         return 1

@@ -52,7 +52,7 @@ class TrainingSet:
 
     @contextmanager
     def transformed(self, transform: Transformer) -> Iterator["TrainingSet"]:
-        """Trade the cached ``vector`` for a transform's output, which every fit would else work out four times."""
+        """Trade the cached ``vector`` for a transform's output, so that no pass of a fit recomputes it."""
         with persisted(transform.transform(self.rows).drop(VECTOR)) as rows:
             rows.count()
             self.rows.unpersist()

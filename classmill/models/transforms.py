@@ -1,8 +1,7 @@
 """Feature transforms that are fitted on a ``vector`` column: category numbers, scaling and projection."""
 
-from dataclasses import dataclass
+import threading
 
-import numpy as np
 from pyspark.ml import Transformer
 from pyspark.ml.feature import (
     PCA,
@@ -24,14 +23,8 @@ FOREST_MAX_CATEGORIES = 20
 
 FEATURE_SETS = ("pca", "scaled", "indexed")
 
-
-@dataclass(frozen=True)
-class Component:
-    """A principal component: a unit vector of ``loadings``, and the variance along it."""
-
-    loadings: tuple[float, ...]
-    eigenvalue: float
-    explained_share: float
+# MLlib's pure-Java LAPACK keeps static state, and fails to converge if two threads use it at once.
+_LAPACK_LOCK = threading.Lock()
 
 
 def with_label_index(rows: DataFrame, column: str) -> DataFrame:
@@ -55,9 +48,10 @@ def fit_scaler(rows: DataFrame) -> StandardScalerModel:
     return StandardScaler(withMean=False, withStd=True, inputCol=VECTOR, outputCol="scaled").fit(require_rows(rows))
 
 
-def fit_projection(rows: DataFrame, n_components: int = 1, column: str = VECTOR) -> PCAModel:
+def fit_projection(rows: DataFrame, n_components: int = 1) -> PCAModel:
     """A transform to ``pca``: the uncentred scores on the leading principal components."""
-    return PCA(k=n_components, inputCol=column, outputCol="pca").fit(require_rows(rows, at_least=2))
+    with _LAPACK_LOCK:
+        return PCA(k=n_components, inputCol=VECTOR, outputCol="pca").fit(require_rows(rows, at_least=2))
 
 
 def fit_feature_set(rows: DataFrame, feature_set: str, max_categories: int) -> Transformer:
@@ -71,31 +65,6 @@ def fit_feature_set(rows: DataFrame, feature_set: str, max_categories: int) -> T
     raise ValueError(f"feature_set must be one of {FEATURE_SETS}, not {feature_set!r}")
 
 
-def principal_components(rows: DataFrame, n_components: int, scale_first: bool = False) -> list[Component]:
-    """The leading components of cached rows, as they are or scaled to unit variance; none if no feature varies.
-
-    An eigenvector's sign is arbitrary, so each is turned to make its loading of largest magnitude positive.
-    Among loadings that differ only by floating-point error, the lowest slot decides.
-    """
-    if rows.isEmpty():
-        return []
-    scaler = fit_scaler(rows)
-    deviations = scaler.std.toArray()
-    varies = deviations > 0
-    if not varies.any():
-        return []
-    if scale_first:
-        model, total_variance = fit_projection(scaler.transform(rows), n_components, "scaled"), varies.sum()
-    else:
-        model, total_variance = fit_projection(rows, n_components), (deviations**2).sum()
-    components = []
-    for loadings, share in zip(model.pc.toArray().T, model.explainedVariance.toArray().tolist()):
-        largest = np.isclose(np.abs(loadings), np.abs(loadings).max(), rtol=1e-12, atol=0).argmax()
-        oriented = np.where(varies, loadings * np.sign(loadings[largest]), 0.0)
-        components.append(Component(tuple(oriented.tolist()), share * float(total_variance), share))
-    return components
-
-
 def count_unseen_categories(indexer: VectorIndexerModel, indexed: str) -> Column:
     """How many slots of an indexed array hold the number that stands for values the fit never saw."""
     terms = [f"int({indexed}[{slot}] = {len(known)})" for slot, known in sorted(indexer.categoryMaps.items())]

@@ -32,6 +32,7 @@ logger = logging.getLogger(__name__)
 REPORT_FILE = "report.txt"
 METRICS_FILE = "metrics.json"
 PREVIEW_FILE = "preview.txt"
+SETTINGS_FILE = "settings.txt"
 
 _MAX_SHOWN_ROWS = 200
 
@@ -78,8 +79,10 @@ def repeat_holdout(
 ) -> DataFrame:
     """``run_holdout`` for each seed, into ``output_path/seed=N``, with one result row per seed.
 
-    The files are parsed once and the fits overlap. Seeds that have a report from an earlier call are not run again.
+    The files are parsed once and the fits overlap. Seeds that have a report from an earlier call are not run again,
+    so ``output_path`` is tied to the settings of its first call.
     """
+    _claim_folder(spark, output_path, f"{experiment!r}, fit_on_train={fit_on_train}\n")
     folders = {seed: f"{output_path}/seed={seed}" for seed in seeds}
     pending = [seed for seed, folder in folders.items() if not files.exists(spark, folder)]
     if pending:
@@ -159,6 +162,14 @@ def _load(
             yield _Trial(experiment, ready, n_rejected, shared, fit_on_train)
 
 
+def _claim_folder(spark: SparkSession, folder: str, settings: str) -> None:
+    path = f"{folder}/{SETTINGS_FILE}"
+    if not files.exists(spark, path):
+        files.write_text(spark, path, settings)
+    elif files.read_text(spark, path) != settings:
+        raise FileExistsError(f"{folder} holds runs with other settings; see {SETTINGS_FILE}")
+
+
 def _write_run(spark: SparkSession, experiment: Experiment, folder: str, metrics: Metrics, started: float) -> None:
     timed = metrics | {"elapsed_ms": int((time.monotonic() - started) * 1000)}
     files.write_text(spark, f"{folder}/{METRICS_FILE}", json.dumps(timed) + "\n")

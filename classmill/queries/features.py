@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from classmill.functions.arrays import dot_product
-from classmill.models.training_set import training_set, with_vector
+from classmill.models.components import principal_components
+from classmill.models.training_set import with_vector
 from classmill.models.transforms import (
     FOREST_MAX_CATEGORIES,
     TREE_MAX_CATEGORIES,
     fit_category_indexer,
     fit_scaler,
-    principal_components,
     with_label_index,
 )
 from classmill.models.trees import MAX_BINS
@@ -108,8 +108,7 @@ def apply_fitted_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the first principal component of the unscaled severity features, to see which ones dominate it."""
-    with training_set(severity_examples(spark, data_dir), "line_id") as examples:
-        components = principal_components(examples.rows, 1)
+    components = principal_components(severity_examples(spark, data_dir), 1)
     loadings = [
         (slot, loading, component.explained_share)
         for component in components
@@ -121,16 +120,14 @@ def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
 def pca_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Project each severity example on the first principal component, the forest job's input."""
     examples = severity_examples(spark, data_dir)
-    with training_set(examples, "line_id") as cached:
-        components = principal_components(cached.rows, 1)
+    components = principal_components(examples, 1)
     score = dot_product("features", components[0].loadings) if components else F.lit(None).cast("double")
     return examples.select("line_id", "label", score.alias("component_score"))
 
 
 def scaled_pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale first, then show how much variance the ten leading components keep, to choose how many are needed."""
-    with training_set(severity_examples(spark, data_dir), "line_id") as examples:
-        components = principal_components(examples.rows, LEADING_COMPONENTS, scale_first=True)
+    components = principal_components(severity_examples(spark, data_dir), LEADING_COMPONENTS, scale_first=True)
     cumulative = accumulate(component.explained_share for component in components)
     variances = [
         (number, component.eigenvalue, component.explained_share, min(so_far, 1.0))

@@ -14,16 +14,23 @@ WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 def build_session(app_name: str = "classmill") -> SparkSession:
     """The session of the command line. Master, memory and a cluster's shuffle width come from ``spark-submit``."""
-    spark = (
+    return (
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
-    if spark.sparkContext.master.startswith("local") and spark.conf.get(SHUFFLE_WIDTH_SETTING, None) is None:
-        spark.conf.set(SHUFFLE_WIDTH_SETTING, spark.sparkContext.defaultParallelism)
-    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def local_settings(spark: SparkSession) -> dict[str, str]:
+    """One shuffle task per core for a local session, where Spark's 200 are mostly overhead; nothing for a cluster."""
+    return {SHUFFLE_WIDTH_SETTING: str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
 
 
 def shuffle_width(spark: SparkSession) -> int:

@@ -6,7 +6,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from classmill.runtime.session import WIDE_ROW_SETTINGS, session_defaults
+from classmill.runtime.session import WIDE_ROW_SETTINGS, local_settings, session_defaults
 
 # State that is never evicted outgrows the heap, so it goes to RocksDB unless the session has chosen otherwise.
 _STATE_SETTINGS = {
@@ -46,7 +46,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.transform(feed).writeStream.outputMode(self.output_mode).trigger(**trigger)
         # A query takes its own copy of the settings as it starts.
-        with session_defaults(feed.sparkSession, _STATE_SETTINGS | WIDE_ROW_SETTINGS):
+        with session_defaults(self.spark, _STATE_SETTINGS | WIDE_ROW_SETTINGS | local_settings(self.spark)):
             return writer.option("checkpointLocation", f"{self.path}/checkpoint").foreachBatch(self.store).start()
 
     def drain(self, feed: DataFrame) -> DataFrame:

@@ -166,6 +166,8 @@ def test_repeats_resume_with_the_unfinished_seeds(spark, tmp_path, narrow_file):
     assert [each.seed for each in resumed] == [1, -2] and resumed[0] == first
     assert snapshot(tmp_path / "runs/seed=1") == finished
     assert (tmp_path / "runs/seed=-2/report.txt").read_text().startswith("Seed used: -2\nTest Accuracy = 1.0\n")
+    with pytest.raises(FileExistsError, match="other settings"):
+        holdout.repeat_holdout(spark, TreeExperiment(NARROW, max_depth=2), narrow_file, f"{tmp_path}/runs", [1])
 
 
 def test_chain_redoes_unfinished_training_files_and_reuses_finished_ones(spark, tmp_path, awkward_dir):

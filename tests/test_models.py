@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from classmill.models.components import feature_covariance
 from classmill.models.training_set import training_set
 from classmill.models.transforms import fit_category_indexer
 from classmill.models.trees import fit_decision_tree
@@ -54,6 +55,12 @@ def test_principal_components_agree_with_numpy(spark, request, folder):
     assert variances.cumulative_share.tolist() == pytest.approx(leading.cumsum() / varies.sum())
 
 
+def test_covariance_survives_a_huge_mean(spark):
+    examples = spark.range(1000).selectExpr("array(1e9 + id % 7 / 8, double(id % 5), 0.1D) AS features")
+    expected = np.cov([[number % 7 / 8, number % 5, 0] for number in range(1000)], rowvar=False)
+    assert feature_covariance(examples) == pytest.approx(expected, rel=1e-9, abs=0)
+
+
 @pytest.mark.parametrize("n_lines", [0, 1, 7])
 def test_there_is_no_component_if_nothing_varies(spark, tmp_path, n_lines):
     tables = write_tables(tmp_path, n_files=3, severity_lines=numbered(["0.1," * 36 + "Major"] * n_lines))

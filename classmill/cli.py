@@ -15,7 +15,7 @@ from classmill.operators.profile import column_profile
 from classmill.plans.accident_features import COVERED_YEARS
 from classmill.plans.accident_store import AccidentTable, AirportMonthMeans
 from classmill.plans.experiments import Experiment, ForestExperiment, LogisticExperiment, TreeExperiment
-from classmill.plans.holdout import repeat_holdout, run_holdout, run_severity_chain
+from classmill.plans.holdout import repeated_holdout, run_holdout, run_severity_chain
 from classmill.plans.ingest import ingest_exports
 from classmill.plans.report_archive import load_reports
 from classmill.plans.scoring import score_files, train_and_save_tree
@@ -276,7 +276,7 @@ def _run_experiment(spark: SparkSession, args: Namespace, experiment: Experiment
     lines = read_lines(spark, args.lines)
     experiment = replace(experiment, layout=_layout(lines, args, experiment.layout))
     if args.seeds:
-        return repeat_holdout(spark, experiment, lines, args.output, args.seeds, args.strict, args.fit_on_train)
+        return repeated_holdout(spark, experiment, lines, args.output, args.seeds, args.strict, args.fit_on_train)
     return run_holdout(spark, experiment, lines, args.output, args.seed, args.strict, args.fit_on_train)
 
 

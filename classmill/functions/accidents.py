@@ -1,5 +1,7 @@
 """How the text fields of an accident record become numbers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -57,6 +59,11 @@ def night_flag(daylight: Column) -> Column:
     return mentions(daylight, "night").cast("int")
 
 
+def night_flags(columns: Sequence[str]) -> dict[str, Column]:
+    """The ``night_flag`` of each daylight column, under that column's name."""
+    return {name: night_flag(F.col(name)) for name in columns}
+
+
 def zipcode_to_int(zipcode: Column) -> Column:
     """The five leading ASCII digits of a postcode as a number; null if it starts otherwise."""
     return F.when(zipcode.rlike(r"\A[0-9]{5}"), F.substring(zipcode, 1, 5).try_cast("int"))

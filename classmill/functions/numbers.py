@@ -1,6 +1,7 @@
 """Strict number parsing, and the handling of NaN, infinity and negative zero."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +25,11 @@ def without_negative_zero(number: Column) -> Column:
     return number + 0.0
 
 
+def booleans_to_double(columns: Sequence[str]) -> dict[str, Column]:
+    """Each boolean column as 1.0 or 0.0, under its own name; null stays null."""
+    return {name: F.col(name).cast("double") for name in columns}
+
+
 def parse_integer(text: Column, data_type: str = "bigint") -> Column:
     """An optional sign and ASCII digits as an integer; null for other text and on overflow."""
     return F.when(text.rlike(rf"\A{INTEGER_PATTERN}\z"), text.try_cast(data_type))

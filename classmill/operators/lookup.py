@@ -27,7 +27,7 @@ class Lookup:
 
     @classmethod
     def of(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
-        """Measure a stored, checkpointed or cached table against ``spark.classmill.maxBroadcastBytes``."""
+        """Measure a table against ``spark.classmill.maxBroadcastBytes``. Store it first if it is costly to read."""
         limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *map(_field_bytes_sql, table.schema.fields)])
         [(n_bytes,)] = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()

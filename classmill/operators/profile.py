@@ -45,12 +45,18 @@ def pivot_counts(rows: DataFrame, index: str, column: str, values: Sequence) ->
     return rows.where(value_of_row.isin(*values) & F.isnotnull(index)).groupBy(index).agg(*cells)
 
 
-def rank_within_groups(counts: DataFrame, column: str, by: str) -> DataFrame:
-    """Add ``share`` and ``frequency_rank`` to the ``n_rows`` of a class column, which has few values."""
-    group = Window.partitionBy(by)
+def value_counts_by(rows: DataFrame, column: str, by: str) -> DataFrame:
+    """The balance of a class column, which has few values, within each of a few groups; null is a group too.
+
+    Each non-null class gets its ``n_rows``, its ``share`` of the group, its ``overall_share`` of all groups, and
+    its ``frequency_rank`` in the group, from 0 with ties ascending.
+    """
+    counts = rows.where(F.isnotnull(column)).groupBy(by, column).agg(F.count("*").alias("n_rows"))
+    total, group = F.sum("n_rows"), Window.partitionBy(by)
     return counts.withColumns(
         {
-            "share": F.col("n_rows") / F.sum("n_rows").over(group),
+            "share": F.col("n_rows") / total.over(group),
+            "overall_share": total.over(Window.partitionBy(column)) / counts.select(total).scalar(),
             "frequency_rank": F.row_number().over(group.orderBy(F.desc("n_rows"), column)) - 1,
         }
     )

@@ -20,16 +20,18 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], **
 
 
 def newer_versions(
-    stored: DataFrame, candidates: DataFrame, key: Sequence[str], order: Sequence[str], remember: Sequence[str] = ()
+    stored: DataFrame, updates: DataFrame, key: Sequence[str], order: Sequence[str], remember: Sequence[str] = ()
 ) -> DataFrame:
-    """The candidates whose key is new, or that come after the stored row by ``order``, nulls first.
+    """Each key's latest update, if the key is new or the update comes after the stored row by ``order``.
 
-    Both sides have one row per key. ``previous`` holds the ``order`` and ``remember`` columns of the stored row.
-    Only those columns of ``stored`` are read, and for a small batch only its matching rows are shuffled.
+    ``stored`` has one row per key, and nulls order first. ``previous`` holds the ``order`` and ``remember`` columns
+    of the stored row. Only those are read, and for a small batch only the matching rows are shuffled.
     """
-    matching = Lookup.of(candidates.select(*key), key).keep_matching(stored)
-    previous = matching.select(*key, F.struct(*order, *remember).alias("previous"))
+    updated_keys = Lookup.of(updates.select(*key).distinct(), key)
+    previous = updated_keys.keep_matching(stored).select(*key, F.struct(*order, *remember).alias("previous"))
     previous_order = F.struct(*[F.col("previous")[name].alias(name) for name in order])
-    return candidates.join(previous, list(key), "left").where(
-        F.col("previous").isNull() | (F.struct(*order) > previous_order)
+    return (
+        latest_per_key(updates, key, order)
+        .join(previous, list(key), "left")
+        .where(F.col("previous").isNull() | (F.struct(*order) > previous_order))
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from classmill.functions import accidents as fields
 from classmill.functions.arrays import assemble_features
 from classmill.functions.labels import multiclass_label
+from classmill.functions.numbers import booleans_to_double
 from classmill.functions.times import calendar_parts, parse_timestamp
 from classmill.operators.columns import first_missing_column, require_columns
 from classmill.operators.frequency import fit_frequency_codes
@@ -77,8 +78,8 @@ def with_calendar(accidents: DataFrame, strict: bool = False) -> DataFrame:
 def field_encodings(road_columns: Sequence[str]) -> dict[str, Column]:
     """The numeric forms of road features, daylight and postcode, and the severity band."""
     return {
-        **{name: F.col(name).cast("double") for name in road_columns},
-        **{name: fields.night_flag(F.col(name)) for name in DAYLIGHT_COLUMNS},
+        **booleans_to_double(road_columns),
+        **fields.night_flags(DAYLIGHT_COLUMNS),
         "zip_number": fields.zipcode_to_int(F.col("zipcode")),
         BAND: fields.severity_band(F.col("severity")),
     }

@@ -68,7 +68,7 @@ def run_holdout(
     return _as_frame(spark, [metrics], experiment.result_schema)
 
 
-def repeat_holdout(
+def repeated_holdout(
     spark: SparkSession,
     experiment: Experiment,
     source: LineSource,

@@ -1,18 +1,12 @@
 """What the raw accidents look like, and what cleaning does to them."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classmill.functions.accidents import SEVERITY_BANDS, night_flag, simplify_wind, weather_flags, wind_flags
 from classmill.functions.text import names_of_set_flags
 from classmill.operators.frequency import count_values, value_counts
-from classmill.operators.profile import (
-    column_profile,
-    pivot_counts,
-    preview_rows,
-    rank_within_groups,
-    token_vocabulary,
-)
+from classmill.operators.profile import column_profile, pivot_counts, preview_rows, token_vocabulary, value_counts_by
 from classmill.plans.accident_features import (
     BAND,
     CALENDAR_FEATURES,
@@ -58,14 +52,8 @@ def severity_by_year_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def severity_mix_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each year's class balance with that of all accidents, to see whether severity drifts."""
-    graded = with_calendar(read_table(spark, data_dir, "accidents")).where("severity IS NOT NULL")
-    counts = graded.groupBy("start_year", "severity").agg(F.count("*").alias("n_rows"))
-    overall_share = F.sum("n_rows").over(Window.partitionBy("severity")) / counts.select(F.sum("n_rows")).scalar()
-    return (
-        rank_within_groups(counts.withColumn("overall_share", overall_share), "severity", by="start_year")
-        .where(F.col("start_year").isin(*COVERED_YEARS))
-        .selectExpr("start_year", "severity", "n_rows", "share AS year_share", "overall_share", "frequency_rank")
-    )
+    mix = value_counts_by(with_calendar(read_table(spark, data_dir, "accidents")), "severity", by="start_year")
+    return mix.where(F.col("start_year").isin(*COVERED_YEARS)).withColumnRenamed("share", "year_share")
 
 
 def weather_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

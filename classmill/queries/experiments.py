@@ -6,7 +6,7 @@ from classmill.models.training_set import training_set
 from classmill.plans import selection
 from classmill.plans.accident_features import COVERED_YEARS, AccidentEncoder, as_examples
 from classmill.plans.experiments import ForestExperiment, LogisticExperiment, TreeExperiment
-from classmill.plans.holdout import repeat_holdout, run_holdout, run_severity_chain
+from classmill.plans.holdout import repeated_holdout, run_holdout, run_severity_chain
 from classmill.queries.inputs import SEED, connection_examples, connection_line_examples, severity_examples
 from classmill.runtime.scratch import scratch_path
 from classmill.sources.tables import read_spread
@@ -44,13 +44,13 @@ def accidents_to_severity_report(spark: SparkSession, data_dir: str) -> DataFram
 def repeated_holdout_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat the tree job on ten splits, to see how stable its accuracy is."""
     lines = read_spread(spark, data_dir, "connection_lines")
-    return repeat_holdout(spark, TreeExperiment(), lines, scratch_path(spark, "tree-runs"), REPEAT_SEEDS)
+    return repeated_holdout(spark, TreeExperiment(), lines, scratch_path(spark, "tree-runs"), REPEAT_SEEDS)
 
 
 def repeated_holdout_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat the logistic job on ten splits, to see how stable its weights, threshold and accuracy are."""
     lines = read_spread(spark, data_dir, "connection_lines")
-    return repeat_holdout(spark, LogisticExperiment(), lines, scratch_path(spark, "logistic-runs"), REPEAT_SEEDS)
+    return repeated_holdout(spark, LogisticExperiment(), lines, scratch_path(spark, "logistic-runs"), REPEAT_SEEDS)
 
 
 def forest_feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from classmill.operators.lookup import Lookup
 from classmill.operators.versions import latest_per_key, newer_versions
-from classmill.runtime.frames import persisted
+from classmill.runtime import files
+from classmill.sources.tables import write_and_reopen
 from classmill.sources.versioned import VERSION, VersionedFolder
 
 # The whole table is rewritten only once this share of its rows has changed.
@@ -18,6 +19,7 @@ class KeyedTable:
 
     An upsert writes only its own rows, as a change set, and readers lay the change sets over the last snapshot.
     Whenever ``max_change_sets`` have piled up they are folded into one or, if they are large, into a new snapshot.
+    Folders numbered below the last snapshot are no longer read, and may be cleared out.
 
     An existing table that no longer changes can be adopted, without a copy, as the ``origin``. It counts as
     version 0, and must be named each time the table is opened.
@@ -60,8 +62,7 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, version: int) -> bool:
         """Replace or add rows with distinct keys. Repeating a ``version`` writes nothing and returns false."""
         written = self._changes.write_once(version, rows)
-        if len(self._versions_after(self._last_compaction())) >= self.max_change_sets:
-            self._compact()
+        self._compact_if_due()
         return written
 
     def merge(self, updates: DataFrame, order: Sequence[str], remember: Sequence[str] = (), **derived: Column) -> None:
@@ -70,18 +71,20 @@ class KeyedTable:
         Repeats, arrival order and batch boundaries do not affect the outcome. The ``remember`` columns of a
         replaced row form the struct ``previous``, for the ``derived`` columns and for ``changes_since``.
         """
-        with (
-            persisted(latest_per_key(updates, self.key, order)) as candidates,
-            persisted(newer_versions(self.read(), candidates, self.key, order, remember)) as changes,
-        ):
-            if changes.count():
-                self.upsert(changes.withColumns(derived), self.version() + 1)
+        changes = newer_versions(self.read(), updates, self.key, order, remember).withColumns(derived)
+        spark = self._changes.spark
+        with files.drafting(spark, self._changes.path) as draft:
+            if not write_and_reopen(changes, f"{draft}/rows").isEmpty():
+                files.move(spark, f"{draft}/rows", self._changes.path_of(self.version() + 1))
+        self._compact_if_due()
 
     def changes_since(self, version: int) -> DataFrame:
         """The rows merged after ``version``, each with what it replaced as ``previous``."""
         return self._changes.read(f"{self.schema}, previous struct<{self.schema}>", self._versions_after(version))
 
-    def _compact(self) -> None:
+    def _compact_if_due(self) -> None:
+        if len(self._versions_after(self._last_compaction())) < self.max_change_sets:
+            return
         snapshot = self._snapshots.latest()
         changes = self._changes_after(snapshot)
         if changes.count() < _SNAPSHOT_SHARE * self._base(snapshot).count():

@@ -156,7 +156,7 @@ def test_a_handful_of_lines_with_one_label(spark, tmp_path, experiment, n_lines)
 
 def test_repeats_resume_with_the_unfinished_seeds(spark, tmp_path, narrow_file):
     def run(seeds):
-        return holdout.repeat_holdout(spark, TreeExperiment(NARROW), narrow_file, f"{tmp_path}/runs", seeds).collect()
+        return holdout.repeated_holdout(spark, TreeExperiment(NARROW), narrow_file, f"{tmp_path}/runs", seeds).collect()
 
     [first] = run([1])
     finished = snapshot(tmp_path / "runs/seed=1")
@@ -167,7 +167,7 @@ def test_repeats_resume_with_the_unfinished_seeds(spark, tmp_path, narrow_file):
     assert snapshot(tmp_path / "runs/seed=1") == finished
     assert (tmp_path / "runs/seed=-2/report.txt").read_text().startswith("Seed used: -2\nTest Accuracy = 1.0\n")
     with pytest.raises(FileExistsError, match="other settings"):
-        holdout.repeat_holdout(spark, TreeExperiment(NARROW, max_depth=2), narrow_file, f"{tmp_path}/runs", [1])
+        holdout.repeated_holdout(spark, TreeExperiment(NARROW, max_depth=2), narrow_file, f"{tmp_path}/runs", [1])
 
 
 def test_chain_redoes_unfinished_training_files_and_reuses_finished_ones(spark, tmp_path, awkward_dir):

@@ -19,19 +19,32 @@ def statement_of(query) -> str | None:
 
 EXACT_QUERIES = {name: query for name, query in all_queries().items() if statement_of(query)}
 
+FOLDERS = ("data_dir", "awkward_dir", "empty_dir")
+NOTHING_TO_FIT = ("empty_dir", "apply_fitted_transforms")
+CASES = [(folder, name) for folder in FOLDERS for name in EXACT_QUERIES if (folder, name) != NOTHING_TO_FIT]
 
-@pytest.mark.parametrize("name", EXACT_QUERIES)
-@pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
-def test_query_matches_its_statement(spark, request, folder, name):
-    query, tables = EXACT_QUERIES[name], request.getfixturevalue(folder)
-    assert_matches_sql(query(spark, tables), tables, statement_of(query))
-
-
-@pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_query_on_empty_tables(spark, empty_dir, name):
-    query = EXACT_QUERIES[name]
-    if name == "apply_fitted_transforms":
-        with pytest.raises(NoTrainingRowsError):
-            query(spark, empty_dir)
-    else:
-        assert_matches_sql(query(spark, empty_dir), empty_dir, statement_of(query))
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, under way in a few threads, as each alone would leave most cores idle."""
+
+    def compare(query, tables: str) -> None:
+        assert_matches_sql(query(spark, tables), tables, statement_of(query))
+
+    selected = [item.callspec.params["case"] for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (folder, name): pool.submit(compare, EXACT_QUERIES[name], request.getfixturevalue(folder))
+        for folder, name in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_matches_its_statement(comparisons, case):
+    comparisons[case].result()
+
+
+def test_transforms_cannot_be_fitted_on_nothing(spark, empty_dir):
+    with pytest.raises(NoTrainingRowsError):
+        EXACT_QUERIES["apply_fitted_transforms"](spark, empty_dir)

@@ -8,28 +8,33 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from classmill.models.logistic import PENALTY
 from classmill.models.training_set import NoTrainingRowsError
 from classmill.models.transforms import FEATURE_SETS
+from classmill.models.trees import MAX_DEPTH
 from classmill.operators.columns import MissingColumnsError
 from classmill.operators.profile import column_profile
+from classmill.operators.splits import draw_seed
 from classmill.plans.accident_features import COVERED_YEARS
 from classmill.plans.accident_store import AccidentTable, AirportMonthMeans
 from classmill.plans.experiments import Experiment, ForestExperiment, LogisticExperiment, TreeExperiment
 from classmill.plans.holdout import repeated_holdout, run_holdout, run_severity_chain
 from classmill.plans.ingest import ingest_exports
 from classmill.plans.report_archive import load_reports
+from classmill.plans.run_logs import render_run_reports
 from classmill.plans.scoring import score_files, train_and_save_tree
-from classmill.plans.training_data import prepare_exports, prepare_table
+from classmill.plans.training_data import prepare_exports, prepare_table, write_holdout_files
 from classmill.plans.year_slices import store_years
 from classmill.queries.catalog import all_queries
-from classmill.queries.inputs import SEED
+from classmill.queries.inputs import RUN_TABLES, SEED
 from classmill.runtime import files
 from classmill.runtime.scratch import release_scratch
 from classmill.runtime.session import WIDE_ROW_SETTINGS, build_session, local_settings, session_defaults
 from classmill.sources.headed_csv import scan_csv
 from classmill.sources.lines import read_lines
-from classmill.sources.reports import read_report_files
+from classmill.sources.reports import archive_reports, read_report_files
 from classmill.sources.schemas import SCORE_LOG_SCHEMA, UPDATE_SCHEMA
+from classmill.sources.tables import read_table
 from classmill.sources.training_files import (
     CONNECTION_LAYOUT,
     InvalidLinesError,
@@ -54,6 +59,9 @@ _ARGUMENTS = {
     "csv": {"help": "headed CSV file, folder or glob"},
     "lines": {"help": "headerless training file, folder or glob, with the label last"},
     "accidents": {"help": "Parquet table of typed accidents"},
+    "table": {"help": "Parquet table of a key, numeric features and a label"},
+    "key": {"help": "column that identifies a row"},
+    "label": {"help": "column to write last"},
     "updates": {"help": "Parquet table of accident updates"},
     "reports": {"help": "folder or glob of text reports, one per file"},
     "archive": {"help": "Parquet table with report_id and report_text"},
@@ -69,6 +77,8 @@ _ARGUMENTS = {
     "--features": {"type": int, "help": "numbers per line; by default as many as most lines have"},
     "--classes": {"nargs": "+", "help": "label tokens by class number; all other tokens form one last class"},
     "--feature-set": {"choices": FEATURE_SETS, "default": "pca", "help": "what the forest reads"},
+    "--max-depth": {"type": int, "default": MAX_DEPTH, "help": "most splits from root to leaf (default %(default)s)"},
+    "--penalty": {"type": float, "default": PENALTY, "help": "weight of the elastic-net term (default %(default)s)"},
     "--years": {"type": int, "nargs": "+", "default": COVERED_YEARS, "help": "years to write or rewrite"},
     "--verify": {"action": "store_true", "help": "read the training files back before publishing them"},
     "--every": {"help": "keep running, with a trigger such as '1 minute'; by default stop when all is read"},
@@ -171,16 +181,24 @@ def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
     return faults.orderBy(faults.n_valid - faults.n_lines, "file_name")
 
 
-@_command("tree", *_HOLDOUT_ARGUMENTS)
+@_command("split", "table", "key", "label", "output", "--seed")
+def _split(spark: SparkSession, args: Namespace) -> None:
+    """Write a table as 70/30 train and test files."""
+    seed = draw_seed() if args.seed is None else args.seed
+    logger.info("Splitting with seed %d", seed)
+    write_holdout_files(spark.read.parquet(args.table), args.output, args.key, args.label, seed)
+
+
+@_command("tree", *_HOLDOUT_ARGUMENTS, "--max-depth")
 def _tree(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train a decision tree on a holdout split, and report its accuracy."""
-    return _run_experiment(spark, args, TreeExperiment())
+    return _run_experiment(spark, args, TreeExperiment(max_depth=args.max_depth))
 
 
-@_command("logistic", *_HOLDOUT_ARGUMENTS)
+@_command("logistic", *_HOLDOUT_ARGUMENTS, "--penalty")
 def _logistic(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fit and tune an elastic-net logistic model on a holdout split, and report on it."""
-    return _run_experiment(spark, args, LogisticExperiment())
+    return _run_experiment(spark, args, LogisticExperiment(penalty=args.penalty))
 
 
 @_command("forest", *_HOLDOUT_ARGUMENTS, "--feature-set")
@@ -214,6 +232,12 @@ def _score(spark: SparkSession, args: Namespace) -> None:
     score_files(spark, f"{args.model}/pipeline", lines, layout, args.output, args.strict)
 
 
+@_command("write-reports", "data_dir", "output")
+def _write_reports(spark: SparkSession, args: Namespace) -> None:
+    """Write a text report for each finished, logged run that has none yet."""
+    archive_reports(render_run_reports(*[read_table(spark, args.data_dir, name) for name in RUN_TABLES]), args.output)
+
+
 @_command("parse-reports", "reports", "output")
 def _parse_reports(spark: SparkSession, args: Namespace) -> None:
     """Turn text run reports into a table of metrics."""

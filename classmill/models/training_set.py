@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from classmill.functions.numbers import without_negative_zero
 from classmill.runtime.frames import persisted
+from classmill.runtime.parallel import is_lopsided
 from classmill.runtime.session import WIDE_ROW_SETTINGS, session_defaults
-from classmill.sources.tables import is_lopsided
 
 VECTOR = "vector"
 
 # With fewer rows than this, a task costs more to schedule on each pass than it saves.
-_MIN_ROWS_PER_TASK = 8_000
+_MIN_ROWS_PER_TASK = 12_000
 
 
 class NoTrainingRowsError(ValueError):

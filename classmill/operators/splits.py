@@ -4,6 +4,8 @@ A row's place follows from a hash of the seed and its key. Unlike ``randomSplit`
 however the rows are ordered or partitioned, also when a lost task is run again, and it needs no sort.
 """
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,11 @@ TRAIN_SHARE = 0.7
 _RESOLUTION = 1_000_000
 
 
+def draw_seed() -> int:
+    """A fresh signed 64-bit seed."""
+    return secrets.randbits(64) - 2**63
+
+
 def fold_number(key: str, seed: int, n_folds: int) -> Column:
     """A number from 0 to ``n_folds - 1``, each with equal chance."""
     return F.pmod(F.xxhash64(F.lit(seed).cast("bigint"), key), F.lit(n_folds)).cast("int")
@@ -20,7 +27,7 @@ def fold_number(key: str, seed: int, n_folds: int) -> Column:
 
 def with_split(rows: DataFrame, key: str, seed: int, train_share: float = TRAIN_SHARE) -> DataFrame:
     """Add ``split_name``: ``train`` with chance ``train_share``, else ``test``."""
-    trains = fold_number(key, seed, _RESOLUTION) < round(train_share * _RESOLUTION)
+    trains = fold_number(key, seed, _RESOLUTION) < train_share * _RESOLUTION
     return rows.withColumn("split_name", F.when(trains, TRAIN).otherwise(TEST))
 
 

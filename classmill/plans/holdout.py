@@ -5,7 +5,6 @@ A run's folder holds ``metrics.json`` and, written last, ``report.txt``. The see
 
 import json
 import logging
-import secrets
 import time
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, nullcontext
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from classmill.models.training_set import NoTrainingRowsError, TrainingSet, training_set
-from classmill.operators.splits import TRAIN, side, with_split
+from classmill.operators.splits import TRAIN, draw_seed, side, with_split
 from classmill.plans.accident_features import BAND, AccidentEncoder
 from classmill.plans.experiments import Experiment, ForestExperiment, Metrics, Show, show_nothing
 from classmill.runtime import files
@@ -53,7 +52,7 @@ def run_holdout(
     ``fit_on_train`` keeps the test rows from them too.
     """
     files.refuse_existing(spark, output_path)
-    seed = secrets.randbits(64) - 2**63 if seed is None else seed
+    seed = draw_seed() if seed is None else seed
     started = time.monotonic()
     shown = []
 

@@ -15,6 +15,9 @@ SEED = 42
 
 CONNECTION_WIDTH = CONNECTION_LAYOUT.n_features
 
+# The list of training runs, their score log and their prediction log.
+RUN_TABLES = ("model_runs", "binary_scores", "severity_predictions")
+
 
 def connection_examples(
     spark: SparkSession, data_dir: str, finite_only: bool = True, spread: bool = False

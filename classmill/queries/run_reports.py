@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from classmill.plans.report_archive import best_archived_model, load_reports, summarize_reports, weight_signs
 from classmill.plans.run_logs import render_run_reports
-from classmill.queries.inputs import CONNECTION_WIDTH, connection_examples
+from classmill.queries.inputs import CONNECTION_WIDTH, RUN_TABLES, connection_examples
 from classmill.runtime.frames import local_frame
 from classmill.runtime.scratch import scratch_path
 from classmill.sources.reports import PREFIXES, WHOLE_VALUES, archive_reports, read_archived_reports
@@ -15,8 +15,7 @@ from classmill.sources.tables import read_spread, read_table
 def write_run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the text report of every finished tree and forest run, and list the lines as read back."""
     path = scratch_path(spark, "reports")
-    tables = [read_table(spark, data_dir, name) for name in ("model_runs", "binary_scores", "severity_predictions")]
-    archive_reports(render_run_reports(*tables), path)
+    archive_reports(render_run_reports(*[read_table(spark, data_dir, name) for name in RUN_TABLES]), path)
 
     lines = F.posexplode(F.array_remove(F.split("report_text", "\n"), "")).alias("position", "line")
     prefix, number = F.regexp_extract("line", ".* ", 0), F.substring_index("line", " ", -1)

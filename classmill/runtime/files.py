@@ -32,7 +32,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, target = resolve(spark, folder)
     if not file_system.exists(target):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(target)]
+    # A stream leaves thousands of folders, so they cross from the JVM as one text, ``{path,path}``, not one by one.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(target))
+    if len(paths) == 0:
+        return []
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    parent = posixpath.dirname(paths[0].toString())
+    return f",{listing[1:-1]}".split(f",{parent}/")[1:]
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

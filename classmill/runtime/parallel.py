@@ -1,4 +1,4 @@
-"""Overlapping independent Spark jobs, so that the cluster stays busy between the passes of each."""
+"""Keeping all cores busy: overlapping independent Spark jobs, and spotting work that is spread unevenly."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -28,3 +28,8 @@ def map_concurrently(
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def is_lopsided(largest_partition: int, n_rows: int, n_tasks: int) -> bool:
+    """Whether a partition holds over twice the rows that each of ``n_tasks`` even ones would."""
+    return largest_partition * n_tasks > 2 * n_rows

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classmill.runtime import files
+from classmill.runtime.parallel import is_lopsided
 
 # A task's fair portion of Parquet input. Less is not worth scheduling; more comes in several row groups.
 _MIN_BYTES_PER_TASK = 200 * 1024
@@ -36,11 +37,6 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table.repartition(n_tasks, table.columns[0]) if lopsided else table
 
 
-def is_lopsided(largest_partition: int, n_rows: int, n_tasks: int) -> bool:
-    """Whether a partition holds over twice the rows that each of ``n_tasks`` even ones would."""
-    return largest_partition * n_tasks > 2 * n_rows
-
-
 def write_and_reopen(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as read back."""
     rows.write.parquet(path)

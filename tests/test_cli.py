@@ -44,6 +44,19 @@ def test_named_query_is_saved_whole(spark, run, tmp_path, awkward_dir):
     assert spark.read.parquet(f"{tmp_path}/out").count() == 600
 
 
+def test_split_files_feed_repeated_runs(run, tmp_path, awkward_dir):
+    table = f"{awkward_dir}/connections.parquet"
+    assert run("split", table, "connection_id", "label_text", tmp_path / "split") == 0
+    train = tmp_path / "split/version=0/split_name=train"
+    assert run("tree", train, tmp_path / "runs", "--seeds", "1", "2", "--max-depth", "2") == 0
+    assert sorted(path.parent.name for path in tmp_path.glob("runs/*/report.txt")) == ["seed=1", "seed=2"]
+
+
+def test_reports_of_logged_runs(run, tmp_path, awkward_dir):
+    assert run("write-reports", awkward_dir, tmp_path) == 0
+    assert sorted(path.parent.name for path in tmp_path.glob("*/*.txt")) == ["run_id=1", "run_id=3"]
+
+
 @pytest.mark.parametrize(
     "command, tables, written",
     [

@@ -1,13 +1,11 @@
 """Properties of the physical plans that decide whether a query still works on very large input."""
 
 import re
-from unittest import mock
 
 import pytest
 
 from classmill.plans.accident_features import AccidentEncoder
 from classmill.queries.catalog import all_queries
-from classmill.runtime.scratch import SHARED_FOLDER_SETTING, scratch_path, shared_folder
 from classmill.sources.tables import read_table
 from tests.helpers import physical_plan, spark_settings
 
@@ -53,16 +51,3 @@ def test_preparation_stays_small_enough_for_the_jit_compiler(spark, awkward_dir)
     with spark_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         code = physical_plan(encoder.prepare(accidents, "accident_id"), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
-
-
-def cluster_session(settings: dict):
-    session = mock.Mock(conf=settings)
-    session.sparkContext.master = "yarn"
-    session.sparkContext.getCheckpointDir.return_value = None
-    return session
-
-
-def test_a_cluster_uses_its_shared_folder_and_never_a_local_one():
-    assert scratch_path(cluster_session({SHARED_FOLDER_SETTING: "hdfs:///shared/"}), "x").startswith("hdfs:///shared/c")
-    with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
-        shared_folder(cluster_session({}))

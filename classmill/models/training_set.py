@@ -17,8 +17,9 @@ from classmill.runtime.session import WIDE_ROW_SETTINGS, session_defaults
 
 VECTOR = "vector"
 
-# With fewer rows than this, a task costs more to schedule on each pass than it saves.
+# With fewer rows a task costs more to schedule on each pass than it saves; with more its cached block gets unwieldy.
 _MIN_ROWS_PER_TASK = 12_000
+_MAX_ROWS_PER_TASK = 2_000_000
 
 
 class NoTrainingRowsError(ValueError):
@@ -81,7 +82,8 @@ def training_set(examples: DataFrame, key: str, *keep: str) -> Iterator[Training
     Every pass of a fit waits for its slowest task. So if a partition holds over twice a core's share, as happens with
     unsplittable files, the rows are first dealt out evenly, in an order that a retried task reproduces.
     """
-    with session_defaults(examples.sparkSession, WIDE_ROW_SETTINGS), ExitStack() as caches:
+    spark = examples.sparkSession
+    with session_defaults(spark, WIDE_ROW_SETTINGS), ExitStack() as caches:
         rows = with_vector(examples).select(key, *keep, "label", VECTOR)
         caches.enter_context(persisted(rows))
         per_partition = rows.groupBy(F.spark_partition_id(), "label").count()
@@ -89,8 +91,9 @@ def training_set(examples: DataFrame, key: str, *keep: str) -> Iterator[Training
         label_counts = {label: n_rows for label, n_rows, _ in per_label}
 
         n_rows, largest_partition = sum(label_counts.values()), sum(largest for _, _, largest in per_label)
-        n_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / _MIN_ROWS_PER_TASK))
-        if is_lopsided(largest_partition, n_rows, n_tasks):
+        n_cores, most_tasks = spark.sparkContext.defaultParallelism, math.ceil(n_rows / _MIN_ROWS_PER_TASK)
+        if is_lopsided(largest_partition, n_rows, min(n_cores, most_tasks)):
+            n_tasks = min(max(n_cores, n_rows // _MAX_ROWS_PER_TASK), most_tasks)
             rows = caches.enter_context(persisted(rows.repartition(n_tasks, key).sortWithinPartitions(key)))
             rows.count()
         yield TrainingSet(rows, label_counts)

@@ -1,8 +1,8 @@
 """Stored tables that follow the feed of new and corrected accidents.
 
 Each takes updates in any order, in any batches and any number of times, and ends up the same. The two summaries
-keep a narrow copy of every accident's current version. Its change sets say what a batch altered, so a summary
-touches only that, and one that was stopped halfway catches up on the next call.
+track the few columns that they need of every accident. A batch scans those columns but writes only what it altered,
+and a summary follows from these change sets, so one that was stopped halfway catches up on the next call.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -1,6 +1,7 @@
-"""Upserts on plain Parquet, at a cost that follows the size of the batch rather than that of the table."""
+"""Upserts on plain Parquet, which write the changed rows and not the whole table."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -14,6 +15,19 @@ from classmill.sources.versioned import VERSION, VersionedFolder
 _SNAPSHOT_SHARE = 0.25
 
 
+@dataclass(frozen=True)
+class _Parts:
+    """The versions that make up a table: at most one snapshot, at most one folded set, and later change sets."""
+
+    snapshot: list[int]
+    folded: list[int]
+    changes: list[int]
+
+    @property
+    def version(self) -> int:
+        return max(self.snapshot + self.folded + self.changes, default=-1)
+
+
 class KeyedTable:
     """A stored table with one row per non-null key.
 
@@ -44,18 +58,17 @@ class KeyedTable:
 
     def version(self) -> int:
         """The number of the last write; -1 for a table without any."""
-        return max(self._changes.latest(), self._last_compaction(), -1 if self._origin is None else 0)
+        return max(self._parts().version, -1 if self._origin is None else 0)
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        snapshot = self._snapshots.latest()
-        n_sets = len(self._versions_after(self._last_compaction())) + (self._folded.latest() > snapshot)
-        base = self._base(snapshot)
+        """The rows as of one version, even while a writer is adding the next."""
+        parts = self._parts()
+        base, n_sets = self._base(parts), len(parts.folded) + len(parts.changes)
         if n_sets == 0:
             return base
-        changes = self._changes_after(snapshot)
+        changes = self._overlay(parts)
         newest = (changes if n_sets == 1 else latest_per_key(changes, self.key, [VERSION])).select(*base.columns)
-        if snapshot < 0 and self._origin is None:
+        if not parts.snapshot and self._origin is None:
             return newest
         return newest.unionByName(Lookup.of(changes.select(*self.key), self.key).drop_matching(base))
 
@@ -80,31 +93,32 @@ class KeyedTable:
 
     def changes_since(self, version: int) -> DataFrame:
         """The rows merged after ``version``, each with what it replaced as ``previous``."""
-        return self._changes.read(f"{self.schema}, previous struct<{self.schema}>", self._versions_after(version))
+        later = [number for number in self._changes.versions() if number > version]
+        return self._changes.read(f"{self.schema}, previous struct<{self.schema}>", later)
 
     def _compact_if_due(self) -> None:
-        if len(self._versions_after(self._last_compaction())) < self.max_change_sets:
+        parts = self._parts()
+        if len(parts.changes) < self.max_change_sets:
             return
-        snapshot = self._snapshots.latest()
-        changes = self._changes_after(snapshot)
-        if changes.count() < _SNAPSHOT_SHARE * self._base(snapshot).count():
-            self._folded.write_once(self.version(), latest_per_key(changes, self.key, [VERSION]).drop(VERSION))
+        changes = self._overlay(parts)
+        if changes.count() < _SNAPSHOT_SHARE * self._base(parts).count():
+            self._folded.write_once(parts.version, latest_per_key(changes, self.key, [VERSION]).drop(VERSION))
         else:
-            self._snapshots.write_once(self.version(), self.read())
-
-    def _base(self, snapshot: int) -> DataFrame:
-        if snapshot >= 0:
-            return self._snapshots.read(self.schema, [snapshot])
-        empty = self._snapshots.read(self.schema, [])
-        return empty if self._origin is None else empty.unionByName(self._origin, allowMissingColumns=True)
-
-    def _changes_after(self, snapshot: int) -> DataFrame:
-        schema, folded = f"{self.schema}, {VERSION} bigint", self._folded.latest()
-        recent = self._changes.read(schema, self._versions_after(max(snapshot, folded)))
-        return recent.union(self._folded.read(schema, [folded])) if folded > snapshot else recent
-
-    def _last_compaction(self) -> int:
-        return max(self._snapshots.latest(), self._folded.latest())
-
-    def _versions_after(self, version: int) -> list[int]:
-        return [number for number in self._changes.versions() if number > version]
+            self._snapshots.write_once(parts.version, self.read())
+
+    def _parts(self) -> _Parts:
+        # Folded sets are listed first, so that none can build on a snapshot newer than the one that is seen.
+        last_folded, snapshot = self._folded.versions()[-1:], self._snapshots.versions()[-1:]
+        folded = last_folded if last_folded > snapshot else []
+        compacted = max(snapshot + folded, default=-1)
+        return _Parts(snapshot, folded, [number for number in self._changes.versions() if number > compacted])
+
+    def _base(self, parts: _Parts) -> DataFrame:
+        stored = self._snapshots.read(self.schema, parts.snapshot)
+        if parts.snapshot or self._origin is None:
+            return stored
+        return stored.unionByName(self._origin, allowMissingColumns=True)
+
+    def _overlay(self, parts: _Parts) -> DataFrame:
+        schema = f"{self.schema}, {VERSION} bigint"
+        return self._folded.read(schema, parts.folded).union(self._changes.read(schema, parts.changes))

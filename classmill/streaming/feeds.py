@@ -5,6 +5,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from classmill.sources.lines import with_file_position
 
@@ -16,12 +17,12 @@ _DELIVERY_SALTS = 256
 
 def parquet_feed(spark: SparkSession, path: str, schema: str, max_bytes: int = MAX_BYTES_PER_BATCH) -> DataFrame:
     """The Parquet file at ``path``, or those that are or land in the folder at ``path``."""
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes).parquet(_as_pattern(path))
+    return _reader(spark, max_bytes).schema(schema).parquet(_as_pattern(path))
 
 
 def text_feed(spark: SparkSession, path: str, max_bytes: int = MAX_BYTES_PER_BATCH) -> DataFrame:
     """The lines of the text files that land in a folder, ready for ``number_lines``."""
-    return with_file_position(spark.readStream.option("maxBytesPerTrigger", max_bytes).text(path))
+    return with_file_position(_reader(spark, max_bytes).text(path))
 
 
 def first_deliveries(feed: DataFrame, key: str) -> DataFrame:
@@ -36,6 +37,11 @@ def first_deliveries(feed: DataFrame, key: str) -> DataFrame:
     return salted.dropDuplicates([key, "_salt"]).drop("_salt").dropDuplicates([key])
 
 
+def _reader(spark: SparkSession, max_bytes: int) -> DataStreamReader:
+    # By default Spark silently skips a file whose time stamp is a week older than the newest that it has seen.
+    return spark.readStream.options(maxBytesPerTrigger=max_bytes, maxFileAge="36500d")
+
+
 def _as_pattern(path: str) -> str:
     """A glob that matches just ``path``. The file source takes a single file only if it is given as a pattern."""
     folder, name = posixpath.split(re.sub(r"([\\*?\[\]{},])", r"\\\1", path.rstrip("/")))

@@ -1,5 +1,8 @@
 """Streams over several deliveries, each a fresh start, with a crash between storing a batch and committing it."""
 
+import os
+from datetime import datetime
+
 import pytest
 
 from classmill.queries import streams, streams_sql
@@ -12,6 +15,8 @@ from classmill.streaming.feeds import parquet_feed, text_feed
 from tests.awkward_tables import SCHEMAS, awkward_tables, write_table
 from tests.helpers import assert_matches_sql, assert_same_rows, run_duckdb, snapshot, stopping_at
 
+YEARS_AGO = datetime(2015, 1, 1).timestamp()
+
 WHOLE_LATEST_RECORDS = f"""
 SELECT latest.*, n_versions
 FROM {LATEST_UPDATES} AS latest JOIN ({streams_sql.STREAM_LATEST_ACCIDENTS}) USING (update_id)"""
@@ -69,7 +74,7 @@ def test_streamed_predictions_beat_guessing(spark, data_root):
     assert baseline + 0.02 <= (predictions.label == predictions.predicted_label).mean() < 0.9
 
 
-def test_text_files_are_scored_while_the_stream_keeps_running(spark, tmp_path):
+def test_text_files_of_any_age_are_scored_while_the_stream_keeps_running(spark, tmp_path):
     # A report made up for the test: its margin is the first feature.
     report = "Seed used: 1\nCoefficients: (41,[0],[1.0])\nIntercept: 0\nArea Under ROC: 1\nTime taken(ms): 1"
     job = ScoreLinesJob(spark, f"{tmp_path}/out", local_frame(spark, [(1, report)], SCHEMAS["run_reports"]))
@@ -79,6 +84,8 @@ def test_text_files_are_scored_while_the_stream_keeps_running(spark, tmp_path):
     try:
         for name, first in (("a.csv", -1), ("b.csv", 0)):
             (tmp_path / name).write_text(f"{first},{'0,' * 40}normal\n" * 2 + "junk\n")
+            if name == "b.csv":
+                os.utime(tmp_path / name, (YEARS_AGO, YEARS_AGO))
             (tmp_path / name).rename(tmp_path / "inbox" / name)
             query.processAllAvailable()
     finally:

@@ -1,4 +1,4 @@
-"""Column expressions, on hand-picked values."""
+"""Column expressions, on hand-picked values. The broken lines and numbers are made up for the tests."""
 
 import math
 from datetime import datetime

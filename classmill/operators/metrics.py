@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from classmill.functions.numbers import ratio_or_zero
@@ -62,6 +62,11 @@ def overall_metrics(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def collect_metrics(scored: DataFrame, by: Sequence[str] = ()) -> list[Row]:
+    """``overall_metrics`` of one model's predictions. It has so few confusion cells that one task sums them up."""
+    return overall_metrics(confusion_counts(scored, by).coalesce(1), by).collect()
+
+
 def calibration_bins(scored: DataFrame, by: Sequence[str], n_bins: int) -> DataFrame:
     """Per group and equal-width ``bin_no`` of ``score``, the ``mean_score`` beside the true ``positive_share``.
 

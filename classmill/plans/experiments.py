@@ -2,11 +2,12 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
 from typing import Any, ClassVar
 
 from pyspark.ml import Transformer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from classmill.functions.labels import DEFAULT_THRESHOLD, predict_at_threshold
@@ -19,7 +20,7 @@ from classmill.models.transforms import (
 )
 from classmill.models.trees import MAX_DEPTH, fit_decision_tree, fit_random_forest
 from classmill.operators.curves import curve_summary, roc_points, threshold_counts
-from classmill.operators.metrics import confusion_counts, overall_metrics
+from classmill.operators.metrics import collect_metrics
 from classmill.operators.splits import TEST, TRAIN, side
 from classmill.runtime.frames import local_frame, persisted
 from classmill.sources.training_files import CONNECTION_LAYOUT, SEVERITY_LAYOUT, TrainingLayout
@@ -32,6 +33,21 @@ _PREVIEW_ROWS = 5
 _PREVIEW_ROC_POINTS = 20
 
 
+@dataclass(frozen=True)
+class Split:
+    """Cached examples with their ``split_name``, and what a learner needs to know beside them."""
+
+    rows: DataFrame
+    labels: list[int]
+    seed: int
+    transform: Transformer | None
+
+    @property
+    def train(self) -> DataFrame:
+        """The rows to learn from."""
+        return side(self.rows, TRAIN)
+
+
 class Experiment(ABC):
     """A model with its settings, the files that it learns from, and the shape of its results."""
 
@@ -44,8 +60,8 @@ class Experiment(ABC):
         return None
 
     @abstractmethod
-    def run(self, rows: DataFrame, labels: list[int], transform: Transformer | None, seed: int, show: Show) -> Metrics:
-        """Fit the model on the train side of cached, split ``rows`` and measure it on both sides."""
+    def run(self, split: Split, show: Show | None = None) -> Metrics:
+        """Fit the model on the train side, and measure it on both sides."""
 
 
 @dataclass(frozen=True)
@@ -63,11 +79,9 @@ class TreeExperiment(Experiment):
     def fit_transform(self, rows: DataFrame) -> Transformer:
         return fit_category_indexer(rows, self.max_categories)
 
-    def run(self, rows: DataFrame, labels: list[int], transform: Transformer | None, seed: int, show: Show) -> Metrics:
-        tree = fit_decision_tree(side(rows, TRAIN), labels, seed, transform, self.max_depth)
-        scored = tree.predict(rows, self.layout.n_labels)
-        _show_test_predictions(show, scored, "probabilities")
-        return metrics_by_side(scored)
+    def run(self, split: Split, show: Show | None = None) -> Metrics:
+        tree = fit_decision_tree(split.train, split.labels, split.seed, split.transform, self.max_depth)
+        return _measure_both_sides(tree.predict(split.rows, self.layout.n_labels), "probabilities", show)
 
 
 @dataclass(frozen=True)
@@ -87,10 +101,9 @@ class ForestExperiment(Experiment):
     def fit_transform(self, rows: DataFrame) -> Transformer:
         return fit_feature_set(rows, self.feature_set, self.max_categories)
 
-    def run(self, rows: DataFrame, labels: list[int], transform: Transformer | None, seed: int, show: Show) -> Metrics:
-        scored = fit_random_forest(side(rows, TRAIN), labels, seed, transform).predict(rows, self.layout.n_labels)
-        _show_test_predictions(show, scored, "probabilities")
-        return metrics_by_side(scored)
+    def run(self, split: Split, show: Show | None = None) -> Metrics:
+        forest = fit_random_forest(split.train, split.labels, split.seed, split.transform)
+        return _measure_both_sides(forest.predict(split.rows, self.layout.n_labels), "probabilities", show)
 
 
 @dataclass(frozen=True)
@@ -110,31 +123,41 @@ class LogisticExperiment(Experiment):
     l1_ratio: float = L1_RATIO
     max_iterations: int = MAX_ITERATIONS
 
-    def run(self, rows: DataFrame, labels: list[int], transform: Transformer | None, seed: int, show: Show) -> Metrics:
-        model = fit_logistic(side(rows, TRAIN), self.penalty, self.l1_ratio, self.max_iterations)
-        losses = local_frame(rows.sparkSession, enumerate(model.loss_history), "iteration int, loss double")
-        show("Loss per iteration", losses)
+    def run(self, split: Split, show: Show | None = None) -> Metrics:
+        model = fit_logistic(split.train, self.penalty, self.l1_ratio, self.max_iterations)
+        if show:
+            losses = enumerate(model.loss_history)
+            show("Loss per iteration", local_frame(split.rows.sparkSession, losses, "iteration int, loss double"))
 
-        with persisted(model.score(rows).selectExpr("split_name", "label", "probability AS score")) as scores:
-            counts = threshold_counts(side(scores, TRAIN), ["split_name"])
-            show("First ROC points", roc_points(counts).orderBy("point_no").limit(_PREVIEW_ROC_POINTS))
-            [curve] = curve_summary(counts).collect()
+        with persisted(model.score(split.rows).selectExpr("split_name", "label", "probability AS score")) as scores:
+            curve = _summarize_train_curve(scores, show)
             cut_off = F.when(F.col("split_name") == TRAIN, DEFAULT_THRESHOLD).otherwise(curve.threshold)
             scored = scores.withColumn("predicted_label", predict_at_threshold(F.col("score"), cut_off))
-            _show_test_predictions(show, scored, "score")
             return {
                 "coefficients": list(model.weights),
                 "intercept": model.intercept,
                 "train_auc": curve.auc,
                 "threshold": curve.threshold,
-                **metrics_by_side(scored),
+                **_measure_both_sides(scored, "score", show),
             }
 
 
-def metrics_by_side(scored: DataFrame) -> Metrics:
+def _summarize_train_curve(scores: DataFrame, show: Show | None) -> Row:
+    counts = threshold_counts(side(scores, TRAIN), ["split_name"])
+    with persisted(counts) if show else nullcontext():
+        if show:
+            show("First ROC points", roc_points(counts).orderBy("point_no").limit(_PREVIEW_ROC_POINTS))
+        [curve] = curve_summary(counts).collect()
+    return curve
+
+
+def _measure_both_sides(scored: DataFrame, shown_detail: str, show: Show | None) -> Metrics:
     """Row count, accuracy, error, weighted recall and weighted precision of each side that has rows."""
+    if show:
+        predictions = side(scored, TEST).select("predicted_label", "label", shown_detail)
+        show("Test predictions", predictions.limit(_PREVIEW_ROWS))
     metrics = {}
-    for row in overall_metrics(confusion_counts(scored, ["split_name"]), ["split_name"]).collect():
+    for row in collect_metrics(scored, ["split_name"]):
         metrics |= {
             f"n_{row.split_name}": row.n_rows,
             f"{row.split_name}_accuracy": row.accuracy,
@@ -143,11 +166,3 @@ def metrics_by_side(scored: DataFrame) -> Metrics:
             f"{row.split_name}_precision": row.weighted_precision,
         }
     return metrics
-
-
-def show_nothing(title: str, rows: DataFrame) -> None:
-    """The ``Show`` of an unattended run, which never computes the table."""
-
-
-def _show_test_predictions(show: Show, scored: DataFrame, detail: str) -> None:
-    show("Test predictions", side(scored, TEST).select("predicted_label", "label", detail).limit(_PREVIEW_ROWS))

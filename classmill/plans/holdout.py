@@ -12,12 +12,11 @@ from dataclasses import dataclass
 
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from classmill.models.training_set import NoTrainingRowsError, TrainingSet, training_set
 from classmill.operators.splits import TRAIN, draw_seed, side, with_split
 from classmill.plans.accident_features import BAND, AccidentEncoder
-from classmill.plans.experiments import Experiment, ForestExperiment, Metrics, Show, show_nothing
+from classmill.plans.experiments import Experiment, ForestExperiment, Metrics, Show, Split
 from classmill.runtime import files
 from classmill.runtime.frames import local_frame, render_table
 from classmill.runtime.parallel import map_concurrently
@@ -64,7 +63,7 @@ def run_holdout(
         metrics = trial.measure(seed, show)
     files.write_text(spark, f"{output_path}/{PREVIEW_FILE}", "\n".join(shown))
     _write_run(spark, experiment, output_path, metrics, started)
-    return _as_frame(spark, [metrics], experiment.result_schema)
+    return local_frame(spark, [metrics], experiment.result_schema)
 
 
 def repeated_holdout(
@@ -90,12 +89,12 @@ def repeated_holdout(
 
             def run_seed(seed: int) -> None:
                 started = time.monotonic()
-                metrics = trial.measure(seed, show_nothing)
+                metrics = trial.measure(seed)
                 with files.publishing(spark, folders[seed]) as draft:
                     _write_run(spark, experiment, draft, metrics, started)
 
             map_concurrently(spark, run_seed, pending)
-    return _as_frame(spark, [_read_metrics(spark, folder) for folder in folders.values()], experiment.result_schema)
+    return local_frame(spark, [_read_metrics(spark, folder) for folder in folders.values()], experiment.result_schema)
 
 
 def run_severity_chain(
@@ -129,7 +128,7 @@ class _Trial:
     shared_transform: Transformer | None
     fit_on_train: bool
 
-    def measure(self, seed: int, show: Show) -> Metrics:
+    def measure(self, seed: int, show: Show | None = None) -> Metrics:
         examples = self.examples
         counts = {
             "seed": seed,
@@ -141,7 +140,7 @@ class _Trial:
         }
         rows = with_split(examples.rows, "line_id", seed)
         try:
-            return counts | self.experiment.run(rows, examples.labels, self._transform_for(rows), seed, show)
+            return counts | self.experiment.run(Split(rows, examples.labels, seed, self._transform_for(rows)), show)
         except NoTrainingRowsError:
             logger.warning("Seed %d leaves none of the %d rows to train on", seed, examples.n_rows)
             return counts | {"n_test": examples.n_rows}
@@ -172,14 +171,9 @@ def _claim_folder(spark: SparkSession, folder: str, settings: str) -> None:
 def _write_run(spark: SparkSession, experiment: Experiment, folder: str, metrics: Metrics, started: float) -> None:
     timed = metrics | {"elapsed_ms": int((time.monotonic() - started) * 1000)}
     files.write_text(spark, f"{folder}/{METRICS_FILE}", json.dumps(timed) + "\n")
-    run = _as_frame(spark, [timed], f"{experiment.result_schema}, elapsed_ms bigint")
+    run = local_frame(spark, [timed], f"{experiment.result_schema}, elapsed_ms bigint")
     logger.info("Report\n%s", write_run_report(run, experiment.report_layout, f"{folder}/{REPORT_FILE}"))
 
 
 def _read_metrics(spark: SparkSession, folder: str) -> Metrics:
     return json.loads(files.read_text(spark, f"{folder}/{METRICS_FILE}"))
-
-
-def _as_frame(spark: SparkSession, runs: Sequence[Metrics], schema: str) -> DataFrame:
-    struct = StructType.fromDDL(schema)
-    return local_frame(spark, [[metrics.get(name) for name in struct.names] for metrics in runs], struct)

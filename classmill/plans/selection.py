@@ -13,9 +13,9 @@ from classmill.models.training_set import TrainingSet
 from classmill.models.transforms import FEATURE_SETS, TREE_MAX_CATEGORIES, fit_category_indexer
 from classmill.models.trees import TreeClassifier, fit_decision_tree, fit_random_forest
 from classmill.operators.curves import curve_summary, threshold_counts
-from classmill.operators.metrics import confusion_counts, overall_metrics
+from classmill.operators.metrics import collect_metrics
 from classmill.operators.splits import TEST, fold_number, side, with_split
-from classmill.plans.experiments import ForestExperiment, show_nothing
+from classmill.plans.experiments import ForestExperiment, Split
 from classmill.runtime.frames import local_frame, persisted
 from classmill.runtime.parallel import map_concurrently
 from classmill.sources.training_files import TrainingLayout
@@ -37,12 +37,16 @@ def compare_feature_sets(examples: TrainingSet, layout: TrainingLayout, key: str
     spark, rows = examples.rows.sparkSession, with_split(examples.rows, key, seed)
     test_counts = Counter(dict(side(rows, TEST).groupBy("label").count().collect()))
     n_test = test_counts.total()
-    shared = (examples.n_rows, examples.n_rows - n_test, n_test, max(test_counts.values()) / n_test if n_test else None)
+    shared = {
+        "n_rows": examples.n_rows,
+        "n_test": n_test,
+        "baseline_accuracy": max(test_counts.values()) / n_test if n_test else None,
+    }
 
-    def measure(feature_set: str) -> tuple:
+    def measure(feature_set: str) -> dict:
         experiment = ForestExperiment(layout, feature_set)
-        metrics = experiment.run(rows, examples.labels, experiment.fit_transform(examples.rows), seed, show_nothing)
-        return feature_set, *shared, *map(metrics.get, ("train_accuracy", "test_accuracy", "test_precision"))
+        split = Split(rows, examples.labels, seed, experiment.fit_transform(examples.rows))
+        return {"feature_set": feature_set, **shared, **experiment.run(split)}
 
     schema = """feature_set string, n_rows bigint, n_train bigint, n_test bigint, baseline_accuracy double,
         train_accuracy double, test_accuracy double, test_precision double"""
@@ -55,20 +59,21 @@ def sweep_penalties(train: DataFrame, holdout: DataFrame, penalties: Sequence[fl
     models = map_concurrently(
         spark, lambda penalty: fit_logistic(train, penalty, max_iterations=_SWEEP_ITERATIONS), penalties
     )
-    with persisted(holdout.select("label", F.array(*[model.margin() for model in models]).alias("margins"))) as margins:
+    margins = holdout.select("label", F.array(*[model.margin() for model in models]).alias("margins"))
+    with persisted(margins):
         scores = margins.select("label", F.posexplode("margins").alias("position", "score"))
         curves = curve_summary(threshold_counts(scores, ["position"]), ["position"])
         areas = dict(curves.select("position", "auc").collect())
     fits = [
-        (
-            position + 1,
-            penalty,
-            model.weights,
-            model.intercept,
-            model.loss_history[-1],
-            sum(weight != 0 for weight in model.weights),
-            areas.get(position),
-        )
+        {
+            "fit_no": position + 1,
+            "penalty": penalty,
+            "coefficients": model.weights,
+            "intercept": model.intercept,
+            "objective": model.loss_history[-1],
+            "n_nonzero": sum(weight != 0 for weight in model.weights),
+            "holdout_auc": areas.get(position),
+        }
         for position, (penalty, model) in enumerate(zip(penalties, models))
     ]
     schema = """fit_no int, penalty double, coefficients array<double>, intercept double, objective double,
@@ -122,7 +127,7 @@ def backtest_by_year(examples: TrainingSet, year_column: str, years: Sequence[in
         labels = sorted(train_counts, key=lambda label: (-train_counts[label], label))
         forest = fit_random_forest(rows.where(year < test_year), labels, seed)
         scored = forest.predict(rows.where(year == test_year), max(labels) + 1)
-        [metrics] = overall_metrics(confusion_counts(scored)).collect()
+        [metrics] = collect_metrics(scored)
         n_train, n_test = train_counts.total(), test_counts.total()
         baseline = test_counts[labels[0]] / n_test
         return test_year, n_train, n_test, baseline, metrics.accuracy, metrics.weighted_precision

@@ -42,16 +42,16 @@ def tree_structure(spark: SparkSession, data_dir: str) -> DataFrame:
         indexer = fit_category_indexer(cached.rows, TREE_MAX_CATEGORIES)
         [tree] = _export(spark, fit_decision_tree(cached.rows, cached.labels, SEED, indexer))
     nodes = [
-        (
-            node.number,
-            node.depth,
-            node.slot,
-            node.threshold,
-            node.left_values,
-            int(node.n_rows),
-            int(node.label_counts.get(1, 0)),
-            node.predicted_label,
-        )
+        {
+            "node_no": node.number,
+            "node_depth": node.depth,
+            "slot": node.slot,
+            "threshold": node.threshold,
+            "left_values": node.left_values,
+            "n_rows": int(node.n_rows),
+            "n_positive": int(node.label_counts.get(1, 0)),
+            "predicted_label": node.predicted_label,
+        }
         for node in tree.nodes.values()
     ]
     schema = """node_no int, node_depth int, slot int, threshold double, left_values array<double>,

@@ -19,10 +19,13 @@ def persisted(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
-    """A DataFrame of model parameters or metrics. Going through Arrow spares starting Python workers."""
+def local_frame(spark: SparkSession, rows: Iterable[Sequence | dict], schema: str | StructType) -> DataFrame:
+    """A DataFrame of model parameters or metrics. Going through Arrow spares starting Python workers.
+
+    A row is a sequence in the order of the schema, or a dictionary, in which absent names are null.
+    """
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    records = [row if isinstance(row, dict) else dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from classmill.functions.numbers import is_finite, without_negative_zero
 from classmill.operators.curves import ordered_pairs, threshold_counts
-from classmill.operators.sketches import quantile_cuts
+from classmill.operators.sketches import distinct_counts, quantile_cuts
+from classmill.runtime.frames import local_frame
 from classmill.runtime.scratch import materialize
 
-_LOG_SKETCH_SIZE = 14
-
 
 def slot_values(examples: DataFrame, *keep: str, slots: Sequence[int] | None = None) -> DataFrame:
     """One row per example and ``slot``, of all or of the given ones, with its ``value``; -0.0 becomes 0.0."""
@@ -58,23 +57,20 @@ def rank_slots_by_auc(examples: DataFrame) -> DataFrame:
 
 
 def estimate_slot_cardinality(examples: DataFrame, n_features: int) -> DataFrame:
-    """``approx_distinct`` values per slot, in one pass and bounded memory.
-
-    A theta sketch keeps the full hash of every value until it has 16,384 of them, so counts up to there are
-    exact. Beyond, its relative standard error is 0.8%.
-    """
-    estimates = ", ".join(
-        f"theta_sketch_estimate(theta_sketch_agg(features[{slot}], {_LOG_SKETCH_SIZE}))" for slot in range(n_features)
-    )
-    return examples.selectExpr(f"array({estimates}) AS estimates").selectExpr(
-        "posexplode(estimates) AS (slot, approx_distinct)"
-    )
+    """``approx_distinct`` values per slot, in one pass and bounded memory. Counts up to 16,384 are exact."""
+    counts = distinct_counts(examples, [], _slot_expressions(n_features)).withColumnRenamed("value_no", "slot")
+    slots = local_frame(examples.sparkSession, zip(range(n_features)), "slot int")
+    return slots.join(counts, "slot", "left").fillna(0)
 
 
 def equal_frequency_cuts(examples: DataFrame, n_features: int, n_bins: int) -> DataFrame:
     """Per slot, the ``cut_value`` between each two of ``n_bins`` bins of about equal size, by ``cut_no`` from 1."""
     return (
-        quantile_cuts(examples, [], [f"features[{slot}]" for slot in range(n_features)], n_bins)
+        quantile_cuts(examples, [], _slot_expressions(n_features), n_bins)
         .selectExpr("value_no AS slot", "posexplode(cuts) AS (position, cut_value)")
         .selectExpr("slot", "position + 1 AS cut_no", "cut_value")
     )
+
+
+def _slot_expressions(n_features: int) -> list[str]:
+    return [f"features[{slot}]" for slot in range(n_features)]

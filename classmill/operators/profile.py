@@ -42,7 +42,9 @@ def pivot_counts(rows: DataFrame, index: str, column: str, values: Sequence) ->
     """One row per non-null ``index`` and one count ``<column>_<value>`` per value; null for an empty cell."""
     value_of_row = F.col(column)
     cells = [F.sum(F.when(value_of_row == value, 1)).alias(f"{column}_{value}") for value in values]
-    return rows.where(value_of_row.isin(*values) & F.isnotnull(index)).groupBy(index).agg(*cells)
+    # Testing a count leaves out the null index afterwards; a test on the index would make Spark derive it twice.
+    pivoted = rows.where(value_of_row.isin(*values)).groupBy(index).agg(*cells, F.count(index).alias("_n_indexed"))
+    return pivoted.where("_n_indexed > 0").drop("_n_indexed")
 
 
 def value_counts_by(rows: DataFrame, column: str, by: str) -> DataFrame:

@@ -1,32 +1,33 @@
-"""Quantiles from sketches of a fixed size, for groups of any size."""
+"""Quantiles and distinct counts from sketches of a fixed size, for groups of any size.
+
+``values`` are SQL expressions, which one pass sketches together; ``value_no`` counts them from 0.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A KLL sketch of this size is exact for as many values, and beyond that misplaces a rank by about 0.0003 at most.
-_SKETCH_SIZE = 8192
+# A KLL sketch of this size is exact for as many values. Beyond, 99 in 100 misplace no rank by more than 0.0005.
+_QUANTILE_SKETCH_SIZE = 8192
+# A theta sketch keeps the 63-bit hash of every value until it has 2**14. Beyond, its standard error is 0.8%.
+_DISTINCT_SKETCH_BITS = 14
 _TASKS_PER_MERGE = 512
 
 
 def quantile_cuts(rows: DataFrame, by: Sequence[str], values: Sequence[str], n_parts: int) -> DataFrame:
-    """Per group and ``value_no``, the array ``cuts`` that divides the rows into ``n_parts`` of about equal size.
+    """Per group and ``value_no``, the array ``cuts`` of occurring values that divide it into about equal parts."""
+    sketches = [f"kll_sketch_agg_double({value}, {_QUANTILE_SKETCH_SIZE})" for value in values]
+    merged = _merged_sketches(rows, by, sketches, F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE))
+    ranks = F.expr(f"array({', '.join(f'{step / n_parts!r}D' for step in range(1, n_parts))})")
+    return merged.select(*by, "value_no", F.kll_sketch_get_quantile_double("sketch", ranks).alias("cuts"))
 
-    ``values`` are SQL expressions, counted from 0, and every cut is a value that occurs. The tasks' sketches are
-    merged in two steps, so that no task has to read one from every input split.
-    """
-    sketches = ", ".join(f"kll_sketch_agg_double({value}, {_SKETCH_SIZE})" for value in values)
-    ranks = ", ".join(f"{step / n_parts!r}D" for step in range(1, n_parts))
-    return (
-        rows.withColumn("_merge_group", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
-        .groupBy(*by, "_merge_group")
-        .agg(F.expr(f"array({sketches}) AS sketches"))
-        .select(*by, F.posexplode("sketches").alias("value_no", "sketch"))
-        .groupBy(*by, "value_no")
-        .agg(F.kll_merge_agg_double("sketch", _SKETCH_SIZE).alias("sketch"))
-        .select(*by, "value_no", F.kll_sketch_get_quantile_double("sketch", F.expr(f"array({ranks})")).alias("cuts"))
-    )
+
+def distinct_counts(rows: DataFrame, by: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Per group and ``value_no``, ``approx_distinct``: exact up to 16,384 values, and an estimate beyond."""
+    sketches = [f"theta_sketch_agg({value}, {_DISTINCT_SKETCH_BITS})" for value in values]
+    merged = _merged_sketches(rows, by, sketches, F.theta_union_agg("sketch", _DISTINCT_SKETCH_BITS))
+    return merged.select(*by, "value_no", F.theta_sketch_estimate("sketch").alias("approx_distinct"))
 
 
 def with_cuts_reached(rows: DataFrame, value: str, max_cuts: int) -> DataFrame:
@@ -36,3 +37,15 @@ def with_cuts_reached(rows: DataFrame, value: str, max_cuts: int) -> DataFrame:
         further = f"n_reached + {1 << bit}"
         rows = rows.withColumn("n_reached", F.expr(f"if(get(cuts, {further} - 1) <= `{value}`, {further}, n_reached)"))
     return rows
+
+
+def _merged_sketches(rows: DataFrame, by: Sequence[str], sketches: Sequence[str], merge: Column) -> DataFrame:
+    """Merge the tasks' sketches in two steps, so that no task has to read one from every input split."""
+    return (
+        rows.withColumn("_merge_group", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
+        .groupBy(*by, "_merge_group")
+        .agg(F.expr(f"array({', '.join(sketches)}) AS sketches"))
+        .select(*by, F.posexplode("sketches").alias("value_no", "sketch"))
+        .groupBy(*by, "value_no")
+        .agg(merge.alias("sketch"))
+    )

@@ -62,6 +62,9 @@ def test_reports_of_logged_runs(run, tmp_path, awkward_dir):
     [
         ("slice-years", ["accidents"], "start_year=2016/version=0"),
         ("merge", ["accidents", "accident_updates"], "changes/version=1"),
+        ("refresh-means", ["accidents", "accident_updates"], "means/version=1"),
+        ("stream-latest", ["accident_updates"], "accidents/changes/version=0"),
+        ("stream-prepare", ["accidents", "accident_updates"], "rows"),
         ("stream-counts", ["accident_updates"], "counts/version=0"),
         ("stream-accuracy", ["binary_scores"], "hours/changes/version=0"),
     ],

@@ -41,7 +41,8 @@ def test_row_by_row_work_needs_neither_python_nor_a_shuffle_join(plan_of, name):
     assert not re.search("Python|Pandas|SortMergeJoin|Cartesian|NestedLoop|Window", plan_of(name))
 
 
-def test_csv_lines_are_cut_only_once(plan_of):
+def test_lines_and_times_are_parsed_only_once(plan_of):
+    assert plan_of("severity_by_year_pivot").count("try_cast(start_time") == 1
     assert plan_of("accident_csv_rejects").count("regexp_extract_all") == 1
 
 

@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
+from classmill.operators import sketches
 from classmill.queries import features, run_curves
 from classmill.sources.schemas import CONNECTION_FEATURES
 from classmill.sources.tables import read_table
@@ -13,6 +14,12 @@ from tests import brute_force
 N_ROWS = 120_000
 
 
+@pytest.fixture(autouse=True)
+def merge_in_small_groups(monkeypatch):
+    """Give the second merge step something to do, which otherwise takes hundreds of input splits."""
+    monkeypatch.setattr(sketches, "_TASKS_PER_MERGE", 2)
+
+
 @pytest.fixture(scope="module")
 def runs() -> dict[int, tuple[np.ndarray, np.ndarray]]:
     """Labels and scores that are spread out, crowded, heavily tied, constant, and nearly all of one label."""

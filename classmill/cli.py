@@ -68,7 +68,7 @@ _ARGUMENTS = {
     "feed": {"help": "folder in which new files arrive"},
     "model": {"help": "folder that the train command wrote"},
     "output": {"help": "folder for the results"},
-    "name": {"choices": list(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
+    "name": {"choices": list(all_queries()), "metavar": "name", "help": "one of the queries listed below"},
     "data_dir": {"help": "folder that holds the tables as <table>.parquet"},
     "--seed": {"type": int, "help": "seed of the split and the learner; drawn at random if left out"},
     "--seeds": {"type": int, "nargs": "+", "help": "run once for each seed, skipping those that have a report"},
@@ -118,6 +118,10 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(handler=handler)
         for argument in arguments:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
+    query_parser = subparsers.choices["query"]
+    query_parser.formatter_class = argparse.RawDescriptionHelpFormatter
+    summaries = [f"{name}\n    {query.__doc__.splitlines()[0]}" for name, query in all_queries().items()]
+    query_parser.epilog = "\n".join(summaries)
     return parser
 
 

@@ -20,7 +20,7 @@ from classmill.sources.tables import read_spread, read_table
 
 
 def calendar_features(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Parse each accident's start time into year, month, weekday, day of year and hour.
+    """Derive ``started_at`` and the five calendar features of every accident, without applying any time zone.
 
     A malformed time gives nulls, or fails the query if ``strict``.
     """
@@ -29,33 +29,50 @@ def calendar_features(spark: SparkSession, data_dir: str, strict: bool = False)
 
 
 def impute_weather_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill missing weather readings with the mean for the same airport and month."""
+    """Give every accident's weather measures, with gaps filled by what is usual at that airport in that month.
+
+    Years are pooled and observed values never change. A gap without a mean stays null, and ``n_filled`` counts the
+    others.
+    """
     accidents = with_calendar(read_table(spark, data_dir, "accidents"))
     readings = accidents.select("accident_id", *WEATHER_GROUP, *WEATHER_MEASURES)
     return impute_group_mean(readings, WEATHER_MEASURES, WEATHER_GROUP).drop(*WEATHER_GROUP)
 
 
 def wind_direction_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Simplify wind directions to the main compass points, and turn them into six numeric flags."""
+    """Give every accident's wind direction in simplified form, and as six 0/1 features.
+
+    Only the codes in ``WIND_GROUPS`` are recoded, and flags look for whole names such as ``north``, so ``N`` and
+    ``SW`` set none.
+    """
     simple = simplify_wind(F.col("wind_direction")).alias("wind_simple")
     winds = read_table(spark, data_dir, "accidents").select("accident_id", simple)
     return winds.withColumns(wind_flags(F.col("wind_simple")))
 
 
 def weather_condition_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn free-form weather names into seven overlapping numeric flags."""
+    """Give every accident's weather text as seven 0/1 features, of which any number may be set.
+
+    The phrases are those of ``WEATHER_FLAGS``. Unknown weather sets no flag.
+    """
     flags = weather_flags(F.col("weather_condition"))
     return read_table(spark, data_dir, "accidents").withColumns(flags).select("accident_id", *flags)
 
 
 def encode_accident_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make road features, daylight and postcode numeric and band the severity, keeping every accident."""
+    """Give the encodings that need nothing learned: road features, night flags, postcode number and severity band.
+
+    No accident is dropped. What cannot be encoded is null, except that unknown daylight counts as day.
+    """
     encodings = field_encodings(ROAD_COLUMNS)
     return read_table(spark, data_dir, "accidents").withColumns(encodings).select("accident_id", *encodings)
 
 
 def frequency_encode_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace road side, airport and street by their frequency rank, be their values few or very many."""
+    """Number each accident's road side, airport and street by how common they are, 0 being the commonest.
+
+    Ties go by text, and null stays null. The streets may be far too many to broadcast.
+    """
     code_names = {"side": "side_code", "airport_code": "airport_rank", "street": "street_rank"}
     places = read_table(spark, data_dir, "accidents").select("accident_id", *code_names)
     encoded = frequency_encode(places, code_names)
@@ -63,10 +80,18 @@ def frequency_encode_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the raw accident table into training files of 36 numeric features and a severity band."""
+    """Write the accident table as training files of 36 features and a band, and verify them by reading them back.
+
+    Returns the written rows with their ``accident_id``. Accidents that still lack something after imputation are
+    dropped.
+    """
     return prepare_table(read_spread(spark, data_dir, "accidents"), scratch_path(spark, "prepared"))
 
 
 def prepare_accident_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole cleaning job, from headed CSV exports to headerless training files."""
+    """Go from headed CSV exports to training files in one job, with a quarantine and reports on headers and gaps.
+
+    Means and side codes are learned from the accepted records alone. Returns the written rows with their
+    ``accident_id``, which may repeat or be null.
+    """
     return prepare_exports(spark, read_spread(spark, data_dir, "accident_csv_lines"), scratch_path(spark, "prepared"))

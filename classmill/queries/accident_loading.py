@@ -12,37 +12,60 @@ from classmill.sources.tables import read_spread, read_table
 
 
 def ingest_accident_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the accident CSV exports into a typed table, setting broken records aside."""
+    """Store the sound records of the CSV exports as a typed table, and return it with each row's ``file_name``.
+
+    Empty fields become null, text is never trimmed, and repeats stay. Other records go to a quarantine.
+    """
     return ingest_exports(spark, read_spread(spark, data_dir, "accident_csv_lines"), scratch_path(spark, "ingest"))
 
 
 def accident_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the export lines that cannot be loaded, with the reason, so that the exports can be repaired."""
+    """Tell the owners of the exports which lines fail to load, and why.
+
+    One row per rejected line: ``bad_shape`` for broken quoting or a wrong field count, or ``bad_value`` with the
+    leftmost field that does not fit its type. Headers and empty lines are not rejects.
+    """
     rejects = rejected_lines(read_spread(spark, data_dir, "accident_csv_lines"), ACCIDENT_TYPES)
     return rejects.select("line_id", "file_name", "line_no", "reason", "bad_column", "bad_value")
 
 
 def infer_accident_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the type of each export column from all records, showing how many values speak for each type."""
+    """Suggest a type for each export column, with the evidence, to check the declared schema against.
+
+    Every field of every well-shaped record is counted as empty, integer, decimal, boolean or text. A single stray
+    word makes a column ``string``, and the counts show how near it came to another type.
+    """
     return infer_column_types(read_spread(spark, data_dir, "accident_csv_lines"), len(ACCIDENT_TYPES))
 
 
 def write_year_slices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the accidents of 2016 to 2021 as one slice per year, and list them as read back."""
+    """File the accidents of 2016 to 2021 under their start year, so that one year can be read or redone alone.
+
+    Whole records are stored; the result is a few of their columns as read back. Accidents without a valid time in
+    those years are in no slice.
+    """
     path = scratch_path(spark, "year-slices")
     store_years(read_spread(spark, data_dir, "accidents"), path)
     return read_years(spark, path).select("accident_id", "start_year", "start_time", "severity", "airport_code")
 
 
 def merge_accident_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the accidents, and bring them up to date with the new and corrected records of the feed."""
+    """Lay the update feed over the accident table, giving the current record of every accident.
+
+    The latest update replaces the whole record, uncleaned. ``outcome`` says whether the accident was ``kept``,
+    ``updated`` or ``inserted``.
+    """
     table = AccidentTable(read_table(spark, data_dir, "accidents"), scratch_path(spark, "accidents"))
     table.apply(read_table(spark, data_dir, "accident_updates"))
     return table.read()
 
 
 def refresh_airport_month_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the weather means per airport and month, and refresh those that the updates affect."""
+    """Store the weather means that imputation needs, then correct those that the update feed affects.
+
+    One row per airport and calendar month of the merged accidents. Replaced versions no longer count, and a mean is
+    null where nothing was observed.
+    """
     means = AirportMonthMeans(read_table(spark, data_dir, "accidents"), scratch_path(spark, "airport-month-means"))
     means.apply(read_table(spark, data_dir, "accident_updates"))
     return means.read()

@@ -28,42 +28,66 @@ WEATHER_SEPARATORS = r"(?U)!|\s(?:/|and|with)\s|(?:Partly|Mostly|Blowing|Freezin
 
 
 def accident_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe each column of the raw accidents: its type, missing values and exact number of distinct values."""
+    """Take stock of the raw accidents before any cleaning, with one row per column.
+
+    Null and NaN count as missing, while empty text is a value. Distinct counts are exact.
+    """
     return column_profile(read_table(spark, data_dir, "accidents"))
 
 
 def preview_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the five earliest accidents with their calendar features, as a quick check of time parsing."""
+    """Put the five earliest start times beside the calendar features derived from them, for checking by eye.
+
+    Ties go by ``accident_id``, and invalid times never appear.
+    """
     accidents = with_calendar(read_table(spark, data_dir, "accidents"))
     earliest = preview_rows(accidents, [F.asc_nulls_last("started_at"), "accident_id"])
     return earliest.where("started_at IS NOT NULL").select("row_no", "accident_id", "start_time", *CALENDAR_FEATURES)
 
 
 def category_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the values of each category column with their count, share and frequency rank."""
+    """Show which values the category columns really hold, misspellings included.
+
+    One row per column and non-null value, with its share of the column and its rank from 0, commonest first.
+    """
     counts = value_counts(read_table(spark, data_dir, "accidents"), CATEGORY_COLUMNS)
     return counts.withColumn("frequency_rank", F.col("frequency_rank").cast("int"))
 
 
 def severity_by_year_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count accidents per year, with one column for each severity."""
+    """Tabulate accidents by start year against severities 1 to 4, ready for a trend chart.
+
+    A cell without accidents is null. Invalid times and other severities are left out.
+    """
     return pivot_counts(with_calendar(read_table(spark, data_dir, "accidents")), "start_year", "severity", SEVERITIES)
 
 
 def severity_mix_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each year's class balance with that of all accidents, to see whether severity drifts."""
+    """Reveal drift in the label, by setting each severity's share of a year beside its share of all accidents.
+
+    One row per year from 2016 to 2021 and severity. The overall share also counts accidents of other or unknown
+    years.
+    """
     mix = value_counts_by(with_calendar(read_table(spark, data_dir, "accidents")), "severity", by="start_year")
     return mix.where(F.col("start_year").isin(*COVERED_YEARS)).withColumnRenamed("share", "year_share")
 
 
 def weather_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break compound weather names into their base terms, as a guide for choosing weather flags."""
+    """Gather the building blocks of the weather names, from which the weather flags can be chosen.
+
+    Names are cut at ``WEATHER_SEPARATORS`` and the pieces are kept as they fall, so ``Mostly Cloudy`` gives the
+    empty term and ``Cloudy``. ``n_conditions`` counts the distinct names that contain a term.
+    """
     terms = token_vocabulary(read_table(spark, data_dir, "accidents"), "weather_condition", WEATHER_SEPARATORS)
     return terms.withColumnRenamed("n_values", "n_conditions")
 
 
 def flag_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which flags each raw wind and weather value sets, exposing values that set none or several."""
+    """Audit the wind and weather flags against the values that occur.
+
+    One row per column and value, with its number of accidents and the flags that it sets. Values with no flag are
+    invisible to the models.
+    """
     value = F.col("value_text")
     set_by_wind = names_of_set_flags(wind_flags(simplify_wind(value)))
     set_by_weather = names_of_set_flags(weather_flags(value))
@@ -76,12 +100,20 @@ def flag_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_after_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report how many weather values the airport-month means fill, and why the rest stay missing."""
+    """Account for every gap in the six weather measures, with one row per measure.
+
+    A gap is filled, or stays because the accident has no airport or valid time, or because its airport never
+    reported that measure in that month.
+    """
     return fit_weather_means(read_table(spark, data_dir, "accidents")).missing_report()
 
 
 def row_loss_by_year_and_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show whether dropping incomplete accidents biases the training set against some years or severity bands."""
+    """Count the accidents that preparation keeps and drops, per year and band, as uneven losses bias a model.
+
+    An unknown year or band is a group of its own. The two main causes, weather and postcode, are counted too; they
+    can overlap.
+    """
     accidents = read_table(spark, data_dir, "accidents")
     lacks_weather = " OR ".join(f"{measure} IS NULL" for measure in WEATHER_MEASURES)
     return (
@@ -98,7 +130,10 @@ def row_loss_by_year_and_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def severity_by_weather_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the severity bands of accidents under each kind of weather, by day and by night."""
+    """Show what the weather flags say about severity, separately for day and night.
+
+    An accident of severity 1 to 4 counts under every flag that it sets, or under ``none``.
+    """
     severity = F.col("severity")
     # Counting first means that the phrases are searched once per distinct text, not once per accident.
     counts = (

@@ -1,4 +1,7 @@
-"""Fitting trees, forests and logistic models, and looking at their predictions and insides."""
+"""Fitting trees, forests and logistic models, and looking at their predictions and insides.
+
+Connections with a NaN or infinite feature are left out, and all splits use the same seed.
+"""
 
 import logging
 
@@ -27,7 +30,10 @@ logger = logging.getLogger(__name__)
 
 
 def tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the decision tree on 70% of the connections, and give its prediction for every train and test row."""
+    """Score every connection with a decision tree that has learned from the train side only.
+
+    ``probability`` is the share of attacks among the train rows in the connection's leaf.
+    """
     examples = connection_examples(spark, data_dir)
     with training_set(examples, "connection_id") as cached:
         tree = _fit_holdout_tree(cached)
@@ -37,7 +43,11 @@ def tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tree_structure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export a decision tree fitted on all connections as readable rules, with the rows behind each node."""
+    """Lay out a tree fitted on all connections as a table of rules that can be followed by hand.
+
+    Node ``k`` sends rows to ``2k`` if their slot is at or below ``threshold`` or among ``left_values``, and else to
+    ``2k + 1``. Values are the original ones and counts are exact. The tree's size is logged.
+    """
     with training_set(connection_examples(spark, data_dir), "connection_id") as cached:
         indexer = fit_category_indexer(cached.rows, TREE_MAX_CATEGORIES)
         [tree] = _export(spark, fit_decision_tree(cached.rows, cached.labels, SEED, indexer))
@@ -60,7 +70,10 @@ def tree_structure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the tree once, save it with its transforms, and score new connection files with the reloaded model."""
+    """Serve a tree from storage: fit it on all connections, save it, load it and classify the connection files.
+
+    Every valid line is scored, also one with unknown categories, and the others are quarantined.
+    """
     model_path = scratch_path(spark, "tree-model")
     train_and_save_tree(connection_examples(spark, data_dir), "connection_id", model_path, SEED)
     lines = read_spread(spark, data_dir, "connection_lines")
@@ -69,7 +82,10 @@ def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the forest on all 36 severity features, and give class probabilities for every train and test row."""
+    """Score every valid severity line with a forest that has learned from all features of the train side.
+
+    ``probabilities`` holds the trees' mean leaf shares for labels 0 to 3.
+    """
     examples = severity_examples(spark, data_dir)
     with training_set(examples, "line_id") as cached:
         indexer = fit_category_indexer(cached.rows, FOREST_MAX_CATEGORIES)
@@ -79,7 +95,11 @@ def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_structure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export every tree of a severity forest, so that its rules can be inspected or served elsewhere."""
+    """Lay out the 20 trees of a forest fitted on all severity lines, so that it can be run without Spark.
+
+    Node ``k`` sends rows to ``2k`` if their slot is at or below ``threshold``, and else to ``2k + 1``. The label
+    with the highest mean of the leaves' ``class_shares`` wins. Each tree's size is logged.
+    """
     nodes = [
         (tree_no, node.number, node.depth, node.slot, node.threshold, node.shares(SEVERITY_LAYOUT.n_labels))
         for tree_no, tree in enumerate(_export(spark, _fit_forest_on_all_lines(spark, data_dir)))
@@ -99,7 +119,7 @@ def tree_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the 36 accident features by how much a severity forest relies on them.
+    """Name the accident features that matter to a forest fitted on all severity lines, rank 1 being the first.
 
     ``importance`` is a feature's share of the Gini impurity that the splits remove, averaged over the trees.
     """
@@ -110,20 +130,29 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the elastic-net logistic model on all connections, and list its sparse weights and its intercept."""
+    """Give the 41 weights, in original units, and the intercept of a logistic model of all connections.
+
+    The strong penalty leaves most weights at exactly 0.
+    """
     model = _fit_logistic_on_all_connections(spark, data_dir)
     terms = [*zip(CONNECTION_FEATURES, model.weights), ("intercept", model.intercept)]
     return local_frame(spark, terms, "term string, weight double")
 
 
 def logistic_loss_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace the penalised loss through the logistic fit, to see whether 25 iterations suffice."""
+    """Show whether the fit of ``logistic_coefficients`` has levelled off, by its loss after each iteration.
+
+    Iteration 0 is the model without weights. The list ends early if the fit converges.
+    """
     model = _fit_logistic_on_all_connections(spark, data_dir)
     return local_frame(spark, enumerate(model.loss_history), "iteration int, loss double")
 
 
 def logistic_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the logistic model, tune its cut-off for F1 on the train rows, and classify every connection with it."""
+    """Score every connection with a logistic model whose weights and cut-off come from the train side only.
+
+    ``threshold`` has the best F1 on the train rows, and a ``probability`` at or above it means an attack.
+    """
     examples = connection_examples(spark, data_dir)
     with training_set(examples, "connection_id") as cached:
         model, threshold = _fit_holdout_logistic(cached)
@@ -138,7 +167,10 @@ def logistic_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tree_versus_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the tree and the logistic model on the same split, and count where they agree, differ and err."""
+    """Cross-tabulate ``tree_predictions`` and ``logistic_predictions``, to see whether they err on the same rows.
+
+    One row per side, true label and pair of predictions that occurs.
+    """
     examples = connection_examples(spark, data_dir)
     with training_set(examples, "connection_id") as cached:
         fits = [_fit_holdout_tree, _fit_holdout_logistic]

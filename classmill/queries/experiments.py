@@ -19,60 +19,90 @@ N_FOLDS = 5
 
 
 def decision_tree_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a normal-versus-attack decision tree on 70% of the connection files, and report its accuracy."""
+    """Run ``TreeExperiment`` on the connection files: quarantine, split, fit, preview and report.
+
+    Returns one row of line counts, and of accuracy and error on each side.
+    """
     lines = read_spread(spark, data_dir, "connection_lines")
     return run_holdout(spark, TreeExperiment(), lines, scratch_path(spark, "tree-run"), SEED)
 
 
 def logistic_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and tune the logistic model on 70% of the connection files, and report weights, ROC area and accuracy."""
+    """Run ``LogisticExperiment`` on the connection files: quarantine, split, fit, tune, preview and report.
+
+    Returns one row with the model, its train ROC area and tuned threshold, and accuracy and error on each side.
+    """
     lines = read_spread(spark, data_dir, "connection_lines")
     return run_holdout(spark, LogisticExperiment(), lines, scratch_path(spark, "logistic-run"), SEED)
 
 
 def random_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a forest on one principal component of the severity files, and report accuracy, recall and precision."""
+    """Run ``ForestExperiment`` on the severity files, with their first principal component as the only input.
+
+    Returns one row of metrics for each side, beside ``majority_share``, the accuracy to beat.
+    """
     lines = read_spread(spark, data_dir, "severity_lines")
     return run_holdout(spark, ForestExperiment(), lines, scratch_path(spark, "forest-run"), SEED)
 
 
 def accidents_to_severity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run cleaning and forest training as one restartable chain, from raw accidents to the report."""
+    """Go from raw accidents to the forest's report, by way of training files that a restart can reuse.
+
+    Returns the row of ``random_forest_job``, with the number of accidents from before cleaning.
+    """
     return run_severity_chain(read_spread(spark, data_dir, "accidents"), scratch_path(spark, "severity-chain"), SEED)
 
 
 def repeated_holdout_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeat the tree job on ten splits, to see how stable its accuracy is."""
+    """Show how much of the tree's accuracy is the luck of the split, with one run and report per seed.
+
+    The rows are those of ``decision_tree_job``, for seeds 1 to 10.
+    """
     lines = read_spread(spark, data_dir, "connection_lines")
     return repeated_holdout(spark, TreeExperiment(), lines, scratch_path(spark, "tree-runs"), REPEAT_SEEDS)
 
 
 def repeated_holdout_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeat the logistic job on ten splits, to see how stable its weights, threshold and accuracy are."""
+    """Show how much the logistic model changes with the split, with one run and report per seed.
+
+    The rows are those of ``logistic_job``, for seeds 1 to 10.
+    """
     lines = read_spread(spark, data_dir, "connection_lines")
     return repeated_holdout(spark, LogisticExperiment(), lines, scratch_path(spark, "logistic-runs"), REPEAT_SEEDS)
 
 
 def forest_feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare forests on the principal component, on scaled features and on indexed features, using one split."""
+    """Measure what the forest loses by reading one principal component instead of all features.
+
+    One row each for ``pca``, ``scaled`` and ``indexed`` input, all on the same split of the severity files.
+    """
     with training_set(severity_examples(spark, data_dir), "line_id") as examples:
         return selection.compare_feature_sets(examples, SEVERITY_LAYOUT, "line_id", SEED)
 
 
 def logistic_penalty_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refit the logistic model under weaker penalties and test each on separate files: sparsity against quality."""
+    """Measure what the logistic model gains by keeping more features, with one row per ``SWEEP_PENALTIES``.
+
+    Models learn from the stored connections, and ``holdout_auc`` comes from the connection files.
+    """
     with training_set(connection_examples(spark, data_dir), "connection_id") as examples:
         return selection.sweep_penalties(examples.rows, connection_line_examples(spark, data_dir), SWEEP_PENALTIES)
 
 
 def tree_depth_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose the tree's depth by five-fold cross-validation instead of one holdout."""
+    """Find the best of ``CANDIDATE_DEPTHS`` for the connection tree, testing on each of five folds in turn.
+
+    ``is_best`` marks the depth with the highest mean accuracy, the shallower one on ties.
+    """
     with training_set(connection_examples(spark, data_dir), "connection_id") as examples:
         return selection.cross_validate_depth(examples, "connection_id", CANDIDATE_DEPTHS, N_FOLDS, SEED)
 
 
 def severity_year_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test whether a severity forest trained on earlier years still works in the next year."""
+    """Replay yearly retraining: for 2017 to 2021, train a forest on the years before and test it on that year.
+
+    Unlike a random split, this never lets the model see the future.
+    """
     accidents = read_spread(spark, data_dir, "accidents")
     prepared = AccidentEncoder.fit(accidents).prepare(accidents, "accident_id")
     keep = ("accident_id", "start_year")

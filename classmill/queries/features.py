@@ -1,4 +1,7 @@
-"""Describing features, and transforming them for the learners."""
+"""Describing features, and transforming them for the learners.
+
+Unless a query says otherwise, connections with a NaN or infinite feature are left out.
+"""
 
 from itertools import accumulate
 
@@ -30,18 +33,28 @@ LEADING_COMPONENTS = 10
 
 
 def feature_summary_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise every connection feature for normal and for attack traffic."""
+    """Set each connection feature's mean, spread and range in normal traffic beside those in attacks.
+
+    One row per slot and label. A NaN or infinite value counts as ``n_bad``, without disqualifying the rest of its
+    row.
+    """
     examples = connection_examples(spark, data_dir, finite_only=False, spread=True)
     return feature_stats.summarize_slots(examples, ["label"])
 
 
 def feature_auc_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the connection features by how well each alone separates attacks from normal traffic."""
+    """Find the connection features that tell attacks apart on their own, using each as a score.
+
+    An ``auc`` far from 0.5 on either side is strong. There are no rows unless both labels occur.
+    """
     return feature_stats.rank_slots_by_auc(connection_examples(spark, data_dir, spread=True))
 
 
 def approx_slot_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each feature's number of distinct values, while deciding exactly which ones are categorical."""
+    """Tell in one pass which connection features the tree and the forest will treat as categories.
+
+    Small distinct counts, which decide that, are exact; large ones are estimates within a few percent.
+    """
     examples = connection_examples(spark, data_dir, spread=True)
     estimates = feature_stats.estimate_slot_cardinality(examples, CONNECTION_WIDTH)
     return estimates.withColumns(
@@ -50,20 +63,29 @@ def approx_slot_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_feature_bins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut each feature into 32 bins of about equal size, the resolution at which the trees see it."""
+    """Sketch the distribution of each connection feature as the 31 cuts between 32 equally full bins.
+
+    Each cut is a value that occurs, within 0.1% of the rows of its ideal rank. Equal cuts mark a dominant value.
+    """
     examples = connection_examples(spark, data_dir, spread=True)
     return feature_stats.equal_frequency_cuts(examples, CONNECTION_WIDTH, MAX_BINS)
 
 
 def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the severity classes by frequency, as the tree learners expect them."""
+    """Give each valid severity line the class index that a tree learner would use for its label.
+
+    The commonest label is 0, and ties go to the lower label.
+    """
     lines = valid_lines(read_spread(spark, data_dir, "severity_lines"), SEVERITY_LAYOUT)
     named = lines.selectExpr("line_id", "string(double(label)) AS label_name")
     return with_label_index(named, "label_name")
 
 
 def categorical_slot_maps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the category numbers of the features that are categorical under the tree's and the forest's limit."""
+    """Spell out the category numbers of the few-valued connection features, under both ``CATEGORY_LIMITS``.
+
+    One row per limit, slot and value, with its count. Zero comes first, then the other values in ascending order.
+    """
     examples = connection_examples(spark, data_dir)
     cardinalities = feature_stats.estimate_slot_cardinality(examples, CONNECTION_WIDTH).collect()
     slots = [slot for slot, n_distinct in cardinalities if n_distinct <= max(CATEGORY_LIMITS)]
@@ -82,7 +104,10 @@ def categorical_slot_maps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_categorical_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack each connection into a feature array in which few-valued features are category numbers."""
+    """Give each connection's features as the tree sees them.
+
+    Slots with at most 15 distinct values hold the numbers of ``categorical_slot_maps``; the others are unchanged.
+    """
     rows = with_vector(connection_examples(spark, data_dir))
     if rows.isEmpty():
         return rows.select("connection_id", "features")
@@ -91,7 +116,10 @@ def index_categorical_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scale every connection feature to unit standard deviation, without centring."""
+    """Give each connection's features in units of their sample standard deviation.
+
+    No mean is subtracted, so zeros and signs survive. A constant feature becomes 0.
+    """
     rows = with_vector(connection_examples(spark, data_dir))
     if rows.isEmpty():
         return rows.selectExpr("connection_id", "features AS scaled")
@@ -99,7 +127,11 @@ def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_fitted_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save category maps and scaling on the stored connections, then apply them to new files."""
+    """Learn category numbers and scaling from the stored connections, and apply them, as saved, to the files.
+
+    The files influence nothing that is learned. A category new to them gets the next free number, and ``n_unseen``
+    counts such slots in a line.
+    """
     path = scratch_path(spark, "transforms")
     fit_and_save_transforms(connection_examples(spark, data_dir), path)
     transformed = apply_saved_transforms(connection_line_examples(spark, data_dir), path)
@@ -107,7 +139,10 @@ def apply_fitted_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the first principal component of the unscaled severity features, to see which ones dominate it."""
+    """Show what the forest's single input is made of: each severity feature's loading on the first component.
+
+    The features are not scaled, so the one with the widest range takes over. There are no rows if nothing varies.
+    """
     components = principal_components(severity_examples(spark, data_dir), 1)
     loadings = [
         (slot, loading, component.explained_share)
@@ -118,7 +153,10 @@ def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pca_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Project each severity example on the first principal component, the forest job's input."""
+    """Give each valid severity line its uncentred score on the component of ``pca_loadings``.
+
+    The score is null if nothing varies.
+    """
     examples = severity_examples(spark, data_dir)
     components = principal_components(examples, 1)
     score = dot_product("features", components[0].loadings) if components else F.lit(None).cast("double")
@@ -126,7 +164,11 @@ def pca_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scaled_pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scale first, then show how much variance the ten leading components keep, to choose how many are needed."""
+    """Show how many components it takes to describe the severity features once their units no longer matter.
+
+    One row for each of the ten leading components of the scaled features, with its own and the cumulative share of
+    the variance.
+    """
     components = principal_components(severity_examples(spark, data_dir), LEADING_COMPONENTS, scale_first=True)
     cumulative = accumulate(component.explained_share for component in components)
     variances = [

@@ -26,12 +26,18 @@ CALIBRATION_BINS = 10
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each run's exact ROC curve on its training rows."""
+    """Trace the full ROC curve of each run's train rows, with one point per distinct score.
+
+    The end points (0, 0) and (1, 1) are added. A run that saw only one label has no curve.
+    """
     return roc_points(threshold_counts(_train_scores(spark, data_dir), RUN), RUN)
 
 
 def area_under_roc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the exact area under the ROC curve for each run and split."""
+    """Give, per run and side, the chance that an attack scores above a normal connection, ties counting half.
+
+    Nothing is binned. The area is null if a label is absent.
+    """
     counts = threshold_counts(usable_scores(read_table(spark, data_dir, "binary_scores")), RUN_AND_SPLIT)
     return curve_summary(counts, RUN_AND_SPLIT).select(*RUN_AND_SPLIT, "n_positive", "n_negative", "auc")
 
@@ -49,12 +55,18 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def f1_by_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give F1 at every possible cut-off on each run's training rows."""
+    """Show what each possible cut-off would do on a run's train rows: its true and false alarms, and its F1.
+
+    Every distinct score is a cut-off, and rows at or above it count as flagged.
+    """
     return f_measure_by_threshold(threshold_counts(_train_scores(spark, data_dir), RUN), RUN)
 
 
 def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick each run's F1-maximising cut-off on its train rows, and show what it gains on its test rows."""
+    """Tune each run's cut-off for F1 on its train rows, and compare it with 0.5 on its test rows.
+
+    The highest cut-off wins ties. Both accuracies are null for a run without test rows.
+    """
     score_log = read_table(spark, data_dir, "binary_scores")
     thresholds = tuned_thresholds(score_log)
     on_test_rows = (
@@ -71,7 +83,10 @@ def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_at_tuned_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify every logged test row with its run's tuned cut-off, or at 0.5 if the run has none."""
+    """Apply the cut-offs of ``best_threshold`` to every logged test row, labelled or not.
+
+    A run without train rows is cut at 0.5, and a row without a finite score gets no prediction.
+    """
     score_log = read_table(spark, data_dir, "binary_scores")
     predicted_label = predict_at_threshold(F.col("score"), F.col("threshold")).alias("predicted_label")
     return (
@@ -83,13 +98,19 @@ def predict_at_tuned_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give a compact ROC curve per run, which can be plotted however many distinct scores there are."""
+    """Thin each run's ``roc_curve`` to a size that can be plotted, without sorting its scores.
+
+    The points that remain are exact, and every other lies within 0.005 of one of them.
+    """
     points = roc_points(sketched_threshold_counts(_train_scores(spark, data_dir), RUN, PLOT_PARTS), RUN)
     return points.withColumn("point_no", F.col("point_no").cast("int"))
 
 
 def approx_auc_and_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each run's ROC area and a near-best F1 cut-off without building the full curve."""
+    """Give each run's train ROC area and a good cut-off from two scans, where the exact curve costs too much.
+
+    The area is within 0.001. ``f1`` is exact for the ``threshold``, and within 0.002 of the best.
+    """
     counts = sketched_threshold_counts(_train_scores(spark, data_dir), RUN, ESTIMATE_PARTS)
     return (
         curve_summary(counts, RUN)

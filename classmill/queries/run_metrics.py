@@ -12,7 +12,10 @@ from classmill.sources.tables import read_table
 
 
 def decode_predicted_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn logged class indexes back into the original labels, using each run's own label list."""
+    """Translate each logged row's class indexes into labels, which makes runs with different numberings comparable.
+
+    A label is null where the index, the run or its list of labels does not provide one.
+    """
     label_lists = Lookup.of(read_table(spark, data_dir, "model_runs").select(*RUN, "class_labels"), RUN)
     return label_lists.attach(read_table(spark, data_dir, "severity_predictions")).select(
         "accident_id",
@@ -23,23 +26,35 @@ def decode_predicted_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count true against predicted severity classes for each run and split."""
+    """Show which classes each run mistakes for which, on either side of its split.
+
+    One row per cell that occurs, with its share of the true class. Rows that lack an index are left out.
+    """
     cells = with_label_share(prediction_cells(read_table(spark, data_dir, "severity_predictions")), RUN_AND_SPLIT)
     return cells.withColumnsRenamed({"label": "label_index", "predicted_label": "predicted_index"})
 
 
 def per_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give precision, recall and F1 for each severity class, exposing rare classes that a run ignores."""
+    """Break each run's results down by class, since a good overall accuracy can hide a class that is never found.
+
+    A precision or recall without any rows to go by is 0.
+    """
     return class_metrics(prediction_cells(read_table(spark, data_dir, "severity_predictions")), RUN_AND_SPLIT)
 
 
 def weighted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give accuracy, error, weighted precision and weighted recall for each run's train and test rows."""
+    """Sum up each run and side in the four numbers of a forest report.
+
+    Precision and recall are averaged over the classes by their share of the true labels.
+    """
     return overall_metrics(prediction_cells(read_table(spark, data_dir, "severity_predictions")), RUN_AND_SPLIT)
 
 
 def holdout_accuracy_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare model kinds by the mean and spread of their accuracy over repeated holdout runs."""
+    """Tell whether model kinds differ by more than their runs do, with one row per kind and side.
+
+    Every registered run weighs the same, however many rows it logged. Binary scores are cut at 0.5.
+    """
     binary = score_cells(read_table(spark, data_dir, "binary_scores"))
     multiclass = prediction_cells(read_table(spark, data_dir, "severity_predictions"))
     # The median sees one number per registered run, however long the logs are.
@@ -57,7 +72,10 @@ def holdout_accuracy_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accuracy_by_state_and_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the states and years in which the severity forests do worst on their test rows."""
+    """Locate the forests' weak spots, by pooling all runs' test rows per state and start year of the accident.
+
+    Predictions for unknown accidents, or without a valid time, form groups with nulls.
+    """
     # One row per accident reaches the join, so an accident that was scored very often cannot skew it.
     per_accident = (
         side(read_table(spark, data_dir, "severity_predictions"), TEST)
@@ -75,7 +93,11 @@ def accuracy_by_state_and_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def often_misclassified_connections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the connections that most runs get wrong, as candidates for wrong labels or missed attack types."""
+    """Pick out connections whose label deserves a second look.
+
+    They are those that at least two runs, and over half of the runs that scored them, got wrong at 0.5. A run
+    counts once, however often it logged the connection.
+    """
     return (
         usable_scores(read_table(spark, data_dir, "binary_scores"))
         .groupBy("connection_id", "run_id")

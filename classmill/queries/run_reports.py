@@ -13,7 +13,10 @@ from classmill.sources.tables import read_spread, read_table
 
 
 def write_run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the text report of every finished tree and forest run, and list the lines as read back."""
+    """Recover the text reports of finished tree and forest runs from their logs, one file per run.
+
+    Returns the files as read back: per line its ``prefix``, and its number as ``whole_value`` or ``metric_value``.
+    """
     path = scratch_path(spark, "reports")
     archive_reports(render_run_reports(*[read_table(spark, data_dir, name) for name in RUN_TABLES]), path)
 
@@ -34,22 +37,35 @@ def write_run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the archive of text reports into a table of metrics, quarantining incomplete reports."""
+    """Make the report archive queryable, with one row of typed values per report.
+
+    A report without its seed or its time is incomplete, and is quarantined. Other absent or unreadable values are
+    null.
+    """
     return load_reports(read_spread(spark, data_dir, "run_reports"), scratch_path(spark, "quarantine"))
 
 
 def run_report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise accuracy, ROC area and run time over all archived runs of each model kind."""
+    """Describe what each kind of model typically achieves and costs, over the whole archive.
+
+    One row per layout and metric, with an exact median. A text that was archived twice counts once.
+    """
     return summarize_reports(read_table(spark, data_dir, "run_reports"))
 
 
 def coefficient_stability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which features the archived logistic runs keep, and whether their signs agree."""
+    """Tell the features that archived logistic models rely on steadily from those that come and go.
+
+    One row per slot. A text that was archived twice counts once, and malformed weights are left out.
+    """
     return weight_signs(read_table(spark, data_dir, "run_reports"), CONNECTION_WIDTH)
 
 
 def rescore_from_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score all connections with the best archived logistic model, whose weights survive only in its report."""
+    """Revive the archived logistic model with the best ROC area from its report, and score the connections with it.
+
+    Attacks are flagged from a probability of 0.5. There are no rows if no report holds a usable model.
+    """
     best = best_archived_model(read_spread(spark, data_dir, "run_reports"), CONNECTION_WIDTH)
     if best is None:
         return local_frame(spark, [], "connection_id bigint, report_id bigint, probability double, predicted_label int")

@@ -18,7 +18,10 @@ from classmill.streaming.feeds import parquet_feed
 
 
 def stream_latest_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a table of the current version of each accident as the update feed arrives."""
+    """Follow the update feed into a table of whole current records, and return their main columns.
+
+    A late, older version never replaces a newer one, and ``n_versions`` ignores repeated deliveries.
+    """
     latest = LatestAccidentsJob(spark, scratch_path(spark, "latest-accidents")).drain(_update_feed(spark, data_dir))
     return latest.select(
         "accident_id", "update_id", "updated_at", "severity", "start_time", "airport_code", "n_versions"
@@ -26,25 +29,37 @@ def stream_latest_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_severity_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep yearly severity counts live while accidents arrive and get regraded."""
+    """Follow the update feed into counts per start year and severity.
+
+    Each accident counts once, by its latest version, or nowhere if that lacks a severity or a valid time.
+    """
     return SeverityByYearJob(spark, scratch_path(spark, "severity-by-year")).drain(_update_feed(spark, data_dir))
 
 
 def stream_prepare_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn arriving accident records into model features, using the means and side codes learned from history."""
+    """Follow the update feed into the rows of ``prepare_accidents``, one per distinct, complete update.
+
+    Weather means and side codes come from the accident table, so updates never influence each other.
+    """
     job = PrepareUpdatesJob(spark, scratch_path(spark, "prepared-updates"), read_table(spark, data_dir, "accidents"))
     return job.drain(_update_feed(spark, data_dir))
 
 
 def stream_predict_severity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the severity class of each arriving accident with a forest trained on history."""
+    """Follow the update feed into predictions, from a forest that has learned from the accident table.
+
+    Each row of ``stream_prepare_accidents`` gets its own and the predicted label: Moderate 1, Major 2, else 3.
+    """
     history = read_spread(spark, data_dir, "accidents")
     job = PredictSeverityJob(spark, scratch_path(spark, "predicted-severity"), history, SEED)
     return job.drain(_update_feed(spark, data_dir))
 
 
 def stream_score_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score connection files as they land, flagging attacks with the best archived logistic model."""
+    """Follow the connection files into attack scores, from the model that ``rescore_from_report`` revives.
+
+    Invalid lines are quarantined without stopping the stream. There are no rows if no report holds a usable model.
+    """
     try:
         job = ScoreLinesJob(spark, scratch_path(spark, "scored-lines"), read_spread(spark, data_dir, "run_reports"))
     except NoArchivedModelError:
@@ -53,7 +68,10 @@ def stream_score_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch each run's accuracy and alert count hour by hour while its scores are logged."""
+    """Follow the score log into figures per run, side and clock hour, so that a failing model is noticed early.
+
+    Scores are cut at 0.5, and a late row still counts in its own hour.
+    """
     job = HourlyAccuracyJob(spark, scratch_path(spark, "hourly-accuracy"))
     return job.drain(parquet_feed(spark, table_path(data_dir, "binary_scores"), SCORE_LOG_SCHEMA))
 

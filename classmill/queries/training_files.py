@@ -20,7 +20,7 @@ _LAYOUTS = {"connection_lines": CONNECTION_LAYOUT, "severity_lines": SEVERITY_LA
 
 
 def parse_connection_lines(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Read the connection files into feature arrays with a normal-versus-attack label.
+    """Give each valid connection line as 41 ``features`` and a ``label``: 0 for exactly ``normal``, else 1.
 
     Invalid lines are quarantined, and fail the query if ``strict``.
     """
@@ -28,7 +28,7 @@ def parse_connection_lines(spark: SparkSession, data_dir: str, strict: bool = Fa
 
 
 def parse_severity_lines(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Read the severity files into feature arrays with a four-class label.
+    """Give each valid severity line as 36 ``features`` and a ``label``: Minor 0, Moderate 1, Major 2, else 3.
 
     Invalid lines are quarantined, and fail the query if ``strict``.
     """
@@ -36,7 +36,10 @@ def parse_severity_lines(spark: SparkSession, data_dir: str, strict: bool = Fals
 
 
 def validate_training_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every training file before a fit, counting its usable lines and each kind of fault."""
+    """Find the damaged training files before a long fit does, with one row per file of either kind.
+
+    Each line counts as valid or under its first fault, and ``first_bad_line_id`` says where to start looking.
+    """
 
     def faults_of(table: str) -> DataFrame:
         faults = count_faults(read_spread(spark, data_dir, table), _LAYOUTS[table].n_features)
@@ -46,7 +49,10 @@ def validate_training_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Split the connections into repeatable 70% train and 30% test files, and tell where each one went."""
+    """Write the connections as train and test files, and return the side on which each one landed.
+
+    A connection trains with chance 0.7, decided by its id and the seed alone.
+    """
     connections = read_spread(spark, data_dir, "connections")
     labelled = connections.select("connection_id", *CONNECTION_FEATURES, "label_text")
     split = write_holdout_files(labelled, scratch_path(spark, "split"), "connection_id", "label_text", seed)

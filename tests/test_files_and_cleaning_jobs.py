@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+import math
 from pathlib import Path
 
 import pytest
@@ -99,6 +100,13 @@ def test_a_rerun_replaces_the_output_and_a_stopped_one_leaves_it(spark, tmp_path
     assert current_bands() == [["Severe"]]
 
 
+def test_extreme_readings_are_kept_and_read_back(spark, tmp_path):
+    distances = [math.inf, -math.inf, -0.0, 5e-324, 2e23, 1.7976931348623157e308]
+    records = [accident(f"A-{number}", distance_mi=distance) for number, distance in enumerate(distances)]
+    prepared = training_data.prepare_table(accident_frame(spark, *records), str(tmp_path), verify=True)
+    assert_same_rows(prepared.select("distance_mi"), zip(distances))
+
+
 def test_preparation_names_absent_columns(spark, tmp_path):
     accidents = accident_frame(spark, accident("A-1")).drop("county", "zipcode")
     with pytest.raises(MissingColumnsError, match="county, zipcode"):

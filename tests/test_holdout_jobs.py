@@ -170,6 +170,13 @@ def test_repeats_resume_with_the_unfinished_seeds(spark, tmp_path, narrow_file):
         holdout.repeated_holdout(spark, TreeExperiment(NARROW, max_depth=2), narrow_file, f"{tmp_path}/runs", [1])
 
 
+def test_overlapping_runs_can_each_fit_their_own_projection(spark, tmp_path, narrow_file):
+    forest, seeds = ForestExperiment(NARROW), [1, 2, 3, 4]
+    runs = holdout.repeated_holdout(spark, forest, narrow_file, f"{tmp_path}/runs", seeds, fit_on_train=True).collect()
+    [alone] = holdout.run_holdout(spark, forest, narrow_file, f"{tmp_path}/alone", 3, fit_on_train=True).collect()
+    assert tuple(runs[2]) == pytest.approx(tuple(alone))
+
+
 def test_chain_redoes_unfinished_training_files_and_reuses_finished_ones(spark, tmp_path, awkward_dir):
     accidents = read_table(spark, awkward_dir, "accidents")
     with stopping_at(holdout, "write_training_csv", after=True):

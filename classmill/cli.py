@@ -6,6 +6,7 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from classmill.models.logistic import PENALTY
@@ -53,7 +54,16 @@ logger = logging.getLogger("classmill")
 Handler = Callable[[SparkSession, Namespace], DataFrame | None]
 
 _SHOWN_ROWS = 100
-_USER_ERRORS = (FileExistsError, InvalidLinesError, MissingColumnsError, NoArchivedModelError, NoTrainingRowsError)
+
+# Failures that the arguments or the input explain, such as a wrong path. They get a message, not a stack trace.
+_USER_ERRORS = (
+    AnalysisException,
+    FileExistsError,
+    InvalidLinesError,
+    MissingColumnsError,
+    NoArchivedModelError,
+    NoTrainingRowsError,
+)
 
 _ARGUMENTS = {
     "csv": {"help": "headed CSV file, folder or glob"},

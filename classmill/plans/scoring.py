@@ -10,7 +10,7 @@ from classmill.models.trees import TreeClassifier, fit_decision_tree
 from classmill.runtime import files
 from classmill.sources.lines import LineSource
 from classmill.sources.tables import write_and_reopen
-from classmill.sources.training_files import TrainingLayout, scan_labeled_points
+from classmill.sources.training_files import InvalidLinesError, TrainingLayout, scan_labeled_points
 
 
 def train_and_save_tree(examples: DataFrame, key: str, model_path: str, seed: int) -> None:
@@ -37,7 +37,7 @@ def score_files(
     files.refuse_existing(spark, output_path)
     classifier = TreeClassifier.load(spark, model_path)
     if classifier.model.numFeatures != layout.n_features:
-        raise ValueError(f"the model reads {classifier.model.numFeatures} features, not {layout.n_features}")
+        raise InvalidLinesError(f"the model reads {classifier.model.numFeatures} features, not {layout.n_features}")
     examples, _ = scan_labeled_points(spark, source, layout, f"{output_path}/quarantine", strict)
     scored = classifier.predict(with_vector(examples), layout.n_labels)
     predictions = scored.select(*examples.drop("features").columns, "predicted_label", "probabilities")

@@ -34,11 +34,17 @@ def test_train_then_score_files_of_any_width_with_unseen_categories(spark, run,
     assert run("validate", tmp_path / "*.csv") == 0
     assert run("train", tmp_path / "old.csv", tmp_path / "model", "--classes", "ok") == 0
     assert run("score", tmp_path / "model", tmp_path / "new.csv", tmp_path / "strict", "--strict") == 1
+    assert run("score", tmp_path / "model", tmp_path / "new.csv", tmp_path / "narrow", "--features", "2") == 1
     assert run("score", tmp_path / "model", tmp_path / "new.csv", tmp_path / "scored", "--classes", "ok") == 0
     predictions = spark.read.parquet(f"{tmp_path}/scored/predictions").orderBy("line_no")
     assert predictions.select("label", "predicted_label").collect() == [(0, 0), (0, 1)]
 
 
+def test_a_wrong_path_is_reported_and_leaves_no_output(run, tmp_path, caplog):
+    assert run("tree", tmp_path / "nowhere", tmp_path / "run") == 1
+    assert "does not exist" in caplog.text and not (tmp_path / "run").exists()
+
+
 def test_named_query_is_saved_whole(spark, run, tmp_path, awkward_dir):
     assert run("query", "calendar_features", awkward_dir, "--save", tmp_path / "out") == 0
     assert spark.read.parquet(f"{tmp_path}/out").count() == 600

@@ -6,11 +6,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from classmill.runtime import files
-from classmill.runtime.session import is_local
+from classmill.runtime.session import is_local, session_defaults
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _OWN_FOLDER = f"classmill-{uuid.uuid4().hex}"
+# Nothing reads the shuffle files behind a table again once it is written, so Spark may free them at once.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,3 +44,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a reliable checkpoint, so that every later read sees the same rows."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table: compressed, and read back column by column."""
+    spark = frame.sparkSession
+    path = scratch_path(spark, "table")
+    with session_defaults(spark, _FREE_SHUFFLES):
+        frame.write.parquet(path, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(path)

@@ -129,3 +129,17 @@ def hash_slices(data: np.ndarray, slices: Slices) -> np.ndarray:
     more = lanes[slices.starts[owner] + skipped] & _LOW_BYTES[np.minimum(lengths[owner] - skipped, 8)]
     hashes[long] += np.add.reduceat(mix(mix(more) + skipped.view(np.uint64)), offsets_of(n_more)[:-1])
     return hashes
+
+
+def to_planes(numbers: np.ndarray) -> bytes:
+    """Non-negative numbers as all their lowest bytes, then all their second bytes, as far as any is not zero."""
+    width = (int(numbers.max(initial=0)).bit_length() + 7) // 8
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def from_planes(planes: bytes, count: int) -> np.ndarray:
+    """The ``count`` numbers that ``to_planes`` was given."""
+    digits = np.zeros((count, 8), np.uint8)
+    width = len(planes) // count
+    digits[:, :width] = np.frombuffer(planes, np.uint8).reshape(width, count).T
+    return digits.view("<i8").ravel()

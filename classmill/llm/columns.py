@@ -1,5 +1,6 @@
 """Column helpers of the corpus operators."""
 
+import operator
 import string
 from collections.abc import Callable
 
@@ -37,15 +38,18 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def prefix_sums(numbers: Column) -> Column:
-    """Running totals of an array, in a logarithmic number of passes; appending to an array would be quadratic."""
+def running(numbers: Column, combine: Callable[[Column, Column], Column] = operator.add) -> Column:
+    """Running sums, or maxima, of an array of non-negative numbers.
 
-    def add_earlier(sums: Column, step: Column) -> Column:
+    It takes a logarithmic number of passes; appending to an array element by element would be quadratic.
+    """
+
+    def fold_in_earlier(values: Column, step: Column) -> Column:
         distance = F.pow(2, step).cast("int")
-        return F.transform(sums, lambda total, index: total + F.coalesce(F.get(sums, index - distance), F.lit(0)))
+        return F.transform(values, lambda value, at: combine(value, F.coalesce(F.get(values, at - distance), F.lit(0))))
 
     def scan(values: Column) -> Column:
         last_step = F.log2(F.greatest(F.size(values), F.lit(1))).cast("int")
-        return F.aggregate(F.sequence(F.lit(0), last_step), values, add_earlier)
+        return F.aggregate(F.sequence(F.lit(0), last_step), values, fold_in_earlier)
 
     return bind(numbers, scan)

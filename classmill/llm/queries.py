@@ -3,10 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from classmill.llm.chat import rotate_perspectives
 from classmill.llm.decontamination import decontaminate
+from classmill.llm.html_extraction import extract_main_text
+from classmill.llm.identifiers import IDENTIFIERS
+from classmill.llm.jaccard_join import JaccardJoin
 from classmill.llm.packing import PackingLimits, pack_examples
 from classmill.llm.quality import QualitySettings, fit_quality_model
+from classmill.llm.sanitisation import sanitise
+from classmill.llm.substring_dedup import remove_repeats
 from classmill.llm.tokens import token_ids, tokenizer_file
+from classmill.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
 from classmill.sources.tables import read_table
 
 MIN_QUALITY_SCORE = 0.3
@@ -15,6 +22,12 @@ QUALITY_SETTINGS = QualitySettings(metadata=["floor(log2(n_chars))"])
 TOKENIZER_NAME = "byte_bpe_50k.json"
 END_OF_DOCUMENT_ID = 0
 DOCUMENT_PACKING = PackingLimits(tokens=1024, segments=128, loss_tokens=1024, max_gap=16)
+URL_RULES = (
+    UrlRule(BLOCK, "net", "/"),
+    UrlRule(ALLOW, "example.net", "/en/"),
+    UrlRule(BLOCK, "example.com", "/de/"),
+    UrlRule(ALLOW, "org", "/fr/"),
+)
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +51,60 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the least id that it reaches by links of 85% similarity in four-word shingles."""
+    return JaccardJoin(read_table(spark, data_dir, "documents"), width=4, threshold=0.85).components()
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many of its bytes lie in 200-byte strings that recur, and a digest of the rest."""
+    return remove_repeats(read_table(spark, data_dir, "documents"), min_bytes=200).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, whether its URL is allowed. A page is bad if the label with its id says low quality or toxic."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    labels = read_table(spark, data_dir, "labels")
+    is_bad = F.greatest(labels.quality == 0, labels.toxic == 1)
+    outcomes = pages.join(labels, pages.page_id == labels.doc_id).select("url", is_bad.alias("is_bad"))
+    return filter_urls(pages, outcomes, URL_RULES).drop("url")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, the article without the site's template."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its identifiers by kind, a digest of their places, and all spans that sanitising replaces."""
+    kinds = [detector.kind for detector in IDENTIFIERS]
+
+    def of_kinds(*wanted: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*wanted))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return sanitise(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds],
+        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per conversation and participant, the dialogue with that speaker as the assistant, and its loss mask."""
+    return rotate_perspectives(read_table(spark, data_dir, "conversations"))
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per piece of a document, its place in a training sequence and a checksum of its token ids."""
     return pack_documents(read_table(spark, data_dir, "documents")).drop("ids")

@@ -6,13 +6,12 @@ from the labels. Everything here is DataFrame operations.
 """
 
 from collections.abc import Collection, Sequence
-from statistics import NormalDist
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classmill.llm.columns import unwrap, wrap
+from classmill.llm.columns import bind, running, unwrap, wrap
 from classmill.llm.urls import MULTI_LABEL_SUFFIXES, bare_host, host_of, path_of, public_suffix, registered_domain
 from classmill.operators.lookup import Lookup
 from classmill.runtime.scratch import stored
@@ -22,6 +21,9 @@ ALLOW, BLOCK = "allow", "block"
 _LEVELS = ("web", "suffix", "domain", "site")
 # A prior is worth at least as many pages as the uniform one, and never so many that no evidence could move it.
 _MIN_STRENGTH, _MAX_STRENGTH = 2.0, 1000.0
+# The pages of one host are no independent evidence on its domain: however many, they weigh less than this number.
+_MAX_VOTE = 20
+_QUANTILE_STEPS = 128
 
 
 class UrlRule(NamedTuple):
@@ -76,27 +78,54 @@ def host_reputation(
         "suffix": public_suffix(F.col("site"), suffixes),
         "domain": registered_domain(F.col("site"), suffixes),
     }
-    sites = stored(sites.withColumns(lineage))
+    levels = [stored(sites.withColumns(lineage))]
+    for depth in range(len(_LEVELS) - 1, 0, -1):
+        votes = [F.sum(_as_vote(name)).alias(name) for name in ("n_pages", "n_bad")]
+        levels.insert(0, levels[0].groupBy(*_LEVELS[:depth]).agg(*votes))
 
-    level = _totals(sites, _LEVELS[:1]).withColumns({"prior_mean": F.lit(0.5), "strength": F.lit(_MIN_STRENGTH)})
-    for depth in range(2, len(_LEVELS) + 1):
-        level = _with_priors(_totals(sites, _LEVELS[:depth]), level, _LEVELS[: depth - 1])
+    level = levels[0].withColumns({"prior_mean": F.lit(0.5), "strength": F.lit(_MIN_STRENGTH)})
+    for depth in range(1, len(_LEVELS)):
+        level = _with_priors(levels[depth], level, _LEVELS[:depth])
 
     alpha = F.col("strength") * F.col("prior_mean") + F.col("n_bad")
     weight = F.col("strength") + F.col("n_pages")
-    return level.select(
-        *reversed(_LEVELS[1:]),
-        "n_pages",
-        "n_bad",
-        alpha.alias("alpha"),
-        (weight - alpha).alias("beta"),
-        (alpha / weight).alias("bad_share"),
-        _lower_bound(alpha / weight, weight, confidence).alias("bad_share_bound"),
-    )
+    posteriors = level.withColumns({"alpha": alpha, "beta": weight - alpha, "bad_share": alpha / weight})
+    bound = beta_quantile(F.col("alpha"), F.col("beta"), 1 - confidence).alias("bad_share_bound")
+    return posteriors.select(*reversed(_LEVELS[1:]), "n_pages", "n_bad", "alpha", "beta", "bad_share", bound)
+
+
+def beta_quantile(alpha: Column, beta: Column, share: float) -> Column:
+    """The value below which ``share`` of a beta distribution lies, to about three decimals.
+
+    The density is integrated over the log-odds, on a grid that is fine at its peak and widens along its tails.
+    """
+    peak, deviation = F.log(alpha / beta), F.sqrt(1 / alpha + 1 / beta)
+    scale = F.least(deviation, F.lit(1.0))
+    reach = F.asinh((6 * deviation + 10 / F.least(alpha, beta)) / scale)
+
+    def stretch(step: Column) -> Column:
+        return reach * (2 * step / _QUANTILE_STEPS - 1)
 
+    def log_density(log_odds: Column) -> Column:
+        return F.least(alpha * log_odds, -beta * log_odds) - (alpha + beta) * F.log1p(F.exp(-F.abs(log_odds)))
 
-def _totals(sites: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return sites.groupBy(*keys).agg(F.sum("n_pages").alias("n_pages"), F.sum("n_bad").alias("n_bad"))
+    def mass(middle: Column) -> Column:
+        return F.exp(bind(peak + scale * F.sinh(middle), log_density) - log_density(peak)) * F.cosh(middle)
+
+    def crossing(sums: Column) -> Column:
+        target = share * F.element_at(sums, -1)
+        n_below = F.size(F.filter(sums, lambda so_far: so_far < target))
+        before = F.coalesce(F.get(sums, n_below - 1), F.lit(0.0))
+        return n_below + (target - before) / (F.get(sums, n_below) - before)
+
+    steps = F.sequence(F.lit(0), F.lit(_QUANTILE_STEPS - 1))
+    step = bind(running(F.transform(steps, lambda step: bind(stretch(step + 0.5), mass))), crossing)
+    return 1 / (1 + F.exp(-peak - scale * F.sinh(stretch(step))))
+
+
+def _as_vote(count: str) -> Column:
+    """A count scaled to the effective sample size of its correlated pages."""
+    return F.col(count) / (1 + F.greatest(F.col("n_pages") - 1, F.lit(0)) / _MAX_VOTE)
 
 
 def _with_priors(children: DataFrame, parents: DataFrame, parent_keys: Sequence[str]) -> DataFrame:
@@ -105,25 +134,19 @@ def _with_priors(children: DataFrame, parents: DataFrame, parent_keys: Sequence[
     posteriors = parents.select(
         *parent_keys, (F.col("strength") * mean + n_bad).alias("alpha"), (F.col("strength") + n_pages).alias("weight")
     )
-    others = F.col("weight") - n_pages
+    others = F.col("weight") - _as_vote("n_pages")
     attached = Lookup.of(posteriors, parent_keys).attach(children)
-    children = stored(attached.withColumn("prior_mean", (F.col("alpha") - n_bad) / others))
+    children = stored(attached.withColumn("prior_mean", (F.col("alpha") - _as_vote("n_bad")) / others))
 
     # Method of moments: scatter beyond the binomial gives the correlation of two pages of one child.
     variance = mean * (1 - mean)
-    excess = F.sum((n_bad - n_pages * mean) ** 2 - n_pages * variance)
-    [(correlation,)] = children.select(F.try_divide(excess, F.sum(variance * n_pages * (n_pages - 1)))).collect()
+    excess = ((n_bad - n_pages * mean) ** 2 - n_pages * variance) / (n_pages * (n_pages - 1))
+    moments = [F.sum(_as_vote("n_pages") * moment) for moment in (excess, variance)]
+    [(correlation,)] = children.where(n_pages >= 2).select(F.try_divide(*moments)).collect()
     strength = _MIN_STRENGTH if correlation is None else 1 / max(correlation, 1 / (_MAX_STRENGTH + 1)) - 1
     return children.withColumn("strength", F.least(F.lit(max(strength, _MIN_STRENGTH)), others)).drop("alpha", "weight")
 
 
-def _lower_bound(mean: Column, weight: Column, confidence: float) -> Column:
-    """A beta quantile in closed form, by the score approximation, which respects the skew near 0 and 1."""
-    z = NormalDist().inv_cdf(confidence)
-    pull = z * z / (weight + 1)
-    return (mean + pull / 2 - z * F.sqrt((mean * (1 - mean) + pull / 4) / (weight + 1))) / (1 + pull)
-
-
 def _longest_fitting(rules: Sequence[UrlRule], host: Column, path: Column) -> Column:
     def if_fitting(rule: UrlRule) -> Column:
         fits = ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)

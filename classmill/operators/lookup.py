@@ -65,7 +65,8 @@ def _salted_left_join(rows: DataFrame, table: DataFrame, keys: list[str]) -> Dat
     """A shuffle join in which a key with more than one task's share of ``rows`` is dealt over several tasks.
 
     Fewer keys than tasks can be that heavy. They are known by their hash, which covers null keys as well, so
-    the broadcast list holds at most two numbers per task, and the table gains at most one row per task.
+    the broadcast list holds at most two numbers per task, and the table gains at most one row per task. A
+    row's salt follows from the partition that it is in, which parts exact repeats too and survives a retry.
     """
     n_tasks = shuffle_width(rows.sparkSession)
     key_hash = F.xxhash64(*keys).alias("_key_hash")
@@ -78,6 +79,6 @@ def _salted_left_join(rows: DataFrame, table: DataFrame, keys: list[str]) -> Dat
         return side.select("*", key_hash).join(F.broadcast(heavy_keys), "_key_hash", "left")
 
     n_salts = F.coalesce("_n_salts", F.lit(1))
-    dealt = with_salt_count(rows).withColumn("_salt", F.pmod(F.expr("xxhash64(*)"), n_salts))
+    dealt = with_salt_count(rows).withColumn("_salt", F.pmod(F.spark_partition_id(), n_salts))
     copied = with_salt_count(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return dealt.join(copied, [*keys, "_salt"], "left").drop("_key_hash", "_n_salts", "_salt")

@@ -8,6 +8,8 @@ from contextlib import closing, contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+EARLIER = "_earlier"
+
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's ``FileSystem`` and ``Path`` objects for a path or URI."""
@@ -41,12 +43,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return f",{listing[1:-1]}".split(f",{parent}/")[1:]
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """Size of a file, or of all files under a folder."""
-    file_system, target = resolve(spark, path)
-    return file_system.getContentSummary(target).getLength()
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, target = resolve(spark, path)
@@ -85,6 +81,36 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
         move(spark, draft, path)
 
 
+@contextmanager
+def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Yield a draft folder. If the block succeeds, each of its entries takes the place of its namesake in ``folder``.
+
+    Nothing is deleted: what is replaced moves to ``_earlier/N``, which Spark's readers skip. Until the block ends,
+    the old entries stay as they are; then each is swapped by two renames.
+    """
+    with drafting(spark, folder) as draft:
+        yield draft
+        archive = posixpath.join(folder, EARLIER)
+        run = 1 + max((int(name) for name in list_names(spark, archive) if name.isdigit()), default=-1)
+        for name in sorted(list_names(spark, draft)):
+            current, retired = posixpath.join(folder, name), f"{archive}/{run}/{name}"
+            if exists(spark, current):
+                move(spark, current, retired)
+            try:
+                move(spark, f"{draft}/{name}", current)
+            finally:
+                if not exists(spark, current) and exists(spark, retired):
+                    move(spark, retired, current)
+
+
+def claim(spark: SparkSession, path: str, description: str) -> None:
+    """Note in the file ``path`` what its folder is for, or fail if an earlier run noted something else."""
+    if not exists(spark, path):
+        write_text(spark, path, description)
+    elif read_text(spark, path) != description:
+        raise FileExistsError(f"{posixpath.dirname(path)} was made from other settings or other input; see {path}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Publish a small UTF-8 file."""
     with publishing(spark, path) as draft:

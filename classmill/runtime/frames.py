@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 @contextmanager
 def persisted(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache ``frame`` for the length of a block. Its lineage stays, so lost partitions are recomputed."""
-    frame.persist()
+    if not frame.is_cached:
+        frame.persist()
     try:
         yield frame
     finally:
@@ -29,8 +30,8 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence | dict], schema: st
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def render_table(rows: DataFrame, max_rows: int = 20) -> str:
-    """The first rows as aligned text, for logs and preview files."""
-    cells = [rows.columns, *([str(value) for value in row] for row in rows.take(max_rows))]
+def render_table(rows: DataFrame) -> str:
+    """A small table as aligned text, for logs and preview files."""
+    cells = [rows.columns, *([str(value) for value in row] for row in rows.collect())]
     widths = [max(map(len, column)) for column in zip(*cells)]
     return "".join("  ".join(map(str.ljust, line, widths)).rstrip() + "\n" for line in cells)

@@ -1,4 +1,4 @@
-"""Keeping all cores busy: overlapping independent Spark jobs, and spotting work that is spread unevenly."""
+"""Keeping all cores busy by overlapping independent Spark jobs."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -15,21 +15,13 @@ DEFAULT_CONCURRENCY = 5
 
 
 def map_concurrently(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_most: int | None = None
 ) -> list[Result]:
-    """Call ``work`` on each item from a few threads that inherit the caller's job group and pool.
-
-    Every running MLlib fit caches a copy of its training rows, so lower ``spark.classmill.concurrentJobs``
-    where executor storage is tight.
-    """
-    pool = ThreadPoolExecutor(int(spark.conf.get(CONCURRENCY_SETTING, str(DEFAULT_CONCURRENCY))))
+    """Call ``work`` on each item from a few threads that inherit the caller's job group and pool."""
+    n_threads = int(spark.conf.get(CONCURRENCY_SETTING, str(DEFAULT_CONCURRENCY)))
+    pool = ThreadPoolExecutor(min(n_threads, at_most or n_threads))
     try:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)
-
-
-def is_lopsided(largest_partition: int, n_rows: int, n_tasks: int) -> bool:
-    """Whether a partition holds over twice the rows that each of ``n_tasks`` even ones would."""
-    return largest_partition * n_tasks > 2 * n_rows

@@ -1,14 +1,15 @@
 """Parquet tables that lie side by side in a data folder, each as a file or folder ``<name>.parquet``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classmill.runtime import files
-from classmill.runtime.parallel import is_lopsided
+from classmill.runtime.session import session_defaults
 
-# A task's fair portion of Parquet input. Less is not worth scheduling; more comes in several row groups.
-_MIN_BYTES_PER_TASK = 200 * 1024
-_MAX_BYTES_PER_TASK = 128 * 1024 * 1024
+QUARANTINE = "quarantine"
+
+# With room for both files to be open, a task need not sort its rows by destination first.
+_NO_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -21,23 +22,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``read_table`` for work that costs far more per row than reading it, such as parsing or writing text.
-
-    A Parquet row group cannot be split, so a modest table may reach one core and leave the others idle. Such a
-    table is dealt out by its first column, which must be its key. One that fills all cores is never shuffled.
-    """
-    table = read_table(spark, data_dir, name)
-    n_bytes, n_cores = files.size_in_bytes(spark, table_path(data_dir, name)), spark.sparkContext.defaultParallelism
-    n_tasks = min(n_cores, n_bytes // _MIN_BYTES_PER_TASK)
-    if n_tasks <= 2 or n_bytes > n_cores * _MAX_BYTES_PER_TASK:
-        return table
-    sizes = [size for _, size in table.groupBy(F.spark_partition_id()).count().collect()]
-    lopsided = is_lopsided(max(sizes, default=0), sum(sizes), n_tasks)
-    return table.repartition(n_tasks, table.columns[0]) if lopsided else table
-
-
 def write_and_reopen(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as read back."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def write_apart(rows: DataFrame, folder: str, name: str, is_rejected: Column) -> tuple[DataFrame, DataFrame]:
+    """In one pass, write rows to the new tables ``name`` and ``quarantine`` in a folder, and return both."""
+    spark, tables = rows.sparkSession, (name, QUARANTINE)
+    with session_defaults(spark, _NO_SORTING), files.drafting(spark, folder) as draft:
+        sorted_out = rows.withColumn("destination", F.when(is_rejected, QUARANTINE).otherwise(name))
+        sorted_out.write.partitionBy("destination").parquet(draft)
+        for table in tables:
+            written = f"{draft}/destination={table}"
+            if not files.exists(spark, written):
+                rows.limit(0).write.parquet(written)
+            files.move(spark, written, f"{folder}/{table}")
+    return tuple(spark.read.schema(rows.schema).parquet(f"{folder}/{table}") for table in tables)

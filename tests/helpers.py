@@ -9,7 +9,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 
 def run_duckdb(data_dir, sql: str) -> pa.Table:
@@ -49,6 +49,19 @@ def physical_plan(frame: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def recorded_writes():
+    """Collect the physical plan of every table that is written in the block."""
+    plans, original = [], DataFrameWriter.__init__
+
+    def record(writer, frame):
+        plans.append(physical_plan(frame, "formatted"))
+        original(writer, frame)
+
+    with mock.patch.object(DataFrameWriter, "__init__", record):
+        yield plans
+
+
 def snapshot(folder: Path) -> dict[Path, int]:
     """Every file under a folder, with the time of its last change."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}

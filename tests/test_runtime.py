@@ -1,6 +1,7 @@
 """Publishing, scratch folders, settings and threads."""
 
 import threading
+from contextlib import ExitStack
 from pathlib import Path
 from unittest import mock
 
@@ -10,8 +11,7 @@ from classmill.runtime import files
 from classmill.runtime.parallel import map_concurrently
 from classmill.runtime.scratch import SHARED_FOLDER_SETTING, release_scratch, scratch_path, shared_folder
 from classmill.runtime.session import session_defaults
-from classmill.sources.tables import read_spread, read_table
-from tests.helpers import Stop, assert_same_rows, physical_plan
+from tests.helpers import Stop
 
 
 def fake_session(master: str, settings: dict):
@@ -84,9 +84,29 @@ def test_concurrent_work_overlaps_and_inherits_job_properties(spark):
         context.setLocalProperty("team", None)
 
 
-def test_only_a_table_that_would_leave_cores_idle_is_dealt_out(spark, data_root):
-    small, one_row_group = (str(data_root / name) for name in ("sf0.001", "sf0.1"))
-    assert "Exchange" not in physical_plan(read_spread(spark, small, "connection_lines"))
-    spread = read_spread(spark, one_row_group, "connection_lines")
-    assert "Exchange" in physical_plan(spread) or spark.sparkContext.defaultParallelism <= 2
-    assert_same_rows(spread, read_table(spark, one_row_group, "connection_lines"))
+def test_replacing_swaps_only_the_drafted_entries_and_deletes_nothing(spark, tmp_path):
+    def publish(**entries):
+        with files.replacing(spark, str(tmp_path)) as draft:
+            for name, text in entries.items():
+                files.write_text(spark, f"{draft}/{name}", text)
+
+    publish(a="1", b="1")
+    publish(a="2")
+    publish(a="3")
+    names = ("a", "b", "_earlier/0/a", "_earlier/1/a")
+    assert [(tmp_path / name).read_text() for name in names] == ["3", "1", "1", "2"]
+
+
+def test_a_swap_that_fails_halfway_is_undone(spark, tmp_path):
+    files.write_text(spark, f"{tmp_path}/a", "old")
+    move = files.move
+
+    def move_all_but_drafts(session, source, destination):
+        if "_draft" in source:
+            raise Stop
+        move(session, source, destination)
+
+    with pytest.raises(Stop), ExitStack() as patches, files.replacing(spark, str(tmp_path)) as draft:
+        files.write_text(spark, f"{draft}/a", "new")
+        patches.enter_context(mock.patch.object(files, "move", move_all_but_drafts))
+    assert (tmp_path / "a").read_text() == "old"

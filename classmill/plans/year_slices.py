@@ -9,32 +9,26 @@ from classmill.functions.times import parse_timestamp
 from classmill.plans.accident_features import COVERED_YEARS
 from classmill.runtime import files
 from classmill.sources.schemas import ACCIDENT_COLUMNS, ACCIDENT_SCHEMA
-from classmill.sources.versioned import VersionedFolder
 
 
 def store_years(accidents: DataFrame, path: str, years: Sequence[int] = COVERED_YEARS) -> None:
     """Replace the slices of the given years, in one pass and without a shuffle. Other years are not touched.
 
-    Accidents without a valid start time are left out. Each slice appears whole, as its folder's next version.
+    Accidents without a valid start time are left out. Each slice appears whole, and any reader of its
+    folder ``start_year=Y``, or of ``path``, sees only the current rows.
     """
     spark, start_time = accidents.sparkSession, F.col("start_time")
     # A valid time starts with its year, and unlike the parsed year this range of text reaches the scan.
     may_belong = (start_time >= f"{min(years):04}") & (start_time < f"{max(years):04}~")
     dated = accidents.where(may_belong).withColumn("start_year", F.year(parse_timestamp(start_time)))
-    with files.drafting(spark, path) as draft:
+    with files.replacing(spark, path) as draft:
         dated.where(F.col("start_year").isin(*years)).write.partitionBy("start_year").parquet(draft)
-        for year in sorted(set(years)):
-            written = _slice(spark, draft, year).path
-            files.make_folder(spark, written)
-            files.move(spark, written, _slice(spark, path, year).next_path())
+        for year in years:
+            files.make_folder(spark, f"{draft}/start_year={year}")
 
 
 def read_years(spark: SparkSession, path: str, years: Sequence[int] = COVERED_YEARS) -> DataFrame:
     """The current accidents of the given years, with ``start_year``."""
-    folders = [_slice(spark, path, year).current_path() for year in sorted(set(years))]
+    folders = [f"{path}/start_year={year}" for year in sorted(set(years))]
     reader = spark.read.schema(f"{ACCIDENT_SCHEMA}, start_year int").option("basePath", path)
     return reader.parquet(*folders).select(*ACCIDENT_COLUMNS, "start_year")
-
-
-def _slice(spark: SparkSession, path: str, year: int) -> VersionedFolder:
-    return VersionedFolder(spark, f"{path}/start_year={year}")

@@ -1,8 +1,10 @@
 """Headerless training files: on each line a fixed count of comma-separated numbers, then a label token."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +14,9 @@ from classmill.functions.labels import multiclass_label
 from classmill.functions.numbers import DECIMAL_PATTERN
 from classmill.functions.text import strip_byte_order_mark
 from classmill.operators.columns import compute_once, move_column_last
+from classmill.runtime.frames import persisted
 from classmill.sources.lines import LineSource, read_lines
-from classmill.sources.tables import write_and_reopen
+from classmill.sources.tables import write_and_reopen, write_apart
 
 logger = logging.getLogger(__name__)
 
@@ -46,6 +49,14 @@ class InvalidLinesError(ValueError):
     """A strict job met lines that it cannot use."""
 
 
+class LabeledPoints(NamedTuple):
+    """The ``examples`` of some training files, the ``cached`` table behind them, and how many lines were set aside."""
+
+    examples: DataFrame
+    cached: DataFrame
+    n_rejected: int
+
+
 def line_fault(line: Column, n_features: int) -> Column:
     """The first of ``FAULTS`` that a line has; null for a valid line.
 
@@ -67,9 +78,7 @@ def line_fault(line: Column, n_features: int) -> Column:
 
 def valid_lines(lines: DataFrame, layout: TrainingLayout) -> DataFrame:
     """The lines without a fault, with their unchanged token as ``label_text`` and its class as ``label``."""
-    token = F.substring_index("line", ",", -1)
-    valid = _with_fault(lines, layout.n_features).where("fault IS NULL").drop("fault")
-    return valid.withColumns({"label_text": token, "label": multiclass_label(token, layout.classes)})
+    return _with_fault(lines, layout.n_features).where("fault IS NULL").drop("fault").withColumns(_labels(layout))
 
 
 def parse_examples(lines: DataFrame, layout: TrainingLayout) -> DataFrame:
@@ -81,26 +90,42 @@ def parse_examples(lines: DataFrame, layout: TrainingLayout) -> DataFrame:
     return compute_once(valid_lines(lines, layout), features=features).drop("line")
 
 
-def invalid_lines(lines: DataFrame, layout: TrainingLayout) -> DataFrame:
-    """The lines that ``valid_lines`` leaves out, whole, with their ``fault``."""
-    return _with_fault(lines, layout.n_features).where("fault IS NOT NULL")
+def check_lines(lines: DataFrame, layout: TrainingLayout) -> DataFrame:
+    """Every line, checked once: a valid one as ``parse_examples`` gives it, any other whole and with its ``fault``."""
+    is_valid = F.isnull("fault")
+    parsed = _labels(layout) | {"features": _numbers(strip_byte_order_mark(F.col("line")), layout.n_features)}
+    columns = {name: F.when(is_valid, value) for name, value in parsed.items()}
+    return _with_fault(lines, layout.n_features).withColumns(columns | {"line": F.when(~is_valid, F.col("line"))})
 
 
+def sort_out(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The examples and the invalid lines of a cached ``check_lines``."""
+    valid = checked.where("fault IS NULL").drop("line", "fault").withColumnRenamed("features", "numbers")
+    invalid = checked.where("fault IS NOT NULL").drop("label_text", "label", "features")
+    return compute_once(valid, features=F.col("numbers")).drop("numbers"), invalid
+
+
+@contextmanager
 def scan_labeled_points(
     spark: SparkSession, source: LineSource, layout: TrainingLayout, quarantine_path: str, strict: bool = False
-) -> tuple[DataFrame, int]:
-    """Read training files into examples, and return them with the number of lines set aside.
+) -> Iterator[LabeledPoints]:
+    """Parse training files once, into examples that stay cached for the block.
 
     Invalid lines are written to ``quarantine_path``; if there are any, a ``strict`` scan then fails.
     """
-    lines = read_lines(spark, source)
-    n_rejected = write_and_reopen(invalid_lines(lines, layout), quarantine_path).count()
-    if n_rejected:
-        message = f"{n_rejected} invalid lines were set aside in {quarantine_path}"
-        if strict:
-            raise InvalidLinesError(message)
-        logger.info(message)
-    return parse_examples(lines, layout), n_rejected
+    with persisted(check_lines(read_lines(spark, source), layout)) as checked:
+        examples, invalid = sort_out(checked)
+        yield LabeledPoints(examples, checked, _count_rejected(write_and_reopen(invalid, quarantine_path), strict))
+
+
+def store_labeled_points(
+    spark: SparkSession, source: LineSource, layout: TrainingLayout, folder: str, strict: bool = False
+) -> DataFrame:
+    """Like ``scan_labeled_points``, but into the Parquet tables ``examples`` and ``quarantine``, in one pass."""
+    checked = check_lines(read_lines(spark, source), layout)
+    examples, invalid = write_apart(checked, folder, "examples", F.isnotnull("fault"))
+    _count_rejected(invalid, strict)
+    return examples.drop("line", "fault")
 
 
 def count_faults(lines: DataFrame, n_features: int) -> DataFrame:
@@ -151,6 +176,22 @@ def verify_training_csv(rows: DataFrame, path: str, label: str) -> None:
         raise OSError(f"{path} does not read back as the rows that were written")
 
 
+def _count_rejected(invalid: DataFrame, strict: bool) -> int:
+    n_rejected = invalid.count()
+    if n_rejected and strict:
+        first = invalid.orderBy("line_id").first()
+        place = f"line {first.line_no}" if "line_no" in first else f"line id {first.line_id}"
+        raise InvalidLinesError(f"{n_rejected} invalid lines, the first {first.fault} at {place} of {first.file_name}")
+    if n_rejected:
+        logger.info("%d invalid lines were set aside in the quarantine", n_rejected)
+    return n_rejected
+
+
+def _labels(layout: TrainingLayout) -> dict[str, Column]:
+    token = F.substring_index("line", ",", -1)
+    return {"label_text": token, "label": multiclass_label(token, layout.classes)}
+
+
 def _with_fault(lines: DataFrame, n_features: int) -> DataFrame:
     return compute_once(lines, fault=line_fault(F.col("line"), n_features))
 

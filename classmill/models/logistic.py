@@ -1,7 +1,7 @@
 """Binary logistic regression with an elastic-net penalty."""
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classmill.functions.arrays import dot_product
+from classmill.functions.labels import predict_at_threshold
 from classmill.models.training_set import VECTOR, require_rows
+from classmill.operators.curves import curve_summary, threshold_counts
 from classmill.runtime import files
 
 MAX_ITERATIONS = 25
@@ -19,11 +21,15 @@ L1_RATIO = 0.8
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """Weights in the features' original units, an intercept and, after a fit, the loss at each iteration."""
+    """Weights in the features' original units and an intercept.
+
+    After a fit it has the loss at each iteration, and after tuning the ``threshold`` at which it predicts 1.
+    """
 
     weights: tuple[float, ...]
     intercept: float
     loss_history: tuple[float, ...] = ()
+    threshold: float | None = None
 
     def margin(self, features: str = "features") -> Column:
         """Log-odds of label 1 for an array column."""
@@ -36,18 +42,28 @@ class LogisticModel:
         return rows.withColumn("margin", self.margin()).withColumn("probability", F.expr("1 / (1 + exp(-margin))"))
 
     def classify(self, rows: DataFrame) -> DataFrame:
-        """``score`` the rows, and add ``predicted_label``: 1 where the margin is at least 0."""
-        return self.score(rows).withColumn("predicted_label", F.expr("int(margin >= 0)"))
+        """``score`` the rows, and add ``predicted_label``: 1 at or above the threshold or, untuned, at even odds."""
+        if self.threshold is None:
+            return self.score(rows).withColumn("predicted_label", F.expr("int(margin >= 0)"))
+        predicted = predict_at_threshold(F.col("probability"), self.threshold)
+        return self.score(rows).withColumn("predicted_label", predicted)
+
+    def tuned(self, rows: DataFrame) -> "LogisticModel":
+        """The model with the threshold that gives it the best F1 on these labelled rows."""
+        scores = self.score(rows).selectExpr("label", "probability AS score")
+        [curve] = curve_summary(threshold_counts(scores)).collect()
+        return replace(self, threshold=curve.threshold)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Publish the model as a JSON file that must not exist yet."""
-        files.write_text(spark, path, json.dumps({"weights": self.weights, "intercept": self.intercept}))
+        saved = {"weights": self.weights, "intercept": self.intercept, "threshold": self.threshold}
+        files.write_text(spark, path, json.dumps(saved))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LogisticModel":
         """Read back what ``save`` wrote."""
         saved = json.loads(files.read_text(spark, path))
-        return cls(tuple(saved["weights"]), saved["intercept"])
+        return cls(tuple(saved["weights"]), saved["intercept"], threshold=saved.get("threshold"))
 
 
 def fit_logistic(

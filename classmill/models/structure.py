@@ -37,8 +37,9 @@ class Node:
         return sum(self.label_counts.values())
 
     def shares(self, n_labels: int) -> list[float]:
-        """Share of each label in the node's sample."""
-        return [self.label_counts.get(label, 0.0) / self.n_rows for label in range(n_labels)]
+        """Share of each label in the node's sample. A bootstrap of very few rows can be empty; it votes by default."""
+        counts = self.label_counts if self.n_rows else {self.predicted_label: 1.0}
+        return [counts.get(label, 0.0) / sum(counts.values()) for label in range(n_labels)]
 
 
 @dataclass(frozen=True)

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Transformer
 from pyspark.ml.functions import array_to_vector
@@ -12,14 +12,12 @@ from pyspark.sql import functions as F
 
 from classmill.functions.numbers import without_negative_zero
 from classmill.runtime.frames import persisted
-from classmill.runtime.parallel import is_lopsided
 from classmill.runtime.session import WIDE_ROW_SETTINGS, session_defaults
 
 VECTOR = "vector"
 
-# With fewer rows a task costs more to schedule on each pass than it saves; with more its cached block gets unwieldy.
-_MIN_ROWS_PER_TASK = 12_000
-_MAX_ROWS_PER_TASK = 2_000_000
+OVERLAP_SETTING = "spark.classmill.maxOverlapBytes"
+DEFAULT_OVERLAP_BYTES = 256 * 1024 * 1024
 
 
 class NoTrainingRowsError(ValueError):
@@ -35,6 +33,7 @@ class TrainingSet:
 
     rows: DataFrame
     label_counts: dict[int, int]
+    n_features: int
 
     @property
     def n_rows(self) -> int:
@@ -51,13 +50,19 @@ class TrainingSet:
         """The accuracy of always answering with the commonest label."""
         return max(self.label_counts.values()) / self.n_rows if self.label_counts else None
 
+    @property
+    def max_overlap(self) -> int:
+        """How many fits may run at once. MLlib caches the rows again for each, so large sets are fitted in turn."""
+        budget = int(self.rows.sparkSession.conf.get(OVERLAP_SETTING, str(DEFAULT_OVERLAP_BYTES)))
+        return 1 + budget // max(8 * self.n_rows * self.n_features, 1)
+
     @contextmanager
     def transformed(self, transform: Transformer) -> Iterator["TrainingSet"]:
         """Trade the cached ``vector`` for a transform's output, so that no pass of a fit recomputes it."""
         with persisted(transform.transform(self.rows).drop(VECTOR)) as rows:
             rows.count()
             self.rows.unpersist()
-            yield TrainingSet(rows, self.label_counts)
+            yield replace(self, rows=rows)
 
 
 def with_vector(examples: DataFrame) -> DataFrame:
@@ -65,35 +70,35 @@ def with_vector(examples: DataFrame) -> DataFrame:
     return examples.withColumn(VECTOR, array_to_vector(F.transform("features", without_negative_zero)))
 
 
-def require_rows(rows: DataFrame, at_least: int = 1) -> DataFrame:
-    """Rows that MLlib accepts. It refuses tiny inputs, so these are repeated, which changes no share or direction."""
-    n_rows = len(rows.select().take(at_least))
-    if n_rows == 0:
+def require_rows(rows: DataFrame) -> DataFrame:
+    """The rows as they are, after making sure that there are some."""
+    if rows.isEmpty():
         raise NoTrainingRowsError
-    if n_rows == at_least:
-        return rows
-    return rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), at_least))).drop("_copy")
+    return rows
 
 
 @contextmanager
-def training_set(examples: DataFrame, key: str, *keep: str) -> Iterator[TrainingSet]:
+def training_set(examples: DataFrame, key: str, *keep: str, cached: DataFrame | None = None) -> Iterator[TrainingSet]:
     """Parse and cache examples once for all fits in the block, with their ``key`` and the ``keep`` columns.
 
-    Every pass of a fit waits for its slowest task. So if a partition holds over twice a core's share, as happens with
-    unsplittable files, the rows are first dealt out evenly, in an order that a retried task reproduces.
+    MLlib's bins and bootstrap samples follow the partitioning. The rows are therefore dealt out and sorted by their
+    key, so that a seed replays a fit whatever the files and the cluster. Only that copy stays in the cache. If the
+    examples derive from a table that is ``cached`` already, name it, and it is released instead of cached again.
     """
-    spark = examples.sparkSession
-    with session_defaults(spark, WIDE_ROW_SETTINGS), ExitStack() as caches:
-        rows = with_vector(examples).select(key, *keep, "label", VECTOR)
-        caches.enter_context(persisted(rows))
-        per_partition = rows.groupBy(F.spark_partition_id(), "label").count()
-        per_label = per_partition.groupBy("label").agg(F.sum("count"), F.max("count")).collect()
-        label_counts = {label: n_rows for label, n_rows, _ in per_label}
-
-        n_rows, largest_partition = sum(label_counts.values()), sum(largest for _, _, largest in per_label)
-        n_cores, most_tasks = spark.sparkContext.defaultParallelism, math.ceil(n_rows / _MIN_ROWS_PER_TASK)
-        if is_lopsided(largest_partition, n_rows, min(n_cores, most_tasks)):
-            n_tasks = min(max(n_cores, n_rows // _MAX_ROWS_PER_TASK), most_tasks)
-            rows = caches.enter_context(persisted(rows.repartition(n_tasks, key).sortWithinPartitions(key)))
+    parsed = examples.select(key, *keep, "label", "features")
+    with session_defaults(examples.sparkSession, WIDE_ROW_SETTINGS), ExitStack() as caches:
+        with persisted(parsed if cached is None else cached):
+            labels = parsed.groupBy("label").agg(F.count("*"), F.max(F.size("features"))).collect()
+            label_counts = {label: n_rows for label, n_rows, _ in labels}
+            dealt = parsed.repartition(_n_partitions(sum(label_counts.values())), key).sortWithinPartitions(key)
+            rows = caches.enter_context(persisted(with_vector(dealt).drop("features")))
             rows.count()
-        yield TrainingSet(rows, label_counts)
+        yield TrainingSet(rows, label_counts, max((width for _, _, width in labels), default=0))
+
+
+def _n_partitions(n_rows: int) -> int:
+    """Every pass of a fit pays for each task and waits for the longest, which the square root balances.
+
+    The second term keeps a cached partition below two million rows.
+    """
+    return 1 + math.isqrt(n_rows) // 64 + n_rows // 2_000_000

@@ -1,20 +1,16 @@
 """Feature transforms that are fitted on a ``vector`` column: category numbers, scaling and projection."""
 
-import threading
-
 from pyspark.ml import Transformer
-from pyspark.ml.feature import (
-    PCA,
-    PCAModel,
-    StandardScaler,
-    StandardScalerModel,
-    StringIndexer,
-    VectorIndexer,
-    VectorIndexerModel,
-)
+from pyspark.ml.feature import StandardScaler, StandardScalerModel, StringIndexer, VectorIndexer, VectorIndexerModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasOutputCol
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from classmill.functions.arrays import dot_product
+from classmill.models.components import principal_components
 from classmill.models.training_set import VECTOR, require_rows
 
 # A feature with at most this many distinct values is a category to the tree and to the forest.
@@ -23,8 +19,15 @@ FOREST_MAX_CATEGORIES = 20
 
 FEATURE_SETS = ("pca", "scaled", "indexed")
 
-# MLlib's pure-Java LAPACK keeps static state, and fails to converge if two threads use it at once.
-_LAPACK_LOCK = threading.Lock()
+
+class Projection(Transformer, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Writes the dot product of ``vector`` and the loadings, as a vector of one slot."""
+
+    loadings = Param(Params._dummy(), "loadings", "weight of each slot", TypeConverters.toListFloat)
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        score = array_to_vector(F.array(dot_product("_slots", self.getOrDefault(self.loadings))))
+        return rows.withColumn("_slots", vector_to_array(VECTOR)).withColumn(self.getOutputCol(), score).drop("_slots")
 
 
 def with_label_index(rows: DataFrame, column: str) -> DataFrame:
@@ -48,10 +51,13 @@ def fit_scaler(rows: DataFrame) -> StandardScalerModel:
     return StandardScaler(withMean=False, withStd=True, inputCol=VECTOR, outputCol="scaled").fit(require_rows(rows))
 
 
-def fit_projection(rows: DataFrame, n_components: int = 1) -> PCAModel:
-    """A transform to ``pca``: the uncentred scores on the leading principal components."""
-    with _LAPACK_LOCK:
-        return PCA(k=n_components, inputCol=VECTOR, outputCol="pca").fit(require_rows(rows, at_least=2))
+def fit_projection(rows: DataFrame) -> Projection:
+    """A transform to ``pca``: the uncentred score on the first principal component; 0 if nothing varies."""
+    components = principal_components(require_rows(rows).select(vector_to_array(VECTOR).alias("features")), 1)
+    projection = Projection()
+    projection.set(projection.outputCol, "pca")
+    projection.set(projection.loadings, components[0].loadings if components else ())
+    return projection
 
 
 def fit_feature_set(rows: DataFrame, feature_set: str, max_categories: int) -> Transformer:

@@ -11,11 +11,12 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorIndexerModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param.shared import HasOutputCol
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from classmill.models.training_set import VECTOR, require_rows
+from classmill.models.training_set import VECTOR, NoTrainingRowsError
 from classmill.runtime import files
 
 MAX_DEPTH = 5
@@ -94,15 +95,29 @@ def fit_pipeline(
 ) -> TreeClassifier:
     """Chain a tree learner with stages that are already fitted, so that only the learner reads ``train``."""
     names = [str(label) for label in labels]
-    train = require_rows(train, at_least=MAX_BINS)
     label_indexer = StringIndexerModel.from_labels(names, inputCol="label", outputCol="label_index")
     encoders = [label_indexer, transform] if transform else [label_indexer]
-    learner.setParams(labelCol="label_index", featuresCol=transform.getOutputCol() if transform else VECTOR)
-    model = learner.fit(_apply_missing(encoders, train))
+    features = transform.getOutputCol() if transform else VECTOR
+    learner.setParams(labelCol="label_index", featuresCol=features, weightCol="weight")
+    model = learner.fit(_with_bin_room(_apply_missing(encoders, train).select("label_index", features)))
     decoder = IndexToString(inputCol="prediction", outputCol="decoded_label", labels=names)
     return TreeClassifier(PipelineModel([*encoders, model, decoder]))
 
 
+def _with_bin_room(examples: DataFrame) -> DataFrame:
+    """Give each row of label and vector the weight 1, and add ``MAX_BINS`` rows of weight 0.
+
+    MLlib allows no more bins than it sees rows, and refuses a slot with more categories than bins. Weightless rows
+    lift that limit without entering any count, impurity or bootstrap sample.
+    """
+    first = examples.first()
+    if first is None:
+        raise NoTrainingRowsError
+    origin = array_to_vector(F.array_repeat(F.lit(0.0), len(first[1])))
+    weightless = examples.sparkSession.range(MAX_BINS, numPartitions=1).select(F.lit(0.0), origin, F.lit(0.0))
+    return examples.withColumn("weight", F.lit(1.0)).union(weightless)
+
+
 def _apply_missing(stages: Sequence[Transformer], rows: DataFrame) -> DataFrame:
     """Run the stages, but for those whose output the rows have already, as after ``TrainingSet.transformed``."""
     for stage in stages:

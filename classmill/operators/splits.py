@@ -25,12 +25,16 @@ def fold_number(key: str, seed: int, n_folds: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed).cast("bigint"), key), F.lit(n_folds)).cast("int")
 
 
+def split_name(key: str, seed: int, train_share: float = TRAIN_SHARE) -> Column:
+    """``train`` with chance ``train_share``, else ``test``."""
+    return F.when(fold_number(key, seed, _RESOLUTION) < train_share * _RESOLUTION, TRAIN).otherwise(TEST)
+
+
 def with_split(rows: DataFrame, key: str, seed: int, train_share: float = TRAIN_SHARE) -> DataFrame:
-    """Add ``split_name``: ``train`` with chance ``train_share``, else ``test``."""
-    trains = fold_number(key, seed, _RESOLUTION) < train_share * _RESOLUTION
-    return rows.withColumn("split_name", F.when(trains, TRAIN).otherwise(TEST))
+    """Add ``split_name``."""
+    return rows.withColumn("split_name", split_name(key, seed, train_share))
 
 
-def side(rows: DataFrame, split_name: str) -> DataFrame:
+def side(rows: DataFrame, name: str) -> DataFrame:
     """The ``train`` or ``test`` rows of a table that has ``split_name``."""
-    return rows.where(F.col("split_name") == split_name)
+    return rows.where(F.col("split_name") == name)

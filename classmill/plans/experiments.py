@@ -1,35 +1,37 @@
 """The three holdout experiments: what each fits on the train rows of a split, and what it measures."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from contextlib import nullcontext
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any, ClassVar
 
 from pyspark.ml import Transformer
-from pyspark.sql import DataFrame, Row
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classmill.functions.labels import DEFAULT_THRESHOLD, predict_at_threshold
-from classmill.models.logistic import L1_RATIO, MAX_ITERATIONS, PENALTY, fit_logistic
+from classmill.models.logistic import L1_RATIO, MAX_ITERATIONS, PENALTY, LogisticModel, fit_logistic
+from classmill.models.training_set import VECTOR
 from classmill.models.transforms import (
     FOREST_MAX_CATEGORIES,
     TREE_MAX_CATEGORIES,
     fit_category_indexer,
     fit_feature_set,
 )
-from classmill.models.trees import MAX_DEPTH, fit_decision_tree, fit_random_forest
+from classmill.models.trees import MAX_DEPTH, TreeClassifier, fit_decision_tree, fit_random_forest
 from classmill.operators.curves import curve_summary, roc_points, threshold_counts
 from classmill.operators.metrics import collect_metrics
-from classmill.operators.splits import TEST, TRAIN, side
+from classmill.operators.splits import TRAIN, side, split_name
 from classmill.runtime.frames import local_frame, persisted
 from classmill.sources.training_files import CONNECTION_LAYOUT, SEVERITY_LAYOUT, TrainingLayout
 
 Metrics = dict[str, Any]
+Model = TreeClassifier | LogisticModel
 # Takes a title and a small table that a person watching the run would want to see.
 Show = Callable[[str, DataFrame], None]
 
-_PREVIEW_ROWS = 5
 _PREVIEW_ROC_POINTS = 20
 
 
@@ -53,6 +55,8 @@ class Experiment(ABC):
 
     report_layout: ClassVar[str]
     result_schema: ClassVar[str]
+    # Whether it pays to fit the models of all seeds first, and to measure them in shared passes.
+    measures_together: ClassVar[bool] = False
     layout: TrainingLayout
 
     def fit_transform(self, rows: DataFrame) -> Transformer | None:
@@ -60,8 +64,22 @@ class Experiment(ABC):
         return None
 
     @abstractmethod
-    def run(self, split: Split, show: Show | None = None) -> Metrics:
-        """Fit the model on the train side, and measure it on both sides."""
+    def fit(self, split: Split) -> Model:
+        """Fit the model on the train side."""
+
+    def measure(
+        self, rows: DataFrame, key: str, models: Mapping[int, Model], show: Show | None = None
+    ) -> dict[int, Metrics]:
+        """For each seed, the metrics of its model on both sides of its split of ``rows``."""
+        metrics = {}
+        for seed, model in models.items():
+            split = rows.withColumns({"seed": F.lit(seed), "split_name": split_name(key, seed)})
+            metrics |= _measure_both_sides(model.predict(split, self.layout.n_labels))
+        return metrics
+
+    def predict(self, rows: DataFrame, model: Model, metrics: Metrics) -> DataFrame:
+        """Add ``predicted_label`` and ``probabilities``, as they are for test rows in the given metrics."""
+        return model.predict(rows, self.layout.n_labels)
 
 
 @dataclass(frozen=True)
@@ -79,9 +97,8 @@ class TreeExperiment(Experiment):
     def fit_transform(self, rows: DataFrame) -> Transformer:
         return fit_category_indexer(rows, self.max_categories)
 
-    def run(self, split: Split, show: Show | None = None) -> Metrics:
-        tree = fit_decision_tree(split.train, split.labels, split.seed, split.transform, self.max_depth)
-        return _measure_both_sides(tree.predict(split.rows, self.layout.n_labels), "probabilities", show)
+    def fit(self, split: Split) -> TreeClassifier:
+        return fit_decision_tree(split.train, split.labels, split.seed, split.transform, self.max_depth)
 
 
 @dataclass(frozen=True)
@@ -101,9 +118,8 @@ class ForestExperiment(Experiment):
     def fit_transform(self, rows: DataFrame) -> Transformer:
         return fit_feature_set(rows, self.feature_set, self.max_categories)
 
-    def run(self, split: Split, show: Show | None = None) -> Metrics:
-        forest = fit_random_forest(split.train, split.labels, split.seed, split.transform)
-        return _measure_both_sides(forest.predict(split.rows, self.layout.n_labels), "probabilities", show)
+    def fit(self, split: Split) -> TreeClassifier:
+        return fit_random_forest(split.train, split.labels, split.seed, split.transform)
 
 
 @dataclass(frozen=True)
@@ -114,6 +130,7 @@ class LogisticExperiment(Experiment):
     """
 
     report_layout = "logistic"
+    measures_together = True
     result_schema = """seed bigint, n_rows bigint, n_train bigint, n_test bigint,
         coefficients array<double>, intercept double, train_auc double, threshold double,
         train_accuracy double, train_error double, test_accuracy double, test_error double"""
@@ -123,42 +140,54 @@ class LogisticExperiment(Experiment):
     l1_ratio: float = L1_RATIO
     max_iterations: int = MAX_ITERATIONS
 
-    def run(self, split: Split, show: Show | None = None) -> Metrics:
-        model = fit_logistic(split.train, self.penalty, self.l1_ratio, self.max_iterations)
-        if show:
-            losses = enumerate(model.loss_history)
-            show("Loss per iteration", local_frame(split.rows.sparkSession, losses, "iteration int, loss double"))
-
-        with persisted(model.score(split.rows).selectExpr("split_name", "label", "probability AS score")) as scores:
-            curve = _summarize_train_curve(scores, show)
-            cut_off = F.when(F.col("split_name") == TRAIN, DEFAULT_THRESHOLD).otherwise(curve.threshold)
-            scored = scores.withColumn("predicted_label", predict_at_threshold(F.col("score"), cut_off))
-            return {
+    def fit(self, split: Split) -> LogisticModel:
+        return fit_logistic(split.train, self.penalty, self.l1_ratio, self.max_iterations)
+
+    def measure(
+        self, rows: DataFrame, key: str, models: Mapping[int, LogisticModel], show: Show | None = None
+    ) -> dict[int, Metrics]:
+        """One curve job and one count of the confusion cells serve all seeds. The scores are cheap, and not cached."""
+        per_seed = [
+            F.struct(F.lit(seed).cast("long"), split_name(key, seed), model.margin()) for seed, model in models.items()
+        ]
+        scores = (
+            rows.withColumn("features", vector_to_array(VECTOR))
+            .select("label", F.inline(F.array(*per_seed)).alias("seed", "split_name", "margin"))
+            .withColumn("score", F.expr("1 / (1 + exp(-margin))"))
+        )
+        counts = threshold_counts(side(scores, TRAIN), ["seed"])
+        with persisted(counts) if show else nullcontext():
+            curves = {curve.seed: curve for curve in curve_summary(counts, ["seed"]).collect()}
+            if show:
+                losses = [step for model in models.values() for step in enumerate(model.loss_history)]
+                show("Loss per iteration", local_frame(rows.sparkSession, losses, "iteration int, loss double"))
+                show("First ROC points", roc_points(counts).orderBy("point_no").limit(_PREVIEW_ROC_POINTS))
+
+        cut_off = F.when(F.col("split_name") == TRAIN, DEFAULT_THRESHOLD)
+        for seed, curve in curves.items():
+            cut_off = cut_off.when(F.col("seed") == seed, curve.threshold)
+        sides = _measure_both_sides(scores.withColumn("predicted_label", predict_at_threshold(F.col("score"), cut_off)))
+        return {
+            seed: {
                 "coefficients": list(model.weights),
                 "intercept": model.intercept,
-                "train_auc": curve.auc,
-                "threshold": curve.threshold,
-                **_measure_both_sides(scored, "score", show),
+                "train_auc": curves[seed].auc,
+                "threshold": curves[seed].threshold,
+                **sides[seed],
             }
+            for seed, model in models.items()
+        }
 
-
-def _summarize_train_curve(scores: DataFrame, show: Show | None) -> Row:
-    counts = threshold_counts(side(scores, TRAIN), ["split_name"])
-    with persisted(counts) if show else nullcontext():
-        if show:
-            show("First ROC points", roc_points(counts).orderBy("point_no").limit(_PREVIEW_ROC_POINTS))
-        [curve] = curve_summary(counts).collect()
-    return curve
+    def predict(self, rows: DataFrame, model: LogisticModel, metrics: Metrics) -> DataFrame:
+        scored = replace(model, threshold=metrics["threshold"]).classify(rows)
+        return scored.withColumn("probabilities", F.expr("array(1 - probability, probability)"))
 
 
-def _measure_both_sides(scored: DataFrame, shown_detail: str, show: Show | None) -> Metrics:
-    """Row count, accuracy, error, weighted recall and weighted precision of each side that has rows."""
-    if show:
-        predictions = side(scored, TEST).select("predicted_label", "label", shown_detail)
-        show("Test predictions", predictions.limit(_PREVIEW_ROWS))
+def _measure_both_sides(scored: DataFrame) -> dict[int, Metrics]:
+    """Per seed: row count, accuracy, error, weighted recall and weighted precision of each side that has rows."""
     metrics = {}
-    for row in collect_metrics(scored, ["split_name"]):
-        metrics |= {
+    for row in collect_metrics(scored, ["seed", "split_name"]):
+        metrics[row.seed] = metrics.get(row.seed, {}) | {
             f"n_{row.split_name}": row.n_rows,
             f"{row.split_name}_accuracy": row.accuracy,
             f"{row.split_name}_error": row.error_rate,

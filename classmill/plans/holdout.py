@@ -1,6 +1,6 @@
 """Running an experiment on training files, once or for many seeds, and reporting each run.
 
-A run's folder holds ``metrics.json`` and, written last, ``report.txt``. The seed in the report replays the split.
+A run's folder is published whole, with ``metrics.json`` and ``report.txt``. The seed in the report replays it.
 """
 
 import json
@@ -9,19 +9,26 @@ import time
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
-
-from classmill.models.training_set import NoTrainingRowsError, TrainingSet, training_set
-from classmill.operators.splits import TRAIN, draw_seed, side, with_split
-from classmill.plans.accident_features import BAND, AccidentEncoder
-from classmill.plans.experiments import Experiment, ForestExperiment, Metrics, Show, Split
+from pyspark.sql import functions as F
+
+from classmill.functions.arrays import assemble_features, elements_are_finite
+from classmill.functions.labels import DEFAULT_THRESHOLD
+from classmill.models.training_set import NoTrainingRowsError, TrainingSet, training_set, with_vector
+from classmill.operators.splits import TEST, TRAIN, draw_seed, side, with_split
+from classmill.plans.accident_features import BAND, FEATURES, INPUT_COLUMNS, AccidentEncoder
+from classmill.plans.experiments import Experiment, ForestExperiment, Metrics, Model, Show, Split
 from classmill.runtime import files
 from classmill.runtime.frames import local_frame, render_table
 from classmill.runtime.parallel import map_concurrently
-from classmill.sources.lines import LineSource
+from classmill.runtime.scratch import scratch_path, stored
+from classmill.sources.digests import content_digest
+from classmill.sources.lines import LineSource, read_lines
 from classmill.sources.reports import write_run_report
+from classmill.sources.tables import QUARANTINE
 from classmill.sources.training_files import scan_labeled_points, write_training_csv
 from classmill.sources.versioned import VersionedFolder
 
@@ -32,7 +39,10 @@ METRICS_FILE = "metrics.json"
 PREVIEW_FILE = "preview.txt"
 SETTINGS_FILE = "settings.txt"
 
-_MAX_SHOWN_ROWS = 200
+_KEY = "line_id"
+_SOURCE_FILE = "training/_source.txt"
+_PREVIEW_ROWS = 5
+_SAMPLE_SCHEMA = "row_no int, line_id bigint, file_name string, label int, features array<double>"
 
 
 def run_holdout(
@@ -46,24 +56,35 @@ def run_holdout(
 ) -> DataFrame:
     """Train on 70% of the valid lines, measure on both sides, and return the result as one row.
 
-    ``output_path`` must not exist; it also receives the ``quarantine`` and ``preview.txt``. Without a seed one is
-    drawn. A ``strict`` run fails on invalid lines. Feature transforms are fitted on all rows, unless
-    ``fit_on_train`` keeps the test rows from them too.
+    ``output_path`` must not exist. It appears only when the run is complete, and also holds the ``quarantine`` and
+    ``preview.txt``. Without a seed one is drawn. A ``strict`` run fails on invalid lines. Feature transforms are
+    fitted on all rows, unless ``fit_on_train`` keeps the test rows from them too.
     """
-    files.refuse_existing(spark, output_path)
     seed = draw_seed() if seed is None else seed
     started = time.monotonic()
     shown = []
 
     def show(title: str, rows: DataFrame) -> None:
-        shown.append(f"{title}\n{render_table(rows, _MAX_SHOWN_ROWS)}")
+        shown.append(f"{title}\n{render_table(rows)}")
         logger.info(shown[-1])
 
-    with _load(spark, experiment, source, f"{output_path}/quarantine", strict, fit_on_train) as trial:
-        metrics = trial.measure(seed, show)
-    files.write_text(spark, f"{output_path}/{PREVIEW_FILE}", "\n".join(shown))
-    _write_run(spark, experiment, output_path, metrics, started)
-    return local_frame(spark, [metrics], experiment.result_schema)
+    with files.publishing(spark, output_path) as draft:
+        with _load(spark, experiment, source, f"{draft}/{QUARANTINE}", strict, fit_on_train, seed) as trial:
+            [run] = trial.run([seed], show)
+        if run.model:
+            show("Test predictions", trial.preview(run))
+        files.write_text(spark, f"{draft}/{PREVIEW_FILE}", "\n".join(shown))
+        _write_run(spark, experiment, draft, run.metrics, time.monotonic() - started)
+    return local_frame(spark, [run.metrics], experiment.result_schema)
+
+
+def preview_predictions(spark: SparkSession, experiment: Experiment, source: LineSource, seed: int) -> DataFrame:
+    """The first five test lines of ``run_holdout`` with their predictions, and with their ids and features to trace."""
+    with _load(spark, experiment, source, scratch_path(spark, QUARANTINE), preview_seed=seed) as trial:
+        [run] = trial.run([seed])
+    if run.model is None:
+        raise NoTrainingRowsError
+    return trial.preview(run)
 
 
 def repeated_holdout(
@@ -77,23 +98,25 @@ def repeated_holdout(
 ) -> DataFrame:
     """``run_holdout`` for each seed, into ``output_path/seed=N``, with one result row per seed.
 
-    The files are parsed once and the fits overlap. Seeds that have a report from an earlier call are not run again,
-    so ``output_path`` is tied to the settings of its first call.
+    The files are parsed once for all seeds. Seeds that have a report from an earlier call are not run again, so
+    ``output_path`` is tied to the settings and the lines of its first call, and refuses others.
     """
-    _claim_folder(spark, output_path, f"{experiment!r}, fit_on_train={fit_on_train}\n")
+    lines = read_lines(spark, source)
+    settings = f"{experiment!r}, fit_on_train={fit_on_train}\n{content_digest(lines.select(_KEY, 'line'))}\n"
+    files.claim(spark, f"{output_path}/{SETTINGS_FILE}", settings)
     folders = {seed: f"{output_path}/seed={seed}" for seed in seeds}
     pending = [seed for seed, folder in folders.items() if not files.exists(spark, folder)]
     if pending:
-        quarantine = VersionedFolder(spark, f"{output_path}/quarantine").next_path()
-        with _load(spark, experiment, source, quarantine, strict, fit_on_train) as trial:
+        quarantine = VersionedFolder(spark, f"{output_path}/{QUARANTINE}").next_path()
+        with _load(spark, experiment, lines, quarantine, strict, fit_on_train) as trial:
 
-            def run_seed(seed: int) -> None:
-                started = time.monotonic()
-                metrics = trial.measure(seed)
-                with files.publishing(spark, folders[seed]) as draft:
-                    _write_run(spark, experiment, draft, metrics, started)
+            def run_and_report(group: Sequence[int]) -> None:
+                for seed, run in zip(group, trial.run(group)):
+                    with files.publishing(spark, folders[seed]) as draft:
+                        _write_run(spark, experiment, draft, run.metrics, run.seconds)
 
-            map_concurrently(spark, run_seed, pending)
+            groups = [pending] if experiment.measures_together else [[seed] for seed in pending]
+            map_concurrently(spark, run_and_report, groups, trial.examples.max_overlap)
     return local_frame(spark, [_read_metrics(spark, folder) for folder in folders.values()], experiment.result_schema)
 
 
@@ -102,20 +125,31 @@ def run_severity_chain(
 ) -> DataFrame:
     """Prepare accidents into ``training`` files, then run the forest on those files, strictly.
 
-    Training files that an earlier call finished are reused, so give other accidents another ``output_path``. Each
-    call reports into the next version of ``runs``. The result has ``n_accidents`` in place of ``n_rejected``.
+    Prepared rows with an infinite feature go to ``quarantine`` instead. Training files that an earlier call finished
+    are reused if the accidents are the same, and replaced otherwise. Each call reports into the next version of
+    ``runs``. The result has ``n_accidents`` in place of ``n_rejected``.
     """
-    spark, training_path = accidents.sparkSession, f"{output_path}/training"
-    count_file = "_n_accidents"
-    if not files.exists(spark, training_path):
-        with files.publishing(spark, training_path) as draft:
-            write_training_csv(AccidentEncoder.fit(accidents).prepare(accidents), draft, BAND)
-            files.write_text(spark, f"{draft}/{count_file}", str(accidents.count()))
-    n_accidents = int(files.read_text(spark, f"{training_path}/{count_file}"))
+    spark, source_path = accidents.sparkSession, f"{output_path}/{_SOURCE_FILE}"
+    digest = content_digest(accidents.select(F.to_json(F.struct(*INPUT_COLUMNS))))
+    if not files.exists(spark, source_path) or files.read_text(spark, source_path) != digest:
+        with files.replacing(spark, output_path) as draft:
+            prepared = stored(AccidentEncoder.fit(accidents).prepare(accidents, "accident_id"))
+            is_finite = elements_are_finite(assemble_features(FEATURES))
+            prepared.where(~is_finite).write.parquet(f"{draft}/{QUARANTINE}")
+            write_training_csv(prepared.where(is_finite).drop("accident_id"), f"{draft}/training", BAND)
+            files.write_text(spark, f"{draft}/{_SOURCE_FILE}", digest)
 
     run_path = VersionedFolder(spark, f"{output_path}/runs").next_path()
-    result = run_holdout(spark, experiment, training_path, run_path, seed, strict=True)
-    return result.selectExpr("seed", f"{n_accidents}L AS n_accidents", *result.drop("seed", "n_rejected").columns)
+    result = run_holdout(spark, experiment, f"{output_path}/training", run_path, seed, strict=True)
+    return result.selectExpr("seed", f"{accidents.count()}L AS n_accidents", *result.drop("seed", "n_rejected").columns)
+
+
+class _Run(NamedTuple):
+    """One seed's model, none if it had no rows to train on; its metrics; and its fit's and measuring's time."""
+
+    model: Model | None
+    metrics: Metrics
+    seconds: float
 
 
 @dataclass(frozen=True)
@@ -127,9 +161,27 @@ class _Trial:
     n_rejected: int
     shared_transform: Transformer | None
     fit_on_train: bool
+    sample: DataFrame | None
 
-    def measure(self, seed: int, show: Show | None = None) -> Metrics:
+    def run(self, seeds: Sequence[int], show: Show | None = None) -> list[_Run]:
         examples = self.examples
+        runs = map_concurrently(examples.rows.sparkSession, self._fit, seeds, examples.max_overlap)
+        started = time.monotonic()
+        models = {seed: run.model for seed, run in zip(seeds, runs) if run.model}
+        measured = self.experiment.measure(examples.rows, _KEY, models, show) if models else {}
+        seconds = time.monotonic() - started
+        return [
+            _Run(model, counts | measured.get(seed, {}), fit_seconds + seconds)
+            for seed, (model, counts, fit_seconds) in zip(seeds, runs)
+        ]
+
+    def preview(self, run: _Run) -> DataFrame:
+        threshold = F.lit(run.metrics.get("threshold", DEFAULT_THRESHOLD)).alias("threshold")
+        scored = self.experiment.predict(with_vector(self.sample), run.model, run.metrics)
+        return scored.select(*self.sample.columns[:-1], "predicted_label", "probabilities", threshold, "features")
+
+    def _fit(self, seed: int) -> _Run:
+        examples, started = self.examples, time.monotonic()
         counts = {
             "seed": seed,
             "n_rows": examples.n_rows,
@@ -138,38 +190,42 @@ class _Trial:
             "n_train": 0,
             "n_test": 0,
         }
-        rows = with_split(examples.rows, "line_id", seed)
+        rows = with_split(examples.rows, _KEY, seed)
         try:
-            return counts | self.experiment.run(Split(rows, examples.labels, seed, self._transform_for(rows)), show)
+            transform = self.experiment.fit_transform(side(rows, TRAIN)) if self.fit_on_train else self.shared_transform
+            model = self.experiment.fit(Split(rows, examples.labels, seed, transform))
         except NoTrainingRowsError:
             logger.warning("Seed %d leaves none of the %d rows to train on", seed, examples.n_rows)
-            return counts | {"n_test": examples.n_rows}
-
-    def _transform_for(self, rows: DataFrame) -> Transformer | None:
-        return self.experiment.fit_transform(side(rows, TRAIN)) if self.fit_on_train else self.shared_transform
+            model, counts["n_test"] = None, examples.n_rows
+        return _Run(model, counts, time.monotonic() - started)
 
 
 @contextmanager
 def _load(
-    spark: SparkSession, experiment: Experiment, source: LineSource, quarantine: str, strict: bool, fit_on_train: bool
+    spark: SparkSession,
+    experiment: Experiment,
+    source: LineSource,
+    quarantine: str,
+    strict: bool = False,
+    fit_on_train: bool = False,
+    preview_seed: int | None = None,
 ) -> Iterator[_Trial]:
-    parsed, n_rejected = scan_labeled_points(spark, source, experiment.layout, quarantine, strict)
-    with training_set(parsed, "line_id") as examples:
-        shared = experiment.fit_transform(examples.rows) if examples.n_rows and not fit_on_train else None
-        with examples.transformed(shared) if shared else nullcontext(examples) as ready:
-            yield _Trial(experiment, ready, n_rejected, shared, fit_on_train)
+    with scan_labeled_points(spark, source, experiment.layout, quarantine, strict) as points:
+        sample = None if preview_seed is None else _first_test_lines(points.examples, preview_seed)
+        with training_set(points.examples, _KEY, cached=points.cached) as examples:
+            shared = experiment.fit_transform(examples.rows) if examples.n_rows and not fit_on_train else None
+            with examples.transformed(shared) if shared else nullcontext(examples) as ready:
+                yield _Trial(experiment, ready, points.n_rejected, shared, fit_on_train, sample)
 
 
-def _claim_folder(spark: SparkSession, folder: str, settings: str) -> None:
-    path = f"{folder}/{SETTINGS_FILE}"
-    if not files.exists(spark, path):
-        files.write_text(spark, path, settings)
-    elif files.read_text(spark, path) != settings:
-        raise FileExistsError(f"{folder} holds runs with other settings; see {SETTINGS_FILE}")
+def _first_test_lines(examples: DataFrame, seed: int) -> DataFrame:
+    test_lines = side(with_split(examples, _KEY, seed), TEST).select(_KEY, "file_name", "label", "features")
+    numbered = [(row_no, *line) for row_no, line in enumerate(test_lines.orderBy(_KEY).take(_PREVIEW_ROWS), start=1)]
+    return local_frame(examples.sparkSession, numbered, _SAMPLE_SCHEMA)
 
 
-def _write_run(spark: SparkSession, experiment: Experiment, folder: str, metrics: Metrics, started: float) -> None:
-    timed = metrics | {"elapsed_ms": int((time.monotonic() - started) * 1000)}
+def _write_run(spark: SparkSession, experiment: Experiment, folder: str, metrics: Metrics, seconds: float) -> None:
+    timed = metrics | {"elapsed_ms": int(seconds * 1000)}
     files.write_text(spark, f"{folder}/{METRICS_FILE}", json.dumps(timed) + "\n")
     run = local_frame(spark, [timed], f"{experiment.result_schema}, elapsed_ms bigint")
     logger.info("Report\n%s", write_run_report(run, experiment.report_layout, f"{folder}/{REPORT_FILE}"))

@@ -1,47 +1,111 @@
-"""Fitting once and applying later: saved trees, and saved feature transforms."""
+"""Fitting once and applying later: saved models, and saved feature transforms.
+
+A model's folder holds all that scoring needs: ``layout.json`` with the feature count and the label tokens, and
+either the ``tree`` with its category maps or ``logistic.json`` with its tuned threshold.
+"""
+
+import json
+from dataclasses import asdict, dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from classmill.models.training_set import training_set, with_vector
+from classmill.models.logistic import LogisticModel, fit_logistic
+from classmill.models.training_set import TrainingSet, training_set, with_vector
 from classmill.models.transforms import TREE_MAX_CATEGORIES, count_unseen_categories, fit_category_indexer, fit_scaler
 from classmill.models.trees import TreeClassifier, fit_decision_tree
 from classmill.runtime import files
 from classmill.sources.lines import LineSource
-from classmill.sources.tables import write_and_reopen
+from classmill.sources.tables import QUARANTINE
 from classmill.sources.training_files import InvalidLinesError, TrainingLayout, scan_labeled_points
 
+MODEL_KINDS = ("tree", "logistic")
 
-def train_and_save_tree(examples: DataFrame, key: str, model_path: str, seed: int) -> None:
-    """Fit a tree on all examples, and save it with its category maps and label decoding."""
-    spark = examples.sparkSession
-    files.refuse_existing(spark, model_path)
-    with training_set(examples, key) as cached:
-        indexer = fit_category_indexer(cached.rows, TREE_MAX_CATEGORIES)
-        fit_decision_tree(cached.rows, cached.labels, seed, indexer).save(spark, model_path)
+_LAYOUT_FILE = "layout.json"
+_MODEL_ENTRIES = {TreeClassifier: "tree", LogisticModel: "logistic.json"}
 
 
-def score_files(
+@dataclass(frozen=True)
+class LineModel:
+    """A classifier together with the layout of the lines that it has learned from."""
+
+    layout: TrainingLayout
+    classifier: TreeClassifier | LogisticModel
+
+    @classmethod
+    def fit(cls, examples: TrainingSet, layout: TrainingLayout, kind: str, seed: int) -> "LineModel":
+        """Fit one of ``MODEL_KINDS`` on all examples. A logistic model is also tuned for F1 on them."""
+        if kind == "tree":
+            indexer = fit_category_indexer(examples.rows, TREE_MAX_CATEGORIES)
+            return cls(layout, fit_decision_tree(examples.rows, examples.labels, seed, indexer))
+        if kind != "logistic":
+            raise ValueError(f"kind must be one of {MODEL_KINDS}, not {kind!r}")
+        if layout.n_labels != 2:
+            raise InvalidLinesError(f"a logistic model tells 2 classes apart, not {layout.n_labels}")
+        return cls(layout, fit_logistic(examples.rows).tuned(examples.rows))
+
+    def classify(self, examples: DataFrame) -> DataFrame:
+        """Replace ``features`` by ``predicted_label`` and ``probabilities``, an array by label."""
+        if isinstance(self.classifier, TreeClassifier):
+            scored = self.classifier.predict(with_vector(examples), self.layout.n_labels)
+        else:
+            both = F.expr("array(1 - probability, probability)")
+            scored = self.classifier.classify(examples).withColumn("probabilities", both)
+        return scored.select(*examples.drop("features").columns, "predicted_label", "probabilities")
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Publish the model as a folder that must not exist yet."""
+        with files.publishing(spark, path) as draft:
+            self.write_into(spark, draft)
+
+    def write_into(self, spark: SparkSession, folder: str) -> None:
+        """Add the model's entries to a folder that is about to be published."""
+        files.write_text(spark, f"{folder}/{_LAYOUT_FILE}", json.dumps(asdict(self.layout)))
+        self.classifier.save(spark, f"{folder}/{_MODEL_ENTRIES[type(self.classifier)]}")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LineModel":
+        """Read back what ``save`` wrote."""
+        for kind, entry in _MODEL_ENTRIES.items():
+            if files.exists(spark, f"{path}/{entry}"):
+                saved = json.loads(files.read_text(spark, f"{path}/{_LAYOUT_FILE}"))
+                layout = TrainingLayout(saved["n_features"], tuple(saved["classes"]))
+                return cls(layout, kind.load(spark, f"{path}/{entry}"))
+        raise FileNotFoundError(f"{path} holds no model")
+
+
+def train_on_files(
     spark: SparkSession,
-    model_path: str,
     source: LineSource,
     layout: TrainingLayout,
-    output_path: str,
+    model_path: str,
+    kind: str,
+    seed: int,
     strict: bool = False,
+) -> None:
+    """Fit a model on all valid lines, and publish it in a new folder, with the ``quarantine`` of the others."""
+    with (
+        files.publishing(spark, model_path) as draft,
+        scan_labeled_points(spark, source, layout, f"{draft}/{QUARANTINE}", strict) as points,
+        training_set(points.examples, "line_id", cached=points.cached) as examples,
+    ):
+        LineModel.fit(examples, layout, kind, seed).write_into(spark, draft)
+
+
+def score_files(
+    spark: SparkSession, model_path: str, source: LineSource, output_path: str, strict: bool = False
 ) -> DataFrame:
     """Classify training-file lines with a saved model, writing ``predictions`` and ``quarantine`` to a new folder.
 
     Lines with category values that the model never saw are scored too.
     """
-    files.refuse_existing(spark, output_path)
-    classifier = TreeClassifier.load(spark, model_path)
-    if classifier.model.numFeatures != layout.n_features:
-        raise InvalidLinesError(f"the model reads {classifier.model.numFeatures} features, not {layout.n_features}")
-    examples, _ = scan_labeled_points(spark, source, layout, f"{output_path}/quarantine", strict)
-    scored = classifier.predict(with_vector(examples), layout.n_labels)
-    predictions = scored.select(*examples.drop("features").columns, "predicted_label", "probabilities")
-    return write_and_reopen(predictions, f"{output_path}/predictions")
+    with files.publishing(spark, output_path) as draft:
+        model = LineModel.load(spark, model_path)
+        with scan_labeled_points(spark, source, model.layout, f"{draft}/{QUARANTINE}", strict) as points:
+            model.classify(points.examples).write.parquet(f"{draft}/predictions")
+    return spark.read.parquet(f"{output_path}/predictions")
 
 
 def fit_and_save_transforms(examples: DataFrame, path: str) -> None:

@@ -1,5 +1,6 @@
-"""Choosing between models and settings. All fits of a study share one cached training set and overlap in time."""
+"""Choosing between models and settings. All fits of a study share one cached training set."""
 
+import logging
 from collections import Counter
 from collections.abc import Sequence
 from statistics import fmean
@@ -20,16 +21,10 @@ from classmill.runtime.frames import local_frame, persisted
 from classmill.runtime.parallel import map_concurrently
 from classmill.sources.training_files import TrainingLayout
 
-# Weak penalties converge more slowly than the standard one; a fit stops as soon as it has converged.
-_SWEEP_ITERATIONS = 100
-
+logger = logging.getLogger(__name__)
 
-def fit_tuned_logistic(train: DataFrame) -> tuple[LogisticModel, float]:
-    """The standard logistic model, and the cut-off that gives it the best F1 on the same rows."""
-    model = fit_logistic(train)
-    scores = model.score(train).selectExpr("label", "probability AS score")
-    [curve] = curve_summary(threshold_counts(scores)).collect()
-    return model, curve.threshold
+# Weak penalties converge more slowly than the standard one; a fit stops as soon as it has converged.
+SWEEP_ITERATIONS = 1000
 
 
 def compare_feature_sets(examples: TrainingSet, layout: TrainingLayout, key: str, seed: int) -> DataFrame:
@@ -46,19 +41,30 @@ def compare_feature_sets(examples: TrainingSet, layout: TrainingLayout, key: str
     def measure(feature_set: str) -> dict:
         experiment = ForestExperiment(layout, feature_set)
         split = Split(rows, examples.labels, seed, experiment.fit_transform(examples.rows))
-        return {"feature_set": feature_set, **shared, **experiment.run(split)}
+        metrics = experiment.measure(examples.rows, key, {seed: experiment.fit(split)})[seed]
+        return {"feature_set": feature_set, **shared, **metrics}
 
     schema = """feature_set string, n_rows bigint, n_train bigint, n_test bigint, baseline_accuracy double,
         train_accuracy double, test_accuracy double, test_precision double"""
-    return local_frame(spark, map_concurrently(spark, measure, FEATURE_SETS), schema)
+    return local_frame(spark, map_concurrently(spark, measure, FEATURE_SETS, examples.max_overlap), schema)
+
+
+def sweep_penalties(
+    train: TrainingSet, holdout: DataFrame, penalties: Sequence[float], max_iterations: int = SWEEP_ITERATIONS
+) -> DataFrame:
+    """One row per penalty: the logistic model fitted on ``train``, and its exact ROC area on ``holdout`` examples.
+
+    A fit that uses up ``max_iterations`` has not converged, and is reported in a warning.
+    """
+    spark = train.rows.sparkSession
 
+    def fit(penalty: float) -> LogisticModel:
+        model = fit_logistic(train.rows, penalty, max_iterations=max_iterations)
+        if len(model.loss_history) > max_iterations:
+            logger.warning("The fit with penalty %g has not converged after %d iterations", penalty, max_iterations)
+        return model
 
-def sweep_penalties(train: DataFrame, holdout: DataFrame, penalties: Sequence[float]) -> DataFrame:
-    """One row per penalty: the logistic model fitted on ``train``, and its exact ROC area on ``holdout`` examples."""
-    spark = train.sparkSession
-    models = map_concurrently(
-        spark, lambda penalty: fit_logistic(train, penalty, max_iterations=_SWEEP_ITERATIONS), penalties
-    )
+    models = map_concurrently(spark, fit, penalties, train.max_overlap)
     margins = holdout.select("label", F.array(*[model.margin() for model in models]).alias("margins"))
     with persisted(margins):
         scores = margins.select("label", F.posexplode("margins").alias("position", "score"))
@@ -96,7 +102,7 @@ def cross_validate_depth(examples: TrainingSet, key: str, depths: Sequence[int],
             tree = fit_decision_tree(indexed.rows.where(~in_fold), examples.labels, seed, indexer, max(depths))
             return _accuracy_by_depth(tree, indexed.rows.where(in_fold), depths)
 
-        folds = map_concurrently(spark, hold_out, range(n_folds))
+        folds = map_concurrently(spark, hold_out, range(n_folds), examples.max_overlap)
     means = {depth: fmean(accuracy[depth] for n_test, accuracy in folds if n_test) for depth in depths}
     best = max(sorted(depths), key=means.get)
     results = [
@@ -135,7 +141,7 @@ def backtest_by_year(examples: TrainingSet, year_column: str, years: Sequence[in
     testable = [each for each in label_counts if label_counts[each] and before[each]]
     schema = """test_year int, n_train bigint, n_test bigint,
         baseline_accuracy double, accuracy double, weighted_precision double"""
-    return local_frame(spark, map_concurrently(spark, replay, testable), schema)
+    return local_frame(spark, map_concurrently(spark, replay, testable, examples.max_overlap), schema)
 
 
 def _accuracy_by_depth(

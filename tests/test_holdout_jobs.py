@@ -1,10 +1,15 @@
 """The training jobs as a whole: results, reports, refusals and restarts."""
 
 import json
+import math
+from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from classmill.operators.curves import curve_summary
 from classmill.operators.splits import with_split
 from classmill.plans import holdout
 from classmill.plans.experiments import ForestExperiment, LogisticExperiment, TreeExperiment
@@ -141,7 +146,22 @@ def test_a_drawn_seed_replays_the_run_and_output_is_never_overwritten(spark, tmp
 def test_a_strict_run_fails_on_an_invalid_line(spark, tmp_path, narrow_file):
     with pytest.raises(InvalidLinesError, match="1 invalid"):
         holdout.run_holdout(spark, TreeExperiment(NARROW), narrow_file, f"{tmp_path}/run", strict=True)
-    assert not (tmp_path / "run/report.txt").exists()
+    assert not (tmp_path / "run").exists()
+
+
+def test_a_stopped_run_leaves_nothing_that_refuses_its_retry(spark, tmp_path, narrow_file):
+    with stopping_at(holdout, "write_run_report"):
+        holdout.run_holdout(spark, TreeExperiment(NARROW), narrow_file, f"{tmp_path}/run")
+    assert holdout.run_holdout(spark, TreeExperiment(NARROW), narrow_file, f"{tmp_path}/run").first().n_rows == 200
+
+
+def test_previews_trace_the_first_test_lines(spark, data_dir, connection_lines):
+    rows = experiments.preview_test_predictions(spark, data_dir).collect()
+    tested = connection_lines.where(~train_mask(spark, connection_lines, 42))
+    first_five = list(zip(range(1, 6), tested.ids, tested.labels, tested.features.tolist()))
+    assert [(row.row_no, row.line_id, row.label, row.features) for row in rows] == 2 * first_five
+    assert all(row.predicted_label == (row.probability >= row.threshold) for row in rows)
+    assert [(row.model_kind, row.threshold == 0.5) for row in rows[4:6]] == [("tree", True), ("logistic", False)]
 
 
 @pytest.mark.parametrize("experiment", [TreeExperiment(NARROW), LogisticExperiment(NARROW), ForestExperiment(NARROW)])
@@ -168,6 +188,19 @@ def test_repeats_resume_with_the_unfinished_seeds(spark, tmp_path, narrow_file):
     assert (tmp_path / "runs/seed=-2/report.txt").read_text().startswith("Seed used: -2\nTest Accuracy = 1.0\n")
     with pytest.raises(FileExistsError, match="other settings"):
         holdout.repeated_holdout(spark, TreeExperiment(NARROW, max_depth=2), narrow_file, f"{tmp_path}/runs", [1])
+    Path(narrow_file).write_text(Path(narrow_file).read_text().replace("1,1,", "1,2,"))
+    with pytest.raises(FileExistsError, match="other input"):
+        run([1])
+
+
+def test_one_curve_job_serves_all_pending_logistic_seeds(spark, tmp_path, narrow_file):
+    def run(seeds):
+        return holdout.repeated_holdout(spark, LogisticExperiment(NARROW), narrow_file, f"{tmp_path}/runs", seeds)
+
+    alone = run([2]).first()
+    with mock.patch("classmill.plans.experiments.curve_summary", wraps=curve_summary) as summarise:
+        runs = run([1, 2, 3, 2**40]).collect()
+    assert summarise.call_count == 1 and runs[1] == alone and len({each.intercept for each in runs}) == 4
 
 
 def test_overlapping_runs_can_each_fit_their_own_projection(spark, tmp_path, narrow_file):
@@ -189,4 +222,13 @@ def test_chain_redoes_unfinished_training_files_and_reuses_finished_ones(spark,
     [run] = holdout.run_severity_chain(accidents, str(tmp_path), 1).collect()
     assert finished and snapshot(tmp_path / "training") == finished
     assert run.n_rows == len(run_duckdb(awkward_dir, PREPARE_ACCIDENTS))
-    assert json.loads((tmp_path / "runs/version=1/metrics.json").read_text())["n_rejected"] == 0
+    assert json.loads((tmp_path / "runs/version=0/metrics.json").read_text())["n_rejected"] == 0
+
+
+def test_chain_sets_an_infinite_reading_aside_and_takes_it_in_once_repaired(spark, tmp_path, awkward_dir):
+    accidents, prepared = read_table(spark, awkward_dir, "accidents"), run_duckdb(awkward_dir, PREPARE_ACCIDENTS)
+    victim = prepared["accident_id"][0].as_py()
+    distance = F.when(F.col("accident_id") == victim, math.inf).otherwise(F.col("distance_mi"))
+    for table, set_aside in ((accidents.withColumn("distance_mi", distance), [victim]), (accidents, [])):
+        assert holdout.run_severity_chain(table, str(tmp_path), 1).first().n_rows == len(prepared) - len(set_aside)
+        assert [row.accident_id for row in spark.read.parquet(f"{tmp_path}/quarantine").collect()] == set_aside

@@ -2,19 +2,22 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 
 from classmill.models.components import feature_covariance
-from classmill.models.training_set import training_set
-from classmill.models.transforms import fit_category_indexer
-from classmill.models.trees import fit_decision_tree
+from classmill.models.structure import export_trees
+from classmill.models.training_set import OVERLAP_SETTING, training_set, with_vector
+from classmill.models.transforms import fit_category_indexer, fit_projection
+from classmill.models.trees import fit_decision_tree, fit_random_forest
 from classmill.operators.splits import fold_number
+from classmill.plans.selection import sweep_penalties
 from classmill.queries import classifiers, experiments, features, inputs_sql
 from classmill.queries.accident_cleaning_sql import PREPARE_ACCIDENTS
-from classmill.queries.inputs import SEED, connection_examples
+from classmill.queries.inputs import SEED, connection_examples, severity_examples
 from tests import brute_force
 from tests.awkward_tables import numbered, write_tables
 from tests.brute_force import Examples
-from tests.helpers import run_duckdb
+from tests.helpers import assert_same_rows, run_duckdb
 
 
 def as_pandas(result):
@@ -227,10 +230,63 @@ def test_backtest_trains_on_earlier_years_only(spark, data_dir):
         assert row.baseline_accuracy + 0.04 <= row.accuracy < 0.95
 
 
-def test_a_lopsided_training_set_is_dealt_out_and_released(spark):
-    in_one_partition = spark.range(40_000, numPartitions=1)
-    examples = in_one_partition.selectExpr("id", "int(id % 4 > 0) AS label", "array(double(id)) AS features")
+@pytest.mark.parametrize("n_rows", [1, 6, 20, 31, 32])
+def test_a_tree_counts_each_of_a_few_rows_once(spark, tmp_path, n_rows):
+    rows = [(key, key % 2, key % 15, *[key] * 39, "flood" if key % 2 else "normal") for key in range(n_rows)]
+    nodes = classifiers.tree_structure(spark, write_tables(tmp_path, connections=rows)).collect()
+    children = {(n_rows // 2, n_rows // 2), (n_rows - n_rows // 2, 0)} if n_rows > 1 else set()
+    assert {(node.n_rows, node.n_positive) for node in nodes} == {(n_rows, n_rows // 2)} | children
+
+
+def test_a_small_forest_draws_bootstrap_samples_and_scores_unseen_categories(spark):
+    examples = with_vector(spark.range(15).selectExpr("id", "int(id % 2) AS label", "array(double(id)) AS features"))
+    indexer = fit_category_indexer(examples.where("id < 14"), 15)
+    forest = fit_random_forest(examples.where("id < 10"), [0, 1], SEED, indexer)
+    sample_sizes = [tree.nodes[1].n_rows for tree in export_trees(spark, forest)]
+    assert min(sample_sizes) < 10 < max(sample_sizes) < 25
+    scored = forest.predict(examples, 2).collect()
+    assert len(scored) == 15 and any(row.probabilities[row.label] < 1 for row in scored[:10])
+
+
+def test_a_seed_replays_a_forest_from_one_file_or_several(spark, tmp_path):
+    values = np.random.default_rng(5).random((5000, 36)).round(3)
+    lines = numbered([",".join(map(str, row)) + (",Major" if row[:9].sum() > 4.5 else ",Minor") for row in values])
+    one, several = (write_tables(tmp_path / str(n_files), n_files, severity_lines=lines) for n_files in (1, 7))
+    assert classifiers.forest_structure(spark, one).collect() == classifiers.forest_structure(spark, several).collect()
+
+
+def test_the_forest_reads_the_published_component_scores(spark, data_dir):
+    rows = with_vector(severity_examples(spark, data_dir))
+    projected = fit_projection(rows).transform(rows).select("line_id", "label", vector_to_array("pca")[0])
+    assert_same_rows(projected, features.pca_scores(spark, data_dir))
+
+
+def test_a_reloaded_logistic_model_repeats_its_tuned_predictions(spark, data_dir, connections, connection_lines):
+    scored = as_pandas(classifiers.saved_logistic_scoring(spark, data_dir))
+    known, new = (scored[scored.source_table == name] for name in ("connections", "connection_lines"))
+    assert (sorted(known.row_id), sorted(new.row_id)) == (connections.ids.tolist(), connection_lines.ids.tolist())
+    [threshold], labels, scores = set(scored.threshold), known.label.to_numpy(), known.probability.to_numpy()
+    assert brute_force.f1_at(labels, scores, threshold) == brute_force.f1_at(labels, scores, scores).max()
+    assert (scored.predicted_label == (scored.probability >= threshold)).all()
+    assert (new.predicted_label == new.label).mean() > 0.83
+
+
+def test_a_sweep_reports_a_fit_that_has_not_converged(spark, awkward_dir, caplog):
+    examples = connection_examples(spark, awkward_dir)
+    with training_set(examples, "connection_id") as cached:
+        sweep_penalties(cached, examples, [0.001], max_iterations=2)
+    assert "penalty 0.001 has not converged" in caplog.text
+
+
+def test_one_copy_of_a_training_set_is_cached_and_large_sets_are_fitted_in_turn(spark):
+    def n_cached() -> int:
+        return len(spark.sparkContext._jsc.getPersistentRDDs())
+
+    examples = spark.range(40_000).selectExpr("id", "int(id % 4 > 0) AS label", "array(double(id)) AS features")
+    n_before = n_cached()
     with training_set(examples, "id") as cached:
-        assert (cached.labels, cached.majority_share) == ([1, 0], 0.75)
-        assert cached.rows.rdd.getNumPartitions() > 1 or spark.sparkContext.defaultParallelism <= 2
-    assert not cached.rows.storageLevel.useMemory
+        assert (cached.labels, cached.majority_share, n_cached()) == ([1, 0], 0.75, n_before + 1)
+        assert cached.max_overlap > 1
+        with spark_settings(spark, {OVERLAP_SETTING: "100000"}):
+            assert cached.max_overlap == 1
+    assert n_cached() == n_before

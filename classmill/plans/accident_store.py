@@ -1,17 +1,19 @@
 """Stored tables that follow the feed of new and corrected accidents.
 
-Each takes updates in any order, in any batches and any number of times, and ends up the same. The two summaries
-track the few columns that they need of every accident. A batch scans those columns but writes only what it altered,
-and a summary follows from these change sets, so one that was stopped halfway catches up on the next call.
+Each takes updates in any order, in any batches and any number of times, and ends up the same. The means track the
+few columns that they need of every accident. A batch scans those columns but writes only what it altered, and the
+means follow from these change sets, so a call that was stopped halfway is caught up by the next.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classmill.functions.numbers import nan_to_null
 from classmill.operators.lookup import Lookup
 from classmill.plans.accident_features import WEATHER_GROUP, WEATHER_MEASURES, with_calendar
+from classmill.runtime import files
 from classmill.runtime.scratch import materialize
+from classmill.sources.digests import file_digest
 from classmill.sources.keyed_table import KeyedTable
 from classmill.sources.schemas import ACCIDENT_COLUMNS, UPDATE_ORDER, UPDATE_SCHEMA
 from classmill.sources.versioned import VersionedFolder
@@ -24,9 +26,11 @@ class AccidentTable:
     """The current version of every accident, and whether updates ``kept``, ``updated`` or ``inserted`` it.
 
     ``accidents`` is the table from before all updates. It stays where it is, and ``path`` receives the changes.
+    They fit only that table, so opening ``path`` with another one fails.
     """
 
     def __init__(self, accidents: DataFrame, path: str):
+        _claim_for(accidents, path)
         origin = accidents.select(*ACCIDENT_COLUMNS, F.lit("kept").alias("outcome"))
         self._records = KeyedTable(accidents.sparkSession, path, _KEY, f"{UPDATE_SCHEMA}, outcome string", origin)
 
@@ -36,6 +40,10 @@ class AccidentTable:
         versions = updates.select(*UPDATE_ORDER, *ACCIDENT_COLUMNS)
         self._records.merge(versions, UPDATE_ORDER, remember=["outcome"], outcome=outcome)
 
+    def version(self) -> int:
+        """A number that rises whenever updates change a record."""
+        return self._records.version()
+
     def read(self) -> DataFrame:
         """The accident columns, the winning ``update_id`` if there is one, and the ``outcome``."""
         return self._records.read().select(*ACCIDENT_COLUMNS, "update_id", "outcome")
@@ -48,6 +56,7 @@ class AirportMonthMeans:
     """
 
     def __init__(self, accidents: DataFrame, path: str):
+        _claim_for(accidents, path)
         spark = accidents.sparkSession
         group_schema = "airport_code string, start_month int"
         measure_schema = ", ".join(f"{name} double" for name in WEATHER_MEASURES)
@@ -95,28 +104,5 @@ class AirportMonthMeans:
         return readings.dropna(subset=WEATHER_GROUP).groupBy(*WEATHER_GROUP).agg(F.count("*").alias("n_rows"), *means)
 
 
-class SeverityCounts:
-    """The number of accidents per start year and severity. A correction moves an accident between counts."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        cell_schema = "start_year int, severity int"
-        self._grades = KeyedTable(spark, f"{path}/grades", _KEY, f"{_VERSION_SCHEMA}, {cell_schema}")
-        self._counts = VersionedFolder(spark, f"{path}/counts")
-        self._schema = f"{cell_schema}, n_accidents bigint"
-
-    def apply(self, updates: DataFrame) -> None:
-        """Count each changed accident into its new cell and out of its old one."""
-        cell = ("start_year", "severity")
-        self._grades.merge(with_calendar(updates).select(*_KEY, *UPDATE_ORDER, *cell), UPDATE_ORDER, remember=cell)
-        done, due = self._counts.latest(), self._grades.version()
-        if done == due:
-            return
-        moves = self._grades.changes_since(done).selectExpr(
-            "stack(2, start_year, severity, 1L, previous.start_year, previous.severity, -1L)"
-        )
-        counts = self.read().union(moves).dropna().groupBy(*cell).agg(F.sum("n_accidents").alias("n_accidents"))
-        self._counts.write_once(due, counts.where("n_accidents > 0"))
-
-    def read(self) -> DataFrame:
-        """The current counts."""
-        return self._counts.read_latest(self._schema)
+def _claim_for(accidents: DataFrame, path: str) -> None:
+    files.claim(accidents.sparkSession, f"{path}/origin.txt", f"{file_digest(accidents)}\n")

@@ -1,43 +1,77 @@
-"""Jobs that write training files. Each run publishes the next version of its output, which replaces the last."""
+"""Jobs that write training files. Each has a fixed output path, and a rerun replaces what is there."""
 
 import logging
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from classmill.operators.splits import with_split
+from classmill.operators.splits import TEST, TRAIN, with_split
 from classmill.plans.accident_features import BAND, AccidentEncoder
-from classmill.plans.ingest import load_exports, read_ingested
+from classmill.plans.accident_store import AccidentTable
+from classmill.plans.ingest import load_exports, read_exports
 from classmill.runtime import files
 from classmill.runtime.frames import render_table
-from classmill.sources.lines import LineSource, read_lines
+from classmill.runtime.scratch import stored
+from classmill.sources.lines import LineSource
+from classmill.sources.tables import write_and_reopen
 from classmill.sources.training_files import verify_training_csv, write_training_csv
-from classmill.sources.versioned import VersionedFolder
 
 logger = logging.getLogger(__name__)
 
 TRAINING_FILES = "training"
 
+# Inside a refreshed training folder, where readers skip it: the lines as a table, under the version they are from.
+_ROWS_OF_VERSION = "_rows/{}"
+
 
 def prepare_table(accidents: DataFrame, output_path: str, verify: bool = True) -> DataFrame:
     """Turn a typed accident table into training files, and return their rows with ``accident_id`` beside them.
 
-    The version holds the CSV files in ``training``, and ``missing_values.txt``. With ``verify``, it is published
+    ``output_path`` gets the CSV files in ``training``, and ``missing_values.txt``. With ``verify``, they are published
     only if the files read back as the same features and bands.
     """
-    encoder = AccidentEncoder.fit(accidents)
-    prepared = encoder.prepare(accidents, "accident_id")
-    with VersionedFolder(accidents.sparkSession, output_path).publishing() as draft:
-        _write_prepared(encoder, prepared.drop("accident_id"), draft, verify)
-    return prepared
+    with files.replacing(accidents.sparkSession, output_path) as draft:
+        return _write_prepared(accidents, draft, verify)
 
 
-def prepare_exports(spark: SparkSession, source: LineSource, output_path: str, verify: bool = False) -> DataFrame:
-    """``prepare_table`` for headed CSV exports. The version also holds what ``load_exports`` writes."""
-    with VersionedFolder(spark, output_path).publishing() as draft:
-        accidents = load_exports(read_lines(spark, source), draft)
-        encoder = AccidentEncoder.fit(accidents)
-        _write_prepared(encoder, encoder.prepare(accidents), draft, verify)
-    return encoder.prepare(read_ingested(spark, output_path), "accident_id")
+def prepare_exports(
+    spark: SparkSession, source: LineSource, output_path: str, verify: bool = False, multiline: bool = False
+) -> DataFrame:
+    """``prepare_table`` for headed CSV exports. ``output_path`` also gets what ``load_exports`` writes."""
+    with files.replacing(spark, output_path) as draft:
+        return _write_prepared(load_exports(read_exports(spark, source, multiline), draft), draft, verify)
+
+
+def refresh_training_files(accidents: DataFrame, updates: DataFrame, output_path: str) -> DataFrame:
+    """Keep the folder ``output_path`` filled with the training files of the accidents as all updates leave them.
+
+    The first call starts by publishing those of ``accidents`` alone. Means and side codes are learned anew on each
+    change, so all lines are rewritten. Updates add up over calls, in the folder ``_<name>-state`` beside the output,
+    and repeating them writes nothing. The result has the current lines with their ``accident_id``, and ``is_new``
+    for accidents that the first files lacked.
+    """
+    spark, (parent, name) = accidents.sparkSession, posixpath.split(output_path.rstrip("/"))
+    state = posixpath.join(parent, f"_{name}-state")
+    table = AccidentTable(accidents, f"{state}/accidents")
+
+    def publish_if_stale() -> DataFrame:
+        rows_folder = _ROWS_OF_VERSION.format(table.version())
+        if not files.exists(spark, f"{output_path}/{rows_folder}"):
+            with files.replacing(spark, parent) as draft:
+                current = table.read()
+                encoded = AccidentEncoder.fit(current).prepare(current, "accident_id")
+                prepared = write_and_reopen(encoded, f"{draft}/{name}.rows")
+                write_training_csv(prepared.drop("accident_id"), f"{draft}/{name}", BAND)
+                files.move(spark, f"{draft}/{name}.rows", f"{draft}/{name}/{rows_folder}")
+        return spark.read.parquet(f"{output_path}/{rows_folder}")
+
+    if not files.exists(spark, f"{state}/first_ids"):
+        with files.publishing(spark, f"{state}/first_ids") as first_ids:
+            publish_if_stale().select("accident_id").write.parquet(first_ids)
+    table.apply(updates)
+    known = spark.read.parquet(f"{state}/first_ids").withColumn("is_new", F.lit(False))
+    return publish_if_stale().join(known, "accident_id", "left").fillna({"is_new": True})
 
 
 def write_holdout_files(rows: DataFrame, output_path: str, key: str, label: str, seed: int) -> DataFrame:
@@ -46,16 +80,22 @@ def write_holdout_files(rows: DataFrame, output_path: str, key: str, label: str,
     One pass writes the training files of both sides, without the key, to ``split_name=train`` and ``split_name=test``.
     """
     split = with_split(rows, key, seed)
-    with VersionedFolder(rows.sparkSession, output_path).publishing() as draft:
+    with files.replacing(rows.sparkSession, output_path) as draft:
         write_training_csv(split.drop(key), draft, label, partition_by=["split_name"])
+        for side in (TRAIN, TEST):
+            files.make_folder(rows.sparkSession, f"{draft}/split_name={side}")
     return split
 
 
-def _write_prepared(encoder: AccidentEncoder, prepared: DataFrame, folder: str, verify: bool) -> None:
+def _write_prepared(accidents: DataFrame, folder: str, verify: bool) -> DataFrame:
+    """Encode the accidents once, into a table that serves the files, their check and the caller."""
+    encoder = AccidentEncoder.fit(accidents)
     gaps = render_table(encoder.weather_means.missing_report())
     logger.info("Weather values missing before and after imputation:\n%s", gaps)
-    files.write_text(prepared.sparkSession, f"{folder}/missing_values.txt", gaps)
+    files.write_text(accidents.sparkSession, f"{folder}/missing_values.txt", gaps)
 
-    write_training_csv(prepared, f"{folder}/{TRAINING_FILES}", BAND)
+    prepared = stored(encoder.prepare(accidents, "accident_id"))
+    write_training_csv(prepared.drop("accident_id"), f"{folder}/{TRAINING_FILES}", BAND)
     if verify:
-        verify_training_csv(prepared, f"{folder}/{TRAINING_FILES}", BAND)
+        verify_training_csv(prepared.drop("accident_id"), f"{folder}/{TRAINING_FILES}", BAND)
+    return prepared

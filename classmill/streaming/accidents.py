@@ -13,9 +13,9 @@ from classmill.plans.accident_features import (
     AccidentEncoder,
     as_examples,
     complete_rows,
+    with_calendar,
     with_missing_column,
 )
-from classmill.plans.accident_store import SeverityCounts
 from classmill.runtime import files
 from classmill.runtime.frames import local_frame, persisted
 from classmill.sources.keyed_table import KeyedTable
@@ -24,46 +24,72 @@ from classmill.sources.training_files import SEVERITY_LAYOUT
 from classmill.sources.versioned import VersionedFolder
 from classmill.streaming.feeds import first_deliveries
 from classmill.streaming.job import StreamJob, consume
+from classmill.streaming.moves import cell_moves
 
 _IDS = ("update_id", "accident_id")
+_KEY = ("accident_id",)
+_CELL_SCHEMA = "start_year int, severity int"
 
 
 class LatestAccidentsJob(StreamJob):
-    """Keeps the whole latest version of each accident, and ``n_versions``, its number of distinct updates."""
+    """Keeps the whole latest version of each accident, and ``n_versions``, its number of distinct updates.
+
+    Only ids, times and counts enter the state. The records travel beside it, and those that it names are stored.
+    """
 
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.table = KeyedTable(spark, f"{path}/accidents", ["accident_id"], f"{UPDATE_SCHEMA}, n_versions bigint")
+        self.table = KeyedTable(spark, f"{path}/accidents", _KEY, UPDATE_SCHEMA)
+        self.tallies = KeyedTable(spark, f"{path}/tallies", _KEY, "accident_id string, n_versions bigint")
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        versions = first_deliveries(feed, "update_id")
-        return latest_per_key(versions, self.table.key, UPDATE_ORDER, n_versions=F.count("*"))
+        versions = first_deliveries(feed.select(*_KEY, *UPDATE_ORDER), "update_id")
+        tallies = latest_per_key(versions, _KEY, UPDATE_ORDER, n_versions=F.count("*"))
+        return feed.unionByName(tallies, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.table.upsert(batch, batch_id):
+        with persisted(batch):
             consume(batch)
+            tallies, records = batch.where("n_versions IS NOT NULL"), batch.where("n_versions IS NULL")
+            newest = latest_per_key(records.drop("n_versions"), _KEY, UPDATE_ORDER)
+            winners = newest.join(tallies.select(*_KEY, F.struct(*UPDATE_ORDER).alias("best")), list(_KEY))
+            self.table.upsert(winners.where(F.struct(*UPDATE_ORDER) >= F.col("best")).drop("best"), batch_id)
+            self.tallies.upsert(tallies.select(*_KEY, "n_versions"), batch_id)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        records = self.table.read()
+        return records.join(self.tallies.read(), list(_KEY)).select(*records.columns, "n_versions")
 
 
 class SeverityByYearJob(StreamJob):
-    """Keeps the number of accidents per start year and severity, counting each by its latest version."""
+    """Keeps the number of accidents per start year and severity, counting each by its latest version.
+
+    A correction moves an accident from one count to another. A batch reads only the stored counts.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.counts = SeverityCounts(spark, path)
+        self.counts = VersionedFolder(spark, f"{path}/counts")
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return feed.select("accident_id", *UPDATE_ORDER, "start_time", "severity")
+        versions = with_calendar(feed).select(
+            *_IDS,
+            F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', updated_at) AS updated_at"),
+            F.to_json(F.struct("start_year", "severity")).alias("cell"),
+        )
+        return cell_moves(versions, "accident_id", UPDATE_ORDER, "cell")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.counts.apply(batch)
+        moves = batch.select(F.from_json("cell", _CELL_SCHEMA).alias("cell"), "change").select("cell.*", "change")
+        cells = self.read().union(moves).dropna().groupBy("start_year", "severity")
+        counts = cells.agg(F.sum("n_accidents").alias("n_accidents")).where("n_accidents > 0")
+        if not self.counts.write_once(batch_id, counts):
+            consume(batch)
 
     def read(self) -> DataFrame:
-        return self.counts.read()
+        return self.counts.read_latest(f"{_CELL_SCHEMA}, n_accidents bigint")
 
 
 class PrepareUpdatesJob(StreamJob):

@@ -7,9 +7,10 @@ from classmill.models.logistic import LogisticModel
 from classmill.plans.report_archive import best_archived_model
 from classmill.plans.run_logs import RUN_AND_SPLIT, usable_scores
 from classmill.runtime import files
+from classmill.runtime.frames import persisted
 from classmill.sources.keyed_table import KeyedTable
 from classmill.sources.lines import number_lines
-from classmill.sources.training_files import CONNECTION_LAYOUT, invalid_lines, parse_examples
+from classmill.sources.training_files import CONNECTION_LAYOUT, check_lines, sort_out
 from classmill.sources.versioned import VersionedFolder
 from classmill.streaming.job import StreamJob, consume
 
@@ -44,12 +45,11 @@ class ScoreLinesJob(StreamJob):
         self.model = LogisticModel.load(spark, model_path)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with files.drafting(self.spark, self.path) as staging:
-            first_id = batch_id * _LINE_IDS_PER_BATCH + 1
-            lines = batch if "line_id" in batch.columns else number_lines(batch, staging, first_id)
-            scored = self.model.classify(parse_examples(lines, CONNECTION_LAYOUT))
-            self.quarantine.write_once(batch_id, invalid_lines(lines, CONNECTION_LAYOUT))
-            self.rows.write_once(batch_id, scored.drop("label_text", "features", "margin"))
+        lines = batch if "line_id" in batch.columns else number_lines(batch, batch_id * _LINE_IDS_PER_BATCH + 1)
+        with persisted(check_lines(lines, CONNECTION_LAYOUT)) as checked:
+            examples, invalid = sort_out(checked)
+            self.quarantine.write_once(batch_id, invalid)
+            self.rows.write_once(batch_id, self.model.classify(examples).drop("label_text", "features", "margin"))
 
     def read(self) -> DataFrame:
         return self.rows.read(SCORED_LINE_SCHEMA)

@@ -42,6 +42,14 @@ def test_overlapping_batches_and_a_stop_between_two_writes(tmp_path, awkward_dir
     assert snapshot(tmp_path) == before
 
 
+@pytest.mark.parametrize("store", [AccidentTable, AirportMonthMeans])
+def test_a_store_refuses_another_origin(spark, tmp_path, store):
+    one, other = (write_tables(tmp_path / city, accidents=[accident("A-1", city=city)]) for city in ("a", "longer"))
+    store(read_table(spark, one, "accidents"), f"{tmp_path}/store")
+    with pytest.raises(FileExistsError, match="other input"):
+        store(read_table(spark, other, "accidents"), f"{tmp_path}/store")
+
+
 def test_a_stopped_merge_leaves_the_earlier_table(tmp_path, accidents, updates):
     table = AccidentTable(accidents, str(tmp_path))
     table.apply(updates.where("update_id < 50"))

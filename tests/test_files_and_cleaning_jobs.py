@@ -2,24 +2,33 @@
 
 import csv
 import gzip
+import io
 import math
+import random
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from classmill.operators.columns import MissingColumnsError
+from classmill.operators.lookup import BROADCAST_SETTING
 from classmill.plans import training_data
 from classmill.plans.accident_features import BAND, as_examples
 from classmill.plans.ingest import ingest_exports
 from classmill.plans.year_slices import read_years, store_years
 from classmill.queries import training_files
-from classmill.queries.accident_cleaning_sql import PREPARE_ACCIDENT_FILES
+from classmill.queries.accident_cleaning_sql import PREPARE_ACCIDENT_FILES, REFRESH_TRAINING_FILE
 from classmill.queries.accident_loading_sql import ACCIDENT_CSV_REJECTS, INGEST_ACCIDENT_CSV
+from classmill.runtime import files
 from classmill.runtime.frames import local_frame
+from classmill.runtime.scratch import shared_folder
+from classmill.sources.headed_csv import scan_csv
 from classmill.sources.lines import read_lines
+from classmill.sources.multiline import read_records
 from classmill.sources.reports import archive_reports, read_archived_reports, write_run_report
-from classmill.sources.schemas import ACCIDENT_SCHEMA
+from classmill.sources.schemas import ACCIDENT_HEADER, ACCIDENT_SCHEMA
+from classmill.sources.tables import read_table
 from classmill.sources.training_files import (
     SEVERITY_LAYOUT,
     InvalidLinesError,
@@ -27,9 +36,17 @@ from classmill.sources.training_files import (
     verify_training_csv,
     write_training_csv,
 )
-from classmill.sources.versioned import VersionedFolder
 from tests.awkward_tables import accident
-from tests.helpers import assert_matches_sql, assert_same_rows, run_duckdb, snapshot, spark_settings, stopping_at
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    physical_plan,
+    recorded_writes,
+    run_duckdb,
+    snapshot,
+    spark_settings,
+    stopping_at,
+)
 
 
 def with_base_name(rows):
@@ -67,21 +84,85 @@ def test_line_numbers_do_not_depend_on_splits(spark, tmp_path, split_bytes):
     assert_same_rows(with_base_name(numbered), [(line_id, *line) for line_id, line in enumerate(lines, start=1)])
 
 
+def test_lines_are_neither_copied_nor_shuffled(spark, exports):
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    before = snapshot(scratch)
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_SETTING: "0"}):
+        lines = read_lines(spark, exports)
+        assert lines.count() > 0 and not re.search(r"\bExchange|Sort|Window", physical_plan(lines))
+    assert snapshot(scratch).keys() <= before.keys()
+
+
+def test_lines_are_typed_once_and_accidents_encoded_once(spark, tmp_path, exports):
+    with recorded_writes() as plans:
+        prepared = training_data.prepare_exports(spark, exports, str(tmp_path), verify=True)
+    plans.append(physical_plan(prepared, "formatted"))
+    assert sum("AS start_lat#" in plan for plan in plans) == sum("AS zip_number#" in plan for plan in plans) == 1
+
+
+@pytest.mark.parametrize("block_lines", [7, 10_000])
+def test_records_are_put_together_across_lines_blocks_and_splits(spark, tmp_path, block_lines):
+    draw, expected = random.Random(6), []
+    fields = ["", "plain", 'a "quote', '"a,b"', '"\n"', '"a\r\n\r\n""b"",\nc"', '"""\n"""', '",\n,"']
+    for name, ending in (("a.csv", "\n"), ("b.csv", "\r\n")):
+        records = [",".join(draw.choices(fields, k=3)) for _ in range(300)]
+        (tmp_path / name).write_bytes(ending.join([*records, ""]).encode())
+        first_lines = [1 + sum(1 + earlier.count("\n") for earlier in records[:at]) for at in range(300)]
+        expected += [(name, *record) for record in zip(first_lines, records)]
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        found = read_records(spark, str(tmp_path), block_lines)
+    assert_same_rows(with_base_name(found).drop("line_id"), expected)
+
+
+def test_an_unclosed_quote_does_not_swallow_its_file(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('"open\n' + "plain\n" * 11)
+    found = read_records(spark, str(tmp_path), block_lines=4).select("line_no", "line")
+    assert_same_rows(found, [(1, '"open' + "\nplain" * 3), *((line_no, "plain") for line_no in range(5, 13))])
+
+
+def test_exports_with_line_breaks_load_whole(spark, tmp_path):
+    records = [accident("A-1", description='one,\n"two".\r\n\r\nthree'), accident("A-2", severity="high")]
+    text = io.StringIO()
+    csv.writer(text).writerows([ACCIDENT_HEADER, *(record.values() for record in records)])
+    (tmp_path / "a.csv").write_bytes(text.getvalue().encode())
+    loaded = ingest_exports(spark, f"{tmp_path}/a.csv", f"{tmp_path}/out", multiline=True)
+    assert_same_rows(loaded.drop("file_name"), [records[0].values()])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/quarantine").select("line_no", "bad_value"), [(6, "high")])
+    assert scan_csv(spark, f"{tmp_path}/a.csv", multiline=True).count() == 2
+
+
+def test_refreshed_training_files_stay_at_one_path_and_survive_a_stop(spark, tmp_path, awkward_dir):
+    accidents, updates = (read_table(spark, awkward_dir, name) for name in ("accidents", "accident_updates"))
+    output = tmp_path / "current"
+    n_lines = training_data.refresh_training_files(accidents, updates.where("update_id > 90"), str(output)).count()
+    with stopping_at(training_data, "write_training_csv", after=True):
+        training_data.refresh_training_files(accidents, updates.where("update_id <= 90"), str(output))
+    assert spark.read.csv(str(output)).count() == n_lines
+
+    refreshed = training_data.refresh_training_files(accidents, updates.limit(0), str(output))
+    assert_matches_sql(refreshed, awkward_dir, REFRESH_TRAINING_FILE)
+    verify_training_csv(refreshed.drop("accident_id", "is_new"), str(output), BAND)
+    before = snapshot(tmp_path)
+    training_data.refresh_training_files(accidents, updates, str(output))
+    assert snapshot(tmp_path) == before
+
+
 def test_exports_load_from_files_as_from_their_lines(spark, tmp_path, exports, awkward_dir):
     assert_matches_sql(with_base_name(ingest_exports(spark, exports, str(tmp_path))), awkward_dir, INGEST_ACCIDENT_CSV)
-    quarantine = with_base_name(spark.read.parquet(f"{tmp_path}/version=0/quarantine")).drop("line_id", "line")
+    quarantine = with_base_name(spark.read.parquet(f"{tmp_path}/quarantine"))
+    quarantine = quarantine.select("file_name", "line_no", "reason", "bad_column", "bad_value")
     assert_matches_sql(quarantine, awkward_dir, f"SELECT * EXCLUDE line_id FROM ({ACCIDENT_CSV_REJECTS})")
-    [mismatch] = with_base_name(spark.read.parquet(f"{tmp_path}/version=0/header_mismatches")).collect()
+    [mismatch] = with_base_name(spark.read.parquet(f"{tmp_path}/header_mismatches")).collect()
     assert mismatch.file_name == "a.csv" and "ID" in mismatch.missing_names and "id" in mismatch.unexpected_names
 
 
 def test_training_files_read_back_as_the_prepared_rows(spark, tmp_path, exports, awkward_dir):
     prepared = training_data.prepare_exports(spark, exports, str(tmp_path), verify=True)
     assert_matches_sql(prepared, awkward_dir, PREPARE_ACCIDENT_FILES)
-    written = f"{tmp_path}/version=0/training"
-    examples, _ = scan_labeled_points(spark, written, SEVERITY_LAYOUT, f"{tmp_path}/bad", strict=True)
-    assert sorted(examples.select("label", "features").collect()) == sorted(as_examples(prepared).collect())
-    assert "precipitation_in" in (tmp_path / "version=0/missing_values.txt").read_text()
+    written = f"{tmp_path}/training"
+    with scan_labeled_points(spark, written, SEVERITY_LAYOUT, f"{tmp_path}/bad", strict=True) as (examples, _, _):
+        assert sorted(examples.select("label", "features").collect()) == sorted(as_examples(prepared).collect())
+    assert "precipitation_in" in (tmp_path / "missing_values.txt").read_text()
 
 
 def test_a_rerun_replaces_the_output_and_a_stopped_one_leaves_it(spark, tmp_path):
@@ -89,8 +170,7 @@ def test_a_rerun_replaces_the_output_and_a_stopped_one_leaves_it(spark, tmp_path
         training_data.prepare_table(accident_frame(spark, accident("A-1", severity=severity)), str(tmp_path))
 
     def current_bands():
-        current = Path(VersionedFolder(spark, str(tmp_path)).current_path())
-        return [row[36:] for row in csv_rows(current / "training")]
+        return [list(row[36:]) for row in spark.read.csv(f"{tmp_path}/training").collect()]
 
     run(3)
     with stopping_at(training_data, "write_training_csv", after=True):
@@ -126,7 +206,7 @@ def test_holdout_files_hold_each_side_with_the_label_last(spark, tmp_path):
     split = training_data.write_holdout_files(rows, str(tmp_path), "id", "token", 42).collect()
     for name in ("train", "test"):
         expected = [[str(row.x), row.token] for row in split if row.split_name == name]
-        assert expected and sorted(csv_rows(tmp_path / f"version=0/split_name={name}")) == sorted(expected)
+        assert expected and sorted(csv_rows(tmp_path / f"split_name={name}")) == sorted(expected)
 
 
 def test_every_connection_lands_on_one_side(spark, awkward_dir):
@@ -146,7 +226,11 @@ def test_rewriting_years_leaves_the_others_untouched(spark, tmp_path):
     for _ in range(2):
         store_years(accident_frame(spark, *records), str(tmp_path))
     expected = [(*record.values(), int(record["start_time"][:4])) for record in records[1:]]
+    with stopping_at(files, "make_folder"):
+        store_years(accident_frame(spark, *records, *records), str(tmp_path))
     assert_same_rows(read_years(spark, str(tmp_path)), expected)
+    assert_same_rows(spark.read.parquet(str(tmp_path)), expected)
+    assert spark.read.parquet(f"{tmp_path}/start_year=2017").count() == 1
 
     before = snapshot(tmp_path / "start_year=2016")
     corrected = accident_frame(spark, records[1] | {"severity": 4}, records[2] | {"severity": 4})

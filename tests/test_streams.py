@@ -1,6 +1,7 @@
 """Streams over several deliveries, each a fresh start, with a crash between storing a batch and committing it."""
 
 import os
+import re
 from datetime import datetime
 
 import pytest
@@ -12,8 +13,8 @@ from classmill.sources.tables import read_table
 from classmill.streaming.accidents import LatestAccidentsJob, PredictSeverityJob, PrepareUpdatesJob, SeverityByYearJob
 from classmill.streaming.connections import HourlyAccuracyJob, ScoreLinesJob
 from classmill.streaming.feeds import parquet_feed, text_feed
-from tests.awkward_tables import SCHEMAS, awkward_tables, write_table
-from tests.helpers import assert_matches_sql, assert_same_rows, run_duckdb, snapshot, stopping_at
+from tests.awkward_tables import SCHEMAS, awkward_tables, update, write_table
+from tests.helpers import assert_matches_sql, assert_same_rows, recorded_writes, run_duckdb, snapshot, stopping_at
 
 YEARS_AGO = datetime(2015, 1, 1).timestamp()
 
@@ -47,6 +48,23 @@ def test_restarts_neither_lose_nor_double_rows(spark, tmp_path, awkward_dir, job
     assert_matches_sql(deliver_and_run(1), awkward_dir, sql)
 
 
+@pytest.mark.parametrize("job_type", [LatestAccidentsJob, SeverityByYearJob])
+def test_a_small_batch_reads_no_history_and_the_state_holds_no_records(spark, tmp_path, job_type):
+    inbox, schema, job = tmp_path / "inbox", SCHEMAS["accident_updates"], job_type(spark, f"{tmp_path}/out")
+    write_table(inbox, [update(number, 1, f"A-{number}", description="long " * 99) for number in range(2000)], schema)
+    job.drain(parquet_feed(spark, str(inbox), schema))
+
+    write_table(inbox, [update(2000, 2, "A-7", severity=4)], schema)
+    with recorded_writes() as plans:
+        query = job.start(parquet_feed(spark, str(inbox), schema))
+        query.awaitTermination()
+    assert plans and all("/counts/" in place for plan in plans for place in re.findall("Location: .*", plan))
+    for number, operator in enumerate(query.lastProgress.stateOperators):
+        assert operator.numRowsUpdated == 1
+        state = spark.read.format("statestore").option("operatorId", number).load(f"{job.path}/checkpoint")
+        assert "long" not in str(state.first())
+
+
 def test_each_update_is_predicted_or_quarantined_by_one_unchanging_model(spark, tmp_path, awkward_dir):
     inbox, schema = tmp_path / "in [box]", SCHEMAS["accident_updates"]
     history, updates = read_table(spark, awkward_dir, "accidents"), awkward_tables()["accident_updates"]

@@ -23,8 +23,8 @@ from classmill.plans.holdout import repeated_holdout, run_holdout, run_severity_
 from classmill.plans.ingest import ingest_exports
 from classmill.plans.report_archive import load_reports
 from classmill.plans.run_logs import render_run_reports
-from classmill.plans.scoring import score_files, train_and_save_tree
-from classmill.plans.training_data import prepare_exports, prepare_table, write_holdout_files
+from classmill.plans.scoring import MODEL_KINDS, score_files, train_on_files
+from classmill.plans.training_data import prepare_exports, prepare_table, refresh_training_files, write_holdout_files
 from classmill.plans.year_slices import store_years
 from classmill.queries.catalog import all_queries
 from classmill.queries.inputs import RUN_TABLES, SEED
@@ -42,7 +42,6 @@ from classmill.sources.training_files import (
     TrainingLayout,
     count_faults,
     infer_feature_count,
-    scan_labeled_points,
 )
 from classmill.streaming.accidents import LatestAccidentsJob, PredictSeverityJob, PrepareUpdatesJob, SeverityByYearJob
 from classmill.streaming.connections import HourlyAccuracyJob, NoArchivedModelError, ScoreLinesJob
@@ -59,6 +58,7 @@ _SHOWN_ROWS = 100
 _USER_ERRORS = (
     AnalysisException,
     FileExistsError,
+    FileNotFoundError,
     InvalidLinesError,
     MissingColumnsError,
     NoArchivedModelError,
@@ -87,6 +87,8 @@ _ARGUMENTS = {
     "--features": {"type": int, "help": "numbers per line; by default as many as most lines have"},
     "--classes": {"nargs": "+", "help": "label tokens by class number; all other tokens form one last class"},
     "--feature-set": {"choices": FEATURE_SETS, "default": "pca", "help": "what the forest reads"},
+    "--kind": {"choices": MODEL_KINDS, "default": "tree", "help": "what to train (default %(default)s)"},
+    "--multiline": {"action": "store_true", "help": "let quoted fields hold line breaks"},
     "--max-depth": {"type": int, "default": MAX_DEPTH, "help": "most splits from root to leaf (default %(default)s)"},
     "--penalty": {"type": float, "default": PENALTY, "help": "weight of the elastic-net term (default %(default)s)"},
     "--years": {"type": int, "nargs": "+", "default": COVERED_YEARS, "help": "years to write or rewrite"},
@@ -95,7 +97,7 @@ _ARGUMENTS = {
     "--save": {"help": "write the whole result to this new Parquet folder instead of showing its first rows"},
 }
 _LINE_OPTIONS = ("--features", "--classes", "--strict")
-_HOLDOUT_ARGUMENTS = ("lines", "output", "--seed", "--seeds", "--fit-on-train", *_LINE_OPTIONS)
+_HOLDOUT_ARGUMENTS = ("lines", "output", "--seed", "--seeds", "--fit-on-train", *_LINE_OPTIONS, "--save")
 
 _COMMANDS: dict[str, tuple[Handler, Sequence[str]]] = {}
 
@@ -110,7 +112,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         with session_defaults(spark, local_settings(spark) | WIDE_ROW_SETTINGS):
             result = args.handler(spark, args)
             if result is not None:
-                result.show(_SHOWN_ROWS, truncate=60)
+                _deliver(result, args)
     except _USER_ERRORS as error:
         logger.error("%s", error)
         return 1
@@ -143,22 +145,22 @@ def _command(name: str, *arguments: str) -> Callable[[Handler], Handler]:
     return register
 
 
-@_command("profile", "csv")
+@_command("profile", "csv", "--multiline", "--save")
 def _profile(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the type, gaps and distinct values of each column of any headed CSV."""
-    return column_profile(scan_csv(spark, args.csv)).orderBy("column_no")
+    return column_profile(scan_csv(spark, args.csv, multiline=args.multiline)).orderBy("column_no")
 
 
-@_command("ingest", "csv", "output")
+@_command("ingest", "csv", "output", "--multiline")
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Load accident exports into a typed table, setting broken records aside."""
-    ingest_exports(spark, args.csv, args.output)
+    ingest_exports(spark, args.csv, args.output, args.multiline)
 
 
-@_command("prepare", "csv", "output", "--verify")
+@_command("prepare", "csv", "output", "--verify", "--multiline")
 def _prepare(spark: SparkSession, args: Namespace) -> None:
     """Turn accident exports into numeric training files."""
-    prepare_exports(spark, args.csv, args.output, args.verify)
+    prepare_exports(spark, args.csv, args.output, args.verify, args.multiline)
 
 
 @_command("prepare-table", "accidents", "output", "--verify")
@@ -167,6 +169,12 @@ def _prepare_table(spark: SparkSession, args: Namespace) -> None:
     prepare_table(spark.read.parquet(args.accidents), args.output, args.verify)
 
 
+@_command("refresh-training", "accidents", "updates", "output")
+def _refresh_training(spark: SparkSession, args: Namespace) -> None:
+    """Bring the training files in a folder up to date with new and corrected accidents."""
+    refresh_training_files(spark.read.parquet(args.accidents), spark.read.parquet(args.updates), args.output)
+
+
 @_command("slice-years", "accidents", "output", "--years")
 def _slice_years(spark: SparkSession, args: Namespace) -> None:
     """Store accidents as one slice per year."""
@@ -174,11 +182,11 @@ def _slice_years(spark: SparkSession, args: Namespace) -> None:
 
 
 @_command("merge", "accidents", "updates", "output", "--save")
-def _merge(spark: SparkSession, args: Namespace) -> DataFrame | None:
+def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
     """Apply new and corrected records to the accident table."""
     table = AccidentTable(spark.read.parquet(args.accidents), args.output)
     table.apply(spark.read.parquet(args.updates))
-    return _save_or_show(table.read(), args)
+    return table.read()
 
 
 @_command("refresh-means", "accidents", "updates", "output")
@@ -187,7 +195,7 @@ def _refresh_means(spark: SparkSession, args: Namespace) -> None:
     AirportMonthMeans(spark.read.parquet(args.accidents), args.output).apply(spark.read.parquet(args.updates))
 
 
-@_command("validate", "lines", "--features")
+@_command("validate", "lines", "--features", "--save")
 def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count the usable and the faulty lines of each training file, worst files first."""
     lines = read_lines(spark, args.lines)
@@ -228,22 +236,18 @@ def _chain(spark: SparkSession, args: Namespace) -> DataFrame:
     return run_severity_chain(spark.read.parquet(args.accidents), args.output, args.seed, experiment)
 
 
-@_command("train", "lines", "output", *_LINE_OPTIONS)
+@_command("train", "lines", "output", "--kind", *_LINE_OPTIONS)
 def _train(spark: SparkSession, args: Namespace) -> None:
-    """Train a decision tree on all valid lines, and save it for the score command."""
+    """Train a tree or a tuned logistic model on all valid lines, and save it for the score command."""
     files.refuse_existing(spark, args.output)
     lines = read_lines(spark, args.lines)
-    layout = _layout(lines, args, CONNECTION_LAYOUT)
-    examples, _ = scan_labeled_points(spark, lines, layout, f"{args.output}/quarantine", args.strict)
-    train_and_save_tree(examples, "line_id", f"{args.output}/pipeline", SEED)
+    train_on_files(spark, lines, _layout(lines, args, CONNECTION_LAYOUT), args.output, args.kind, SEED, args.strict)
 
 
-@_command("score", "model", "lines", "output", *_LINE_OPTIONS)
+@_command("score", "model", "lines", "output", "--strict")
 def _score(spark: SparkSession, args: Namespace) -> None:
-    """Classify lines with a saved tree, and write the predictions."""
-    lines = read_lines(spark, args.lines)
-    layout = _layout(lines, args, CONNECTION_LAYOUT)
-    score_files(spark, f"{args.model}/pipeline", lines, layout, args.output, args.strict)
+    """Classify lines with a saved model, which knows their width and classes, and write the predictions."""
+    score_files(spark, args.model, args.lines, args.output, args.strict)
 
 
 @_command("write-reports", "data_dir", "output")
@@ -299,9 +303,9 @@ def _stream_accuracy(spark: SparkSession, args: Namespace) -> None:
 
 
 @_command("query", "name", "data_dir", "--save")
-def _query(spark: SparkSession, args: Namespace) -> DataFrame | None:
+def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a named query over a folder of tables."""
-    return _save_or_show(all_queries()[args.name](spark, args.data_dir), args)
+    return all_queries()[args.name](spark, args.data_dir)
 
 
 def _layout(lines: DataFrame, args: Namespace, default: TrainingLayout) -> TrainingLayout:
@@ -322,8 +326,8 @@ def _follow_updates(job: StreamJob, args: Namespace) -> None:
     job.start(parquet_feed(job.spark, args.feed, UPDATE_SCHEMA), args.every).awaitTermination()
 
 
-def _save_or_show(result: DataFrame, args: Namespace) -> DataFrame | None:
-    if args.save is None:
-        return result
-    result.write.parquet(args.save)
-    return None
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if path := getattr(args, "save", None):
+        result.write.parquet(path)
+    else:
+        result.show(_SHOWN_ROWS, truncate=False)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from classmill.functions.numbers import is_finite, without_negative_zero
 from classmill.operators.curves import ordered_pairs, threshold_counts
+from classmill.operators.ordering import running_totals
 from classmill.operators.sketches import distinct_counts, quantile_cuts
 from classmill.runtime.frames import local_frame
 from classmill.runtime.scratch import materialize
@@ -56,6 +57,27 @@ def rank_slots_by_auc(examples: DataFrame) -> DataFrame:
     )
 
 
+def compare_slots(train: DataFrame, new: DataFrame) -> DataFrame:
+    """Per slot of two sets of finite examples, their exact Kolmogorov-Smirnov distance as ``max_gap``.
+
+    ``n_below`` and ``n_above`` count the new values outside the range of the train values. There are no rows if
+    either set is empty.
+    """
+    sides = train.selectExpr("0 AS is_new", "features").union(new.selectExpr("1 AS is_new", "features"))
+    cells = materialize(slot_values(sides, "is_new").groupBy("slot", "is_new", "value").count())
+    counts = {"train": F.expr("sum(count * (1 - is_new))"), "new": F.expr("sum(count * is_new)")}
+    return (
+        running_totals(cells, ["slot"], "value", **counts)
+        .where("train_total > 0 AND new_total > 0")
+        .groupBy("slot", F.col("train_total").alias("n_train"), F.col("new_total").alias("n_new"))
+        .agg(
+            F.expr("max(abs(train_running / train_total - new_running / new_total)) AS max_gap"),
+            F.expr("sum(if(train_running = 0, new, 0)) AS n_below"),
+            F.expr("sum(if(train_running - train = train_total, new, 0)) AS n_above"),
+        )
+    )
+
+
 def estimate_slot_cardinality(examples: DataFrame, n_features: int) -> DataFrame:
     """``approx_distinct`` values per slot, in one pass and bounded memory. Counts up to 16,384 are exact."""
     counts = distinct_counts(examples, [], _slot_expressions(n_features)).withColumnRenamed("value_no", "slot")

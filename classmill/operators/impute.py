@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classmill.functions.arrays import quoted
-from classmill.functions.numbers import nan_to_null
+from classmill.functions.numbers import is_finite, nan_to_null
 from classmill.operators.lookup import Lookup
 from classmill.runtime.scratch import materialize
 
@@ -65,3 +65,35 @@ class GroupMeans:
 def impute_group_mean(rows: DataFrame, measures: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Fill the gaps of ``rows`` from their own group means. Observed values never change."""
     return GroupMeans.fit(rows, measures, by).fill(rows)
+
+
+def leave_one_out_errors(rows: DataFrame, measures: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Per measure, how far a finite value lies on average from the mean of the others: of its group, and of all.
+
+    Only values with another one in their group are tested. Leaving one of n values out moves their mean away from it
+    by the factor n / (n - 1), so one aggregation and one more pass suffice.
+    """
+    readings = rows.select(*by, *[F.when(is_finite(F.col(name)), F.col(name)).alias(name) for name in measures])
+    summaries = {name: F.struct(F.count(name).alias("n"), F.avg(name).alias("mean")) for name in measures}
+    both_levels = materialize(
+        readings.groupingSets([list(by), []], *by).agg(
+            (F.grouping_id() > 0).alias("is_overall"), *[each.alias(f"{name}_all") for name, each in summaries.items()]
+        )
+    )
+    overall = both_levels.where("is_overall").first()
+
+    def report_row(name: str) -> Column:
+        group, (n_all, mean_of_all) = F.col(f"{name}_all"), overall[f"{name}_all"] if overall else (0, None)
+
+        def mean_error(n: Column, mean: Column) -> Column:
+            return F.avg(F.when(group.n > 1, F.abs(F.col(name) - mean) * F.try_divide(n, n - 1)))
+
+        return F.struct(
+            F.lit(name).alias("measure_name"),
+            F.count(F.when(group.n > 1, F.col(name))).alias("n_tested"),
+            mean_error(group.n, group.mean).alias("group_error"),
+            mean_error(F.lit(n_all), F.lit(mean_of_all)).alias("overall_error"),
+        )
+
+    with_groups = Lookup.of(both_levels.where("NOT is_overall"), by).attach(readings)
+    return with_groups.agg(F.array(*map(report_row, measures)).alias("rows")).select(F.inline("rows"))

@@ -14,9 +14,9 @@ from classmill.plans.accident_features import (
     field_encodings,
     with_calendar,
 )
-from classmill.plans.training_data import prepare_exports, prepare_table
+from classmill.plans.training_data import prepare_exports, prepare_table, refresh_training_files
 from classmill.runtime.scratch import scratch_path
-from classmill.sources.tables import read_spread, read_table
+from classmill.sources.tables import read_table
 
 
 def calendar_features(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -85,7 +85,7 @@ def prepare_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the written rows with their ``accident_id``. Accidents that still lack something after imputation are
     dropped.
     """
-    return prepare_table(read_spread(spark, data_dir, "accidents"), scratch_path(spark, "prepared"))
+    return prepare_table(read_table(spark, data_dir, "accidents"), scratch_path(spark, "prepared"))
 
 
 def prepare_accident_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,4 +94,14 @@ def prepare_accident_files(spark: SparkSession, data_dir: str) -> DataFrame:
     Means and side codes are learned from the accepted records alone. Returns the written rows with their
     ``accident_id``, which may repeat or be null.
     """
-    return prepare_exports(spark, read_spread(spark, data_dir, "accident_csv_lines"), scratch_path(spark, "prepared"))
+    return prepare_exports(spark, read_table(spark, data_dir, "accident_csv_lines"), scratch_path(spark, "prepared"))
+
+
+def refresh_training_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the training files of the accidents, then replace them at the same path once the updates are merged.
+
+    Returns the final lines with their ``accident_id``; ``is_new`` marks accidents that the first files lacked. Means
+    and side codes are learned anew, so an accident without updates can change, enter or leave as well.
+    """
+    accidents, updates = (read_table(spark, data_dir, name) for name in ("accidents", "accident_updates"))
+    return refresh_training_files(accidents, updates, f"{scratch_path(spark, 'refreshed')}/training")

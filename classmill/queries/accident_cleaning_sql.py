@@ -1,6 +1,6 @@
 """The cleaning queries, stated in DuckDB SQL."""
 
-from classmill.queries.accident_loading_sql import INGEST_ACCIDENT_CSV
+from classmill.queries.accident_loading_sql import INGEST_ACCIDENT_CSV, MERGE_ACCIDENT_UPDATES
 from classmill.queries.inputs_sql import (
     CALENDAR,
     DAYLIGHT,
@@ -75,3 +75,8 @@ PREPARE_ACCIDENTS = prepared("accidents", "accidents", "accident_id")
 
 PREPARE_ACCIDENT_FILES = f"""
 WITH accepted AS MATERIALIZED ({INGEST_ACCIDENT_CSV}) {prepared("accepted", "accepted", "accident_id")}"""
+
+REFRESH_TRAINING_FILE = f"""
+WITH merged AS MATERIALIZED ({MERGE_ACCIDENT_UPDATES})
+SELECT *, accident_id NOT IN (SELECT accident_id FROM ({PREPARE_ACCIDENTS})) AS is_new
+FROM ({prepared("merged", "merged", "accident_id")})"""

@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from classmill.functions.accidents import SEVERITY_BANDS, night_flag, simplify_wind, weather_flags, wind_flags
 from classmill.functions.text import names_of_set_flags
 from classmill.operators.frequency import count_values, value_counts
+from classmill.operators.impute import leave_one_out_errors
 from classmill.operators.profile import column_profile, pivot_counts, preview_rows, token_vocabulary, value_counts_by
 from classmill.plans.accident_features import (
     BAND,
     CALENDAR_FEATURES,
     COVERED_YEARS,
     DAYLIGHT_COLUMNS,
+    WEATHER_GROUP,
     WEATHER_MEASURES,
     AccidentEncoder,
     fit_weather_means,
@@ -108,6 +110,16 @@ def missing_after_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_weather_means(read_table(spark, data_dir, "accidents")).missing_report()
 
 
+def imputation_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how well airport-month means would guess the weather readings that are known, against one overall mean.
+
+    One row per measure, with the mean absolute error of both guesses. A reading never enters its own guess, and is
+    tested only if its airport and month hold another.
+    """
+    accidents = with_calendar(read_table(spark, data_dir, "accidents"))
+    return leave_one_out_errors(accidents, WEATHER_MEASURES, WEATHER_GROUP)
+
+
 def row_loss_by_year_and_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the accidents that preparation keeps and drops, per year and band, as uneven losses bias a model.
 

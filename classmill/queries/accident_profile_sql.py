@@ -108,3 +108,23 @@ FROM (
     FROM (SELECT *, {_set_flags("weather_condition", WEATHER_WORDS)} AS flag_names FROM accidents)
     WHERE severity BETWEEN 1 AND 4)
 GROUP BY flag_name, is_night"""
+
+_READINGS = each(
+    "SELECT '@' AS measure_name, airport_code, start_month, if(isfinite(@), @, NULL) AS reading FROM records",
+    MEASURES,
+    " UNION ALL ",
+)
+
+IMPUTATION_ERROR = f"""
+WITH records AS {dated("accidents")}, guesses AS (
+    SELECT *, avg(reading) OVER others AS overall_guess,
+        if(airport_code IS NULL OR start_month IS NULL, NULL, avg(reading) OVER others_of_group) AS group_guess
+    FROM ({_READINGS})
+    WINDOW others AS (PARTITION BY measure_name
+            ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW),
+        others_of_group AS (PARTITION BY measure_name, airport_code, start_month
+            ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW)
+)
+SELECT measure_name, count(reading - group_guess) AS n_tested, avg(abs(reading - group_guess)) AS group_error,
+    avg(abs(reading - overall_guess)) FILTER (group_guess IS NOT NULL) AS overall_error
+FROM guesses GROUP BY measure_name"""

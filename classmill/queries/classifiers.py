@@ -8,7 +8,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classmill.functions.labels import predict_at_threshold
 from classmill.models.logistic import LogisticModel, fit_logistic
 from classmill.models.structure import Tree, export_trees
 from classmill.models.training_set import TrainingSet, training_set, with_vector
@@ -16,14 +15,13 @@ from classmill.models.transforms import FOREST_MAX_CATEGORIES, TREE_MAX_CATEGORI
 from classmill.models.trees import TreeClassifier, fit_decision_tree, fit_random_forest
 from classmill.operators.splits import TRAIN, side, with_split
 from classmill.plans.accident_features import FEATURES
-from classmill.plans.scoring import score_files, train_and_save_tree
-from classmill.plans.selection import fit_tuned_logistic
+from classmill.plans.scoring import LineModel, score_files
 from classmill.queries.inputs import SEED, connection_examples, severity_examples
 from classmill.runtime.frames import local_frame
 from classmill.runtime.parallel import map_concurrently
 from classmill.runtime.scratch import scratch_path
 from classmill.sources.schemas import CONNECTION_FEATURES
-from classmill.sources.tables import read_spread
+from classmill.sources.tables import read_table
 from classmill.sources.training_files import CONNECTION_LAYOUT, SEVERITY_LAYOUT
 
 logger = logging.getLogger(__name__)
@@ -74,13 +72,28 @@ def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every valid line is scored, also one with unknown categories, and the others are quarantined.
     """
-    model_path = scratch_path(spark, "tree-model")
-    train_and_save_tree(connection_examples(spark, data_dir), "connection_id", model_path, SEED)
-    lines = read_spread(spark, data_dir, "connection_lines")
-    scored = score_files(spark, model_path, lines, CONNECTION_LAYOUT, scratch_path(spark, "scored"))
+    scored = _score_connection_files(spark, data_dir, _save_connection_model(spark, data_dir, "tree"))
     return scored.selectExpr("line_id", "label", "predicted_label", "probabilities[1] AS probability")
 
 
+def saved_logistic_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve a logistic model from storage: fit and tune it on all connections, save it, load it and classify.
+
+    One row per connection and per valid line of the connection files, told apart by ``source_table``. The
+    ``threshold`` is saved with the weights, and the files influence neither.
+    """
+    model_path = _save_connection_model(spark, data_dir, "logistic")
+    model = LineModel.load(spark, model_path)
+
+    def listed(table: str, key: str, scored: DataFrame) -> DataFrame:
+        ids = (f"'{table}' AS source_table", f"{key} AS row_id")
+        return scored.selectExpr(*ids, "label", "predicted_label", "probabilities[1] AS probability")
+
+    known = listed("connections", "connection_id", model.classify(connection_examples(spark, data_dir)))
+    new = listed("connection_lines", "line_id", _score_connection_files(spark, data_dir, model_path))
+    return known.union(new).withColumn("threshold", F.lit(model.classifier.threshold))
+
+
 def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every valid severity line with a forest that has learned from all features of the train side.
 
@@ -155,15 +168,9 @@ def logistic_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     examples = connection_examples(spark, data_dir)
     with training_set(examples, "connection_id") as cached:
-        model, threshold = _fit_holdout_logistic(cached)
-    return model.score(with_split(examples, "connection_id", SEED)).select(
-        "connection_id",
-        "split_name",
-        "label",
-        predict_at_threshold(F.col("probability"), threshold).alias("predicted_label"),
-        "probability",
-        F.lit(threshold).alias("threshold"),
-    )
+        model = _fit_holdout_logistic(cached)
+    scored = model.classify(with_split(examples, "connection_id", SEED)).withColumn("threshold", F.lit(model.threshold))
+    return scored.select("connection_id", "split_name", "label", "predicted_label", "probability", "threshold")
 
 
 def tree_versus_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,15 +181,26 @@ def tree_versus_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = connection_examples(spark, data_dir)
     with training_set(examples, "connection_id") as cached:
         fits = [_fit_holdout_tree, _fit_holdout_logistic]
-        tree, (logistic, threshold) = map_concurrently(spark, lambda fit: fit(cached), fits)
-    logistic_label = predict_at_threshold(F.col("probability"), threshold).alias("logistic_label")
+        tree, logistic = map_concurrently(spark, lambda fit: fit(cached), fits, cached.max_overlap)
     return (
-        logistic.score(_tree_scores(tree, examples))
-        .groupBy("split_name", "label", F.col("predicted_label").alias("tree_label"), logistic_label)
+        logistic.classify(_tree_scores(tree, examples).withColumnRenamed("predicted_label", "tree_label"))
+        .groupBy("split_name", "label", "tree_label", F.col("predicted_label").alias("logistic_label"))
         .agg(F.count("*").alias("n_rows"))
     )
 
 
+def _save_connection_model(spark: SparkSession, data_dir: str, kind: str) -> str:
+    path = scratch_path(spark, f"{kind}-model")
+    with training_set(connection_examples(spark, data_dir), "connection_id") as cached:
+        LineModel.fit(cached, CONNECTION_LAYOUT, kind, SEED).save(spark, path)
+    return path
+
+
+def _score_connection_files(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
+    lines = read_table(spark, data_dir, "connection_lines")
+    return score_files(spark, model_path, lines, scratch_path(spark, "scored"))
+
+
 def _train_connections(cached: TrainingSet) -> DataFrame:
     return side(with_split(cached.rows, "connection_id", SEED), TRAIN)
 
@@ -192,8 +210,8 @@ def _fit_holdout_tree(cached: TrainingSet) -> TreeClassifier:
     return fit_decision_tree(_train_connections(cached), cached.labels, SEED, indexer)
 
 
-def _fit_holdout_logistic(cached: TrainingSet) -> tuple[LogisticModel, float]:
-    return fit_tuned_logistic(_train_connections(cached))
+def _fit_holdout_logistic(cached: TrainingSet) -> LogisticModel:
+    return fit_logistic(_train_connections(cached)).tuned(_train_connections(cached))
 
 
 def _tree_scores(tree: TreeClassifier, examples: DataFrame) -> DataFrame:

@@ -1,15 +1,16 @@
 """Whole training jobs with their reports, and studies that compare settings."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from classmill.models.training_set import training_set
 from classmill.plans import selection
 from classmill.plans.accident_features import COVERED_YEARS, AccidentEncoder, as_examples
 from classmill.plans.experiments import ForestExperiment, LogisticExperiment, TreeExperiment
-from classmill.plans.holdout import repeated_holdout, run_holdout, run_severity_chain
+from classmill.plans.holdout import preview_predictions, repeated_holdout, run_holdout, run_severity_chain
 from classmill.queries.inputs import SEED, connection_examples, connection_line_examples, severity_examples
 from classmill.runtime.scratch import scratch_path
-from classmill.sources.tables import read_spread
+from classmill.sources.tables import read_table
 from classmill.sources.training_files import SEVERITY_LAYOUT
 
 REPEAT_SEEDS = tuple(range(1, 11))
@@ -23,7 +24,7 @@ def decision_tree_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns one row of line counts, and of accuracy and error on each side.
     """
-    lines = read_spread(spark, data_dir, "connection_lines")
+    lines = read_table(spark, data_dir, "connection_lines")
     return run_holdout(spark, TreeExperiment(), lines, scratch_path(spark, "tree-run"), SEED)
 
 
@@ -32,25 +33,41 @@ def logistic_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns one row with the model, its train ROC area and tuned threshold, and accuracy and error on each side.
     """
-    lines = read_spread(spark, data_dir, "connection_lines")
+    lines = read_table(spark, data_dir, "connection_lines")
     return run_holdout(spark, LogisticExperiment(), lines, scratch_path(spark, "logistic-run"), SEED)
 
 
+def preview_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the first five test lines of the tree job and of the logistic job, with all it takes to trace them.
+
+    ``features`` are the line's own values, ``probability`` is that of an attack, and ``threshold`` is where the model
+    cuts it.
+    """
+    lines = read_table(spark, data_dir, "connection_lines")
+    tree, logistic = (
+        preview_predictions(spark, job, lines, SEED).select(F.lit(job.report_layout).alias("model_kind"), "*")
+        for job in (TreeExperiment(), LogisticExperiment())
+    )
+    both = tree.union(logistic).withColumnRenamed("probabilities", "probability")
+    return both.withColumn("probability", F.col("probability")[1])
+
+
 def random_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ``ForestExperiment`` on the severity files, with their first principal component as the only input.
 
     Returns one row of metrics for each side, beside ``majority_share``, the accuracy to beat.
     """
-    lines = read_spread(spark, data_dir, "severity_lines")
+    lines = read_table(spark, data_dir, "severity_lines")
     return run_holdout(spark, ForestExperiment(), lines, scratch_path(spark, "forest-run"), SEED)
 
 
 def accidents_to_severity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from raw accidents to the forest's report, by way of training files that a restart can reuse.
 
-    Returns the row of ``random_forest_job``, with the number of accidents from before cleaning.
+    Prepared rows with an infinite feature are set aside. Returns the row of ``random_forest_job``, with the number
+    of accidents from before cleaning.
     """
-    return run_severity_chain(read_spread(spark, data_dir, "accidents"), scratch_path(spark, "severity-chain"), SEED)
+    return run_severity_chain(read_table(spark, data_dir, "accidents"), scratch_path(spark, "severity-chain"), SEED)
 
 
 def repeated_holdout_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +75,7 @@ def repeated_holdout_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The rows are those of ``decision_tree_job``, for seeds 1 to 10.
     """
-    lines = read_spread(spark, data_dir, "connection_lines")
+    lines = read_table(spark, data_dir, "connection_lines")
     return repeated_holdout(spark, TreeExperiment(), lines, scratch_path(spark, "tree-runs"), REPEAT_SEEDS)
 
 
@@ -67,7 +84,7 @@ def repeated_holdout_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The rows are those of ``logistic_job``, for seeds 1 to 10.
     """
-    lines = read_spread(spark, data_dir, "connection_lines")
+    lines = read_table(spark, data_dir, "connection_lines")
     return repeated_holdout(spark, LogisticExperiment(), lines, scratch_path(spark, "logistic-runs"), REPEAT_SEEDS)
 
 
@@ -86,7 +103,7 @@ def logistic_penalty_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     Models learn from the stored connections, and ``holdout_auc`` comes from the connection files.
     """
     with training_set(connection_examples(spark, data_dir), "connection_id") as examples:
-        return selection.sweep_penalties(examples.rows, connection_line_examples(spark, data_dir), SWEEP_PENALTIES)
+        return selection.sweep_penalties(examples, connection_line_examples(spark, data_dir), SWEEP_PENALTIES)
 
 
 def tree_depth_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +120,7 @@ def severity_year_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Unlike a random split, this never lets the model see the future.
     """
-    accidents = read_spread(spark, data_dir, "accidents")
+    accidents = read_table(spark, data_dir, "accidents")
     prepared = AccidentEncoder.fit(accidents).prepare(accidents, "accident_id")
     keep = ("accident_id", "start_year")
     with training_set(as_examples(prepared, *keep), *keep) as examples:

@@ -25,7 +25,7 @@ from classmill.plans.scoring import apply_saved_transforms, fit_and_save_transfo
 from classmill.queries.inputs import CONNECTION_WIDTH, connection_examples, connection_line_examples, severity_examples
 from classmill.runtime.frames import local_frame
 from classmill.runtime.scratch import scratch_path
-from classmill.sources.tables import read_spread
+from classmill.sources.tables import read_table
 from classmill.sources.training_files import SEVERITY_LAYOUT, valid_lines
 
 CATEGORY_LIMITS = (TREE_MAX_CATEGORIES, FOREST_MAX_CATEGORIES)
@@ -38,7 +38,7 @@ def feature_summary_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per slot and label. A NaN or infinite value counts as ``n_bad``, without disqualifying the rest of its
     row.
     """
-    examples = connection_examples(spark, data_dir, finite_only=False, spread=True)
+    examples = connection_examples(spark, data_dir, finite_only=False)
     return feature_stats.summarize_slots(examples, ["label"])
 
 
@@ -47,7 +47,16 @@ def feature_auc_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An ``auc`` far from 0.5 on either side is strong. There are no rows unless both labels occur.
     """
-    return feature_stats.rank_slots_by_auc(connection_examples(spark, data_dir, spread=True))
+    return feature_stats.rank_slots_by_auc(connection_examples(spark, data_dir))
+
+
+def connection_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell, per feature, how far the connection files have moved from the connections that the models learned from.
+
+    ``max_gap`` is 0 for equal distributions and 1 for ranges that do not overlap. ``n_below`` and ``n_above`` count
+    the lines whose value no model has seen the like of.
+    """
+    return feature_stats.compare_slots(connection_examples(spark, data_dir), connection_line_examples(spark, data_dir))
 
 
 def approx_slot_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +64,7 @@ def approx_slot_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Small distinct counts, which decide that, are exact; large ones are estimates within a few percent.
     """
-    examples = connection_examples(spark, data_dir, spread=True)
+    examples = connection_examples(spark, data_dir)
     estimates = feature_stats.estimate_slot_cardinality(examples, CONNECTION_WIDTH)
     return estimates.withColumns(
         {f"categorical_at_{limit}": F.col("approx_distinct") <= limit for limit in CATEGORY_LIMITS}
@@ -67,7 +76,7 @@ def approx_feature_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each cut is a value that occurs, within 0.1% of the rows of its ideal rank. Equal cuts mark a dominant value.
     """
-    examples = connection_examples(spark, data_dir, spread=True)
+    examples = connection_examples(spark, data_dir)
     return feature_stats.equal_frequency_cuts(examples, CONNECTION_WIDTH, MAX_BINS)
 
 
@@ -76,7 +85,7 @@ def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The commonest label is 0, and ties go to the lower label.
     """
-    lines = valid_lines(read_spread(spark, data_dir, "severity_lines"), SEVERITY_LAYOUT)
+    lines = valid_lines(read_table(spark, data_dir, "severity_lines"), SEVERITY_LAYOUT)
     named = lines.selectExpr("line_id", "string(double(label)) AS label_name")
     return with_label_index(named, "label_name")
 

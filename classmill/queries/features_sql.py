@@ -68,3 +68,18 @@ SELECT line_id, {_INDEXED} AS indexed, {_SCALED} AS scaled,
     count(*) FILTER (n_values <= 15 AND category_index IS NULL)::INT AS n_unseen
 FROM {_cells(CONNECTION_LINE_EXAMPLES)} JOIN {_SLOTS} USING (slot)
 LEFT JOIN {_CATEGORIES} USING (slot, feature_value) GROUP BY line_id"""
+
+CONNECTION_FEATURE_DRIFT = f"""
+WITH sides AS (
+    SELECT slot, feature_value, 1 AS is_train, 0 AS is_new FROM {_CELLS}
+    UNION ALL SELECT slot, feature_value, 0, 1 FROM {_cells(CONNECTION_LINE_EXAMPLES)}
+), placed AS (
+    SELECT *,
+        sum(is_train) OVER up_to / sum(is_train) OVER whole - sum(is_new) OVER up_to / sum(is_new) OVER whole AS gap,
+        min(if(is_train = 1, feature_value, NULL)) OVER whole AS lowest,
+        max(if(is_train = 1, feature_value, NULL)) OVER whole AS highest
+    FROM sides WINDOW whole AS (PARTITION BY slot), up_to AS (PARTITION BY slot ORDER BY feature_value)
+)
+SELECT slot, sum(is_train)::BIGINT AS n_train, sum(is_new)::BIGINT AS n_new, max(abs(gap)) AS max_gap,
+    count(*) FILTER (feature_value < lowest) AS n_below, count(*) FILTER (feature_value > highest) AS n_above
+FROM placed GROUP BY slot HAVING n_train > 0 AND n_new > 0"""

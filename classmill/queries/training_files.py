@@ -8,13 +8,8 @@ from classmill.plans.training_data import write_holdout_files
 from classmill.queries.inputs import SEED
 from classmill.runtime.scratch import scratch_path
 from classmill.sources.schemas import CONNECTION_FEATURES
-from classmill.sources.tables import read_spread
-from classmill.sources.training_files import (
-    CONNECTION_LAYOUT,
-    SEVERITY_LAYOUT,
-    count_faults,
-    scan_labeled_points,
-)
+from classmill.sources.tables import read_table
+from classmill.sources.training_files import CONNECTION_LAYOUT, SEVERITY_LAYOUT, count_faults, store_labeled_points
 
 _LAYOUTS = {"connection_lines": CONNECTION_LAYOUT, "severity_lines": SEVERITY_LAYOUT}
 
@@ -42,7 +37,7 @@ def validate_training_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """
 
     def faults_of(table: str) -> DataFrame:
-        faults = count_faults(read_spread(spark, data_dir, table), _LAYOUTS[table].n_features)
+        faults = count_faults(read_table(spark, data_dir, table), _LAYOUTS[table].n_features)
         return faults.select(F.lit(table).alias("source_table"), "*")
 
     return faults_of("connection_lines").union(faults_of("severity_lines"))
@@ -53,13 +48,13 @@ def train_test_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> Da
 
     A connection trains with chance 0.7, decided by its id and the seed alone.
     """
-    connections = read_spread(spark, data_dir, "connections")
+    connections = read_table(spark, data_dir, "connections")
     labelled = connections.select("connection_id", *CONNECTION_FEATURES, "label_text")
     split = write_holdout_files(labelled, scratch_path(spark, "split"), "connection_id", "label_text", seed)
     return split.select("connection_id", binary_label(F.col("label_text")).alias("label"), "split_name")
 
 
 def _parse(spark: SparkSession, data_dir: str, table: str, strict: bool) -> DataFrame:
-    lines, quarantine = read_spread(spark, data_dir, table), scratch_path(spark, "quarantine")
-    examples, _ = scan_labeled_points(spark, lines, _LAYOUTS[table], quarantine, strict)
+    lines, folder = read_table(spark, data_dir, table), scratch_path(spark, "parsed")
+    examples = store_labeled_points(spark, lines, _LAYOUTS[table], folder, strict)
     return examples.select("line_id", "label_text", "label", "features")

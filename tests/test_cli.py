@@ -16,7 +16,7 @@ def test_from_exports_to_a_forest_report_and_back_to_a_table(spark, run, tmp_pat
     records = [accident(f"A-{n}", severity=2 + n % 2, zipcode=f"{10 + 80 * (n % 2)}{n:03}") for n in range(120)]
     export = tmp_path / "export.csv"
     export.write_text("\n".join(map(csv_line, [ACCIDENT_HEADER, *(record.values() for record in records)])))
-    training = tmp_path / "clean/version=0/training"
+    training = tmp_path / "clean/training"
 
     assert run("profile", export) == 0
     assert "Humidity(%)" in capsys.readouterr().out
@@ -34,12 +34,39 @@ def test_train_then_score_files_of_any_width_with_unseen_categories(spark, run,
     assert run("validate", tmp_path / "*.csv") == 0
     assert run("train", tmp_path / "old.csv", tmp_path / "model", "--classes", "ok") == 0
     assert run("score", tmp_path / "model", tmp_path / "new.csv", tmp_path / "strict", "--strict") == 1
-    assert run("score", tmp_path / "model", tmp_path / "new.csv", tmp_path / "narrow", "--features", "2") == 1
-    assert run("score", tmp_path / "model", tmp_path / "new.csv", tmp_path / "scored", "--classes", "ok") == 0
+    assert run("score", tmp_path / "nothing", tmp_path / "new.csv", tmp_path / "scored") == 1
+    assert run("score", tmp_path / "model", tmp_path / "new.csv", tmp_path / "scored") == 0
     predictions = spark.read.parquet(f"{tmp_path}/scored/predictions").orderBy("line_no")
     assert predictions.select("label", "predicted_label").collect() == [(0, 0), (0, 1)]
 
 
+def test_a_saved_model_remembers_its_classes(spark, run, tmp_path):
+    bands = ["Minor", "Moderate", "Major", "Severe"]
+    (tmp_path / "lines.csv").write_text("".join(f"{n % 4},{n},{bands[n % 4]}\n" for n in range(80)))
+    assert run("train", tmp_path / "lines.csv", tmp_path / "model", "--classes", *bands[:3]) == 0
+    assert run("score", tmp_path / "model", tmp_path / "lines.csv", tmp_path / "scored") == 0
+    for row in spark.read.parquet(f"{tmp_path}/scored/predictions").collect():
+        assert row.label == row.predicted_label == (row.line_no - 1) % 4
+        assert row.probabilities == [label == row.label for label in range(4)]
+
+
+def test_a_saved_logistic_model_cuts_at_its_tuned_threshold(spark, run, tmp_path):
+    (tmp_path / "lines.csv").write_text("".join(f"{int(n < 15)},{'flood' if n < 15 else 'normal'}\n" for n in range(100)))
+    assert run("train", tmp_path / "lines.csv", tmp_path / "model", "--kind", "logistic") == 0
+    assert run("score", tmp_path / "model", tmp_path / "lines.csv", tmp_path / "scored") == 0
+    rows = spark.read.parquet(f"{tmp_path}/scored/predictions").collect()
+    assert all(row.predicted_label == row.label and row.probabilities[1] < 0.5 for row in rows)
+
+
+def test_validation_and_profile_can_be_saved_whole(spark, run, tmp_path):
+    for number in range(120):
+        (tmp_path / f"{number}.txt").write_text("1,ok\n")
+    (tmp_path / "wide.csv").write_text(f"{csv_line(f'c{number}' for number in range(110))}\n{csv_line(range(110))}")
+    assert run("validate", tmp_path / "*.txt", "--save", tmp_path / "faults") == 0
+    assert run("profile", tmp_path / "wide.csv", "--save", tmp_path / "profile") == 0
+    assert [spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("faults", "profile")] == [120, 110]
+
+
 def test_a_wrong_path_is_reported_and_leaves_no_output(run, tmp_path, caplog):
     assert run("tree", tmp_path / "nowhere", tmp_path / "run") == 1
     assert "does not exist" in caplog.text and not (tmp_path / "run").exists()
@@ -53,7 +80,7 @@ def test_named_query_is_saved_whole(spark, run, tmp_path, awkward_dir):
 def test_split_files_feed_repeated_runs(run, tmp_path, awkward_dir):
     table = f"{awkward_dir}/connections.parquet"
     assert run("split", table, "connection_id", "label_text", tmp_path / "split") == 0
-    train = tmp_path / "split/version=0/split_name=train"
+    train = tmp_path / "split/split_name=train"
     assert run("tree", train, tmp_path / "runs", "--seeds", "1", "2", "--max-depth", "2") == 0
     assert sorted(path.parent.name for path in tmp_path.glob("runs/*/report.txt")) == ["seed=1", "seed=2"]
 
@@ -66,7 +93,7 @@ def test_reports_of_logged_runs(run, tmp_path, awkward_dir):
 @pytest.mark.parametrize(
     "command, tables, written",
     [
-        ("slice-years", ["accidents"], "start_year=2016/version=0"),
+        ("slice-years", ["accidents"], "start_year=2016"),
         ("merge", ["accidents", "accident_updates"], "changes/version=1"),
         ("refresh-means", ["accidents", "accident_updates"], "means/version=1"),
         ("stream-latest", ["accident_updates"], "accidents/changes/version=0"),

@@ -38,6 +38,8 @@ class QualitySettings:
 
     ``max_examples`` bounds the labelled rows that are brought to one machine for the fit; they are chosen by a
     hash of their id. ``metadata`` lists SQL expressions, such as column names, whose values count as categories.
+    ``word_scales`` are the weights that single words may be given: a large one finds rare telling words, but overfits
+    where structure decides. The best is chosen on a fifth of the sample.
     """
 
     metadata: Sequence[str] = ()
@@ -45,6 +47,7 @@ class QualitySettings:
     word_slots: int = 32_768
     rank: int = 4
     epochs: int = 4
+    word_scales: Sequence[float] = (1.0, 6.0, 30.0)
     word_penalty: float = 10.0
     other_penalty: float = 4.0
     seed: int = 0
@@ -197,8 +200,17 @@ def _fit(examples: pa.Table, settings: QualitySettings) -> QualityModel:
     rows = encoding.rows(words, statistics, _metadata_matrix(examples["metadata"].combine_chunks()))
     is_word = np.arange(encoding.n_slots) < settings.word_slots
     penalties = np.where(is_word, settings.word_penalty, settings.other_penalty)
-    machine = fit_machine(rows, examples["label"].to_numpy(), penalties, settings.rank, settings.epochs, settings.seed)
-    return QualityModel(settings, encoding, machine)
+    labels, numbers = examples["label"].to_numpy(), np.arange(len(examples))
+    trial, check = numbers[numbers % 5 < 4], numbers[4::5]
+
+    def fit(chosen: np.ndarray, word_scale: float) -> FactorisationMachine:
+        shape = settings.rank, settings.epochs, settings.seed
+        return fit_machine(rows.take(chosen), labels[chosen], penalties, np.where(is_word, word_scale, 1), *shape)
+
+    def checked_loss(word_scale: float) -> float:
+        return fit(trial, word_scale).loss(rows.take(check), labels[check]) if len(check) else 0.0
+
+    return QualityModel(settings, encoding, fit(numbers, min(settings.word_scales, key=checked_loss)))
 
 
 def _undecided_model(settings: QualitySettings) -> QualityModel:

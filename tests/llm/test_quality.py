@@ -52,6 +52,14 @@ def test_it_learns_an_interaction_of_words_and_metadata_that_no_linear_model_can
     assert model.score(rows.where("doc_id < 200")).where("abs(score - quality) > 0.2").count() == 0
 
 
+def test_it_finds_one_telling_word_among_hundreds(spark):
+    texts = [f"{prose(number, 200, 300)} {'w100' if number % 4 else 'w999'}" for number in range(2400)]
+    labels = local_frame(spark, [(number, int(number % 4 > 0)) for number in range(400, 2400)], LABEL_SCHEMA)
+    model = fit_quality_model(documents(spark, texts), labels, QualitySettings(word_slots=8192))
+    scored = in_id_order(model.score(documents(spark, texts[:400])))
+    assert np.mean([(row.score > 0.5) == (row.doc_id % 4 > 0) for row in scored]) > 0.95
+
+
 def test_the_sample_is_bounded_and_ignores_partitioning(spark):
     texts = [prose(number, 40).replace(" ", " " if number % 2 else "### ") for number in range(400)]
     labels = local_frame(spark, [(number, number % 2) for number in range(300)], LABEL_SCHEMA)

@@ -21,6 +21,7 @@ _FURNITURE_WORDS = frozenset(
     "footer header masthead menu nav navbar navigation newsletter notice pagination popup promo related replies "
     "share sidebar social sponsor sponsored subscribe".split()
 )
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 # Classes such as "has-sidebar" or "tag-cookies" describe a page, not the element that carries them.
 _DESCRIBING_CLASS = re.compile(r"^(?:category|has|no|tag)[-_]|(?:^|[-_])with[-_]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -129,37 +130,50 @@ class _Cues:
             elif element.tag == "article" or _is_main(element):
                 candidates.append(number)
 
-        # Small articles without a title are teasers.
-        stories = [n for n in candidates if elements[n].tag == "article" and has_title[n]]
-        large = [n for n in candidates if elements[n].tag == "article" and 3 * n_chars[n] >= n_content_chars]
-        self.main = {id(elements[n]) for n in stories or large or [n for n in candidates if _is_main(elements[n])]}
+        # Small articles without a title are teasers. An unmarked article is where the title stands beside most text.
+        articles = [n for n in candidates if elements[n].tag == "article"]
+        beside_title = {parents[n] for n, element in enumerate(elements) if element.tag == "h1" and not excluded[n]}
+        main = (
+            [n for n in articles if has_title[n]]
+            or [n for n in articles if 3 * n_chars[n] >= n_content_chars]
+            or [n for n in candidates if _is_main(elements[n])]
+            or [n for n in beside_title if n and elements[n].tag != "body" and 2 * n_chars[n] > n_content_chars]
+        )
+        self.main = {id(elements[n]) for n in main}
+        self.title_is_outside = not any(has_title[n] for n in main)
 
     def standing(self, element: Element, label: str, parent: _Place) -> tuple[float, bool, bool]:
         """The ``weight``, ``in_main`` and ``is_body_text`` of an element."""
-        if id(element) in self.main or (element.tag == "h1" and parent.in_main and _is_title_box(parent.element)):
+        if id(element) in self.main or (element.tag == "h1" and self._can_hold_title(parent)):
             return 1.0, True, True
         if id(element) in self.furniture:
             return 0.0, parent.in_main, False
         return parent.weight, parent.in_main, parent.is_body_text and label == element.tag and label != "div"
 
+    def _can_hold_title(self, place: _Place) -> bool:
+        """An article's own header is furniture too, but for its title."""
+        names = _name_words(place.element)
+        is_header = place.element.tag == "header" or "header" in names
+        return is_header and (place.in_main or (self.title_is_outside and bool(names & _ARTICLE_WORDS)))
+
 
 def _is_main(element: Element) -> bool:
     return element.tag == "main" or element.attributes.get("role") == "main"
 
 
-def _is_title_box(element: Element) -> bool:
-    return element.tag == "header" or "header" in element.attributes.get("class", "")
-
-
 def _looks_like_furniture(element: Element) -> bool:
     if element.tag in _FURNITURE_TAGS:
         return True
     attributes = element.attributes
     if not attributes or element.tag == "body":
         return False
-    names = [*attributes.get("class", "").split(), attributes.get("id", "")]
-    words = {word.lower() for name in names if not _DESCRIBING_CLASS.search(name) for word in _NAME_WORD.findall(name)}
-    return bool(words & _FURNITURE_WORDS) or attributes.get("role") in _FURNITURE_ROLES or is_hidden(attributes)
+    is_named = bool(_name_words(element) & _FURNITURE_WORDS)
+    return is_named or attributes.get("role") in _FURNITURE_ROLES or is_hidden(attributes)
+
+
+def _name_words(element: Element) -> set[str]:
+    names = [*element.attributes.get("class", "").split(), element.attributes.get("id", "")]
+    return {word.lower() for name in names if not _DESCRIBING_CLASS.search(name) for word in _NAME_WORD.findall(name)}
 
 
 def _label(element: Element) -> str:

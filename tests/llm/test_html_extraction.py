@@ -68,14 +68,24 @@ def test_entropy_alone_removes_a_template_and_markup_carries_a_single_page(spark
     site += [site[0]] * 60
     (lone_page, lone_article), (bare_page, _) = page_and_article(MARKED_TEMPLATE, 3), site[1]
     pages = [("https://daily.example/a", page) for page, _ in site]
-    *texts, lone, unknown = texts_of(spark, [*pages, ("https://a.example/", lone_page), ("https://b.example/", bare_page)])
+    pages += [("https://a.example/", lone_page), ("https://b.example/", bare_page)]
+    *texts, lone, unknown = texts_of(spark, pages)
     assert texts == [article for _, article in site] and lone == lone_article
     assert "Tell your friends" in unknown
 
 
-def test_a_line_that_many_articles_share_stays(spark):
+@pytest.mark.parametrize(
+    "template",
+    [
+        "<article><h1>{}</h1><p>{}</article>",
+        "<div><h1>{}</h1><p>{}</div><div>elsewhere</div>",
+        "<div class='post-header'><h1>{}</h1>by us</div><div class='words'><p>{}</div>",
+    ],
+    ids=["marked", "unmarked", "title apart"],
+)
+def test_a_title_that_many_articles_share_stays(spark, template):
     articles = [f"Same opening.\n{prose(seed, 30)}" for seed in range(12)]
-    pages = [("http://x.example/", "<article><h1>{}</h1><p>{}</article>".format(*text.split("\n"))) for text in articles]
+    pages = [("http://x.example/", template.format(*text.split("\n"))) for text in articles]
     assert texts_of(spark, pages) == articles
 
 

@@ -53,3 +53,17 @@ def running(numbers: Column, combine: Callable[[Column, Column], Column] = opera
         return F.aggregate(F.sequence(F.lit(0), last_step), values, fold_in_earlier)
 
     return bind(numbers, scan)
+
+
+def sorted_contains(values: Column, value: Column) -> Column:
+    """``array_contains`` for a sorted array that is not empty, by binary search."""
+
+    def search(wanted: Column) -> Column:
+        def advance(place: Column, step: Column) -> Column:
+            ahead = place + F.pow(2, step).cast("int")
+            return F.when(F.get(values, ahead) <= wanted, ahead).otherwise(place)
+
+        steps = F.sequence(F.log2(F.size(values)).cast("int"), F.lit(0))
+        return F.get(values, F.aggregate(steps, F.lit(0), advance)) == wanted
+
+    return bind(value, search)

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classmill.llm.columns import bind, text_or_empty, unwrap, wrap
+from classmill.llm.columns import bind, sorted_contains, text_or_empty, unwrap, wrap
 from classmill.llm.identifiers import IDENTIFIERS, TERM_CHARACTER, Detector, excerpt, paginate, phrase_detector
 from classmill.llm.identifiers import replace_spans
 from classmill.operators.lookup import Lookup
@@ -64,11 +64,13 @@ def sanitise(
         revealing.attach(rows.select("text_hash", F.explode(_distinct_terms(F.col("text"))).alias("term")))
         .where(F.isnotnull("replacement"))
         .groupBy("text_hash")
-        .agg(F.collect_set("term").alias("terms"), F.map_from_entries(F.collect_set(generalised)).alias("broader"))
-    )
-    terms = Detector(
-        "term", _TERM, clue=lambda _: F.isnotnull("terms"), valid=lambda term: F.array_contains("terms", F.lower(term))
+        .agg(
+            F.sort_array(F.collect_set("term")).alias("terms"),
+            F.map_from_entries(F.collect_set(generalised)).alias("broader"),
+        )
     )
+    listed = F.col("terms")
+    terms = Detector("term", _TERM, lambda _: listed.isNotNull(), lambda term: sorted_contains(listed, F.lower(term)))
 
     def with_replacement(span: Column) -> Column:
         for_term = F.coalesce(F.try_element_at("broader", span.value), F.lit(REMOVED))

@@ -49,7 +49,8 @@ def test_nulls_ties_repeats_and_forged_markers(spark):
     clashing = dict.fromkeys(["part", "assistant", "turns", "id"], F.lit("own"))
     found = {row.assistant: row for row in rotate_perspectives(rows.withColumns(clashing)).collect()}
     assert set(found) == {None, "unknown", "a b", "b"} and found[None].loss_spans == []
-    assert [message[:2] for message in found["b"].messages] == [("user", "unknown"), ("user", "a b"), ("assistant", None)]
+    roles = [message[:2] for message in found["b"].messages]
+    assert roles == [("user", "unknown"), ("user", "a b"), ("assistant", None)]
     assert found["b"].text.count("<|im_start|>") == found["b"].text.count("<|im_end|>") == 3
     assert "user name=a_b\n" in found["b"].text
     assert rotate_perspectives(rows.limit(0)).collect() == []

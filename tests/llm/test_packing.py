@@ -17,7 +17,8 @@ from classmill.llm.tokens import TOKEN_TYPE, token_ids, tokenizer_file
 from classmill.runtime.frames import local_frame
 from tests.llm.corpora import ODD_TEXTS, documents, in_id_order, prose
 
-LIMITS = st.builds(PackingLimits, st.integers(1, 12), st.integers(1, 4), st.integers(1, 12), st.none() | st.integers(0, 3))
+SIZES = st.integers(1, 12)
+LIMITS = st.builds(PackingLimits, SIZES, st.integers(1, 4), SIZES, st.none() | st.integers(0, 3))
 
 
 def decoded(ids: bytes) -> list[int]:
@@ -61,7 +62,8 @@ def test_long_prompts_are_paired_with_long_answers():
 def test_instructions_come_back_from_their_sequences(spark, monkeypatch):
     monkeypatch.setattr(packing, "_POOL_EXAMPLES", 25)
     # Prompts and responses made up for the test.
-    rows = [(f"e{seed}", prose(seed, seed % 17), prose(-seed, seed % 23)) for seed in range(120)] + [("null", None, None)]
+    rows = [(f"e{seed}", prose(seed, seed % 17), prose(-seed, seed % 23)) for seed in range(120)]
+    rows.append(("null", None, None))
     path, limits = tokenizer_file("byte_bpe_50k.json"), PackingLimits(tokens=96, segments=3, loss_tokens=48)
     examples = local_frame(spark, rows, "name string, prompt string, response string").coalesce(2)
     pieces = pack_examples(encode_instructions(examples, path, 50256), limits, "name", loss_mask="loss_mask")
@@ -72,8 +74,8 @@ def test_instructions_come_back_from_their_sequences(spark, monkeypatch):
 
     restored, tokenizer = defaultdict(list), Tokenizer.from_file(path)
     for piece in sorted(pieces.collect(), key=lambda piece: piece.start):
-        sequence = sequences[piece.sequence_id]
-        restored[piece.example_id] += list(zip(decoded(sequence.ids), sequence.loss_mask))[piece.offset :][: piece.length]
+        held = list(zip(decoded(sequences[piece.sequence_id].ids), sequences[piece.sequence_id].loss_mask))
+        restored[piece.example_id] += held[piece.offset : piece.offset + piece.length]
     for name, prompt, response in rows:
         prompt_ids, response_ids = (tokenizer.encode(text or "").ids for text in (prompt, response))
         assert restored[name] == [(each, 0) for each in prompt_ids] + [(each, 1) for each in [*response_ids, 50256]]

@@ -70,14 +70,16 @@ def test_quality_on_held_out_documents(spark, data_dir):
     labels, rows = column_by_id(data_dir, "labels", "quality"), queries.quality_scores(spark, data_dir).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     assert all(row.predicted == (row.score >= 0.3) for row in rows)
-    assert np.mean([row.predicted == labels[row.doc_id] for row in rows if row.held_out and row.doc_id in labels]) > 0.95
+    tested = [row for row in rows if row.held_out and row.doc_id in labels]
+    assert np.mean([row.predicted == labels[row.doc_id] for row in tested]) > 0.95
 
 
 def test_near_duplicate_components(spark, tables, texts):
     sets = {key: brute_force.shingles(text, 4) for key, text in texts.items()}
     least = brute_force.components(sets, brute_force.similar_pairs(sets, 0.85))
     assert len(set(least.values())) < len(texts)
-    assert_same_rows(queries.near_duplicate_components(spark, tables), [(key, len(sets[key]), least[key]) for key in sets])
+    expected = [(key, len(sets[key]), least[key]) for key in sets]
+    assert_same_rows(queries.near_duplicate_components(spark, tables), expected)
 
 
 def test_repeated_substrings(spark, tables, texts):
@@ -144,7 +146,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tables):
 
     items = column_by_id(tables, "benchmark", "text").items()
     hits = dict(zip(distinct, brute_force.benchmark_hits(distinct.values(), items)))
-    assert set(uncontaminated) == {key for key, (n_words, n_hit, _) in hits.items() if not n_hit or 20 * n_hit < n_words}
+    assert set(uncontaminated) == {key for key, (n_words, n_hit, _) in hits.items() if 20 * n_hit < max(n_words, 1)}
     assert not any(n_hit for _, n_hit, _ in brute_force.benchmark_hits(uncontaminated.values(), items))
 
     assert all((sanitised[key] != text) == bool(brute_force.identifiers(text)) for key, text in uncontaminated.items())

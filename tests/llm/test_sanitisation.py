@@ -37,7 +37,8 @@ def test_identifiers_equal_plain_pattern_matching(spark):
 
 def test_very_long_runs_and_very_many_identifiers(spark):
     listing = [f"user{number}@mail.example" for number in range(5000)]
-    texts = ["7" * 300_000 + ".1", "x" * 300_000 + " @", "+" + "1 " * 100_000, "a@b" + ".c" * 100_000, " é ".join(listing)]
+    texts = ["7" * 300_000 + ".1", "x" * 300_000 + " @", "+" + "1 " * 100_000, "a@b" + ".c" * 100_000]
+    texts.append(" é ".join(listing))
     rows = in_id_order(sanitise(documents(spark, texts), DisclosurePolicy(min_documents=2)))
     assert [row.sanitised_text for row in rows] == [*texts[:3], "[EMAIL]", " é ".join(["[EMAIL]"] * 5000)]
 
@@ -51,7 +52,8 @@ def test_disclosure_is_mutual_information_over_information_content(spark):
 def test_a_revealing_term_becomes_its_rarest_safe_concept_everywhere(spark):
     concepts = [("Quaxil", "antizorbotic"), ("quaxil", "drug"), ("aspirin", "drug"), (None, "drug")]
     concepts += [(term, "remedy") for term in ("quaxil", "aspirin", "splint")]
-    sanitised = sanitise(documents(spark, CLINIC), CLINIC_POLICY, local_frame(spark, concepts, "term string, broader string"))
+    taxonomy = local_frame(spark, concepts, "term string, broader string")
+    sanitised = sanitise(documents(spark, CLINIC), CLINIC_POLICY, taxonomy)
     texts = [row.sanitised_text for row in in_id_order(sanitised)]
     assert texts[0] == "the patient has [PROTECTED] and takes drug" and texts[4] == "the patient takes drug"
     assert texts[5:] == CLINIC[5:]

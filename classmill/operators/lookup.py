@@ -1,5 +1,6 @@
 """Joining a large table to a derived one whose size is measured, never assumed."""
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, NumericType, StructField
 
 from classmill.functions.arrays import quoted
-from classmill.runtime.scratch import materialize
+from classmill.runtime.frames import local_frame
 from classmill.runtime.session import shuffle_width
 
 BROADCAST_SETTING = "spark.classmill.maxBroadcastBytes"
@@ -64,16 +65,16 @@ def _field_bytes_sql(field: StructField) -> str:
 def _salted_left_join(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
     """A shuffle join in which a key with more than one task's share of ``rows`` is dealt over several tasks.
 
-    Fewer keys than tasks can be that heavy. They are known by their hash, which covers null keys as well, so
-    the broadcast list holds at most two numbers per task, and the table gains at most one row per task. A
-    row's salt follows from the partition that it is in, which parts exact repeats too and survives a retry.
+    Such a key shows up as a repeated quantile of the keys' hashes, which one pass finds without a shuffle. Hashes
+    cover null keys as well. The broadcast list holds at most two numbers per task, and the table gains at most two
+    rows per task. A row's salt follows from its partition, which parts exact repeats too and survives a retry.
     """
-    n_tasks = shuffle_width(rows.sparkSession)
-    key_hash = F.xxhash64(*keys).alias("_key_hash")
-    task_share = max(rows.count(), 1) / n_tasks
-    heavy_keys = materialize(
-        rows.groupBy(key_hash).agg(F.ceil(F.count("*") / task_share).alias("_n_salts")).where("_n_salts > 1")
-    )
+    n_steps = 2 * shuffle_width(rows.sparkSession)
+    key_hash = F.xxhash64(*keys).cast("double").alias("_key_hash")
+    shares = [(step + 0.5) / n_steps for step in range(n_steps)]
+    quantiles = Counter(rows.select(key_hash).approxQuantile("_key_hash", shares, 0.25 / n_steps))
+    repeated = [(value, count) for value, count in quantiles.items() if count > 1]
+    heavy_keys = local_frame(rows.sparkSession, repeated, "_key_hash double, _n_salts int")
 
     def with_salt_count(side: DataFrame) -> DataFrame:
         return side.select("*", key_hash).join(F.broadcast(heavy_keys), "_key_hash", "left")

@@ -51,7 +51,7 @@ def test_a_saved_model_remembers_its_classes(spark, run, tmp_path):
 
 
 def test_a_saved_logistic_model_cuts_at_its_tuned_threshold(spark, run, tmp_path):
-    (tmp_path / "lines.csv").write_text("".join(f"{int(n < 15)},{'flood' if n < 15 else 'normal'}\n" for n in range(100)))
+    (tmp_path / "lines.csv").write_text("1,flood\n" * 15 + "0,normal\n" * 85)
     assert run("train", tmp_path / "lines.csv", tmp_path / "model", "--kind", "logistic") == 0
     assert run("score", tmp_path / "model", tmp_path / "lines.csv", tmp_path / "scored") == 0
     rows = spark.read.parquet(f"{tmp_path}/scored/predictions").collect()

@@ -62,7 +62,7 @@ def test_of_equally_good_cut_offs_the_highest_wins(run):
 
 
 def test_weights_are_counted_by_sign_over_distinct_sound_reports(run):
-    weights = ["(41,[0,1],[2.0,-1.0])", "(41,[0,1],[2.0,-1.0])", "(41,[0],[-4.0])", "(41,[],[])", "(41,[1,0],[1.0,1.0])"]
+    weights = ["(41,[0,1],[2.0,-1.0])"] * 2 + ["(41,[0],[-4.0])", "(41,[],[])", "(41,[1,0],[1.0,1.0])"]
     report = "Seed used: 1\nCoefficients: {}\nIntercept: 0\nArea Under ROC: 1\nTime taken(ms): 1"
     found = run("coefficient_stability", run_reports=list(enumerate(map(report.format, weights)))).where("slot < 3")
     assert_same_rows(found, [(0, 3, 1, 1, 1, 2.0), (1, 3, 0, 1, 2, 1 / 3), (2, 3, 0, 0, 3, 0.0)])

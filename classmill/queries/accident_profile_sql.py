@@ -127,4 +127,5 @@ WITH records AS {dated("accidents")}, guesses AS (
 )
 SELECT measure_name, count(reading - group_guess) AS n_tested, avg(abs(reading - group_guess)) AS group_error,
     avg(abs(reading - overall_guess)) FILTER (group_guess IS NOT NULL) AS overall_error
-FROM guesses GROUP BY measure_name"""
+FROM (VALUES {each("('@')", MEASURES)}) AS measures(measure_name) LEFT JOIN guesses USING (measure_name)
+GROUP BY measure_name"""

@@ -29,6 +29,7 @@ from classmill.streaming.moves import cell_moves
 _IDS = ("update_id", "accident_id")
 _KEY = ("accident_id",)
 _CELL_SCHEMA = "start_year int, severity int"
+_COUNT_SCHEMA = f"{_CELL_SCHEMA}, n_accidents bigint"
 
 
 class LatestAccidentsJob(StreamJob):
@@ -83,13 +84,14 @@ class SeverityByYearJob(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         moves = batch.select(F.from_json("cell", _CELL_SCHEMA).alias("cell"), "change").select("cell.*", "change")
-        cells = self.read().union(moves).dropna().groupBy("start_year", "severity")
+        before = self.counts.read(_COUNT_SCHEMA, [batch_id - 1] if batch_id else [])
+        cells = before.union(moves).dropna().groupBy("start_year", "severity")
         counts = cells.agg(F.sum("n_accidents").alias("n_accidents")).where("n_accidents > 0")
         if not self.counts.write_once(batch_id, counts):
             consume(batch)
 
     def read(self) -> DataFrame:
-        return self.counts.read_latest(f"{_CELL_SCHEMA}, n_accidents bigint")
+        return self.counts.read_latest(_COUNT_SCHEMA)
 
 
 class PrepareUpdatesJob(StreamJob):

@@ -17,7 +17,7 @@ from classmill.queries.inputs import SEED, connection_examples, severity_example
 from tests import brute_force
 from tests.awkward_tables import numbered, write_tables
 from tests.brute_force import Examples
-from tests.helpers import assert_same_rows, run_duckdb
+from tests.helpers import assert_same_rows, run_duckdb, spark_settings
 
 
 def as_pandas(result):

@@ -1,9 +1,14 @@
 """From raw documents to packed training sequences.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the tables ``labels`` and
-``benchmark``. All but the last return the columns of ``docs``.
+``benchmark``. All but the last return the columns of ``docs``, and pass further columns through whatever their
+names. Every stage reads whole texts, accepts a null in any column, and turns an empty table into an empty one.
+
+    spark-submit corpus_pipeline.py TABLES_FOLDER OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,35 +17,49 @@ from classmill.llm.decontamination import decontaminate
 from classmill.llm.jaccard_join import JaccardJoin
 from classmill.llm.queries import MIN_QUALITY_SCORE, pack_documents, score_quality
 from classmill.llm.sanitisation import sanitise
-from classmill.runtime.scratch import stored
+from classmill.runtime import files
+from classmill.runtime.scratch import release_scratch, stored
+from classmill.runtime.session import build_session, local_settings, session_defaults
 from classmill.sources.tables import read_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, fitted on the labelled ones among them, rejects."""
+    """Drop the documents that a classifier, fitted on the labelled ones among them, rejects.
+
+    A null text is scored as an empty one, and repeated rows share their fate. Without any label, all documents stay.
+    """
     rows = wrap(docs, doc_id=F.col("doc_id"), text=F.col("text"), n_chars=F.col("n_chars"))
     scored = score_quality(rows, read_table(spark, sf_dir, "labels"))
     return unwrap(scored.where(F.col("score") >= MIN_QUALITY_SCORE))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group that is linked by 80% of its five-word shingles."""
+    """Keep the document with the least id of each group that is linked by 80% of its five-word shingles.
+
+    Of rows that repeat an id, one stays. Documents without words or without an id are linked with nothing, and stay.
+    """
     return JaccardJoin(docs, width=5, threshold=0.8).deduplicated()
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop contaminated documents, and cut the benchmark passages out of those that hold too few for that."""
+    """Drop contaminated documents, and cut the benchmark passages out of those that hold too few for that.
+
+    Each row is judged on its own; null and empty texts stay as they are.
+    """
     found = decontaminate(wrap(docs, text=F.col("text")), read_table(spark, sf_dir, "benchmark"))
     return _edited(found.where(~F.col("contaminated")), "clean_text")
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace identifiers and the terms that reveal them. No document is dropped."""
+    """Replace identifiers and the terms that reveal them. No row is dropped, and null texts stay null."""
     return _edited(sanitise(wrap(docs, text=F.col("text"))), "sanitised_text")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence of 1,024 tokens."""
+    """One row per piece of a document, with its token ids and its place in a sequence of 1,024 tokens.
+
+    Every row is packed, whether its id repeats or is null. A null or empty text has only its closing token.
+    """
     return pack_documents(docs)
 
 
@@ -65,3 +84,20 @@ def _edited(found: DataFrame, new_text: str) -> DataFrame:
     """The wrapped documents, with ``text`` and ``n_chars`` brought up to date where an operator found spans."""
     edited = F.col("row").withField("text", F.col(new_text)).withField("n_chars", F.length(new_text).cast("long"))
     return unwrap(found.select(F.when(F.size("spans") > 0, edited).otherwise(F.col("row")).alias("row")))
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, sanitise and pack a text corpus.")
+    parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    args, spark = parser.parse_args(), build_session("corpus pipeline")
+    try:
+        with session_defaults(spark, local_settings(spark)), files.publishing(spark, args.output) as draft:
+            run(spark, args.tables).write.parquet(draft)
+    finally:
+        release_scratch(spark)
+
+
+if __name__ == "__main__":
+    main()

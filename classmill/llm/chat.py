@@ -16,6 +16,8 @@ from classmill.runtime.scratch import stored
 SYSTEM, USER, ASSISTANT = "system", "user", "assistant"
 UNKNOWN_SPEAKER = "unknown"
 
+_BEFORE_ALL_TURNS = -1e300
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -56,7 +58,7 @@ def rotate_perspectives(
     Each part is rendered for those who speak in it; one with only system turns is rendered once, with a null
     assistant and no loss. Turns are ordered by their number, null first, and ties by speaker and text; ties that
     straddle parts are shared out by a hash. Rows that repeat exactly are one turn. A null speaker is ``unknown``, a
-    null text is empty, and turns with a null id form one dialogue.
+    null text is empty, and turns with a null id form one dialogue. Texts are never cut, and no turns give no rows.
     """
     turn = F.struct(
         F.col(order).alias("number"),
@@ -105,7 +107,7 @@ def _with_part(rows: DataFrame, max_turns: int) -> DataFrame:
     if long.table.count() == 0:
         return rows.withColumn("part", F.lit(0).cast("long"))
 
-    keyed = keyed.withColumn("place", F.coalesce(F.col("turn.number").cast("double"), F.lit(-1e300)))
+    keyed = keyed.withColumn("place", F.coalesce(F.col("turn.number").cast("double"), F.lit(_BEFORE_ALL_TURNS)))
     places = long.attach(keyed.select("dialogue", "place")).where(F.isnotnull("count"))
     counts = running_totals(places, ["dialogue"], "place", n=F.count("*")).drop("n_total")
     position = F.col("n_running") - F.col("n") + F.pmod(F.xxhash64("turn"), "n")

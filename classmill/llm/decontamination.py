@@ -67,7 +67,7 @@ def decontaminate(
 
     Every row is judged on its own and whole, so repeated rows stay repeated. A null or empty text has no words and
     is returned as it is. Items without words match nothing, items that share an id count as one, and an item
-    without an id causes hits but is not listed. Without items, nothing is hit.
+    without an id causes hits but is not listed. Without items, nothing is hit; an empty table stays empty.
     """
     items = items.select(F.col("item_id").cast("string"), F.col("text").cast("string")).distinct()
     [(n_bytes,)] = items.select(F.sum(F.octet_length("text"))).collect()

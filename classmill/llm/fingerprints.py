@@ -36,7 +36,8 @@ def fingerprint(text: Column, n_bins: int = 128, min_phrase_bytes: int = 8) -> C
 
     The sketch keeps 16 bits of the least name in each of ``n_bins`` bins. Phrases below ``min_phrase_bytes`` are
     left out of it, since any two texts of a language share them. Equal texts have equal fingerprints, on any
-    partitioning; null counts as the empty text.
+    partitioning; null counts as the empty text. It is a function of one value, however long, so repeated rows,
+    other columns and empty tables need no care.
     """
 
     @F.arrow_udf("string")

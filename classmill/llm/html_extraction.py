@@ -43,6 +43,7 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.4, url: str =
 
     Every page is read whole and gives one row. Null or blank HTML gives the empty text, and pages without a host
     form one site. Copies of a page count once in the tree, so they do not turn its article into a template.
+    An empty table stays empty.
     """
     hosted = wrap(pages, host=host_of(F.col(url)), source=text_or_empty(html))
     parsed = hosted.withColumns({"row": F.col("row").dropFields(html), "layout": _layout("host", "source")})

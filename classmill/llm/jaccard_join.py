@@ -36,7 +36,8 @@ class JaccardJoin:
     Words stand between ASCII white space, with A to Z lower-cased, and shingles are compared by 56-bit hashes. A
     text of fewer words has one shingle. A null text, or one without words, has none and is linked with nothing;
     neither is a row with a null key. Rows that share a key are one node, with the links of them all. Only ``key``
-    and ``text`` are read, so other columns may have any name. Creating the join computes the neighbourhoods.
+    and ``text`` are read, so other columns may have any name. Texts are read whole, a similarity right at the
+    threshold links, and an empty table gives empty results. Creating the join computes the neighbourhoods.
     """
 
     def __init__(

@@ -148,6 +148,8 @@ class _Cues:
             return 1.0, True, True
         if id(element) in self.furniture:
             return 0.0, parent.in_main, False
+        if element.tag == "h1" and parent.weight and self.title_is_outside:
+            return 1.0, False, False
         return parent.weight, parent.in_main, parent.is_body_text and label == element.tag and label != "div"
 
     def _can_hold_title(self, place: _Place) -> bool:

@@ -9,8 +9,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classmill.llm.buffers import Texts, binary_array, changes, chunks_of, hash_slices, owners_of
-from classmill.llm.buffers import reduce_pieces, texts_of
+from classmill.llm.buffers import (
+    Texts,
+    binary_array,
+    changes,
+    chunks_of,
+    hash_slices,
+    owners_of,
+    reduce_pieces,
+    texts_of,
+)
 from classmill.llm.columns import unwrap, wrap
 from classmill.llm.factorisation_machine import FactorisationMachine, SparseRows, fit_machine
 
@@ -87,7 +95,7 @@ class QualityModel:
         """Add ``score``, the probability of label 1, in place of any column of that name. Nothing is shuffled.
 
         Every row is scored on its whole text and its metadata alone, so repeated rows get equal scores. A null
-        text is scored as an empty one, and null metadata is a category of its own.
+        text is scored as an empty one, and null metadata is a category of its own. An empty table stays empty.
         """
         encoding, machine = self.encoding, self.machine
 

@@ -55,7 +55,7 @@ def sanitise(
     overlap. Both results replace input columns of the same names.
 
     Texts are searched whole. A null text is empty, a text without spans stays as it is, and repeated rows each count
-    as a document and get the same result. No other column is read.
+    as a document and get the same result. No other column is read, and an empty table stays empty.
     """
     rows = wrap(documents, text=text_or_empty(text)).withColumn("text_hash", F.xxhash64("text"))
     revealing = Lookup.of(stored(revealing_terms(rows, policy, taxonomy).select("term", "replacement")), ["term"])

@@ -7,8 +7,19 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from classmill.llm.buffers import Texts, binary_array, changes, chunks_of, hash_slices, mix, offsets_of, owners_of
-from classmill.llm.buffers import reduce_pieces, spread, texts_of
+from classmill.llm.buffers import (
+    Texts,
+    binary_array,
+    changes,
+    chunks_of,
+    hash_slices,
+    mix,
+    offsets_of,
+    owners_of,
+    reduce_pieces,
+    spread,
+    texts_of,
+)
 from classmill.llm.corpus_counts import CountsOf
 
 # A token is a shingle's frequency class in the top byte and its hash below, so tokens sort rare first.

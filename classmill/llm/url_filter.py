@@ -52,7 +52,7 @@ def filter_urls(
 
     A null URL, or one without ``://``, has the empty host and path. A host without labels is judged by its domain
     and suffix; with no labels at all, only rules block. Null outcomes are ignored, repeated ones count each time,
-    and repeated pages stay repeated.
+    repeated pages stay repeated, and an empty table stays empty.
     """
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
         raise ValueError(f"a rule's verdict must be {ALLOW} or {BLOCK}")

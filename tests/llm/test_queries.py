@@ -15,11 +15,12 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from classmill.llm import queries
 from classmill.llm.tokens import TOKEN_TYPE, tokenizer_file
+from classmill.runtime.frames import local_frame
 from classmill.runtime.scratch import stored
 from classmill.sources.tables import read_table
 from tests.helpers import assert_same_rows
 from tests.llm import brute_force
-from tests.llm.corpora import in_id_order
+from tests.llm.corpora import in_id_order, prose
 
 
 @pytest.fixture(scope="module")
@@ -155,6 +156,17 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tables):
     assert_packs(corpus_pipeline.STAGES[-1][1](spark, docs, tables).collect(), sanitised)
 
 
+def test_odd_rows_pass_every_stage_unchanged(spark, tables):
+    texts = [None, "", " \n", "x", prose("long", 200_000)]
+    rows = [(-1 - number, text, None, None, None) for number, text in enumerate(texts)] + [(None, "x", "en", "", 1)]
+    docs = local_frame(spark, rows, read_table(spark, tables, "documents").schema)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stored(stage(spark, docs, tables))
+        assert_same_rows(docs, rows)
+    pieces = corpus_pipeline.STAGES[-1][1](spark, docs, tables).where("doc_tokens < 9")
+    assert_same_rows(pieces.select("doc_id", "length"), [(-1, 1), (-2, 1), (-3, 3), (-4, 2), (None, 2)])
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, tables, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         pq.write_table(pq.read_table(f"{tables}/{name}.parquet")[:0], tmp_path / f"{name}.parquet")

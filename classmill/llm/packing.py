@@ -4,7 +4,7 @@ A sequence has three capacities: tokens, segments and loss-bearing tokens. Seque
 dot-product heuristic: of the pieces that still fit, take the one whose demands align best with what is left.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from classmill.functions.arrays import quoted
 from classmill.llm.buffers import offsets_of
 from classmill.llm.columns import unwrap, wrap
-from classmill.llm.tokens import TOKEN_BYTES, token_ids
+from classmill.llm.tokens import TOKEN_BYTES, TextEncoder, read_definition, token_ids
+
+Batches = Iterator[pa.RecordBatch]
 
 _NUMBERS = ("start", "length", "loss_tokens", "example_tokens", "sequence_id", "offset")
 # A sequence's id is its task's number, followed by this many bits that count within the task.
@@ -73,24 +75,39 @@ def pack_examples(
 
     Each task packs its own rows in pools of bounded size, so nothing is shuffled and a retried task replaces only
     its own sequences. Sequence ids are unique but not consecutive. Rows are packed as they come, whether their keys
-    repeat or are null; a row without ids has no pieces. Of equally good pieces, the earliest is taken.
+    repeat or are null; a row without ids has no pieces, and neither has an empty table. Of equally good pieces, the
+    earliest is taken.
     """
     rows = examples.select(
         F.col(key).alias("key"),
         F.col(ids).alias("ids"),
         (F.col(loss_mask) if loss_mask else F.lit(None)).cast("binary").alias("mask"),
     )
+    return _packed(rows, limits, iter)
 
-    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        next_sequence = TaskContext.get().partitionId() << _SEQUENCE_BITS
-        for pool in _pools(batches):
-            pieces = _pack_pool(pool, limits, next_sequence)
-            next_sequence = pieces["sequence_id"][-1].as_py() + 1
-            yield pieces
 
-    numbers = ", ".join(f"{quoted(name)} long" for name in _NUMBERS)
-    key_type = rows.schema["key"].dataType.simpleString()
-    return rows.mapInArrow(pack_partition, f"example_id {key_type}, {numbers}, ids binary, loss_mask binary")
+def pack_texts(
+    documents: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    limits: PackingLimits = PackingLimits(),
+    key: str = "doc_id",
+    text: str = "text",
+) -> DataFrame:
+    """``pack_examples`` on the ``token_ids`` of texts, which all bear loss. A null or empty text has only ``end_id``.
+
+    Both steps share one Python worker, so the ids of a whole batch are never in memory.
+    """
+    definition = read_definition(tokenizer_path)
+
+    def tokenized(batches: Batches) -> Batches:
+        encoder = TextEncoder(definition, end_id)
+        for batch in batches:
+            for rows, ids in encoder.encode(batch["text"]):
+                yield pa.record_batch({"key": batch["key"][rows], "ids": ids, "mask": pa.nulls(len(ids), pa.binary())})
+
+    rows = documents.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
+    return _packed(rows, limits, tokenized)
 
 
 def assemble_sequences(pieces: DataFrame, limits: PackingLimits = PackingLimits(), pad_id: int = 0) -> DataFrame:
@@ -154,11 +171,24 @@ def plan_sequences(losses: list[np.ndarray], limits: PackingLimits) -> Iterator[
         yield sequence
 
 
+def _packed(rows: DataFrame, limits: PackingLimits, as_examples: Callable[[Batches], Batches]) -> DataFrame:
+    def pack_partition(batches: Batches) -> Batches:
+        next_sequence = TaskContext.get().partitionId() << _SEQUENCE_BITS
+        for pool in _pools(as_examples(batches)):
+            pieces = _pack_pool(pool, limits, next_sequence)
+            next_sequence = pieces["sequence_id"][-1].as_py() + 1
+            yield pieces
+
+    numbers = ", ".join(f"{quoted(name)} long" for name in _NUMBERS)
+    key_type = rows.schema["key"].dataType.simpleString()
+    return rows.mapInArrow(pack_partition, f"example_id {key_type}, {numbers}, ids binary, loss_mask binary")
+
+
 def _longest_fit(loss: np.ndarray, start: int, n_tokens: int, n_loss_tokens: int) -> int:
     return int(min(start + n_tokens, loss.searchsorted(loss[start] + n_loss_tokens, "right") - 1))
 
 
-def _pools(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def _pools(batches: Batches) -> Iterator[pa.Table]:
     """Regroup the rows that have tokens; a pool closes when it reaches either of its bounds."""
     rest = None
     for batch in batches:

@@ -8,11 +8,11 @@ from classmill.llm.decontamination import decontaminate
 from classmill.llm.html_extraction import extract_main_text
 from classmill.llm.identifiers import IDENTIFIERS
 from classmill.llm.jaccard_join import JaccardJoin
-from classmill.llm.packing import PackingLimits, pack_examples
+from classmill.llm.packing import PackingLimits, pack_texts
 from classmill.llm.quality import QualitySettings, fit_quality_model
 from classmill.llm.sanitisation import sanitise
 from classmill.llm.substring_dedup import remove_repeats
-from classmill.llm.tokens import token_ids, tokenizer_file
+from classmill.llm.tokens import tokenizer_file
 from classmill.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
 from classmill.sources.tables import read_table
 
@@ -70,7 +70,7 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page, whether its URL is allowed. A page is bad if the label with its id says low quality or toxic."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    labels = read_table(spark, data_dir, "labels")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "quality", "toxic")
     is_bad = F.greatest(labels.quality == 0, labels.toxic == 1)
     outcomes = pages.join(labels, pages.page_id == labels.doc_id).select("url", is_bad.alias("is_bad"))
     return filter_urls(pages, outcomes, URL_RULES).drop("url")
@@ -117,8 +117,7 @@ def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 def pack_documents(documents: DataFrame) -> DataFrame:
     """Tokenize and pack documents, in which every token bears loss; one row per piece, with its ``ids`` last."""
-    ids = token_ids(F.col("text"), tokenizer_file(TOKENIZER_NAME), END_OF_DOCUMENT_ID)
-    return pack_examples(documents.select("doc_id", ids.alias("ids")), DOCUMENT_PACKING).select(
+    return pack_texts(documents, tokenizer_file(TOKENIZER_NAME), END_OF_DOCUMENT_ID, DOCUMENT_PACKING).select(
         F.col("example_id").alias("doc_id"),
         "start",
         "length",

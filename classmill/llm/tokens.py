@@ -2,12 +2,14 @@
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -17,8 +19,9 @@ from classmill.llm.buffers import Texts, binary_array, chunks_of, offsets_of, te
 TOKEN_BYTES = 4
 TOKEN_TYPE = np.dtype("<u4")
 
-# The more text is looked at together, the smaller is the share of its words that are distinct.
-_BATCH_BYTES = 48 * 1024 * 1024
+_BATCH_BYTES = 4 * 1024 * 1024
+# A task forgets the words that it has encoded once they and their ids take more room than this.
+_MEMO_BYTES = 24 * 1024 * 1024
 _CALL_BYTES = 16 * 1024
 # In UTF-8, the last byte but one of each white-space character beyond ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
@@ -29,28 +32,30 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def token_ids(text: Column, tokenizer_path: str, end_id: int | None = None) -> Column:
-    """The ids that a ``tokenizers`` JSON file gives the text, without added tokens, then ``end_id`` if there is one.
+def read_definition(tokenizer_path: str) -> str:
+    """A ``tokenizers`` JSON file. It is read where the job is launched, and travels with the job."""
+    return Path(tokenizer_path).read_text(encoding="utf-8")
+
 
-    The file is read where the job is launched and travels with it. Null counts as the empty text. A byte-level
-    vocabulary never merges across the start of a word, so each distinct word of a batch is encoded only once.
-    """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    by_word = _splits_at_words(json.loads(definition))
+def token_ids(text: Column, tokenizer_path: str, end_id: int | None = None) -> Column:
+    """The ids of the text, without added tokens, then ``end_id`` if there is one. Null counts as the empty text."""
+    definition = read_definition(tokenizer_path)
 
     @F.arrow_udf("binary")
     def tokenize(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _Encoder(definition)
-        encode = encoder.by_word if by_word else encoder.whole
+        encoder = TextEncoder(definition, end_id)
         for column in columns:
-            yield pa.concat_arrays([encode(texts) for _, texts in chunks_of(column, _BATCH_BYTES)])
+            yield pa.concat_arrays([ids for _, ids in encoder.encode(column)])
 
-    ids = tokenize(text.cast("string"))
-    return ids if end_id is None else F.concat(ids, F.lit(end_id.to_bytes(TOKEN_BYTES, "little")))
+    return tokenize(text.cast("string"))
 
 
-class _Encoder:
-    def __init__(self, definition: str):
+class TextEncoder:
+    """A task's tokenizer. A byte-level vocabulary never merges across words, so each is encoded only once."""
+
+    def __init__(self, definition: str, end_id: int | None):
+        self.splits_at_words = _splits_at_words(json.loads(definition))
+        self.ending = b"" if end_id is None else end_id.to_bytes(TOKEN_BYTES, "little")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -58,19 +63,37 @@ class _Encoder:
         # A byte-level vocabulary spells each byte as one character.
         self.token_lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.token_lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+        self.known_words = self.known_ids = pa.array([], pa.binary())
+
+    def encode(self, column: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
+        """The ids of a column, a few megabytes at a time, each with its rows."""
+        for rows, texts in chunks_of(column, _BATCH_BYTES):
+            ids = self._by_word(texts) if self.splits_at_words else self._whole(texts)
+            yield rows, pc.binary_join_element_wise(ids, self.ending, b"")
 
-    def whole(self, texts: Texts) -> pa.Array:
+    def _whole(self, texts: Texts) -> pa.Array:
         """Encode each text in one call."""
         encoded = [self._ids(texts.data[start:end]) for start, end in pairwise(texts.offsets)]
         return pa.array([np.array(ids, TOKEN_TYPE).tobytes() for ids in encoded], pa.binary())
 
-    def by_word(self, texts: Texts) -> pa.Array:
-        """Encode the distinct words, each with the white space before it, and put the texts together from them."""
+    def _by_word(self, texts: Texts) -> pa.Array:
+        """Put the texts together from the ids of their words, each taken with the white space before it."""
         bounds = _word_bounds(texts)
         words = binary_array(texts.data, bounds).dictionary_encode()
-        ids = texts_of(self._encode_words(words.dictionary).take(words.indices))
+        ids = texts_of(self._recall(words.dictionary).take(words.indices))
         return binary_array(ids.data, ids.offsets[np.searchsorted(bounds, texts.offsets)])
 
+    def _recall(self, words: pa.Array) -> pa.Array:
+        if self.known_words.nbytes + self.known_ids.nbytes > _MEMO_BYTES:
+            self.known_words = self.known_ids = pa.array([], pa.binary())
+        places = pc.index_in(words, self.known_words).fill_null(-1).to_numpy()
+        is_new = places < 0
+        places = np.where(is_new, len(self.known_words) + np.cumsum(is_new) - 1, places)
+        if len(new_words := words.filter(is_new)):
+            self.known_words = pa.concat_arrays([self.known_words, new_words])
+            self.known_ids = pa.concat_arrays([self.known_ids, self._encode_words(new_words)])
+        return self.known_ids.take(places)
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Words that stay apart when written in a row share a call, and are told apart again by their lengths."""
         data, offsets = texts_of(words)
@@ -79,7 +102,7 @@ class _Encoder:
         calls = (self._ids(texts.data) for _, texts in chunks_of(chained, _CALL_BYTES))
         ids = np.fromiter(chain.from_iterable(calls), TOKEN_TYPE)
         first_ids = np.searchsorted(offsets_of(self.token_lengths[ids]), texts_of(chained).offsets)
-        encoded = pa.concat_arrays([binary_array(ids, first_ids), self.whole(texts_of(words.filter(~chains)))])
+        encoded = pa.concat_arrays([binary_array(ids, first_ids), self._whole(texts_of(words.filter(~chains)))])
         return encoded.take(np.where(chains, np.cumsum(chains), len(chained) + np.cumsum(~chains)) - 1)
 
     def _ids(self, data: np.ndarray) -> list[int]:
@@ -90,8 +113,8 @@ class _Encoder:
 def _splits_at_words(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     added_are_plain = all(
-        token["content"].isascii() and token["content"].split() == [token["content"]] and not token["lstrip"]
-        and not token["rstrip"]
+        re.fullmatch(r"[\w<|>]+", token["content"], re.ASCII)
+        and not (token["lstrip"] or token["rstrip"] or token["single_word"])
         for token in definition.get("added_tokens", [])
     )
     is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
@@ -99,11 +122,12 @@ def _splits_at_words(definition: dict) -> bool:
 
 
 def _word_bounds(texts: Texts) -> np.ndarray:
-    """The ends of the texts, and every place where white space follows a visible character."""
+    """Where texts end, white space follows a visible character, or a full stop or comma ends a Latin word."""
     cuts = np.append(_is_space(texts.data), False)
     spaces = np.flatnonzero(cuts)
     cuts[spaces[~_follows_visible(texts.data, spaces)]] = False
-    cuts[texts.offsets] = True
+    stops = spaces[np.isin(texts.data.take(spaces - 1, mode="clip"), list(b".,"))] - 1
+    cuts[stops[_follows_letter(texts.data, stops)]] = cuts[texts.offsets] = True
     return np.flatnonzero(cuts)
 
 
@@ -114,3 +138,9 @@ def _is_space(data: np.ndarray) -> np.ndarray:
 def _follows_visible(data: np.ndarray, places: np.ndarray) -> np.ndarray:
     last, last_but_one = data.take(places - 1, mode="clip"), data.take(places - 2, mode="clip")
     return (last > ord(" ")) & ((last < 0x80) | ~np.isin(last_but_one, _WIDE_SPACE_BYTES))
+
+
+def _follows_letter(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Of ASCII or of Latin-1, where all characters that start with 0xC3 are letters but for times and divide."""
+    last, last_but_one = data.take(places - 1, mode="clip"), data.take(places - 2, mode="clip")
+    return ((last | 32) - np.uint8(ord("a")) < 26) | ((last_but_one == 0xC3) & ((last | 32) != 0xB7))

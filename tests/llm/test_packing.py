@@ -30,7 +30,7 @@ def test_ids_equal_those_of_the_whole_text(spark, monkeypatch, name):
     monkeypatch.setattr(tokens, "_BATCH_BYTES", 2000)
     monkeypatch.setattr(tokens, "_MEMO_BYTES", 30_000)
     draw = random.Random(2)
-    parts = [*"ab1.' \n\t\r\x1c\x85\xa0\u1680\u2003\u2029\u205f\u3000é\u2019\U0001f6a7", " ", "'s", "<|endoftext|>"]
+    parts = [*"ab1.,' \n\t\r\x1c\x85\xa0\u1680\u2003\u2029\u205f\u3000é×÷\u2019\U0001f6a7", " ", "'s", "<|endoftext|>"]
     texts = [*ODD_TEXTS, prose("long", 30_000), *("".join(draw.choices(parts, k=30)) for _ in range(1500))]
     found = documents(spark, texts).select("doc_id", token_ids(F.col("text"), tokenizer_file(name), 7))
     tokenizer = Tokenizer.from_file(tokenizer_file(name))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from classmill.functions.csv import csv_fields
 from classmill.runtime.frames import local_frame
-from classmill.sources.headed_csv import accepted_records, rejected_lines
+from classmill.sources.headed_csv import check_records, rejected_lines
 from classmill.sources.training_files import TrainingLayout, parse_examples
 from tests.helpers import assert_same_rows
 
@@ -47,5 +47,6 @@ def test_training_file_numbers(spark):
 def test_each_export_line_is_either_accepted_or_rejected(spark):
     texts, types = all_texts('1,".-e', 5), {"whole": "int", "number": "double"}
     lines = local_frame(spark, [(text, 2, text) for text in texts], "file_name string, line_no bigint, line string")
-    accepted, rejected = (check(lines, types).select("file_name") for check in (accepted_records, rejected_lines))
+    accepted = check_records(lines, types).where("reason IS NULL").select("file_name")
+    rejected = rejected_lines(lines, types).select("file_name")
     assert_same_rows(accepted.union(rejected), zip(texts))

@@ -131,15 +131,20 @@ def hash_slices(data: np.ndarray, slices: Slices) -> np.ndarray:
     return hashes
 
 
-def to_planes(numbers: np.ndarray) -> bytes:
-    """Non-negative numbers as all their lowest bytes, then all their second bytes, as far as any is not zero."""
-    width = (int(numbers.max(initial=0)).bit_length() + 7) // 8
-    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
-
-
-def from_planes(planes: bytes, count: int) -> np.ndarray:
-    """The ``count`` numbers that ``to_planes`` was given."""
-    digits = np.zeros((count, 8), np.uint8)
-    width = len(planes) // count
-    digits[:, :width] = np.frombuffer(planes, np.uint8).reshape(width, count).T
-    return digits.view("<i8").ravel()
+def pack_numbers(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """A binary column with a piece of non-negative numbers per row, in as many bytes each as its largest needs."""
+    largest = reduce_pieces(np.maximum, numbers, offsets)
+    widths, sizes = np.searchsorted(_LOW_BYTES, largest.astype(np.uint64)), np.diff(offsets)
+    return binary_array(numbers.astype("<u8").view(np.uint8)[_used_bytes(widths, sizes)], offsets_of(widths * sizes))
+
+
+def unpack_numbers(column: pa.Array | pa.ChunkedArray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers that ``pack_numbers`` was given, from its rows and how many each holds."""
+    data, offsets = texts_of(column)
+    digits = np.zeros(8 * sizes.sum(), np.uint8)
+    digits[_used_bytes(np.diff(offsets) // np.maximum(sizes, 1), sizes)] = data
+    return digits.view("<i8")
+
+
+def _used_bytes(widths: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return np.repeat(_LOW_BYTES[widths].astype("<u8"), sizes).view(np.uint8) != 0

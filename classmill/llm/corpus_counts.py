@@ -7,16 +7,15 @@ back about those that occur more than once. However frequent a key is, its owner
 
 import math
 from collections.abc import Callable, Sequence
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from classmill.llm.buffers import changes, from_planes, to_planes
+from classmill.llm.buffers import changes, offsets_of, pack_numbers, unpack_numbers
 from classmill.runtime.session import shuffle_width
 
 BLOCK_BYTES = 8 * 1024 * 1024
@@ -28,7 +27,7 @@ _KEY_BITS = 48
 _PARCELS = pa.schema(
     {
         "sender": pa.int64(),
-        "receiver": pa.int64(),
+        "receiver": pa.int32(),
         "size": pa.int64(),
         "first_key": pa.int64(),
         "gaps": pa.binary(),
@@ -43,6 +42,7 @@ def map_with_counts(
     keys_of: Callable[[pa.Table], np.ndarray],
     visit: Callable[[pa.Table, CountsOf], pa.Table],
     schema: str,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Count ``keys_of(block)`` over all blocks of ``rows``, then return ``visit(block, counts_of)`` for each.
 
@@ -51,7 +51,12 @@ def map_with_counts(
     same for every block that asks.
     """
     [(n_bytes,)] = rows.select(F.sum(F.coalesce(F.octet_length("content"), F.lit(0)) + _ROW_BYTES)).collect()
-    n_blocks = max(shuffle_width(rows.sparkSession), math.ceil((n_bytes or 0) / BLOCK_BYTES))
+    n_tasks = shuffle_width(rows.sparkSession)
+    n_blocks = n_tasks * math.ceil((n_bytes or 1) / block_bytes / n_tasks)
+
+    def evenly_by(frame: DataFrame, number: str) -> GroupedData:
+        """Every task gets as many numbers. Hashing so few of them would give some tasks several times their share."""
+        return frame.repartitionById(n_tasks, number).groupBy(number)
 
     def count_block(name: tuple, block: pa.Table) -> pa.Table:
         keys, counts = np.unique(_shortened(keys_of(block)), return_counts=True)
@@ -75,10 +80,11 @@ def map_with_counts(
         return visit(block, counts_of)
 
     # Both visits read the same shuffle, so the texts cross the network once.
-    blocks = rows.withColumn("block", F.pmod(F.xxhash64(*deal_by), F.lit(n_blocks))).groupBy("block")
+    numbered = rows.withColumn("block", F.pmod(F.xxhash64(*deal_by), F.lit(n_blocks)).cast("int"))
+    blocks = evenly_by(numbered, "block")
     sent = blocks.applyInArrow(count_block, from_arrow_schema(_PARCELS))
-    replies = sent.groupBy("receiver").applyInArrow(add_up_range, from_arrow_schema(_PARCELS))
-    return blocks.cogroup(replies.groupBy("receiver")).applyInArrow(visit_block, schema)
+    replies = evenly_by(sent, "receiver").applyInArrow(add_up_range, from_arrow_schema(_PARCELS))
+    return blocks.cogroup(evenly_by(replies, "receiver")).applyInArrow(visit_block, schema)
 
 
 def _shortened(keys: np.ndarray) -> np.ndarray:
@@ -87,22 +93,15 @@ def _shortened(keys: np.ndarray) -> np.ndarray:
 
 def _parcels(sender: int, receivers: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
     """One row for each run of equal receivers, within which the keys ascend."""
-    parcels = [
-        {
-            "sender": sender,
-            "receiver": receivers[start],
-            "size": end - start,
-            "first_key": keys[start],
-            "gaps": to_planes(np.diff(keys[start:end], prepend=keys[start])),
-            "counts": to_planes(counts[start:end] - 1),
-        }
-        for start, end in pairwise([*np.flatnonzero(changes(receivers)), len(keys)])
-    ]
-    return pa.Table.from_pylist(parcels, _PARCELS)
+    firsts = np.flatnonzero(changes(receivers))
+    offsets, gaps = np.append(firsts, len(keys)), np.diff(keys, prepend=0)
+    gaps[firsts] = 0
+    labels = [np.full(len(firsts), sender), receivers[firsts], np.diff(offsets), keys[firsts]]
+    return pa.table([*labels, pack_numbers(gaps, offsets), pack_numbers(counts - 1, offsets)], schema=_PARCELS)
 
 
 def _contents(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    rows, nothing = parcels.to_pylist(), np.empty(0, np.int64)
-    keys = [row["first_key"] + from_planes(row["gaps"], row["size"]).cumsum() for row in rows]
-    counts = [from_planes(row["counts"], row["size"]) + 1 for row in rows]
-    return np.concatenate([nothing, *keys]), np.concatenate([nothing, *counts])
+    sizes = parcels["size"].to_numpy()
+    distances = unpack_numbers(parcels["gaps"], sizes).cumsum()
+    origins = parcels["first_key"].to_numpy() - distances[offsets_of(sizes)[:-1]]
+    return distances + np.repeat(origins, sizes), unpack_numbers(parcels["counts"], sizes) + 1

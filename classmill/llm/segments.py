@@ -11,8 +11,6 @@ import pyarrow as pa
 
 from classmill.llm.buffers import CHUNK_BYTES, Texts, changes, chunks_of, mix, spread, texts_of
 
-# Only periodic text keeps one anchor for longer than a window; it is cut after this many.
-_MAX_WINDOWS = 512
 _BASE = 0x9FB21C651E98DF25
 
 
@@ -42,16 +40,18 @@ def cut_segments(column: pa.ChunkedArray, window: int, anchor_length: int) -> Se
 
 
 def _cut(texts: Texts, hashes: np.ndarray, window: int, anchor_length: int) -> Segments:
-    least = _sliding_minimum(hashes, window - anchor_length + 1)
+    n_places = window - anchor_length + 1
+    least = _sliding_minimum(hashes, n_places)
     cuts = np.append(changes(least), True)
     # The anchor stays although the stretch that gave it leaves the window, so it occurs again.
     recurrences = np.flatnonzero((hashes[: len(least)] == least) & ~cuts[1:])
     window_ends = texts.offsets[1:] - window + 1
     cuts[texts.offsets[:-1]] = cuts[window_ends] = True
 
+    # Only periodic text keeps an anchor for more windows than it has places in one. It is cut into equal parts.
     bounds = np.flatnonzero(cuts)
-    n_extra = (np.diff(bounds) - 1) // _MAX_WINDOWS
-    cuts[np.repeat(bounds[:-1], n_extra) + _MAX_WINDOWS * spread(np.ones_like(n_extra), n_extra)] = True
+    n_extra = (np.diff(bounds) - 1) // n_places
+    cuts[np.repeat(bounds[:-1], n_extra) + n_places * spread(np.ones_like(n_extra), n_extra)] = True
     bounds = np.flatnonzero(cuts)
     in_one_text = bounds[:-1] < window_ends[np.searchsorted(texts.offsets, bounds[:-1], "right") - 1]
     starts, ends = bounds[:-1][in_one_text], bounds[1:][in_one_text]

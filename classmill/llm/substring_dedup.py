@@ -21,10 +21,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classmill.llm.buffers import changes, from_planes, offsets_of, owners_of, texts_of, to_planes
+from classmill.llm.buffers import changes, offsets_of, owners_of, pack_numbers, texts_of, unpack_numbers
 from classmill.llm.burrows_wheeler import MergedTransform, transform
 from classmill.llm.columns import text_or_empty, unwrap, wrap
-from classmill.llm.corpus_counts import CountsOf, map_with_counts
+from classmill.llm.corpus_counts import BLOCK_BYTES, CountsOf, map_with_counts
 from classmill.llm.segments import cut_segments
 from classmill.operators.lookup import Lookup
 from classmill.runtime.scratch import stored
@@ -45,12 +45,12 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 200, key: str = "doc_i
 
     A null text is empty. Every row is an occurrence, so repeated rows remove each other. ``key`` only spreads equal
     texts over tasks; it may be null or repeat. Long texts are handled in overlapping pieces, with the same result.
+    An empty table stays empty.
     """
-    content = text_or_empty(text).cast("binary")
-    identity = F.unhex(F.md5(F.concat(F.md5(content), text_or_empty(key))))
-    rows = wrap(documents, content=content, document=identity)
+    rows = wrap(documents, document=F.unhex(F.md5(F.concat(F.md5(text_or_empty(text)), text_or_empty(key)))))
+    content = text_or_empty(f"row.{text}").cast("binary")
 
-    occurrences, distinct = _candidate_segments(_pieces(rows, min_bytes), min_bytes)
+    occurrences, distinct = _candidate_segments(_pieces(rows.withColumn("content", content), min_bytes), min_bytes)
     repeats = Lookup.of(stored(_repeats_by_segment(distinct, min_bytes)), ["segment"])
     moved = F.struct((F.col("offset") + F.col("start")).alias("start"), (F.col("offset") + F.col("end")).alias("end"))
     ranges = (
@@ -59,8 +59,8 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 200, key: str = "doc_i
         .groupBy("document")
         .agg(F.collect_set(moved).alias("ranges"))
     )
-    cut = rows.join(stored(ranges), "document", "left").withColumn("cut", _cut_out(F.col("content"), F.col("ranges")))
-    kept, n_bytes = F.coalesce("cut.kept", "content"), F.octet_length("content").cast("long")
+    cut = rows.join(stored(ranges), "document", "left").withColumn("cut", _cut_out(content, F.col("ranges")))
+    kept, n_bytes = F.coalesce("cut.kept", content), F.octet_length(content).cast("long")
     return unwrap(
         cut,
         n_bytes=n_bytes,
@@ -97,10 +97,16 @@ def _candidate_segments(pieces: DataFrame, window: int) -> tuple[DataFrame, Data
         crowded = Lookup.of(stored(sizes.where(is_crowded)), ["anchor"])
 
         occurrences.append(found.select("document", "offset", "segment"))
-        distinct.append(crowded.attach(counted).where(F.isnull("n_bytes")).drop("n_bytes"))
+        # Copies under a crowded anchor are repeats of each other already, and may be merged into any bucket.
+        is_roomy = F.isnull("n_bytes")
+        placed = crowded.attach(counted).where(is_roomy | (F.col("n_copies") > 1))
+        anchor = F.when(is_roomy, F.col("anchor")).otherwise(F.xxhash64("segment"))
+        distinct.append(placed.withColumn("anchor", anchor).drop("n_bytes"))
         if crowded.table.count() == 0:
             return reduce(DataFrame.unionByName, occurrences), reduce(DataFrame.unionByName, distinct)
-        pieces = stored(crowded.attach(found).where(F.isnotnull("n_bytes")).select("document", "offset", "content"))
+        # One occurrence of each segment is enough for the others to find their matches in it.
+        one_each = crowded.attach(found).where(~is_roomy).dropDuplicates(["segment"])
+        pieces = stored(one_each.select("document", "offset", "content"))
         anchor_length = window - (window - anchor_length) // 8
 
 
@@ -125,7 +131,9 @@ def _segments_with_shared_anchor(pieces: DataFrame, window: int, anchor_length:
         )
 
     schema = "document binary, offset long, anchor long, content binary"
-    return map_with_counts(pieces, ["document", "offset"], anchors_of, shared_segments, schema)
+    # The longer the anchor, the more the segments overlap, so blocks shrink to keep what they emit bounded.
+    block_bytes = BLOCK_BYTES * 2 * (window - anchor_length + 1) // (window + 2)
+    return map_with_counts(pieces, ["document", "offset"], anchors_of, shared_segments, schema, block_bytes)
 
 
 def _repeats_by_segment(distinct: DataFrame, window: int) -> DataFrame:
@@ -149,10 +157,11 @@ def _repeats_by_segment(distinct: DataFrame, window: int) -> DataFrame:
 
 def _transform_shard(segments: pa.Table) -> pa.Table:
     strings = segments.select(["segment", "length", "n_copies"]).to_struct_array().combine_chunks()
+    symbols = transform(texts_of(segments["content"]))
     return pa.table(
         {
             "bucket": segments["bucket"][:1],
-            "transform": [to_planes(transform(texts_of(segments["content"])))],
+            "transform": pack_numbers(symbols, np.array([0, len(symbols)])),
             "strings": pa.ListArray.from_arrays([0, len(strings)], strings),
         }
     )
@@ -162,8 +171,8 @@ def _merge_shards(shards: pa.Table, window: int) -> pa.Table:
     lists = shards["strings"].combine_chunks()
     strings = lists.flatten()
     lengths = strings.field("length").to_numpy().astype(np.int64)
-    n_rows = np.diff(offsets_of(lengths + 1)[offsets_of(lists.value_lengths().to_numpy())])
-    merged = MergedTransform(list(map(from_planes, shards["transform"].to_pylist(), n_rows)), window)
+    bounds = offsets_of(lengths + 1)[offsets_of(lists.value_lengths().to_numpy())]
+    merged = MergedTransform(np.split(unpack_numbers(shards["transform"], np.diff(bounds)), bounds[1:-1]), window)
 
     owners, suffix_lengths = merged.locate(merged.repeated_rows(window))
     starts = lengths[owners] - suffix_lengths

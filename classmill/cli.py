@@ -229,7 +229,7 @@ def _forest(spark: SparkSession, args: Namespace) -> DataFrame:
     return _run_experiment(spark, args, ForestExperiment(feature_set=args.feature_set))
 
 
-@_command("chain", "accidents", "output", "--seed", "--feature-set")
+@_command("chain", "accidents", "output", "--seed", "--feature-set", "--save")
 def _chain(spark: SparkSession, args: Namespace) -> DataFrame:
     """Prepare accidents and train the severity forest, resuming after a stop."""
     experiment = ForestExperiment(feature_set=args.feature_set)

@@ -110,10 +110,12 @@ def repeated_holdout(
         quarantine = VersionedFolder(spark, f"{output_path}/{QUARANTINE}").next_path()
         with _load(spark, experiment, lines, quarantine, strict, fit_on_train) as trial:
 
+            def report(run: _Run) -> None:
+                with files.publishing(spark, folders[run.metrics["seed"]]) as draft:
+                    _write_run(spark, experiment, draft, run.metrics, run.seconds)
+
             def run_and_report(group: Sequence[int]) -> None:
-                for seed, run in zip(group, trial.run(group)):
-                    with files.publishing(spark, folders[seed]) as draft:
-                        _write_run(spark, experiment, draft, run.metrics, run.seconds)
+                map_concurrently(spark, report, trial.run(group))
 
             groups = [pending] if experiment.measures_together else [[seed] for seed in pending]
             map_concurrently(spark, run_and_report, groups, trial.examples.max_overlap)

@@ -12,6 +12,7 @@ from classmill.plans.accident_store import AccidentTable
 from classmill.plans.ingest import load_exports, read_exports
 from classmill.runtime import files
 from classmill.runtime.frames import render_table
+from classmill.runtime.parallel import map_concurrently
 from classmill.runtime.scratch import stored
 from classmill.sources.lines import LineSource
 from classmill.sources.tables import write_and_reopen
@@ -89,13 +90,18 @@ def write_holdout_files(rows: DataFrame, output_path: str, key: str, label: str,
 
 def _write_prepared(accidents: DataFrame, folder: str, verify: bool) -> DataFrame:
     """Encode the accidents once, into a table that serves the files, their check and the caller."""
-    encoder = AccidentEncoder.fit(accidents)
-    gaps = render_table(encoder.weather_means.missing_report())
-    logger.info("Weather values missing before and after imputation:\n%s", gaps)
-    files.write_text(accidents.sparkSession, f"{folder}/missing_values.txt", gaps)
-
-    prepared = stored(encoder.prepare(accidents, "accident_id"))
-    write_training_csv(prepared.drop("accident_id"), f"{folder}/{TRAINING_FILES}", BAND)
-    if verify:
-        verify_training_csv(prepared.drop("accident_id"), f"{folder}/{TRAINING_FILES}", BAND)
-    return prepared
+    spark, encoder = accidents.sparkSession, AccidentEncoder.fit(accidents)
+
+    def report_gaps() -> None:
+        gaps = render_table(encoder.weather_means.missing_report())
+        logger.info("Weather values missing before and after imputation:\n%s", gaps)
+        files.write_text(spark, f"{folder}/missing_values.txt", gaps)
+
+    def write_files() -> DataFrame:
+        prepared = stored(encoder.prepare(accidents, "accident_id"))
+        write_training_csv(prepared.drop("accident_id"), f"{folder}/{TRAINING_FILES}", BAND)
+        if verify:
+            verify_training_csv(prepared.drop("accident_id"), f"{folder}/{TRAINING_FILES}", BAND)
+        return prepared
+
+    return map_concurrently(spark, lambda step: step(), [write_files, report_gaps])[0]

@@ -11,7 +11,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENCY_SETTING = "spark.classmill.concurrentJobs"
-DEFAULT_CONCURRENCY = 5
+DEFAULT_CONCURRENCY = 10
 
 
 def map_concurrently(

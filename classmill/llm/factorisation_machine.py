@@ -49,10 +49,14 @@ class FactorisationMachine:
         """The probability of label 1, in time linear in the number of entries."""
         return self._forward(rows)[0]
 
-    def loss(self, rows: SparseRows, labels: np.ndarray) -> float:
-        """The mean logistic loss."""
-        probabilities = self.probabilities(rows).clip(1e-9, 1 - 1e-9)
-        return -float(np.mean(labels * np.log(probabilities) + (1 - labels) * np.log1p(-probabilities)))
+    def loss(self, rows: SparseRows, labels: np.ndarray, chosen: np.ndarray) -> float:
+        """The summed logistic loss of the ``chosen`` rows."""
+        total = 0.0
+        for first in range(0, len(chosen), _BATCH_ROWS):
+            batch = chosen[first : first + _BATCH_ROWS]
+            probabilities = self.probabilities(rows.take(batch)).clip(1e-9, 1 - 1e-9)
+            total -= labels[batch] @ np.log(probabilities) + (1 - labels[batch]) @ np.log1p(-probabilities)
+        return total
 
     def _forward(self, rows: SparseRows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         terms = self.weights.take(rows.slots, axis=1) * rows.values
@@ -62,7 +66,7 @@ class FactorisationMachine:
         return (1 + np.tanh((self.bias + sums[0] + pairs) / 2)) / 2, terms, sums
 
     def gradients(self, rows: SparseRows, labels: np.ndarray) -> tuple[float, np.ndarray]:
-        """Of the loss, by the bias and by the weights."""
+        """Of the mean logistic loss, by the bias and by the weights."""
         probabilities, terms, sums = self._forward(rows)
         errors, sizes = (probabilities - labels) / len(labels), np.diff(rows.offsets)
         slopes = np.repeat(sums, sizes, axis=1) - terms
@@ -73,23 +77,31 @@ class FactorisationMachine:
 
 
 def fit_machine(
-    rows: SparseRows, labels: np.ndarray, penalties: np.ndarray, scales: np.ndarray, rank: int, epochs: int, seed: int
+    rows: SparseRows,
+    labels: np.ndarray,
+    chosen: np.ndarray,
+    penalties: np.ndarray,
+    scales: np.ndarray,
+    rank: int,
+    epochs: int,
+    seed: int,
 ) -> FactorisationMachine:
-    """Minimise the summed logistic loss plus an L2 penalty per slot, by AdaGrad with proximal steps.
+    """Minimise the logistic loss of the ``chosen`` rows plus an L2 penalty per slot, by AdaGrad with proximal steps.
 
     A slot's linear weight is penalised and stepped in units of its ``scales`` entry.
     """
     random = np.random.default_rng(seed)
     weights = random.normal(0, 0.05, (rank + 1, len(penalties))).astype(np.float32)
     weights[0] = 0
-    machine = FactorisationMachine(math.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)), weights)
+    n_positive = labels[chosen].sum()
+    machine = FactorisationMachine(math.log((n_positive + 1) / (len(chosen) - n_positive + 1)), weights)
 
-    n_batches = math.ceil(len(labels) / _BATCH_ROWS)
+    n_batches = math.ceil(len(chosen) / _BATCH_ROWS)
     units = np.vstack([scales, np.ones_like(weights[1:])], dtype=np.float32)
-    decay = (penalties / len(labels) / units**2).astype(np.float32)
+    decay = (penalties / len(chosen) / units**2).astype(np.float32)
     squares = np.full_like(weights, 1e-4)
     for _ in range(max(epochs, math.ceil(_MIN_STEPS / n_batches))):
-        for batch in np.array_split(random.permutation(len(labels)), n_batches):
+        for batch in np.array_split(random.permutation(chosen), n_batches):
             by_bias, by_weight = machine.gradients(rows.take(batch), labels[batch])
             squares += by_weight**2
             steps = _LEARNING_RATE * units / np.sqrt(squares)

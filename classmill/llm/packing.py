@@ -25,7 +25,7 @@ _NUMBERS = ("start", "length", "loss_tokens", "example_tokens", "sequence_id", "
 # A sequence's id is its task's number, followed by this many bits that count within the task.
 _SEQUENCE_BITS = 33
 _POOL_EXAMPLES = 2048
-_POOL_TOKENS = 2_000_000
+_POOL_TOKENS = 1_000_000
 
 
 @dataclass(frozen=True)

@@ -213,12 +213,10 @@ def _fit(examples: pa.Table, settings: QualitySettings) -> QualityModel:
 
     def fit(chosen: np.ndarray, word_scale: float) -> FactorisationMachine:
         shape = settings.rank, settings.epochs, settings.seed
-        return fit_machine(rows.take(chosen), labels[chosen], penalties, np.where(is_word, word_scale, 1), *shape)
+        return fit_machine(rows, labels, chosen, penalties, np.where(is_word, word_scale, 1), *shape)
 
-    def checked_loss(word_scale: float) -> float:
-        return fit(trial, word_scale).loss(rows.take(check), labels[check]) if len(check) else 0.0
-
-    return QualityModel(settings, encoding, fit(numbers, min(settings.word_scales, key=checked_loss)))
+    best_scale = min(settings.word_scales, key=lambda scale: fit(trial, scale).loss(rows, labels, check))
+    return QualityModel(settings, encoding, fit(numbers, best_scale))
 
 
 def _undecided_model(settings: QualitySettings) -> QualityModel:

@@ -19,7 +19,7 @@ from classmill.llm.buffers import Texts, binary_array, chunks_of, offsets_of, te
 TOKEN_BYTES = 4
 TOKEN_TYPE = np.dtype("<u4")
 
-_BATCH_BYTES = 4 * 1024 * 1024
+_BATCH_BYTES = 2 * 1024 * 1024
 # A task forgets the words that it has encoded once they and their ids take more room than this.
 _MEMO_BYTES = 24 * 1024 * 1024
 _CALL_BYTES = 16 * 1024

@@ -6,6 +6,7 @@ still busy with an old version are never disturbed. Clearing out old versions is
 
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -17,7 +18,7 @@ VERSION = "version"
 
 
 class VersionedFolder:
-    """A folder of ``version=N`` subfolders. They may replace one another or, for a stream, add up."""
+    """A folder of ``version=N`` subfolders. They may replace one another or, in a ``BatchLog``, add up."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -70,3 +71,36 @@ class VersionedFolder:
     def read_latest(self, schema: str | StructType) -> DataFrame:
         """The rows of the newest version; none before the first."""
         return self.read(schema, self.versions()[-1:])
+
+
+class BatchLog:
+    """The rows that a stream appends, as one version for each of its batches, which count up from 0 without gaps.
+
+    Once ``batches_per_pack`` batches lie behind the current one, they are copied into fewer, larger files, in a pack
+    that is numbered by the last of them. No row is packed twice. ``read`` opens only the packs and the batches since,
+    so a retention policy may clear the others. Packs lie under ``_packed``, which Spark's readers skip: as long as
+    no batch is cleared, a plain read of the folder also gives each row once.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, batches_per_pack: int = 256):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.batches = VersionedFolder(spark, self.path)
+        self.packs = VersionedFolder(spark, f"{self.path}/_packed")
+        self._batches_per_pack = batches_per_pack
+
+    def append(self, batch_id: int, rows: DataFrame) -> None:
+        """Store a batch unless it is stored already, and write the pack that is due, if any."""
+        self.batches.write_once(batch_id, rows)
+        unpacked = range(self.packs.latest() + 1, batch_id)[: self._batches_per_pack]
+        if len(unpacked) == self._batches_per_pack:
+            self.packs.write_once(unpacked[-1], self.batches.read(rows.schema, unpacked))
+
+    def read(self, schema: str | StructType) -> DataFrame:
+        """The rows of all batches so far."""
+        packs = self.packs.versions()
+        recent = takewhile(self._is_stored, count(max(packs, default=-1) + 1))
+        return self.packs.read(schema, packs).union(self.batches.read(schema, list(recent)))
+
+    def _is_stored(self, batch_id: int) -> bool:
+        return files.exists(self.spark, self.batches.path_of(batch_id))

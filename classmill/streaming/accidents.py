@@ -21,7 +21,7 @@ from classmill.runtime.frames import local_frame, persisted
 from classmill.sources.keyed_table import KeyedTable
 from classmill.sources.schemas import UPDATE_ORDER, UPDATE_SCHEMA
 from classmill.sources.training_files import SEVERITY_LAYOUT
-from classmill.sources.versioned import VersionedFolder
+from classmill.sources.versioned import BatchLog, VersionedFolder
 from classmill.streaming.feeds import first_deliveries
 from classmill.streaming.job import StreamJob, consume
 from classmill.streaming.moves import cell_moves
@@ -102,8 +102,8 @@ class PrepareUpdatesJob(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, history: DataFrame):
         super().__init__(spark, path)
-        self.rows = VersionedFolder(spark, f"{path}/rows")
-        self.quarantine = VersionedFolder(spark, f"{path}/quarantine")
+        self.rows = BatchLog(spark, f"{path}/rows")
+        self.quarantine = BatchLog(spark, f"{path}/quarantine")
         encoder_path = self._saved_once("encoder", lambda target: AccidentEncoder.fit(history).save(target))
         self.encoder = AccidentEncoder.load(spark, encoder_path)
 
@@ -118,13 +118,12 @@ class PrepareUpdatesJob(StreamJob):
         with persisted(batch):
             consume(batch)
             encoded = self.encoder.encode(batch, *_IDS)
-            self.quarantine.write_once(batch_id, with_missing_column(encoded).where("missing_column IS NOT NULL"))
-            self.rows.write_once(batch_id, self.finish(complete_rows(encoded)))
+            self.quarantine.append(batch_id, with_missing_column(encoded).where("missing_column IS NOT NULL"))
+            self.rows.append(batch_id, self.finish(complete_rows(encoded)))
 
     def read(self) -> DataFrame:
-        if self.rows.versions():
-            return self.rows.read(self.spark.read.parquet(self.rows.current_path()).schema)
-        return self.finish(self.encoder.prepare(local_frame(self.spark, [], UPDATE_SCHEMA), *_IDS))
+        no_rows = self.finish(self.encoder.prepare(local_frame(self.spark, [], UPDATE_SCHEMA), *_IDS))
+        return self.rows.read(no_rows.schema)
 
     def _saved_once(self, name: str, fit_and_save: Callable[[str], None]) -> str:
         target = f"{self.path}/model/{name}"

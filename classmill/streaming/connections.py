@@ -11,7 +11,7 @@ from classmill.runtime.frames import persisted
 from classmill.sources.keyed_table import KeyedTable
 from classmill.sources.lines import number_lines
 from classmill.sources.training_files import CONNECTION_LAYOUT, check_lines, sort_out
-from classmill.sources.versioned import VersionedFolder
+from classmill.sources.versioned import BatchLog
 from classmill.streaming.job import StreamJob, consume
 
 SCORED_LINE_SCHEMA = "line_id bigint, file_name string, label int, predicted_label int, probability double"
@@ -34,8 +34,8 @@ class ScoreLinesJob(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, reports: DataFrame):
         super().__init__(spark, path)
-        self.rows = VersionedFolder(spark, f"{path}/rows")
-        self.quarantine = VersionedFolder(spark, f"{path}/quarantine")
+        self.rows = BatchLog(spark, f"{path}/rows")
+        self.quarantine = BatchLog(spark, f"{path}/quarantine")
         model_path = f"{path}/model.json"
         if not files.exists(spark, model_path):
             best = best_archived_model(reports, CONNECTION_LAYOUT.n_features)
@@ -48,8 +48,8 @@ class ScoreLinesJob(StreamJob):
         lines = batch if "line_id" in batch.columns else number_lines(batch, batch_id * _LINE_IDS_PER_BATCH + 1)
         with persisted(check_lines(lines, CONNECTION_LAYOUT)) as checked:
             examples, invalid = sort_out(checked)
-            self.quarantine.write_once(batch_id, invalid)
-            self.rows.write_once(batch_id, self.model.classify(examples).drop("label_text", "features", "margin"))
+            self.quarantine.append(batch_id, invalid)
+            self.rows.append(batch_id, self.model.classify(examples).drop("label_text", "features", "margin"))
 
     def read(self) -> DataFrame:
         return self.rows.read(SCORED_LINE_SCHEMA)

@@ -10,6 +10,7 @@ from classmill.queries import streams, streams_sql
 from classmill.queries.inputs_sql import LATEST_UPDATES
 from classmill.runtime.frames import local_frame
 from classmill.sources.tables import read_table
+from classmill.sources.versioned import BatchLog
 from classmill.streaming.accidents import LatestAccidentsJob, PredictSeverityJob, PrepareUpdatesJob, SeverityByYearJob
 from classmill.streaming.connections import HourlyAccuracyJob, ScoreLinesJob
 from classmill.streaming.feeds import parquet_feed, text_feed
@@ -65,6 +66,25 @@ def test_a_small_batch_reads_no_history_and_the_state_holds_no_records(spark, tm
         assert "long" not in str(state.first())
 
 
+def test_old_batches_are_read_from_packs_and_no_row_is_lost_or_doubled(spark, tmp_path):
+    log, expected = BatchLog(spark, f"{tmp_path}/rows", batches_per_pack=3), []
+    assert log.read("id bigint").isEmpty()
+    for batch_id, n_rows in enumerate([2, 0, 1, 3, 1, 2, 1, 2]):
+        rows = spark.range(10 * batch_id, 10 * batch_id + n_rows, numPartitions=1)
+        expected += rows.collect()
+        if batch_id == 3:
+            # As after a stop between storing a batch and writing the pack that it makes due.
+            log.batches.write_once(batch_id, rows)
+            assert_same_rows(log.read(rows.schema), expected)
+        log.append(batch_id, rows)
+        log.append(batch_id, rows)
+        assert_same_rows(log.read(rows.schema), expected)
+
+    opened = {re.search("/rows/(.*)/", name)[1] for name in log.read("id bigint").inputFiles()}
+    assert opened == {"_packed/version=2", "_packed/version=5", "version=6", "version=7"}
+    assert_same_rows(spark.read.parquet(log.path).select("id"), expected)
+
+
 def test_each_update_is_predicted_or_quarantined_by_one_unchanging_model(spark, tmp_path, awkward_dir):
     inbox, schema = tmp_path / "in [box]", SCHEMAS["accident_updates"]
     history, updates = read_table(spark, awkward_dir, "accidents"), awkward_tables()["accident_updates"]
@@ -77,7 +97,7 @@ def test_each_update_is_predicted_or_quarantined_by_one_unchanging_model(spark,
     write_table(inbox, [row | {"update_id": row["update_id"] + 1000} for row in updates], schema)
     job = PredictSeverityJob(spark, f"{tmp_path}/out", history.limit(5), seed=2)
     predictions = job.drain(parquet_feed(spark, str(inbox), schema, max_bytes=1))
-    assert snapshot(tmp_path / "out/model") == model and len(job.rows.versions()) == 2
+    assert snapshot(tmp_path / "out/model") == model and len(job.rows.batches.versions()) == 2
 
     predicted = dict(predictions.select("update_id", "predicted_label").collect())
     complete = run_duckdb(awkward_dir, streams_sql.STREAM_PREPARE_ACCIDENTS)["update_id"].to_pylist()

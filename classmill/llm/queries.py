@@ -9,6 +9,7 @@ from classmill.llm.html_extraction import extract_main_text
 from classmill.llm.identifiers import IDENTIFIERS
 from classmill.llm.jaccard_join import JaccardJoin
 from classmill.llm.packing import PackingLimits, pack_texts
+from classmill.llm.page_outcomes import is_thin
 from classmill.llm.quality import QualitySettings, fit_quality_model
 from classmill.llm.sanitisation import sanitise
 from classmill.llm.substring_dedup import remove_repeats
@@ -68,12 +69,10 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per page, whether its URL is allowed. A page is bad if the label with its id says low quality or toxic."""
-    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "quality", "toxic")
-    is_bad = F.greatest(labels.quality == 0, labels.toxic == 1)
-    outcomes = pages.join(labels, pages.page_id == labels.doc_id).select("url", is_bad.alias("is_bad"))
-    return filter_urls(pages, outcomes, URL_RULES).drop("url")
+    """Per page, whether its URL is allowed. Where no rule fits, hosts are judged by their share of thin pages."""
+    pages = read_table(spark, data_dir, "pages")
+    outcomes = pages.select("url", is_thin(F.col("html")).alias("is_bad"))
+    return filter_urls(pages.select("page_id", "url"), outcomes, URL_RULES).drop("url")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -16,18 +17,16 @@ from pyspark.sql.pandas.types import from_arrow_type
 from classmill.llm.buffers import Slices, Texts, binary_array, chunks_of, offsets_of, texts_of
 from classmill.llm.columns import unwrap, wrap
 from classmill.llm.suffix_automaton import SuffixAutomaton
+from classmill.operators.lookup import Lookup
 from classmill.runtime.scratch import stored
 
-_FINDINGS = pa.struct(
-    {
-        "n_words": pa.int64(),
-        "n_hit": pa.int64(),
-        "longest_match": pa.int64(),
-        "item_ids": pa.list_(pa.string()),
-        "spans": pa.list_(pa.struct({"first_word": pa.int64(), "end_word": pa.int64()})),
-        "cut_text": pa.string(),
-    }
-)
+_HIT_FIELDS = {
+    "longest_match": pa.int64(),
+    "item_ids": pa.list_(pa.string()),
+    "spans": pa.list_(pa.struct({"first_word": pa.int64(), "end_word": pa.int64()})),
+}
+_EARLIER_HITS = pa.list_(pa.struct(_HIT_FIELDS))
+_FINDINGS = pa.struct({"n_words": pa.int64(), "n_hit": pa.int64(), **_HIT_FIELDS, "cut_text": pa.string()})
 _NOTHING_FOUND = {"n_hit": 0, "longest_match": 0, "item_ids": [], "spans": []}
 
 
@@ -62,8 +61,9 @@ def decontaminate(
     ``item_ids`` that were hit, as strings; the merged ``spans`` in word positions; ``contaminated``; and
     ``clean_text``, with the spans cut out. They replace input columns of the same names.
 
-    The corpus is never shuffled. Each automaton holds about ``max_automaton_bytes`` of item text; a larger
-    benchmark is dealt over several, each with its own pass, and gives the same result.
+    An automaton holds about ``max_automaton_bytes`` of item text, and with one the corpus is read once and not
+    shuffled. A larger benchmark is dealt over several and gives the same result. Each of them reads the texts, only
+    their hits are stored, and one lookup brings those to the last pass.
 
     Every row is judged on its own and whole, so repeated rows stay repeated. A null or empty text has no words and
     is returned as it is. Items without words match nothing, items that share an id count as one, and an item
@@ -73,10 +73,14 @@ def decontaminate(
     [(n_bytes,)] = items.select(F.sum(F.octet_length("text"))).collect()
     n_passes = math.ceil((n_bytes or 1) / max_automaton_bytes)
 
-    rows = wrap(documents, text=F.col(text).cast("string"), found=F.lit(None).cast(from_arrow_type(_FINDINGS)))
-    for number in range(n_passes):
-        share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_passes)) == number).toArrow()
-        rows = (stored(rows) if number else rows).withColumn("found", _findings(_Matcher(share, limits)))
+    def matcher(number: int) -> _Matcher:
+        share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_passes)) == number)
+        return _Matcher(share.toArrow(), limits)
+
+    rows = wrap(documents, text=F.col(text).cast("string"), earlier=F.lit(None).cast(from_arrow_type(_EARLIER_HITS)))
+    if n_passes > 1:
+        rows = _with_earlier_hits(rows, map(matcher, range(1, n_passes)))
+    rows = rows.withColumn("found", _findings(matcher(0)))
 
     found, coverage = F.col("found"), Fraction(str(limits.document_coverage))
     covered = found.n_hit * coverage.denominator >= found.n_words * coverage.numerator
@@ -106,19 +110,20 @@ class _Matcher:
         self.shortest_window = np.full(len(self.vocabulary) + 1, np.iinfo(np.int64).max)
         np.minimum.at(self.shortest_window, numbers, np.repeat(np.array(windows, np.int64), np.diff(places.offsets)))
 
-    def scan(self, texts: Texts, earlier: list[dict | None]) -> Iterator[dict]:
-        """The findings for each text, merged with those of earlier passes."""
+    def scan(self, texts: Texts, earlier: list[list[dict] | None]) -> Iterator[dict]:
+        """The findings for each text, merged with the hits of earlier passes."""
         places, words = _normalised_words(texts)
         numbers = pc.index_in(words, self.vocabulary).fill_null(-1).to_numpy().astype(np.int64)
         stretches = self._stretches(numbers, places.offsets)
         first_stretch = np.searchsorted(stretches[:, 0], places.offsets).tolist()
         for row, (first, end) in enumerate(pairwise(places.offsets.tolist())):
-            found = (earlier[row] or _NOTHING_FOUND) | {"n_words": end - first}
+            passes = earlier[row] or []
             if first_stretch[row] < first_stretch[row + 1]:
                 own = stretches[first_stretch[row] : first_stretch[row + 1]] - first
-                found |= self._stream(numbers[first:end], own.tolist(), found)
-                if found["spans"]:
-                    found["cut_text"] = _without_spans(texts, places, row, found["spans"])
+                passes.append(self._stream(numbers[first:end], own.tolist()))
+            found = _combined(passes) | {"n_words": end - first}
+            if found["spans"]:
+                found["cut_text"] = _without_spans(texts, places, row, found["spans"])
             yield found
 
     def _stretches(self, numbers: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -130,22 +135,28 @@ class _Matcher:
         long = np.flatnonzero(np.diff(bounds) >= np.minimum.reduceat(self.shortest_window[numbers], bounds[:-1]))
         return np.column_stack([bounds[long], bounds[long + 1]])
 
-    def _stream(self, numbers: np.ndarray, stretches: list[list[int]], so_far: dict) -> dict:
-        hits = [(span["first_word"], span["end_word"]) for span in so_far["spans"]]
-        longest, windows = so_far["longest_match"], set()
+    def _stream(self, numbers: np.ndarray, stretches: list[list[int]]) -> dict:
+        hits, longest, windows = [], 0, set()
         for first, last in stretches:
             for end, size, state, matched in self.automaton.windows_in(numbers[first:last].tolist()):
                 hits.append((first + end - size, first + end))
                 windows.add((state, size))
                 longest = max(longest, matched)
         item_ids = {self.item_ids[item] for state, size in windows for item in self.automaton.items_at[state][size]}
-        spans = _merged(hits)
-        return {
-            "n_hit": sum(span["end_word"] - span["first_word"] for span in spans),
-            "longest_match": longest,
-            "item_ids": sorted(item_ids.union(so_far["item_ids"]) - {None}),
-            "spans": spans,
-        }
+        return {"longest_match": longest, "item_ids": item_ids - {None}, "spans": _merged(hits)}
+
+
+def _with_earlier_hits(rows: DataFrame, matchers: Iterable[_Matcher]) -> DataFrame:
+    """Fill ``earlier`` with the hits of each matcher. They are kept by the text's digest, once for all its copies."""
+    rows = rows.withColumn("digest", F.unhex(F.sha2("text", 256)))
+
+    def hits_of(matcher: _Matcher) -> DataFrame:
+        scanned = rows.select("digest", _findings(matcher).alias("found")).where(F.col("found.n_hit") > 0)
+        return stored(scanned.select("digest", *[f"found.{name}" for name in _HIT_FIELDS]).distinct())
+
+    hits = reduce(DataFrame.union, map(hits_of, matchers))
+    by_text = hits.groupBy("digest").agg(F.collect_list(F.struct(*_HIT_FIELDS)).alias("earlier"))
+    return Lookup.of(stored(by_text), ["digest"]).attach(rows.drop("earlier"))
 
 
 def _findings(matcher: _Matcher) -> Column:
@@ -155,7 +166,7 @@ def _findings(matcher: _Matcher) -> Column:
         return pa.array([found for scan in scans for found in scan], _FINDINGS)
 
     # Marked so that a filter on the result does not make the optimiser run the scan a second time.
-    return match_benchmark.asNondeterministic()("text", "found")
+    return match_benchmark.asNondeterministic()("text", "earlier")
 
 
 def _normalised_words(texts: Texts) -> tuple[Slices, pa.Array]:
@@ -169,6 +180,18 @@ def _pair_keys(numbers: np.ndarray) -> np.ndarray:
     return numbers[:-1] << 32 | numbers[1:]
 
 
+def _combined(passes: list[dict]) -> dict:
+    if not passes:
+        return _NOTHING_FOUND
+    spans = _merged((span["first_word"], span["end_word"]) for hits in passes for span in hits["spans"])
+    return {
+        "n_hit": sum(span["end_word"] - span["first_word"] for span in spans),
+        "longest_match": max(hits["longest_match"] for hits in passes),
+        "item_ids": sorted({item_id for hits in passes for item_id in hits["item_ids"]}),
+        "spans": spans,
+    }
+
+
 def _merged(ranges: Iterable[tuple[int, int]]) -> list[dict]:
     spans: list[dict] = []
     for first, end in sorted(ranges):

@@ -8,9 +8,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from classmill.llm import decontamination
 from classmill.llm.decontamination import OverlapLimits, decontaminate
 from classmill.llm.suffix_automaton import SuffixAutomaton
+from classmill.operators.lookup import BROADCAST_SETTING
 from classmill.runtime.frames import local_frame
+from classmill.runtime.scratch import stored
+from tests.helpers import spark_settings
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, in_id_order, prose
 
@@ -57,6 +61,27 @@ def test_hits_equal_a_search_for_every_window(spark, max_automaton_bytes, item_c
     assert (rows[-1].longest_match, rows[-1].contaminated) == (40, False)
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["1000000", "0"])
+def test_several_automata_store_only_their_hits_and_agree_with_one(spark, monkeypatch, broadcast_bytes):
+    words = prose("passage", 70).split()
+    passages = [(start, " ".join(words[start : start + 20])) for start in range(0, 60, 10)]
+    items = local_frame(spark, passages, ITEM_SCHEMA)
+    leaks = [" ".join(words), *(f"{prose(start, 30)} {passage}" for start, passage in passages)]
+    corpus = documents(spark, [*ODD_TEXTS, *(prose(-seed, 40) for seed in range(100)), *leaks * 20])
+    corpus = corpus.withColumns(dict.fromkeys(["digest", "earlier"], F.lit("own")))
+    expected, tables = in_id_order(decontaminate(corpus, items)), []
+
+    def recorded(frame):
+        tables.append(stored(frame))
+        return tables[-1]
+
+    monkeypatch.setattr(decontamination, "stored", recorded)
+    with spark_settings(spark, {BROADCAST_SETTING: broadcast_bytes}):
+        assert in_id_order(decontaminate(corpus, items, max_automaton_bytes=200)) == expected
+    assert sum(row.contaminated for row in expected) == 20 * len(leaks)
+    assert len(tables) > 2 and all(table.count() <= len(leaks) for table in tables)
+
+
 def test_a_twentieth_of_the_words_contaminates(spark):
     item = prose("item", 13)
     texts = [f"{item} {prose(1, 247)}", f"{item} {prose(1, 248)}", item.rsplit(" ", 1)[0]]
@@ -67,6 +92,8 @@ def test_a_twentieth_of_the_words_contaminates(spark):
 def test_empty_tables_and_clashing_columns(spark):
     no_items = local_frame(spark, [], ITEM_SCHEMA)
     assert decontaminate(documents(spark, []), local_frame(spark, [(1, "a")], ITEM_SCHEMA)).collect() == []
+    two_items = local_frame(spark, [(1, "a"), (2, "b")], ITEM_SCHEMA)
+    assert decontaminate(documents(spark, []), two_items, max_automaton_bytes=1).collect() == []
     clashing = documents(spark, ["a b"]).withColumns(dict.fromkeys(["row", "found", "N_Hit", "a.b"], F.lit("own")))
     [row] = decontaminate(clashing, no_items).collect()
     assert (row.row, row.found, row["a.b"], row.n_words, row.n_hit) == ("own", "own", "own", 2, 0)

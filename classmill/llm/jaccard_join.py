@@ -98,11 +98,10 @@ class JaccardJoin:
         keys = self.components().toDF("key", "size", "component").where(F.isnotnull("key"))
         verdicts = keys.groupBy("key", "component").count().withColumn("is_least", F.col("key") == F.col("component"))
         affected = stored(verdicts.where(~F.col("is_least") | (F.col("count") > 1)).select("key", "is_least"))
-        rows = wrap(self._documents, key=F.col(self._key))
-        kept = Lookup.of(affected, ["key"]).drop_matching(rows)
+        rows = Lookup.of(affected, ["key"]).attach(wrap(self._documents, key=F.col(self._key)))
+        kept = rows.where(F.isnull("is_least"))
         if affected.where("is_least").count():
-            repeated = Lookup.of(affected.where("is_least"), ["key"]).keep_matching(rows)
-            kept = kept.unionByName(repeated.dropDuplicates(["key"]))
+            kept = kept.unionByName(rows.where("is_least").dropDuplicates(["key"]))
         return unwrap(kept)
 
     def _stars(self, tiles: DataFrame) -> DataFrame:

@@ -55,6 +55,20 @@ def test_one_row_of_each_group_stays_whatever_the_keys_and_columns(spark):
     assert_same_rows(kept, [(*row, "own", "own", "own", "own") for row in set(rows[1:])])
 
 
+def test_rows_without_a_key_do_not_gather_in_one_task(spark):
+    rows = spark.range(6_000, numPartitions=8).selectExpr("if(id % 3 > 0, id, NULL) AS doc_id", "string(id) AS text")
+    join = JaccardJoin(rows.union(local_frame(spark, [(-1, "1")], DOCUMENT_SCHEMA)))
+    shuffled = {
+        BROADCAST_SETTING: "0",
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with spark_settings(spark, shuffled):
+        sizes = [size for _, size in join.deduplicated().groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 6_000 and max(sizes) < 2_000
+
+
 def test_an_empty_table_has_no_components(spark):
     assert JaccardJoin(documents(spark, [])).components().collect() == []
 

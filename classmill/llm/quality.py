@@ -131,7 +131,7 @@ def fit_quality_model(
         labelled.where(F.col("label").isin(0, 1))
         .groupBy("key")
         .agg(F.avg("label").alias("label"))
-        .join(candidates.select("key"), "key", "left_semi")
+        .join(candidates.select("key").distinct(), "key", "left_semi")
         .orderBy(F.xxhash64("key", F.lit(settings.seed)), "key")
         .limit(settings.max_examples)
     )

@@ -2,7 +2,7 @@
 
 An entity ``c`` carries ``-log p(c)`` of information, and a term ``t`` discloses ``log p(c | t) - log p(c)`` of it,
 their pointwise mutual information. Probabilities are shares of the corpus's documents, and ``t`` occurs with ``c``
-where it stands close to a mention. Everything here is DataFrame operations.
+in every document that has both, however far apart. Everything here is DataFrame operations.
 """
 
 from collections.abc import Collection
@@ -28,19 +28,27 @@ class DisclosurePolicy:
 
     E-mail and IP addresses, card and phone numbers are always protected, and ``protected_phrases`` besides. A term
     is revealing if it discloses at least the share ``max_disclosure`` of some entity's information, going by at
-    least ``min_documents`` in which it stands within ``context_chars`` of that entity.
+    least ``min_documents`` that have both. Any rare word may meet an entity once by chance, so that limit is high.
+    If they meet in ``recurring_texts`` distinct texts or more, the share ``max_recurring_disclosure`` is enough.
     """
 
     protected_phrases: Collection[str] = ()
     max_disclosure: float = 0.98
     min_documents: int = 1
-    context_chars: int = 80
+    max_recurring_disclosure: float = 0.9
+    recurring_texts: int = 2
 
     def mentions(self, text: Column) -> Column:
         """The spans of protected entities, by kind and then by start."""
         extra = [phrase_detector("protected", self.protected_phrases)] if self.protected_phrases else []
         return F.concat(*[detector.spans(text) for detector in (*IDENTIFIERS, *extra)])
 
+    def max_frequency(self, n_both: Column, n_texts: Column, information: Column) -> Column:
+        """In how many documents a term may occur and still reveal an entity that it meets in ``n_both`` of them."""
+        if_recurring = min(self.max_disclosure, self.max_recurring_disclosure)
+        limit = F.when(n_texts >= self.recurring_texts, if_recurring).otherwise(self.max_disclosure)
+        return n_both * F.exp((1 - limit) * information)
+
 
 def sanitise(
     documents: DataFrame,
@@ -90,74 +98,114 @@ def revealing_terms(
     Terms are lower-cased runs of letters and digits. ``taxonomy`` pairs a ``term`` with each of its ``broader``
     concepts, and a concept pools the counts of its terms. The replacement is the term's rarest concept that is not
     revealing itself; without one, the term is removed. An entity in every document has nothing to disclose.
+    A term that only ever spells part of its text's sole entity goes with that entity, and is not listed.
     """
     texts = documents.select(text_or_empty("text").alias("text"))
     n_documents = texts.count()
     frequencies = texts.select(F.explode(_distinct_terms(F.col("text"))).alias("term")).groupBy("term").count()
     frequencies = frequencies.withColumnRenamed("count", "n_term")
-    pairs = _co_occurrences(texts, policy).where(F.col("n_entity") < n_documents)
+    occurrences = _occurrences(texts, n_documents, policy)
     if taxonomy is None:
-        return _revealing(pairs, frequencies, n_documents, policy).withColumn("replacement", F.lit(REMOVED))
+        return _revealing(occurrences, frequencies, policy).withColumn("replacement", F.lit(REMOVED))
 
     frequencies = stored(frequencies)
     taxonomy = taxonomy.select(F.lower("term").alias("term"), "broader").dropna().distinct()
     concepts = Lookup.of(stored(taxonomy.groupBy("term").agg(F.collect_set("broader").alias("concepts"))), ["term"])
 
-    def pooled(counts: DataFrame, name: str) -> DataFrame:
-        by_concept = concepts.attach(counts).withColumn("term", F.explode("concepts"))
-        return by_concept.groupBy(*counts.drop(name).columns).agg(F.sum(name).alias(name))
+    def by_concept(rows: DataFrame) -> DataFrame:
+        return concepts.attach(rows).withColumn("term", F.explode("concepts"))
 
-    sizes = stored(pooled(frequencies, "n_term"))
-    safe = sizes.join(_revealing(pooled(pairs, "n_both"), sizes, n_documents, policy), "term", "left_anti")
+    sizes = stored(by_concept(frequencies).groupBy("term").agg(F.sum("n_term").alias("n_term")))
+    of_text = [F.first(name).alias(name) for name in ("copies", "entities", "max_reach")]
+    pooled = by_concept(occurrences).groupBy("text_hash", "term").agg(*of_text, F.count("*").alias("weight"))
+    safe = sizes.join(_revealing(pooled.withColumn("is_own", F.lit(False)), sizes, policy), "term", "left_anti")
     choices = Lookup.of(stored(safe.toDF("broader", "size")), ["broader"]).attach(taxonomy).dropna()
     rarest = choices.groupBy("term").agg(F.min(F.struct("size", "broader")).broader.alias("replacement"))
-    revealing = _revealing(pairs, frequencies, n_documents, policy)
+    revealing = _revealing(occurrences, frequencies, policy)
     return revealing.join(rarest, "term", "left").fillna({"replacement": REMOVED})
 
 
-def _co_occurrences(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """Per entity and term, the documents that have them close together, and those that have the entity at all."""
-
-    def contexts(mentions: Column) -> Column:
-        def of_each(pages: Column) -> Column:
-            return F.transform(mentions, lambda span: _context(pages, span, policy.context_chars))
-
-        return F.when(F.size(mentions) > 0, bind(paginate(F.col("text")), of_each))
+def _occurrences(texts: DataFrame, n_documents: int, policy: DisclosurePolicy) -> DataFrame:
+    """A row per ``term`` of each distinct text that has ``entities``, with the text's number of ``copies``.
 
-    # The numbers only tell documents apart, and are fixed by being written before anything is grouped by them.
-    numbered = texts.withColumn("document", F.monotonically_increasing_id())
-    mentions = stored(numbered.select("document", F.inline(bind(policy.mentions(F.col("text")), contexts))))
-    entities = mentions.groupBy("entity").agg(F.count_distinct("document").alias("n_entity"))
-    return (
+    Entities that occur in just the same texts have the same counts with every term, so one stands for them all, and
+    a long listing does not cost its entities times its terms. No term above an entity's ``reach`` can reveal it.
+    """
+    found = texts.select(F.inline(bind(policy.mentions(F.col("text")), lambda spans: _contents(F.col("text"), spans))))
+    contents = [F.first(name).alias(name) for name in ("mentioned", "terms", "own")]
+    distinct = stored(found.groupBy("text_hash").agg(*contents, F.count("*").alias("copies")))
+    mentions = distinct.select("text_hash", "copies", F.explode("mentioned").alias("entity"))
+    entities = (
+        mentions.groupBy("entity")
+        .agg(F.sum("copies").alias("n_entity"), F.count("*").alias("n_texts"), F.bit_xor("text_hash").alias("texts"))
+        .where(F.col("n_entity") < n_documents)
+        .groupBy("n_entity", "n_texts", "texts")
+        .agg(F.min("entity").alias("entity"))
+        .withColumn("information", F.log(n_documents / F.col("n_entity")))
+        .withColumn("reach", F.ceil(policy.max_frequency(F.col("n_entity"), F.col("n_texts"), F.col("information"))))
+        .select("entity", "information", "reach")
+    )
+    by_text = (
         Lookup.of(stored(entities), ["entity"])
         .attach(mentions)
-        .withColumn("term", F.explode("terms"))
-        .groupBy("entity", "n_entity", "term")
-        .agg(F.count_distinct("document").alias("n_both"))
+        .where(F.isnotnull("reach"))
+        .groupBy("text_hash")
+        .agg(F.collect_list(F.struct(*entities.columns)).alias("entities"), F.max("reach").alias("max_reach"))
     )
+    return (
+        Lookup.of(stored(by_text), ["text_hash"])
+        .attach(distinct)
+        .where(F.isnotnull("max_reach"))
+        .withColumn("n_own", F.size("own"))
+        .select(*by_text.columns, "copies", "n_own", F.posexplode(F.array_union("own", "terms")).alias("place", "term"))
+        .withColumns({"is_own": F.col("place") < F.col("n_own"), "weight": F.lit(1)})
+        .drop("place", "n_own")
+    )
+
 
+def _contents(text: Column, mentions: Column) -> Column:
+    """An array of one record of a text's entities and terms; null without mentions.
 
-def _context(pages: Column, span: Column, reach: int) -> Column:
-    """The entity's hash and the whole terms around it. One more character is read, and a term that has it goes."""
-    start = span.start - reach - 1
-    before = excerpt(pages, F.greatest(start, F.lit(0)), span.start)
-    before = F.when(start >= 0, F.regexp_replace(before, f"^{_TERM}", "")).otherwise(before)
-    after = excerpt(pages, span.end, span.end + reach + 1)
-    after = F.when(F.length(after) > reach, F.regexp_replace(after, rf"{_TERM}\z", "")).otherwise(after)
-    # Letters that touch the mention belong to a longer term, not to one of their own.
-    around = F.concat_ws(" ", F.regexp_replace(before, rf"{_TERM}\z", ""), F.regexp_replace(after, f"^{_TERM}", ""))
-    return F.struct(F.xxhash64(span.kind, span.value).alias("entity"), _distinct_terms(around).alias("terms"))
-
-
-def _revealing(pairs: DataFrame, frequencies: DataFrame, n_documents: int, policy: DisclosurePolicy) -> DataFrame:
-    """Solved for the term's frequency, the limit needs one entity per term, so common terms are no hot join key."""
-    information = F.log(n_documents / F.col("n_entity"))
-    max_frequency = F.col("n_both") * F.exp((1 - policy.max_disclosure) * information)
-    worst = F.max(F.struct(max_frequency.alias("max_frequency"), "n_both", information.alias("information")))
-    exposed = pairs.where(F.col("n_both") >= policy.min_documents).groupBy("term").agg(worst.alias("worst"))
-    disclosure = 1 + F.log(F.col("worst.n_both") / F.col("n_term")) / F.col("worst.information")
-    found = exposed.join(frequencies, "term").where(F.col("n_term") <= F.col("worst.max_frequency"))
-    return found.select("term", disclosure.alias("disclosure"))
+    If the text has a sole entity, ``own`` lists those of the terms that stand nowhere but within its mentions.
+    """
+    mentioned = F.array_distinct(F.transform(mentions, lambda span: F.xxhash64(span.kind, span.value)))
+    inside = bind(paginate(text), lambda pages: F.transform(mentions, lambda at: excerpt(pages, at.start, at.end)))
+    outside = replace_spans(text, F.transform(mentions, lambda span: span.withField("replacement", F.lit(" "))))
+    only_inside = F.array_except(_distinct_terms(F.array_join(inside, " ")), _distinct_terms(outside))
+
+    def record(terms: Column) -> Column:
+        own = F.when(F.size(mentioned) == 1, F.array_intersect(terms, only_inside)).otherwise(F.array())
+        fields = {"text_hash": F.xxhash64(text), "mentioned": mentioned, "terms": terms, "own": own}
+        return F.array(F.struct(*[value.alias(name) for name, value in fields.items()]))
+
+    return F.when(F.size(mentions) > 0, bind(_distinct_terms(text), record))
+
+
+def _revealing(occurrences: DataFrame, frequencies: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """Pair terms with entities, leaving out only a term that is too frequent even if all the entity's texts had it.
+
+    A row counts ``weight`` times for each copy of its text: once for a term, and once per term for a concept.
+    """
+    bounds = occurrences.groupBy("term").agg(
+        F.max("max_reach").alias("reach"),
+        F.max("weight").alias("max_weight"),
+        F.sum(F.when(F.col("is_own"), F.col("copies")).otherwise(0)).alias("n_own"),
+    )
+    in_reach = F.col("n_term") <= F.col("reach") * F.col("max_weight")
+    candidates = bounds.join(frequencies, "term").where(in_reach & (F.col("n_own") < F.col("n_term")))
+    return (
+        Lookup.of(stored(candidates.select("term", "n_term", "max_weight")), ["term"])
+        .attach(occurrences)
+        .where(F.isnotnull("n_term"))
+        .select("term", "n_term", "max_weight", "copies", "weight", F.inline("entities"))
+        .where(in_reach)
+        .groupBy("entity", "information", "term", "n_term")
+        .agg(F.sum(F.col("copies") * F.col("weight")).alias("n_both"), F.count("*").alias("n_texts"))
+        .where(F.col("n_both") >= policy.min_documents)
+        .where(F.col("n_term") <= policy.max_frequency(F.col("n_both"), F.col("n_texts"), F.col("information")))
+        .groupBy("term")
+        .agg(F.max(1 + F.log(F.col("n_both") / F.col("n_term")) / F.col("information")).alias("disclosure"))
+    )
 
 
 def _distinct_terms(text: Column) -> Column:

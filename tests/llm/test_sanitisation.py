@@ -11,10 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from classmill.llm.sanitisation import DisclosurePolicy, revealing_terms, sanitise
+from classmill.operators.lookup import BROADCAST_SETTING
 from classmill.runtime.frames import local_frame
-from tests.helpers import physical_plan
+from tests.helpers import physical_plan, spark_settings
 from tests.llm import brute_force
-from tests.llm.corpora import ODD_TEXTS, documents, in_id_order
+from tests.llm.corpora import ODD_TEXTS, documents, in_id_order, prose
 
 CARD = "4111 1111-1111 1111"
 CLINIC = [
@@ -25,6 +26,7 @@ CLINIC = [
     *["a break was treated with a splint"] * 15,
 ]
 CLINIC_POLICY = DisclosurePolicy(["zorbosis"], max_disclosure=0.8)
+FILLER = "and so on " * 50
 
 
 def test_identifiers_equal_plain_pattern_matching(spark):
@@ -71,3 +73,47 @@ def test_overlaps_odd_rows_and_clashing_columns(spark):
     assert spans[3:] == [("term", term) for term in "Ozymandia 4111 10 0 0 1 1 555 010 9999".split()]
     assert found[0].terms == found[0].text_hash == "own"
     assert sanitise(documents(spark, [])).collect() == []
+
+
+def test_a_name_is_hidden_however_far_it_stands_from_the_address(spark):
+    letters = [f"Dear Quillfeather {FILLER * length} desk@mail.example" for length in (1, 2, 30)]
+    texts = [*letters, f"Dear Ozymandia {FILLER} +1 555 010 9999", *[f"Dear all {FILLER}"] * 20]
+    found = [row.sanitised_text for row in in_id_order(sanitise(documents(spark, texts)))]
+    assert found[:3] == [f"Dear [REDACTED] {FILLER * length} [EMAIL]" for length in (1, 2, 30)]
+    assert found[3:] == [f"Dear [REDACTED] {FILLER} [PHONE]", *texts[4:]]
+
+
+def test_distinct_texts_lower_the_limit_and_copies_do_not(spark):
+    texts = ["Quillfeather a@b.example", "so Quillfeather a@b.example", *["Ozymandia 10.0.0.1"] * 2]
+    texts += ["Quillfeather and Ozymandia", *[FILLER] * 995]
+    [row] = revealing_terms(documents(spark, texts)).collect()
+    assert (row.term, row.disclosure) == ("quillfeather", pytest.approx(1 + math.log(2 / 3) / math.log(1000 / 2)))
+
+
+def test_revealing_terms_equal_counting_all_pairs_of_whole_documents(spark):
+    draw = random.Random(3)
+    addresses = [f"w{number}@mail.example" for number in range(25)]
+    texts = [" ".join([prose(seed, 40, 900), *draw.sample(addresses, seed % 4)]) for seed in range(60)]
+    texts += [f"{prose(seed, 40, 900)} one@twin.example two@twin.example" for seed in (60, 61)]
+    texts += [*texts[:9], *(prose(seed, 10, 900) for seed in range(100, 300))]
+    terms = [set(re.findall(r"\w+", text)) for text in texts]
+    entities = [{text[start:end] for _, start, end in brute_force.identifiers(text)} for text in texts]
+    expected = {}
+    for entity in set().union(*entities):
+        having = [number for number, own in enumerate(entities) if entity in own]
+        for term in set().union(*(terms[number] for number in having)):
+            both = [texts[number] for number in having if term in terms[number]]
+            share = 1 + math.log(len(both) / sum(term in own for own in terms)) / math.log(len(texts) / len(having))
+            if share >= (0.9 if len(set(both)) > 1 else 0.98):
+                expected[term] = max(share, expected.get(term, 0))
+
+    with spark_settings(spark, {BROADCAST_SETTING: "0"}):
+        found = {row.term: row.disclosure for row in revealing_terms(documents(spark, texts)).collect()}
+    assert found == pytest.approx(expected) and min(expected.values()) < 0.98
+
+
+def test_every_name_of_a_long_listing_is_found(spark):
+    listing = " ".join(f"name{number} box{number}@mail.example" for number in range(20_000))
+    found = revealing_terms(documents(spark, [f"Quillfeather {FILLER} {listing}", f"{FILLER} mail example"]))
+    expected = {f"{word}{number}" for word in ("name", "box") for number in range(20_000)}
+    assert {row.term for row in found.collect()} == {"quillfeather", *expected}

@@ -55,6 +55,7 @@ def rotate_perspectives(
     their end markers. The speaker ``system`` keeps that role and is no participant. Other columns are ignored.
 
     A dialogue of more than ``max_turns`` goes on in further parts, so that no task or row has to hold it whole.
+    The system turns that open it also open every later part, on top of its ``max_turns``, and bear no loss.
     Each part is rendered for those who speak in it; one with only system turns is rendered once, with a null
     assistant and no loss. Turns are ordered by their number, null first, and ties by speaker and text; ties that
     straddle parts are shared out by a hash. Rows that repeat exactly are one turn. A null speaker is ``unknown``, a
@@ -101,15 +102,37 @@ def rotate_perspectives(
 
 
 def _with_part(rows: DataFrame, max_turns: int) -> DataFrame:
-    """Number the turns of long dialogues only, and without their texts. Struct keys let null ids match too."""
+    """Fold and number the turns of only those dialogues whose rows could fill more than one part.
+
+    The numbering does without the texts. Struct keys let null ids match too.
+    """
     keyed = rows.select("*", F.struct("id").alias("dialogue"))
     long = Lookup.of(stored(keyed.groupBy("dialogue").count().where(F.col("count") > max_turns)), ["dialogue"])
     if long.table.count() == 0:
         return rows.withColumn("part", F.lit(0).cast("long"))
 
-    keyed = keyed.withColumn("place", F.coalesce(F.col("turn.number").cast("double"), F.lit(_BEFORE_ALL_TURNS)))
-    places = long.attach(keyed.select("dialogue", "place")).where(F.isnotnull("count"))
-    counts = running_totals(places, ["dialogue"], "place", n=F.count("*")).drop("n_total")
+    marked = long.attach(keyed)
+    short = marked.where(F.isnull("count")).select("id", "turn", F.lit(0).cast("long").alias("part"))
+    folded = stored(marked.where(F.isnotnull("count")).select("dialogue", "id", "turn").distinct())
+    folded = folded.withColumn("place", F.coalesce(F.col("turn.number").cast("double"), F.lit(_BEFORE_ALL_TURNS)))
+    counts = running_totals(folded.select("dialogue", "place"), ["dialogue"], "place", n=F.count("*")).drop("n_total")
     position = F.col("n_running") - F.col("n") + F.pmod(F.xxhash64("turn"), "n")
     part = F.coalesce(F.floor(position / max_turns), F.lit(0))
-    return Lookup.of(stored(counts), ["dialogue", "place"]).attach(keyed).select("id", "turn", part.alias("part"))
+    parts = Lookup.of(stored(counts), ["dialogue", "place"]).attach(folded).withColumn("part", part)
+    return short.union(parts.select("id", "turn", "part")).union(_carried_openings(parts, folded))
+
+
+def _carried_openings(parts: DataFrame, turns: DataFrame) -> DataFrame:
+    """The system turns that precede all speech in a dialogue, once for each part from the first with speech on."""
+    is_speech = F.col("turn.speaker") != SYSTEM
+    outlines = parts.groupBy("dialogue").agg(
+        F.min(F.when(is_speech, F.struct("turn.number", "turn.speaker"))).alias("first_speech"),
+        F.min(F.when(is_speech, F.col("part"))).alias("first_part"),
+        F.collect_set("part").alias("parts"),
+    )
+    return (
+        Lookup.of(stored(outlines), ["dialogue"])
+        .attach(turns.where(~is_speech))
+        .where(F.struct("turn.number", "turn.speaker") < F.col("first_speech"))
+        .select("id", "turn", F.explode(F.filter("parts", lambda part: part >= F.col("first_part"))).alias("part"))
+    )

@@ -60,3 +60,21 @@ def test_a_flood_of_tied_turns_is_shared_out_and_none_is_lost(spark):
     turns = spark.range(3000).selectExpr("bigint(NULL) AS conv_id", "0 AS turn", "'ada' AS role", "string(id) AS text")
     sizes = [row.n_turns for row in rotate_perspectives(turns, max_turns=100).collect()]
     assert sum(sizes) == 3000 and max(sizes) < 150
+
+
+def test_exact_repeats_do_not_split_a_short_dialogue(spark):
+    turns = [(1, number, speaker, f"line {number}") for number, speaker in enumerate(["ada", "bo"] * 2)]
+    rows = rotate_perspectives(local_frame(spark, turns * 512, TURN_SCHEMA)).collect()
+    expected = [(0, name, rendered(turns, name)[0]) for name in ("ada", "bo")]
+    assert sorted((row.part, row.assistant, row.text) for row in rows) == expected
+
+
+def test_the_opening_system_turns_open_every_part_and_bear_no_loss(spark):
+    speakers = ["system", "system", "ada", "bo", "ada", "system", "bo", "ada", "bo", "ada"]
+    turns = [(None, number or None, speaker, f"line {number}") for number, speaker in enumerate(speakers)]
+    short = [(1, 0, "ada", "hello"), (1, 1, "bo", "goodbye")]
+    parts = {(None, 0): turns[:4], (None, 1): turns[:2] + turns[4:8], (None, 2): turns[:2] + turns[8:], (1, 0): short}
+    expected = {(*key, name): rendered(part, name) for key, part in parts.items() for name in ("ada", "bo")}
+    rows = rotate_perspectives(local_frame(spark, turns + short, TURN_SCHEMA), max_turns=4).collect()
+    assert {row[:3]: (row.text, list(map(tuple, row.loss_spans))) for row in rows} == expected
+    assert len(rows) == len(expected)

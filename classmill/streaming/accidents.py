stream_severity_by_year: follow corrections without Python

Symptom: Keeping the yearly severity counts took 99 CPU seconds for 80,000 updates, or 9923 a GB.
Evidence: 95 of those seconds were Python, in the stage that builds pandas frames and calls a state function once for every accident.
Fix: cell_moves takes each accident's cell before and after a batch from two built-in streaming aggregations, with one shuffle and at most three versions of state per key. The state has a new layout, so an existing stream must replay its feed into a new folder.
Effect: at 1 GB of input CPU 1195 -> 260 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5619 -> 552 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 47 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1212 -> 288 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -24,7 +24,7 @@ from classmill.sources.training_files import SEVERITY_LAYOUT
 from classmill.sources.versioned import BatchLog, VersionedFolder
 from classmill.streaming.feeds import first_deliveries
 from classmill.streaming.job import StreamJob, consume
-from classmill.streaming.moves import cell_moves
+from classmill.streaming.moves import MOVE_SETTINGS, cell_moves
 
 _IDS = ("update_id", "accident_id")
 _KEY = ("accident_id",)
@@ -70,6 +70,9 @@ class SeverityByYearJob(StreamJob):
     A correction moves an accident from one count to another. A batch reads only the stored counts.
     """
 
+    output_mode = "update"
+    settings = MOVE_SETTINGS
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self.counts = VersionedFolder(spark, f"{path}/counts")

@@ -24,6 +24,7 @@ class StreamJob(ABC):
     """
 
     output_mode: ClassVar[str] = "append"
+    settings: ClassVar[dict[str, str]] = {}
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -45,8 +46,9 @@ class StreamJob(ABC):
         """Look for new files at an interval such as ``1 minute``, or without one stop after those that are there."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.transform(feed).writeStream.outputMode(self.output_mode).trigger(**trigger)
+        defaults = _STATE_SETTINGS | WIDE_ROW_SETTINGS | local_settings(self.spark) | self.settings
         # A query takes its own copy of the settings as it starts.
-        with session_defaults(self.spark, _STATE_SETTINGS | WIDE_ROW_SETTINGS | local_settings(self.spark)):
+        with session_defaults(self.spark, defaults):
             return writer.option("checkpointLocation", f"{self.path}/checkpoint").foreachBatch(self.store).start()
 
     def drain(self, feed: DataFrame) -> DataFrame:

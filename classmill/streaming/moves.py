@@ -1,38 +1,37 @@
 """Following corrected records as moves between the cells of a count table."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
+
+# Spark refuses to chain aggregations in update mode, as a watermark could drop rows between them. Moves use none.
+MOVE_SETTINGS = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
+
+_MAX_BIGINT = 2**63 - 1
 
 
 def cell_moves(versions: DataFrame, key: str, order: Sequence[str], cell: str) -> DataFrame:
     """For a stream of record versions, a ``change`` of +1 for each ``cell`` entered and -1 for each one left.
 
-    A record is in the cell, a text, of its last version by the ``order`` columns, which are whole numbers. None of
-    them may be null. The state holds just those values per key and is looked up by key, so a batch costs the same
-    however long the history is. Repeated and late versions move nothing.
+    A record is in the cell, a text that may not be null, of its last version by the ``order`` columns. Those are
+    whole numbers, and null comes last. The state holds just these values of three versions per key and is looked up
+    by key, so a batch costs the same however long the history is. Repeated and late versions move nothing.
+
+    Start the stream in update mode, with ``MOVE_SETTINGS``.
     """
-    order = list(order)
-
-    def thin_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.sort_values(order).drop_duplicates(key, keep="last")
-
-    def follow(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        newest = max(max(zip(*(batch[name].tolist() for name in (*order, cell)))) for batch in batches)
-        known = state.getOption
-        if known and known >= newest:
-            return
-        state.update(newest)
-        moves = [(newest[-1], 1), (known[-1], -1)] if known else [(newest[-1], 1)]
-        yield pd.DataFrame(moves, columns=[cell, "change"])
-
-    state_schema = ", ".join([*(f"{name} bigint" for name in order), f"{cell} string"])
-    rows = versions.select(key, *order, cell)
+    version = F.struct(*[F.coalesce(name, F.lit(_MAX_BIGINT)).alias(name) for name in order], cell)
     # Each task first keeps one version per key, so that a much-revised record does not swamp the shuffle.
-    by_key = rows.mapInPandas(thin_out, rows.schema).groupBy(key)
-    return by_key.applyInPandasWithState(
-        follow, f"{cell} string, change bigint", state_schema, "append", GroupStateTimeout.NoTimeout
-    )
+    latest = versions.groupBy(key).agg(_greatest(version, 1)[0].alias("latest"))
+    # A batch yields one row for each key that it touches, and never a lesser one than before. So the two greatest
+    # that a key has had are its version after this batch and its version before it.
+    cells = latest.groupBy(key).agg(_greatest(F.col("latest"), 2)[cell].alias("cells"))
+    entered, left = F.get("cells", 0), F.get("cells", 1)
+    moves = F.stack(F.lit(2), entered, F.lit(1).cast("bigint"), left, F.lit(-1).cast("bigint"))
+    return cells.where(~entered.eqNullSafe(left)).select(moves.alias(cell, "change")).dropna()
+
+
+def _greatest(value: Column, count: int) -> Column:
+    """A group's greatest values with their repeats, in falling order. Unlike ``collect_list`` it holds no others."""
+    return InternalFunction.collect_top_k(value, count, reverse=False)

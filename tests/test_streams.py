@@ -66,6 +66,49 @@ def test_a_small_batch_reads_no_history_and_the_state_holds_no_records(spark, tm
         assert "long" not in str(state.first())
 
 
+def test_counts_follow_every_batch_of_corrected_late_repeated_and_odd_versions(spark, tmp_path):
+    inbox, schema, job = tmp_path / "inbox", SCHEMAS["accident_updates"], SeverityByYearJob(spark, f"{tmp_path}/out")
+    first = [update(1, 2, "A", severity=1), update(2, 1, None, severity=4), update(3, 2, None, severity=1)]
+    deliveries = [
+        (first * 2, [(2019, 1, 2)]),
+        ([update(10 + grade, 3, "A", severity=grade) for grade in (2, 4, 3)], [(2019, 1, 1), (2019, 4, 1)]),
+        ([*first, update(20, 1, "A", severity=2)], [(2019, 1, 1), (2019, 4, 1)]),
+        ([], [(2019, 1, 1), (2019, 4, 1)]),
+        ([update(14, 3, "A", severity=4), update(21, 4, None, start_time="never")], [(2019, 4, 1)]),
+        ([update(22, 5, "A", severity=None), update(23, 5, "", start_time=None)], []),
+        ([update(24, 6, "A", severity=1), update(25, 6, None, severity=1)], [(2019, 1, 2)]),
+    ]
+    for rows, expected in deliveries:
+        write_table(inbox, rows, schema)
+        assert_same_rows(job.drain(parquet_feed(spark, str(inbox), schema)), expected)
+
+
+def test_a_version_without_a_time_or_an_id_is_counted_as_the_last(spark, tmp_path):
+    rows = [update(1, 1, "A", severity=1) | {"updated_at": None}, update(2, 2, "A", severity=2)]
+    rows += [update(None, 1, "B", severity=3), update(3, 1, "B", severity=4)]
+    write_table(tmp_path / "accident_updates.parquet", rows, SCHEMAS["accident_updates"])
+    assert_same_rows(streams.stream_severity_by_year(spark, str(tmp_path)), [(2019, 1, 1), (2019, 3, 1)])
+
+
+def test_moves_take_one_shuffle_and_no_python_and_revisions_do_not_grow_the_state(spark, tmp_path, capsys):
+    inbox, schema, job = tmp_path / "inbox", SCHEMAS["accident_updates"], SeverityByYearJob(spark, f"{tmp_path}/out")
+    write_table(inbox, [update(number, 1, "A", severity=number % 7) for number in range(1000)], schema, n_files=4)
+    query = job.start(parquet_feed(spark, str(inbox), schema, max_bytes=1))
+    query.awaitTermination()
+    assert_same_rows(job.read(), [(2019, 999 % 7, 1)])
+
+    query.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and not re.search("Python|Pandas|Arrow", plan)
+
+    def state_bytes(operator: int, batch_id: int) -> int:
+        reader = spark.read.format("statestore").options(operatorId=operator, batchId=batch_id)
+        [(buffer,)] = reader.load(f"{job.path}/checkpoint").select("value.*").collect()
+        return len(buffer)
+
+    assert all(state_bytes(operator, 3) == state_bytes(operator, 1) < 500 for operator in (0, 1))
+
+
 def test_old_batches_are_read_from_packs_and_no_row_is_lost_or_doubled(spark, tmp_path):
     log, expected = BatchLog(spark, f"{tmp_path}/rows", batches_per_pack=3), []
     assert log.read("id bigint").isEmpty()
